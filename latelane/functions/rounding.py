@@ -1,0 +1,33 @@
+"""Exactly rounded ratios of counts.
+
+Rounding a floating-point quotient misplaces halves: 201/200 is stored just below 1.005 and
+would round down. Published figures are therefore rounded in whole numbers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def wide(value: Column | str) -> Column:
+    """A whole number with 38 digits of room, so that products of row counts cannot overflow."""
+    return (F.col(value) if isinstance(value, str) else value).cast("decimal(38,0)")
+
+
+def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
+    """The quotient of two non-negative whole numbers, halves rounded up; null if the divisor is 0."""
+    scale = 10**places
+    divisor = wide(denominator)
+    units = F.call_function("div", wide(numerator) * (2 * scale) + divisor, F.nullifzero(divisor * 2))
+    return units / float(scale)
+
+
+def percentage(part: Column | str, whole: Column | str) -> Column:
+    """`part` as a percentage of `whole`, to one place; null if `whole` is 0."""
+    return rounded_ratio(wide(part) * 100, whole, 1)
+
+
+def points_between(higher: Column, lower: Column) -> Column:
+    """The difference of two one-place percentages, free of floating-point residue."""
+    return F.rint((higher - lower) * 10) / 10
