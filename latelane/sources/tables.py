@@ -36,22 +36,25 @@ UNDATED = "undated"
 
 class FileFormat(NamedTuple):
     name: str
-    options: Mapping[str, str]
-
-
-PARQUET = FileFormat("parquet", {})
+    write_options: Mapping[str, str]
+    read_options: Mapping[str, str]
+
+
+_CSV_NOTATION = {
+    **CSV_DIALECT,
+    "header": "true",
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+PARQUET = FileFormat("parquet", {}, {})
+# Text may hold line breaks, so files are read whole and therefore written small. An empty field
+# always reads as null; naming another null value keeps a quoted empty text from doing so too.
 CSV = FileFormat(
     "csv",
-    {
-        **CSV_DIALECT,
-        "header": "true",
-        "lineSep": "\n",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        # Text may hold line breaks. Such files cannot be split, so they are kept small instead.
-        "multiLine": "true",
-        "maxRecordsPerFile": "1000000",
-    },
+    write_options={**_CSV_NOTATION, "maxRecordsPerFile": "1000000"},
+    read_options={**_CSV_NOTATION, "multiLine": "true", "nullValue": "\uffff"},
 )
 
 
@@ -108,7 +111,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the named ones. An absent table has none."""
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
+        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
         return reader.schema(self.schema).option("recursiveFileLookup", True).load(self.folders(partitions))
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
@@ -168,7 +171,7 @@ class Table:
         writer = self._arrange(rows).observe(observation, *aggregates).write
         if self.partition is not None:
             writer = writer.partitionBy(_PARTITION)
-        writer.format(self.file_format.name).options(**self.file_format.options).save(folder)
+        writer.format(self.file_format.name).options(**self.file_format.write_options).save(folder)
         for name in covered:
             self._files.make_folder(f"{folder}/{_PARTITION}={name}")
         self._files.write_text(f"{folder}/{_MARKER}")
