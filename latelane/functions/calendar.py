@@ -49,6 +49,11 @@ def as_utc_instant(wall_clock: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
 
 
+def as_utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """The exact time from one instant to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -6,6 +6,7 @@ so training takes a single pass over the lines and then iterates on the cells on
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from latelane.scaling import checkpoint, collect_bounded
 from latelane.schemas import ORDERED_AT, PROMISED_DAYS
 
+log = logging.getLogger(__name__)
+
 MAX_TERMS = 250_000
 
 
@@ -75,11 +78,14 @@ class TrainingCells:
 
     def fit(self, estimator: Estimator, *examples: tuple[Column, Column]) -> PipelineModel:
         """Fit `estimator` to the (label, weight) `examples` of each cell. The result takes raw lines."""
+        cells, vocabulary = self.cells, list(self.lines_per_term)
         if not self.lines:
-            raise ValueError("There are no lines with a known outcome to learn from.")
-        encoder = CountVectorizerModel.from_vocabulary(list(self.lines_per_term), "terms", "features")
+            log.warning("No line has a known outcome to learn from, so the model will always answer 0.5.")
+            vocabulary = list(self.factors)
+            cells = cells.sparkSession.sql("SELECT array('') AS terms, 2 AS lines, 1 AS target")
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         pairs = (F.struct(y.cast("double").alias("label"), w.cast("double").alias("weight")) for y, w in examples)
-        labelled = self.cells.select("terms", F.inline(F.array(*pairs))).where(F.col("weight") > 0)
+        labelled = cells.select("terms", F.inline(F.array(*pairs))).where(F.col("weight") > 0)
         fitted = estimator.setWeightCol("weight").fit(encoder.transform(labelled))
         # The training summary holds the session, which cannot be sent to executors along with the model.
         fitted._java_obj.setSummary(labelled.sparkSession._jvm.scala.Option.empty())

@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from latelane.session import CHECKPOINT_SETTING, build_session
+from latelane.sources.filesystem import FileSystem
 from tests import awkward
 from tests.support import write_inputs
 
@@ -59,3 +61,22 @@ def data_dir(request, sample_root, tmp_path_factory):
     if kind == "empty":
         return write_inputs(tmp_path_factory.mktemp(kind))
     return str(sample_root / kind)
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Makes the job in the block stop just before it completes a write to a path that contains `fragment`."""
+    write_text = FileSystem.write_text
+
+    @contextmanager
+    def stopping(fragment):
+        def write_or_stop(files, path, text=""):
+            if fragment in path:
+                raise InterruptedError("stopped by the test")
+            write_text(files, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(FileSystem, "write_text", write_or_stop)
+            yield
+
+    return stopping

@@ -50,6 +50,11 @@ def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def read_stored(path):
+    """The rows of the latest complete write to a stored Parquet table."""
+    return pq.read_table(max(Path(path).glob("*/_COMPLETE")).parent).to_pylist()
+
+
 def run_sql(data_dir, statement):
     """A statement's result from DuckDB, as dicts."""
     with duckdb.connect() as connection:
