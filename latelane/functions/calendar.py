@@ -45,8 +45,8 @@ def utc_midnight(day: Column) -> Column:
 
 def as_utc_instant(wall_clock: Column) -> Column:
     """The instant that a wall-clock time denotes if it is read as UTC."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
+    since_epoch = wall_clock - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20,6)"))
 
 
 def as_utc_wall_clock(instant: Column) -> Column:

@@ -122,6 +122,12 @@ def test_utc_days_ignore_the_session_zone(spark):
     assert evaluate(spark, calendar.utc_day, instants) == [instant.date() for instant in instants]
 
 
+def test_a_time_that_the_session_zone_skips_is_still_a_time_in_utc(spark):
+    skipped = datetime(2024, 3, 10, 2, 30, 0, 1)
+    assert evaluate(spark, calendar.as_utc_instant, [skipped]) == [utc(2024, 3, 10, 2, 30, 0, 1)]
+    assert evaluate(spark, calendar.as_utc_wall_clock, [utc(2024, 3, 10, 2, 30, 0, 1)]) == [skipped]
+
+
 def test_distances_cross_the_date_line(spark):
     def from_the_equator(lon):
         return sphere.great_circle_km(F.lit(0.0), F.lit(179.5), F.lit(0.0), lon)
