@@ -124,8 +124,9 @@ def test_utc_days_ignore_the_session_zone(spark):
 
 def test_a_time_that_the_session_zone_skips_is_still_a_time_in_utc(spark):
     skipped = datetime(2024, 3, 10, 2, 30, 0, 1)
-    assert evaluate(spark, calendar.as_utc_instant, [skipped]) == [utc(2024, 3, 10, 2, 30, 0, 1)]
-    assert evaluate(spark, calendar.as_utc_wall_clock, [utc(2024, 3, 10, 2, 30, 0, 1)]) == [skipped]
+    instants = evaluate(spark, lambda text: calendar.as_utc_instant(text.cast("timestamp_ntz")), [str(skipped)])
+    assert instants == [utc(2024, 3, 10, 2, 30, 0, 1)]
+    assert evaluate(spark, calendar.as_utc_wall_clock, instants) == [skipped]
 
 
 def test_distances_cross_the_date_line(spark):
