@@ -6,6 +6,8 @@ and one odd element voids a whole list. A variant keeps each value's own JSON ty
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
@@ -52,3 +54,8 @@ def as_number(value: Column, data_type: DataType) -> Column:
     """A JSON number as `data_type`; null if it is too large, or not whole where it must be."""
     digits, type_name = number_digits(value), data_type.simpleString()
     return whole_number(digits, type_name) if isinstance(data_type, IntegralType) else digits.try_cast(type_name)
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dict as one literal. Unlike `lit`, it is built in one call and leaves generated code reusable."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

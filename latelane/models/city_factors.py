@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latelane.functions.json_values import constant
 from latelane.functions.lateness import summed_tallies
 from latelane.operators.reports import tally
 from latelane.scaling import checkpoint, checkpoint_measured, collect_bounded
@@ -36,7 +36,7 @@ def city_risk_factors(shipments: DataFrame, prior_late: float = 30.0, tolerance:
     )
 
     def factor(log_rates: np.ndarray) -> Column:
-        rates = F.from_json(F.lit(json.dumps(dict(zip(names, np.exp(log_rates))))), "map<string,double>")
+        rates = constant(dict(zip(names, np.exp(log_rates))), "map<string,double>")
         expected = F.aggregate("mix", F.lit(0.0), lambda so_far, part: so_far + part.lines * rates[part.shipping_mode])
         return ((F.col("late_shipments") + prior_late) / (expected + prior_late)).alias("risk_factor")
 

@@ -6,18 +6,16 @@ rare values toward no effect, and values never seen in training have none.
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.calendar import order_day
+from latelane.functions.json_values import constant
 from latelane.functions.lateness import has_day_counts, is_late
 from latelane.models.evaluation import Holdout, probability_quality, split_by_order_time, with_mode_baseline
 from latelane.models.features import ORDER_FACTORS, WEATHER_FACTORS, TrainingCells, coefficients, terms_sql
@@ -27,17 +25,8 @@ from latelane.schemas import CITY_DAY
 
 log = logging.getLogger(__name__)
 
-# The penalty equals a prior belief that a coefficient lies within about 0.3 of zero.
-PRIOR_PRECISION = 10.0
-
-
-def fit_logistic(training: TrainingCells, penalty: float, tolerance: float, max_steps: int) -> PipelineModel:
-    """Minimise the mean log loss of cells whose target counts late lines, plus `penalty / 2` per squared coefficient."""
-    estimator = LogisticRegression(
-        family="binomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=max_steps
-    )
-    late = F.col("target")
-    return training.fit(estimator, (F.lit(1), late), (F.lit(0), F.col("lines") - late))
+# A factor value needs about this many lines to earn half of its apparent effect.
+PRIOR_LINES = 50.0
 
 
 def train(shipments: DataFrame, factors: Mapping[str, str] = ORDER_FACTORS) -> PipelineModel:
@@ -47,7 +36,7 @@ def train(shipments: DataFrame, factors: Mapping[str, str] = ORDER_FACTORS) -> P
 
 def score(model: PipelineModel, lines: DataFrame, column: str = "late_probability") -> DataFrame:
     """Add each line's probability of being late, which is never null."""
-    return model.transform(lines).select(*lines.columns, vector_to_array("probability")[1].alias(column))
+    return model.transform(lines).select(*lines.columns, F.col("prediction").alias(column))
 
 
 def holdout(shipments: DataFrame, cutoff: date) -> Holdout:
@@ -69,7 +58,7 @@ def explain(shipments: DataFrame, lines: DataFrame, threshold: float = 0.6, reas
     """
     training = _cells(shipments, ORDER_FACTORS)
     model = _fit(training)
-    effects = F.from_json(F.lit(json.dumps(_centred_effects(model, training))), "map<string,double>")
+    effects = constant(_centred_effects(model, training), "map<string,double>")
     rated = F.transform(
         F.expr(terms_sql(ORDER_FACTORS)),
         lambda term: F.struct(F.try_element_at(effects, term).alias("effect"), term.alias("term")),
@@ -132,7 +121,7 @@ def _cells(shipments: DataFrame, factors: Mapping[str, str]) -> TrainingCells:
 
 
 def _fit(training: TrainingCells) -> PipelineModel:
-    return fit_logistic(training, PRIOR_PRECISION / max(training.lines, 1), tolerance=1e-4, max_steps=40)
+    return training.fit("binomial", PRIOR_LINES)
 
 
 def _centred_effects(model: PipelineModel, training: TrainingCells) -> dict[str, float]:

@@ -6,7 +6,6 @@ import logging
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +24,7 @@ LONGEST_CREDIBLE_DELAY = 365
 def train(shipments: DataFrame) -> PipelineModel:
     """Learn from all lines with a known outcome. Weighted cell means give the same fit as the lines would."""
     target = F.least(delay(), F.lit(LONGEST_CREDIBLE_DELAY))
-    training = TrainingCells.of(shipments.where(has_day_counts()), ORDER_FACTORS, target)
-    estimator = LinearRegression(regParam=PRIOR_LINES / max(training.lines, 1), standardization=False)
-    return training.fit(estimator, (F.col("target") / F.col("lines"), F.col("lines")))
+    return TrainingCells.of(shipments.where(has_day_counts()), ORDER_FACTORS, target).fit("gaussian", PRIOR_LINES)
 
 
 def predict(model: PipelineModel, lines: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ so training takes a single pass over the lines and then iterates on the cells on
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ from latelane.schemas import ORDERED_AT, PROMISED_DAYS
 log = logging.getLogger(__name__)
 
 MAX_TERMS = 250_000
+# Each step of a fit solves one linear system in the model's terms, which limits their number.
+MAX_MODEL_TERMS = 4000
+MIN_TERM_LINES = 5
+# Steps shrink quadratically, so after one this small the coefficients are settled.
+_TOLERANCE = 0.05
 
 
 def banded(column: str, *starts: int) -> str:
@@ -76,19 +83,25 @@ class TrainingCells:
     def lines(self) -> int:
         return sum(self.lines_per_term.values()) // len(self.factors)
 
-    def fit(self, estimator: Estimator, *examples: tuple[Column, Column]) -> PipelineModel:
-        """Fit `estimator` to the (label, weight) `examples` of each cell. The result takes raw lines."""
-        cells, vocabulary = self.cells, list(self.lines_per_term)
+    def fit(self, family: str, prior_lines: float) -> PipelineModel:
+        """A generalised linear model of the target per line. It takes raw lines and adds a `prediction`.
+
+        A ridge penalty shrinks each term as if `prior_lines` more lines had shown it to have no
+        effect. Terms too rare to outweigh that are left out, and count as unseen.
+        """
+        cells = self.cells
         if not self.lines:
             log.warning("No line has a known outcome to learn from, so the model will always answer 0.5.")
-            vocabulary = list(self.factors)
             cells = cells.sparkSession.sql("SELECT array('') AS terms, 2 AS lines, 1 AS target")
+        common = Counter(self.lines_per_term).most_common(MAX_MODEL_TERMS)
+        vocabulary = [term for term, lines in common if lines >= MIN_TERM_LINES] or list(self.factors)
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        pairs = (F.struct(y.cast("double").alias("label"), w.cast("double").alias("weight")) for y, w in examples)
-        labelled = cells.select("terms", F.inline(F.array(*pairs))).where(F.col("weight") > 0)
-        fitted = estimator.setWeightCol("weight").fit(encoder.transform(labelled))
+        examples = encoder.transform(cells).select("features", "lines", (F.col("target") / F.col("lines")).alias("label"))
+        penalty = prior_lines / max(self.lines, 1)
+        estimator = GeneralizedLinearRegression(family=family, weightCol="lines", regParam=penalty, tol=_TOLERANCE)
+        fitted = estimator.fit(checkpoint(examples))
         # The training summary holds the session, which cannot be sent to executors along with the model.
-        fitted._java_obj.setSummary(labelled.sparkSession._jvm.scala.Option.empty())
+        fitted._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
         describe = SQLTransformer(statement=f"SELECT *, {terms_sql(self.factors)} AS terms FROM __THIS__")
         return PipelineModel([describe, encoder, fitted])
 

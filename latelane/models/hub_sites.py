@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import json
 import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latelane.functions.json_values import constant
 from latelane.functions.sphere import AXES, to_degrees, unit_vector
 from latelane.operators.geocoding import busiest_first, city_volumes
 from latelane.scaling import checkpoint
 
+_MATRIX = "array<array<double>>"
+
 
 def choose_sites(shipments: DataFrame, located: DataFrame, sites: int = 6, tolerance_degrees: float = 0.05) -> DataFrame:
     """Each located city that has lines, with the nearest of up to `sites` pull sites.
@@ -36,7 +38,7 @@ def choose_sites(shipments: DataFrame, located: DataFrame, sites: int = 6, toler
         moved = np.divide(pulls, strengths, out=in_use.copy(), where=strengths > 0)
         settled = (moved * in_use).sum(axis=1).min() >= math.cos(math.radians(tolerance_degrees))
         centres = in_use if settled else moved
-    site = _constant([to_degrees(*centre) for centre in centres])[F.col("index")]
+    site = constant([to_degrees(*centre) for centre in centres], _MATRIX)[F.col("index")]
     return cities.withColumn("index", _nearest(centres)).select(
         "order_city", weight, (F.col("index") + 1).alias("site_id"), site[0].alias("site_lat"), site[1].alias("site_lon")
     )
@@ -46,10 +48,6 @@ def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre nearest to a city's `point`, which is the one with the largest dot product."""
     point = F.col("point")
     closeness = F.transform(
-        _constant(centres.tolist()), lambda centre: sum(centre[i] * point[axis] for i, axis in enumerate(AXES))
+        constant(centres.tolist(), _MATRIX), lambda centre: sum(centre[i] * point[axis] for i, axis in enumerate(AXES))
     )
     return (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int")
-
-
-def _constant(matrix: list) -> Column:
-    return F.from_json(F.lit(json.dumps(matrix)), "array<array<double>>")

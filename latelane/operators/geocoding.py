@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.calendar import order_day
-from latelane.operators.responses import geocode_matches
+from latelane.operators.responses import geocode_matches, judge_geocodes
 
 TOP_CITIES = 10
 MATCH_COLUMNS = ("matched_name", "country", "latitude", "longitude")
@@ -31,7 +31,7 @@ def top_cities(shipments: DataFrame, top: int = TOP_CITIES) -> DataFrame:
 def latest_matches(responses: DataFrame) -> DataFrame:
     """Each city's place match, from its latest usable answer. Older answers never fill its gaps."""
     return (
-        geocode_matches(responses)
+        geocode_matches(judge_geocodes(responses))
         .groupBy("order_city")
         .agg(F.max(F.struct("fetched_at", "response_id", *MATCH_COLUMNS)).alias("latest"))
         .select("order_city", *(F.col("latest")[name].alias(name) for name in MATCH_COLUMNS))

@@ -65,12 +65,11 @@ def judge_live(responses: DataFrame) -> DataFrame:
     return _judge(responses, values, reduce(and_, (value.isNotNull() for value in readable)), "incomplete")
 
 
-def geocode_matches(responses: DataFrame) -> DataFrame:
-    """The first result of each usable place-search answer. Fields that it lacks are null."""
+def geocode_matches(judged: DataFrame) -> DataFrame:
+    """From `judge_geocodes`: the first result of each usable answer. Fields that it lacks are null."""
     best = F.col("best")
     return (
-        judge_geocodes(_answered(responses))
-        .where(is_ok())
+        judged.where(is_ok())
         .select(
             "response_id",
             "order_city",
@@ -83,14 +82,13 @@ def geocode_matches(responses: DataFrame) -> DataFrame:
     )
 
 
-def archive_days(responses: DataFrame) -> DataFrame:
-    """One labelled row per list position of each usable archive answer, repeated days included."""
+def archive_days(judged: DataFrame) -> DataFrame:
+    """From `judge_archives`: one labelled row per list position of each usable answer, repeated days included."""
     entry = F.col("entry")
     readings = [js.as_number(entry[field.name], field.dataType).alias(field.name) for field in HISTORICAL_WEATHER[2:]]
     entries = F.posexplode(F.arrays_zip(*ARCHIVE_LISTS)).alias("index", "entry")
     return (
-        judge_archives(_answered(responses))
-        .where(is_ok())
+        judged.where(is_ok())
         .select("response_id", "order_city", "fetched_at", entries)
         .select(
             "response_id",
@@ -129,20 +127,16 @@ def rejects(judged: DataFrame) -> DataFrame:
     return judged.where(~is_ok()).select("response_id", city, "fetched_at", "status", "body", "outcome").distinct()
 
 
-def _answered(responses: DataFrame) -> DataFrame:
-    return responses.where(F.col("status") == 200)
-
-
 def _judge(responses: DataFrame, parts: dict[str, Column], complete: Column, shortfall: str) -> DataFrame:
-    body = F.col("body")
+    body, answered = F.col("body"), F.col("status").eqNullSafe(200)
     parsed = (
         spread(responses)
-        .withColumn("values", js.top_level_values(body))
+        .withColumn("values", F.when(answered, js.top_level_values(body)))
         .withColumn("document", js.single_object(body, F.col("values")))
         .withColumns(parts)
     )
     outcome = (
-        F.when(~F.col("status").eqNullSafe(200), "request_failed")
+        F.when(~answered, "request_failed")
         .when(F.col("document").isNull(), "malformed")
         .when(complete, OK)
         .otherwise(shortfall)

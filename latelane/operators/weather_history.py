@@ -26,14 +26,14 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, (label_conditions(b).select(*LABELLED_WEATHER.names) for b in batches))
 
 
-def latest_days(responses: DataFrame) -> DataFrame:
-    """One row per city and valid day in archive answers.
+def latest_days(judged: DataFrame) -> DataFrame:
+    """One row per city and valid day in judged archive answers.
 
     The latest fetch wins, then the higher response id, then the later position in the answer.
     """
     latest = F.max(F.struct("fetched_at", "response_id", "position", *READINGS))
     return (
-        archive_days(responses)
+        archive_days(judged)
         .where(F.col("date").isNotNull())
         .groupBy(*CITY_DAY)
         .agg(latest.alias("latest"))
@@ -41,10 +41,10 @@ def latest_days(responses: DataFrame) -> DataFrame:
     )
 
 
-def history_for_orders(responses: DataFrame, shipments: DataFrame) -> DataFrame:
+def history_for_orders(judged: DataFrame, shipments: DataFrame) -> DataFrame:
     """The labelled `latest_days` that fall within the period of the orders."""
     return (
-        latest_days(responses)
+        latest_days(judged)
         .withColumn("period", order_period(shipments))
         .where(F.col("date").between(F.col("period.first"), F.col("period.last")))
         .drop("period")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latelane.functions.lateness import total
 from latelane.operators import reports
 from latelane.operators.weather_effects import late_by_weather
-from latelane.scaling import checkpoint
+from latelane.scaling import checkpoint, side_by_side
 from latelane.schemas import LANE
 from latelane.sources.tables import Table, publish
 
@@ -31,7 +31,8 @@ def publish_reports(shipments: DataFrame, history: DataFrame, out_dir: str) -> d
         "risk_score": reports.risk_score(cells),
         "late_by_weather": late_by_weather(shipments, history),
     }
-    return {name: publish(rows, f"{out_dir}/{name}") for name, rows in answers.items()}
+    tables = side_by_side(shipments.sparkSession, lambda name: publish(answers[name], f"{out_dir}/{name}"), answers)
+    return dict(zip(answers, tables))
 
 
 def control_totals(published: dict[str, Table]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from latelane.operators import geocoding, responses, weather_history
 from latelane.plans.result import JobResult, finish
-from latelane.scaling import as_lookup, checkpoint
+from latelane.scaling import as_lookup, checkpoint_measured
 from latelane.schemas import GEOCODED_CITIES, LABELLED_WEATHER
 from latelane.sources.tables import CSV, Table
 
@@ -30,16 +30,18 @@ def geocode_top_cities(
     shipments: DataFrame, answers: DataFrame, out_dir: str, top: int = geocoding.TOP_CITIES
 ) -> JobResult:
     """Save the `top` cities with their place match. One without a match is reported and not replaced."""
-    cities = checkpoint(geocoding.top_cities(shipments, top))
-    answers = _for_cities(answers, cities)
-    matched = checkpoint(cities.join(geocoding.latest_matches(answers), "order_city"))
-    failed = store_rejects(responses.judge_geocodes(answers), f"{out_dir}/geocode_rejects")
-    unmatched = sorted(city.order_city for city in cities.join(matched, "order_city", "left_anti").take(top))
+    names = F.collect_list("order_city")
+    cities, busiest = checkpoint_measured(geocoding.top_cities(shipments, top), names=names)
+    answers = answers.where(F.col("order_city").isin(busiest["names"]))
+    rejected = store_rejects(responses.judge_geocodes(answers), f"{out_dir}/geocode_rejects")
+    matched = F.broadcast(cities).join(geocoding.latest_matches(answers), "order_city")
+    output = geocoded_cities(shipments.sparkSession, out_dir)
+    written = output.replace(geocoding.busiest_first(matched).limit(top), names=names)
+    unmatched = sorted(set(busiest["names"]) - set(written["names"]))
     if unmatched:
         log.warning("No place match for %s.", ", ".join(unmatched))
-    output = geocoded_cities(shipments.sparkSession, out_dir)
-    written = output.replace(geocoding.busiest_first(matched).limit(top))
-    return finish("geocode", geocoding.busiest_first(output.read()), **written, unmatched=unmatched, rejected=failed)
+    saved = geocoding.busiest_first(output.read()).limit(top)
+    return finish("geocode", saved, rows=written["rows"], unmatched=unmatched, rejected=rejected)
 
 
 def build_history(shipments: DataFrame, answers: DataFrame, out_dir: str) -> JobResult:
@@ -51,10 +53,10 @@ def build_history(shipments: DataFrame, answers: DataFrame, out_dir: str) -> Job
     cities, output = geocoded_cities(spark, out_dir), built_history(spark, out_dir)
     if not cities.exists():
         raise FileNotFoundError(f"There is no list of geocoded cities at {cities.path}; run the geocoding job first.")
-    answers = _for_cities(answers, cities.read())
-    judged = responses.judge_archives(answers)
+    answers = answers.join(as_lookup(cities.read().select("order_city")), "order_city", "left_semi")
+    judged, found = checkpoint_measured(responses.judge_archives(answers), usable=F.count_if(responses.is_ok()))
     rejected = store_rejects(judged, f"{out_dir}/archive_rejects")
-    if judged.where(responses.is_ok()).isEmpty():
+    if not found["usable"]:
         log.warning("No archive answer is usable, so the weather history stays as it was.")
         return finish("history", output.read(), rows=0, rejected=rejected)
     written = output.replace(weather_history.history_for_orders(answers, shipments))
@@ -89,8 +91,3 @@ def store_rejects(judged: DataFrame, path: str) -> int:
     if count:
         log.warning("%d answers are unusable; see %s.", count, path)
     return count
-
-
-def _for_cities(answers: DataFrame, cities: DataFrame) -> DataFrame:
-    """Only the answers for `cities`, picked once and before any body is parsed."""
-    return checkpoint(answers.join(as_lookup(cities.select("order_city")), "order_city", "left_semi"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latelane.operators.cleaning import conform, overlong_columns
+from latelane.scaling import side_by_side
 from latelane.schemas import CLEAN_SHIPMENTS, LABELLED_WEATHER, WEATHER_LOG
 from latelane.sources.csv_files import read_csv
 from latelane.sources.database import Database
@@ -83,16 +84,19 @@ def load_all(
     A path names a headered UTF-8 CSV file, a folder of them, or the CSV output of another job.
     Columns match by name and absent ones are null.
     """
-    create_tables(store)
-    loads = []
-    for name, target in TARGETS.items():
-        records = _read_handoff(store.spark, handoffs.get(name), multiline)
+
+    def load(target: Target) -> Load:
+        records = _read_handoff(store.spark, handoffs.get(target.name), multiline)
         if records is None:
-            log.warning("There is no input for %s, so it stays as it is.", name)
-            loads.append(Load(name, SKIP))
-        else:
-            loads.append(load_rows(store, target, conform(records, target.schema, fractions=True), quarantine_dir))
-    return loads
+            log.warning("There is no input for %s, so it stays as it is.", target.name)
+            return Load(target.name, SKIP)
+        return load_rows(store, target, conform(records, target.schema, fractions=True), quarantine_dir)
+
+    create_tables(store)
+    # Concurrent changes to a relational database's catalog can deadlock, so its tables take turns.
+    if isinstance(store, Database):
+        return [load(target) for target in TARGETS.values()]
+    return side_by_side(store.spark, load, TARGETS.values())
 
 
 def _read_handoff(spark: SparkSession, path: str | None, multiline: bool) -> DataFrame | None:

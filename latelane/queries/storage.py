@@ -14,6 +14,7 @@ from latelane.operators.cleaning import clean_records, with_lateness
 from latelane.operators.weather_history import label_conditions
 from latelane.plans import load, revisions, weather_log
 from latelane.plans.refresh import FullRefresh
+from latelane.scaling import side_by_side
 from latelane.schemas import SHIPMENT_RECORDS, WEATHER_LOG
 from latelane.session import output_folder
 from latelane.sources.inputs import read_input, read_inputs
@@ -73,8 +74,7 @@ def clustered_layout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the three tables arranged for lookups, and list what each lookup value holds."""
     root = f"{output_folder(spark, out_dir)}/clustered"
     tables = {name: clustered_table(spark, root, name).table for name in LAYOUTS}
-    for name, table in tables.items():
-        table.replace(read_input(spark, data_dir, name))
+    side_by_side(spark, lambda name: tables[name].replace(read_input(spark, data_dir, name)), tables)
     shipments, log, history = (table.read() for table in tables.values())
     lookups = (
         _contents("shipments_region", shipments, "order_region", order_day()),

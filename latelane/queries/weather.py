@@ -26,7 +26,8 @@ def parse_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day in every usable archive answer."""
-    return responses.archive_days(read_input(spark, data_dir, "archive_responses")).drop("fetched_at")
+    judged = responses.judge_archives(read_input(spark, data_dir, "archive_responses"))
+    return responses.archive_days(judged).drop("fetched_at")
 
 
 def weather_code_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def weather_code_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_weather_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history and all fetched batches as one table, overlaps included."""
     history, answers = read_inputs(spark, data_dir, "historical_weather", "archive_responses")
-    return weather_history.union_batches(history, responses.archive_days(answers))
+    return weather_history.union_batches(history, responses.archive_days(responses.judge_archives(answers)))
 
 
 def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -90,3 +92,10 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(found) > limit:
         raise ValueError(f"Expected at most {limit} {what}, but there are more.")
     return found
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Any], Any], items: Collection) -> list:
+    """Run `action` for a few independent items at once, so that one's last tasks leave no cores idle."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]
