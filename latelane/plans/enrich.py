@@ -59,7 +59,7 @@ def build_history(shipments: DataFrame, answers: DataFrame, out_dir: str) -> Job
     if not found["usable"]:
         log.warning("No archive answer is usable, so the weather history stays as it was.")
         return finish("history", output.read(), rows=0, rejected=rejected)
-    written = output.replace(weather_history.history_for_orders(answers, shipments))
+    written = output.replace(weather_history.history_for_orders(judged, shipments))
     return finish("history", output.read(), **written, rejected=rejected)
 
 
