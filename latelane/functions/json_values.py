@@ -50,12 +50,17 @@ def number_digits(value: Column) -> Column:
     return F.regexp_substr(F.to_json(value), F.lit(r"\A-?\d.*"))
 
 
-def as_number(value: Column, data_type: DataType) -> Column:
-    """A JSON number as `data_type`; null if it is too large, or not whole where it must be."""
-    digits, type_name = number_digits(value), data_type.simpleString()
+def from_digits(digits: Column, data_type: DataType) -> Column:
+    """`number_digits` as `data_type`; null if the number is too large, or not whole where it must be."""
+    type_name = data_type.simpleString()
     return whole_number(digits, type_name) if isinstance(data_type, IntegralType) else digits.try_cast(type_name)
 
 
+def as_number(value: Column, data_type: DataType) -> Column:
+    """A JSON number as `data_type`; null for any other value, or if it does not fit."""
+    return from_digits(number_digits(value), data_type)
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A list or dict as one literal. Unlike `lit`, it is built in one call and leaves generated code reusable."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

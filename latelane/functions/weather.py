@@ -18,6 +18,7 @@ CODE_RANGES = {
 }
 OTHER = "Other"
 CLEAR = "Clear"
+CONDITIONS = (*CODE_RANGES, OTHER)
 BAD_CONDITIONS = ("Rain", "Snow", "Storm")
 
 BAD_LIVE_CONDITIONS = ("Rain", "Snow", "Thunderstorm")

@@ -11,7 +11,7 @@ from latelane.functions.lateness import total
 from latelane.functions.parsing import instant, present
 from latelane.functions.weather import weather_condition
 from latelane.operators.cleaning import conform
-from latelane.scaling import as_lookup
+from latelane.scaling import as_lookup, checkpoint, checkpoint_measured
 from latelane.schemas import HISTORICAL_WEATHER, ORDERED_AT, READING_KEY, WEATHER_LOG
 from latelane.sources.csv_files import UTF_8
 from latelane.sources.landed_files import text_records, with_headers
@@ -68,14 +68,16 @@ def compact_log(log: DataFrame) -> DataFrame:
 
 def hub_pull_completeness(hubs: DataFrame, log: DataFrame) -> DataFrame:
     """Per hub, over the UTC days that the log spans: days pulled, missed and rerun, and the longest outage."""
-    day = utc_day("pulled_at_utc")
-    period = log.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    city_days, period = checkpoint_measured(
+        log.groupBy("city", utc_day("pulled_at_utc").alias("day"))
+        .agg(F.min("pulled_at_utc").alias("first_pull"), F.max("pulled_at_utc").alias("last_pull"))
+        .where(F.col("day").isNotNull()),
+        **_day_range("day"),
+    )
+    start, end = _bounds(period)
     gap_before = F.datediff("day", F.lag("day").over(Window.partitionBy("city").orderBy("day"))) - 1
     pulls = (
-        log.where(has_reading_key())
-        .groupBy("city", day.alias("day"))
-        .agg(F.min("pulled_at_utc").alias("first_pull"), F.max("pulled_at_utc").alias("last_pull"))
-        .withColumn("gap", gap_before)
+        city_days.withColumn("gap", gap_before)
         .groupBy("city")
         .agg(
             F.count("*").cast("int").alias("days_pulled"),
@@ -85,12 +87,11 @@ def hub_pull_completeness(hubs: DataFrame, log: DataFrame) -> DataFrame:
             F.max("last_pull").alias("last_pull"),
         )
     )
-    period_days = F.zeroifnull(F.datediff("period.last", "period.first") + 1)
-    gaps = ("inner_gap", F.datediff("first_day", "period.first"), F.datediff("period.last", utc_day("last_pull")))
+    period_days = F.zeroifnull(F.datediff(end, start) + 1)
+    gaps = ("inner_gap", F.datediff("first_day", start), F.datediff(end, utc_day("last_pull")))
     return (
         hubs.join(pulls, "city", "left")
         .fillna(0, ["days_pulled", "rerun_days"])
-        .withColumn("period", period)
         .select(
             "city",
             "days_pulled",
@@ -117,7 +118,7 @@ def weather_at_order_time(lines: DataFrame, log: DataFrame, max_age_hours: int =
         F.col("pulled_at_utc").alias("at"),
         F.struct("pulled_at_utc", "temp_c", "condition").alias("reading"),
     )
-    timeline = (
+    timeline = checkpoint(
         readings.unionByName(lines.select(*moment), allowMissingColumns=True)
         .dropna(subset=moment)
         .groupBy(*moment)
@@ -147,15 +148,17 @@ def compare_with_archive(log: DataFrame, history: DataFrame) -> DataFrame:
     The pairs are never formed. Both sides' temperatures of a city day are sorted together; a live
     value's gaps to all archived ones then follow from running counts and sums.
     """
-    live = (
+    live, period = checkpoint_measured(
         log.where(has_reading_key())
         .distinct()
         .groupBy("city", utc_day("pulled_at_utc").alias("date"), "condition", F.col("temp_c").alias("temp"))
-        .agg(F.count("*").alias("live_rows"))
+        .agg(F.count("*").alias("live_rows")),
+        **_day_range("date"),
     )
     group = ["city", "date", "weather_condition"]
-    archived = (
+    archived = checkpoint(
         history.select(*HISTORICAL_WEATHER.names)
+        .where(F.col("date").between(*_bounds(period)))
         .distinct()
         .withColumns({"city": F.col("order_city"), "weather_condition": weather_condition()})
         .groupBy(*group, F.col("temp_mean_c").alias("temp"))
@@ -189,3 +192,12 @@ def compare_with_archive(log: DataFrame, history: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _day_range(column: str) -> dict[str, Column]:
+    return {"first": F.min(F.unix_date(column)), "last": F.max(F.unix_date(column))}
+
+
+def _bounds(day_range: dict[str, int | None]) -> list[Column]:
+    """A measured `_day_range` as literals, which a scan can use to skip files."""
+    return [F.date_from_unix_date(F.lit(day_range[end])) for end in ("first", "last")]

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType
 from latelane.functions.lateness import is_late, total
 from latelane.functions.names import city_key
 from latelane.functions.parsing import INTEGER, PLAIN_DECIMAL, fits, instant, parse_as, present
+from latelane.scaling import spread
 from latelane.schemas import DAY_COUNTS, ORDERED_AT, SHIPMENTS, SHIPPED_AT, text_limits
 from latelane.sources.csv_files import UTF_8
 from latelane.sources.landed_files import data_lines, unquote, with_headers
@@ -51,7 +52,7 @@ def unreadable_fields(records: DataFrame, schema: StructType = SHIPMENTS) -> Dat
 
     text_columns = {field.name for field in records.schema if isinstance(field.dataType, StringType)}
     verdicts = F.array(*(verdict(field) for field in schema if field.name in text_columns))
-    return records.select("record_id", F.inline(verdicts)).where(F.col("problem").isNotNull())
+    return spread(records).select("record_id", F.inline(verdicts)).where(F.col("problem").isNotNull())
 
 
 def column_fit(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -85,7 +85,7 @@ def geocode_matches(judged: DataFrame) -> DataFrame:
 def archive_days(judged: DataFrame) -> DataFrame:
     """From `judge_archives`: one labelled row per list position of each usable answer, repeated days included."""
     entry = F.col("entry")
-    readings = [js.as_number(entry[field.name], field.dataType).alias(field.name) for field in HISTORICAL_WEATHER[2:]]
+    readings = HISTORICAL_WEATHER[2:]
     entries = F.posexplode(F.arrays_zip(*ARCHIVE_LISTS)).alias("index", "entry")
     return (
         judged.where(is_ok())
@@ -95,9 +95,11 @@ def archive_days(judged: DataFrame) -> DataFrame:
             (F.col("index") + 1).alias("position"),
             "order_city",
             "fetched_at",
-            iso_day(entry["date"].cast("string")).alias("date"),
-            *readings,
+            entry["date"].cast("string").alias("date"),
+            *(js.number_digits(entry[name]).alias(name) for name in readings.names),
         )
+        .withColumn("date", iso_day(F.col("date")))
+        .withColumns({field.name: js.from_digits(F.col(field.name), field.dataType) for field in readings})
         .withColumn("weather_condition", weather_condition())
     )
 

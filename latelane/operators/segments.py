@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latelane.functions.lateness import MIN_VOLUME, TALLIES, late_pct, summed_tallies
+from latelane.functions.json_values import constant
+from latelane.functions.lateness import MIN_VOLUME, TALLIES, late_pct, summed_tallies, total
 from latelane.functions.rounding import points_between, wide
 from latelane.operators.reports import tally
 from latelane.scaling import as_lookup, checkpoint, checkpoint_measured
@@ -70,6 +73,7 @@ def geography_drilldown(shipments: DataFrame, levels: Sequence[str] = GEOGRAPHY)
 def high_risk_segments(
     shipments: DataFrame,
     factors: Sequence[str] = SEGMENT_FACTORS,
+    finest: str = "order_city",
     max_factors: int = 3,
     min_lift: float = 1.25,
     min_volume: int = MIN_VOLUME,
@@ -78,26 +82,42 @@ def high_risk_segments(
 
     A null in the result means any value. The lift is tested in whole numbers, so a segment that
     lies exactly on the limit qualifies.
+
+    `finest` is the factor with the most values. Its segments are counted and filtered where one
+    shuffle has gathered each value's cells; all others come from the few cells without it.
     """
-    cells, overall = checkpoint_measured(
-        tally(shipments, *factors).select(*factors, "total_shipments", "late_shipments"),
-        lines=F.sum("total_shipments"),
-        late=F.sum("late_shipments"),
+    others = [name for name in factors if name != finest]
+    cells = checkpoint(tally(shipments, *factors))
+    coarse, overall = checkpoint_measured(
+        tally(cells, *others), lines=total("total_shipments"), late=total("late_shipments")
+    )
+    subsets = [subset for size in range(max_factors + 1) for subset in combinations(others, size)]
+    fine = (
+        cells.where(F.col(finest).isNotNull())
+        .withColumn("volume", F.sum("total_shipments").over(Window.partitionBy(finest)))
+        .where(F.col("volume") > min_volume)
     )
-    subsets = [subset for size in range(1, max_factors + 1) for subset in combinations(factors, size)]
-    nulls = sum(F.col(name).isNull().cast("int") for name in factors)
-    observed = wide("late_shipments") * (overall["lines"] or 0)
-    expected = wide("total_shipments") * (overall["late"] or 0)
+    segments = _segments(fine, others, [subset for subset in subsets if len(subset) < max_factors], finest)
+    observed, expected = wide("late_shipments") * overall["lines"], wide("total_shipments") * overall["late"]
     limit = Fraction(str(min_lift))
     return (
-        cells.groupingSets(subsets, *factors)
-        .agg(
-            F.bit_count(F.grouping_id()).alias("open_factors"),
-            F.sum("total_shipments").alias("total_shipments"),
-            F.sum("late_shipments").alias("late_shipments"),
-        )
-        .where((nulls == F.col("open_factors")) & (F.col("total_shipments") > min_volume))
+        segments.unionByName(_segments(coarse, others, subsets[1:]), allowMissingColumns=True)
+        .where(F.col("total_shipments") > min_volume)
         .where((expected > 0) & (observed * limit.denominator >= expected * limit.numerator))
+        .select(*factors, "total_shipments", "late_shipments")
         .withColumn("lift", F.try_divide(observed.cast("double"), expected.cast("double")))
-        .drop("open_factors")
+    )
+
+
+def _segments(cells: DataFrame, factors: Sequence[str], subsets: Sequence[Sequence[str]], *fixed: str) -> DataFrame:
+    """Tallies per value of `fixed` and per combination of non-null values of each subset of `factors`.
+
+    Unlike grouping sets, a generator keeps the partitioning by `fixed`, so no shuffle follows.
+    """
+    chosen = constant([[name in subset for name in factors] for subset in subsets], "array<array<boolean>>")
+    used = {name: F.col("chosen")[position] for position, name in enumerate(factors)}
+    return (
+        cells.withColumn("chosen", F.explode(chosen))
+        .where(reduce(and_, (~used[name] | F.col(name).isNotNull() for name in factors), F.lit(True)))
+        .transform(tally, *fixed, *(F.when(used[name], F.col(name)).alias(name) for name in factors))
     )

@@ -11,9 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelane.functions.calendar import order_day
-from latelane.functions.lateness import MIN_VOLUME, TALLIES, avg_delay_days, delay, has_day_counts, late_pct, total
+from latelane.functions.lateness import (
+    MIN_VOLUME,
+    TALLIES,
+    avg_delay_days,
+    delay,
+    has_day_counts,
+    late_pct,
+    tallies,
+    total,
+)
 from latelane.functions.rounding import percentage, wide
-from latelane.functions.weather import BAD_CONDITIONS, CLEAR, weather_condition
+from latelane.functions.weather import BAD_CONDITIONS, CLEAR, CONDITIONS, weather_condition
 from latelane.operators.cleaning import with_lateness
 from latelane.operators.reports import tally
 from latelane.operators.weather_history import READINGS, label_conditions
@@ -38,13 +47,7 @@ def city_day_tallies(shipments: DataFrame, *keys: Column | str) -> DataFrame:
 
 def weather_tallies(shipments: DataFrame, history: DataFrame, *keys: Column | str) -> DataFrame:
     """Tallies of the pairs of `join_weather`, per city day, `weather_condition` and any further keys."""
-    conditions = label_conditions(history).groupBy(*CITY_DAY, "weather_condition").count()
-    return (
-        city_day_tallies(shipments, *keys)
-        .join(conditions, list(CITY_DAY))
-        .withColumns({name: F.col(name) * F.col("count") for name in TALLIES})
-        .drop("count")
-    )
+    return _pair_with_conditions(city_day_tallies(shipments, *keys), history)
 
 
 def late_by_weather(shipments: DataFrame, history: DataFrame) -> DataFrame:
@@ -53,10 +56,11 @@ def late_by_weather(shipments: DataFrame, history: DataFrame) -> DataFrame:
     By this report's standing definition, the volume counts only lines with an order id, while
     every late line counts as late. The rate can therefore pass 100.
     """
-    identified = F.col("identified")
+    _, *outcomes = tallies()
     return (
-        weather_tallies(shipments, history, F.col("order_id").isNotNull().alias("identified"))
-        .withColumn("total_shipments", F.when(identified, F.col("total_shipments")))
+        shipments.groupBy("order_city", order_day().alias("date"))
+        .agg(F.count("order_id").alias("total_shipments"), *outcomes)
+        .transform(_pair_with_conditions, history)
         .transform(tally, "weather_condition")
         .select(
             "weather_condition", F.col("total_shipments").alias("shipments_in_condition"), late_pct(), avg_delay_days()
@@ -203,6 +207,26 @@ def weather_delay_correlation(shipments: DataFrame, history: DataFrame, min_volu
     )
 
 
+def _pair_with_conditions(cells: DataFrame, history: DataFrame) -> DataFrame:
+    """Join tallies per city day to that day's conditions, multiplying them by the weather rows of each.
+
+    The weather is grouped by city day alone, so the join can reuse that shuffle.
+    """
+    counts = (
+        F.struct(F.lit(name).alias("weather_condition"), F.count_if(F.col("weather_condition") == name).alias("rows"))
+        for name in CONDITIONS
+    )
+    conditions = (
+        label_conditions(history)
+        .groupBy(*CITY_DAY)
+        .agg(F.array(*counts).alias("counts"))
+        .select(*CITY_DAY, F.inline("counts"))
+        .where(F.col("rows") > 0)
+    )
+    paired = cells.join(conditions, list(CITY_DAY))
+    return paired.withColumns({name: F.col(name) * F.col("rows") for name in TALLIES}).drop("rows")
+
+
 def _with_base(cells: DataFrame, base: str, *stratum: str) -> DataFrame:
     """Add the `base` condition's counts to each row of its stratum, which has one row per condition."""
     is_base, within = F.col("weather_condition") == base, Window.partitionBy(*stratum)

@@ -13,7 +13,7 @@ from latelane.operators.cleaning import conform
 from latelane.operators.reports import tally
 from latelane.plans.enrich import store_rejects
 from latelane.plans.result import JobResult, finish
-from latelane.scaling import as_lookup, checkpoint_measured
+from latelane.scaling import as_lookup, checkpoint_measured, spread
 from latelane.schemas import HISTORICAL_WEATHER, LANE, ORDERED_AT, SHIPMENTS
 from latelane.sources.tables import Table, by_month
 
@@ -42,7 +42,7 @@ class Delivery:
     def __init__(self, records: DataFrame, current: DataFrame):
         month = by_month(F.col(ORDERED_AT))
         self.lines, gained = checkpoint_measured(
-            conform(records, SHIPMENTS).where(F.col("order_id").isNotNull()),
+            conform(spread(records), SHIPMENTS).where(F.col("order_id").isNotNull()),
             lines=F.count("*"),
             months=F.collect_set(month),
         )

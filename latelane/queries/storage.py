@@ -14,7 +14,7 @@ from latelane.operators.cleaning import clean_records, with_lateness
 from latelane.operators.weather_history import label_conditions
 from latelane.plans import load, revisions, weather_log
 from latelane.plans.refresh import FullRefresh
-from latelane.scaling import side_by_side
+from latelane.scaling import side_by_side, spread
 from latelane.schemas import SHIPMENT_RECORDS, WEATHER_LOG
 from latelane.session import output_folder
 from latelane.sources.inputs import read_input, read_inputs
@@ -53,7 +53,7 @@ def table_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def conform_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the raw records and make them the rows of the warehouse's `shipment_records`; misfits are quarantined."""
-    records = clean_records(read_input(spark, data_dir, "raw_shipments"), SHIPMENT_RECORDS)
+    records = clean_records(spread(read_input(spark, data_dir, "raw_shipments")), SHIPMENT_RECORDS)
     return _load(load.Target("shipment_records", SHIPMENT_RECORDS, load.RELOAD), records, out_dir)
 
 

@@ -18,7 +18,6 @@ from latelane.sources.csv_files import UTF_8
 
 # A comma and the field after it. Possessive quantifiers keep long quoted notes off the stack.
 _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+)'
-_LINE_END = r"\r?\n|\r\z"
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +40,7 @@ def with_headers(files: DataFrame, encoding: str) -> DataFrame:
     line = F.col("header_line")
     header = F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(split_fields(line), unquote))
     return (
-        files.withColumn("header_line", F.regexp_replace(_decode(first_line, encoding), r"\r\z", ""))
+        files.withColumn("header_line", _without_return(_decode(first_line, encoding)))
         .withColumn("header", header)
         .withColumn("names", F.transform("header", tidy_header))
         .drop("header_line")
@@ -53,10 +52,11 @@ def data_lines(files: DataFrame, encoding: str, *carried: str) -> DataFrame:
 
     The header is line 1. Columns named in `carried` are repeated on each line of their file.
     """
-    numbered = F.posexplode(F.split(_decode(F.col("content"), encoding), _LINE_END)).alias("index", "line")
-    lines = files.select("file_id", *carried, numbered).where((F.col("index") > 0) & (F.col("line") != ""))
+    numbered = F.posexplode(F.split(_decode(F.col("content"), encoding), "\n")).alias("index", "line")
+    lines = files.select("file_id", *carried, numbered).where((F.col("index") > 0) & ~F.col("line").isin("", "\r"))
+    fields = split_fields(_without_return(F.col("line")))
     return spread(lines, "file_id", "index", source=files).select(
-        "file_id", *carried, (F.col("index") + 1).alias("line_number"), split_fields(F.col("line")).alias("fields")
+        "file_id", *carried, (F.col("index") + 1).alias("line_number"), fields.alias("fields")
     )
 
 
@@ -83,6 +83,10 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
 
 
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _decode(content: Column, encoding: str) -> Column:
     """Bytes as text. Broken UTF-8 gives replacement characters instead of failing the job."""
     return F.make_valid_utf8(content.cast("string")) if encoding == UTF_8 else F.decode(content, encoding)
