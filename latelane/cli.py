@@ -73,7 +73,7 @@ def _flag(name: str) -> str:
 
 
 def _notation(default: object) -> dict:
-    """How to read an option, judging by its default."""
+    """How to read an option, going by its default."""
     if default is None:
         return {}
     shown = {"help": "default: %(default)s"}
@@ -82,7 +82,9 @@ def _notation(default: object) -> dict:
     return {"type": date.fromisoformat if isinstance(default, date) else type(default), **shown}
 
 
-def _run_query(query: Callable[..., DataFrame], spark: SparkSession, save: str | None, save_format: str, **options) -> None:
+def _run_query(
+    query: Callable[..., DataFrame], spark: SparkSession, save: str | None, save_format: str, **options
+) -> None:
     result = query(spark, **options)
     if save:
         print(*publish(result, save, FORMATS[save_format]).folders())

@@ -13,7 +13,8 @@ from math import lcm
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latelane.functions.rounding import percentage, rounded_ratio, wide
+from latelane.functions.aggregates import total
+from latelane.functions.ratios import percentage, rounded_ratio, wide
 from latelane.schemas import PROMISED_DAYS, REAL_DAYS
 
 TALLIES = ("total_shipments", "late_shipments", "delay_rows", "delay_sum")
@@ -61,12 +62,6 @@ def summed_tallies() -> list[Column]:
     return [total(name).alias(name) for name in TALLIES]
 
 
-def total(value: Column | str, where: Column | None = None) -> Column:
-    """The sum of `value` over the rows that meet `where`; 0 rather than null without any."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
-
-
 def late_pct() -> Column:
     """From tallies: the percentage of lines that are late, to one place."""
     return percentage("late_shipments", "total_shipments").alias("late_pct")

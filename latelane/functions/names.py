@@ -1,4 +1,4 @@
-"""Canonical forms of column names and city names."""
+"""Canonical forms of column names and place names."""
 
 from __future__ import annotations
 
@@ -25,17 +25,17 @@ def tidy_header(header: Column) -> Column:
     return F.regexp_replace(F.translate(stripped, _FOLD_FROM, _FOLD_TO), _NOT_IN_NAMES, "")
 
 
-def city_key(city: Column) -> Column:
-    """A city name without accents, case or outer spaces.
+def name_key(name: Column) -> Column:
+    """The name of a place or mode without accents, case or outer spaces.
 
     Spark has no Unicode decomposition, so this runs in Python. Apply it to distinct spellings,
     not to order lines.
     """
 
-    def fold(name):
-        if name is None:
+    def fold(text):
+        if text is None:
             return None
-        letters = (c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+        letters = (c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
         return "".join(letters).lower().strip(" ")
 
-    return F.udf(fold, "string", useArrow=True)(city)
+    return F.udf(fold, "string", useArrow=True)(name)

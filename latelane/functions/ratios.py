@@ -1,4 +1,4 @@
-"""Exactly rounded ratios of counts.
+"""Ratios of counts.
 
 Rounding a floating-point quotient misplaces halves: 201/200 is stored just below 1.005 and
 would round down. Published figures are therefore rounded in whole numbers.
@@ -31,3 +31,10 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
 def points_between(higher: Column, lower: Column) -> Column:
     """The difference of two one-place percentages, free of floating-point residue."""
     return F.rint((higher - lower) * 10) / 10
+
+
+def z_score(part: Column, whole: Column, base_part: Column, base_whole: Column) -> Column:
+    """How many pooled standard errors one share lies above another; null if both are 0 or both are 1."""
+    pooled = (part + base_part) / (whole + base_whole)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / whole + 1 / base_whole))
+    return F.try_divide(part / whole - base_part / base_whole, standard_error)

@@ -30,7 +30,8 @@ def city_risk_factors(shipments: DataFrame, prior_late: float = 30.0, tolerance:
     names = [mode.shipping_mode for mode in modes]
     late, lines = (np.array([mode[name] for mode in modes], float) for name in ("late_shipments", "total_shipments"))
     # A mode that is never late has rate 0 and adds nothing, so a city's mix is bounded by `MAX_MODES`.
-    in_mix = F.when(F.col("shipping_mode").isin(names), F.struct("shipping_mode", F.col("total_shipments").alias("lines")))
+    mode_lines = F.struct("shipping_mode", F.col("total_shipments").alias("lines"))
+    in_mix = F.when(F.col("shipping_mode").isin(names), mode_lines)
     cities, measured = checkpoint_measured(
         cells.groupBy("order_city").agg(*summed_tallies(), F.collect_list(in_mix).alias("mix")), cities=F.count("*")
     )

@@ -10,23 +10,38 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latelane.functions.calendar import order_day
+from latelane.functions.calendar import order_day, ordered_before
 from latelane.functions.json_values import constant
 from latelane.functions.lateness import has_day_counts, is_late
-from latelane.models.evaluation import Holdout, probability_quality, split_by_order_time, with_mode_baseline
-from latelane.models.features import ORDER_FACTORS, WEATHER_FACTORS, TrainingCells, coefficients, terms_sql
+from latelane.models.evaluation import Holdout, ModeMeans, probability_quality, split_by_order_time
+from latelane.models.features import (
+    ORDER_FACTORS,
+    WEATHER_FACTORS,
+    TrainingCells,
+    as_given,
+    coefficients,
+    factor_columns,
+    terms_sql,
+)
+from latelane.operators.reports import tally
 from latelane.operators.weather_history import label_conditions
-from latelane.scaling import as_lookup
+from latelane.scaling import as_lookup, checkpoint
 from latelane.schemas import CITY_DAY
 
 log = logging.getLogger(__name__)
 
 # A factor value needs about this many lines to earn half of its apparent effect.
 PRIOR_LINES = 50.0
+# The promise mostly follows from the mode and the market from the region; either would split one reason in two.
+EXPLAINED_FACTORS = {name: value for name, value in ORDER_FACTORS.items() if name not in ("promised_days", "market")}
+_LIFT = pa.schema(
+    dict(model=pa.string(), training_rows=pa.int64(), test_rows=pa.int64(), auc=pa.float64(), brier=pa.float64())
+)
 
 
 def train(shipments: DataFrame, factors: Mapping[str, str] = ORDER_FACTORS) -> PipelineModel:
@@ -43,7 +58,7 @@ def holdout(shipments: DataFrame, cutoff: date) -> Holdout:
     """Learn from the orders before `cutoff` and score the later ones."""
     training, test = split_by_order_time(shipments, cutoff)
     predictions = score(train(training), test)
-    compared = with_mode_baseline(predictions, training, is_late().cast("int"))
+    compared = ModeMeans.of(training, baseline=is_late().cast("int")).attach(predictions)
     result = Holdout(predictions, *probability_quality(compared, "late_probability", "baseline"))
     log.info("Lateness model on later orders: %s; baseline: %s.", result.model, result.baseline)
     return result
@@ -56,11 +71,11 @@ def explain(shipments: DataFrame, lines: DataFrame, threshold: float = 0.6, reas
     by `odds_factor`: how many times a value multiplies the odds of being late, against the
     average training line. For an additive model these are the exact Shapley values.
     """
-    training = _cells(shipments, ORDER_FACTORS)
+    training = _cells(shipments, EXPLAINED_FACTORS)
     model = _fit(training)
     effects = constant(_centred_effects(model, training), "map<string,double>")
     rated = F.transform(
-        F.expr(terms_sql(ORDER_FACTORS)),
+        F.expr(terms_sql(EXPLAINED_FACTORS)),
         lambda term: F.struct(F.try_element_at(effects, term).alias("effect"), term.alias("term")),
     )
     strongest = F.slice(F.sort_array(rated, asc=False), 1, reasons)
@@ -94,26 +109,23 @@ def weather_lift(shipments: DataFrame, history: DataFrame, cutoff: date) -> Data
         F.avg("temp_mean_c").alias("temp_mean_c"),
     )
     lines = shipments.withColumn("date", order_day()).join(as_lookup(label_conditions(days)), list(CITY_DAY))
-    training, test = split_by_order_time(lines, cutoff)
     rivals = {"orders_only": ORDER_FACTORS, "with_weather": ORDER_FACTORS | WEATHER_FACTORS}
+    keys = [*factor_columns(rivals["with_weather"]), ordered_before(cutoff).alias("is_training")]
+    cells = checkpoint(tally(lines.where(has_day_counts()), *keys))
+    test = cells.where(~F.col("is_training"))
     for name, factors in rivals.items():
-        cells = _cells(training, factors)
-        test = score(_fit(cells), test, name)
-    qualities = probability_quality(test, *rivals)
-
-    def row(name: str, quality: Mapping[str, float | None]):
-        auc, brier = (F.lit(quality[measure]).cast("double") for measure in ("auc", "brier"))
-        return F.struct(
-            F.lit(name).alias("model"),
-            F.lit(cells.lines).cast("long").alias("training_rows"),
-            F.lit(quality["test_rows"]).cast("long").alias("test_rows"),
-            auc.alias("auc"),
-            brier.alias("brier"),
-            (auc - F.lit(qualities[0]["auc"])).alias("auc_gain"),
-            (F.lit(qualities[0]["brier"]) - brier).alias("brier_gain"),
+        training = TrainingCells.of(
+            cells.where("is_training"), as_given(factors), F.col("late_shipments"), F.col("total_shipments")
         )
-
-    return shipments.sparkSession.range(1).select(F.inline(F.array(*map(row, rivals, qualities))))
+        test = score(_fit(training), test, name)
+    qualities = probability_quality(test, *rivals)
+    rows = [{"model": name, "training_rows": training.lines, **quality} for name, quality in zip(rivals, qualities)]
+    return shipments.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _LIFT)).withColumns(
+        {
+            "auc_gain": F.col("auc") - F.lit(qualities[0]["auc"]),
+            "brier_gain": F.lit(qualities[0]["brier"]) - F.col("brier"),
+        }
+    )
 
 
 def _cells(shipments: DataFrame, factors: Mapping[str, str]) -> TrainingCells:

@@ -1,8 +1,14 @@
-"""The expected delay of a line in days, by ridge regression on the factors known at order time."""
+"""The expected delay of a line in days: its mode's mean, corrected by a ridge regression on the other factors.
+
+Delays have a long tail, and a few lost parcels would make their region or category look bad by
+chance. The corrections are therefore learnt from ordinary delays, and the tail enters only through
+the mode's mean.
+"""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -10,33 +16,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.lateness import delay, has_day_counts
-from latelane.models.evaluation import Holdout, split_by_order_time, with_mode_baseline
+from latelane.models.evaluation import Holdout, ModeMeans, split_by_order_time
 from latelane.models.features import ORDER_FACTORS, TrainingCells
 
 log = logging.getLogger(__name__)
 
 # A factor value needs about this many lines to earn half of its apparent effect.
-PRIOR_LINES = 100.0
-# A longer delay is taken for a typing error and is learnt as this one, lest one line bend the model.
+PRIOR_LINES = 200.0
+LONGEST_ORDINARY_DELAY = 10
+# A longer delay is taken for a typing error and is learnt as this one.
 LONGEST_CREDIBLE_DELAY = 365
 
 
-def train(shipments: DataFrame) -> PipelineModel:
-    """Learn from all lines with a known outcome. Weighted cell means give the same fit as the lines would."""
-    target = F.least(delay(), F.lit(LONGEST_CREDIBLE_DELAY))
-    return TrainingCells.of(shipments.where(has_day_counts()), ORDER_FACTORS, target).fit("gaussian", PRIOR_LINES)
+@dataclass(frozen=True)
+class DelayModel:
+    means: ModeMeans
+    corrections: PipelineModel
 
+    @classmethod
+    def train(cls, shipments: DataFrame) -> DelayModel:
+        """Learn from all lines with a known outcome."""
+        known = shipments.where(has_day_counts())
+        ordinary, credible = (F.least(delay(), F.lit(cap)) for cap in (LONGEST_ORDINARY_DELAY, LONGEST_CREDIBLE_DELAY))
+        means = ModeMeans.of(known, mode_delay=delay(), mode_ordinary=ordinary, mode_credible=credible)
+        training = TrainingCells.of(means.attach(known), ORDER_FACTORS, ordinary - F.col("mode_ordinary"))
+        return cls(means, training.fit("gaussian", PRIOR_LINES))
 
-def predict(model: PipelineModel, lines: DataFrame) -> DataFrame:
-    """Add each line's `predicted_delay`, which is never null or negative."""
-    return model.transform(lines).select(*lines.columns, F.greatest("prediction", F.lit(0.0)).alias("predicted_delay"))
+    def predict(self, lines: DataFrame) -> DataFrame:
+        """Add `mode_delay`, the plain mean of each line's mode, and its `predicted_delay`, never below 0."""
+        predicted = F.greatest(F.col("mode_credible") + F.col("prediction"), F.lit(0.0)).alias("predicted_delay")
+        return self.corrections.transform(self.means.attach(lines)).select(*lines.columns, "mode_delay", predicted)
 
 
 def holdout(shipments: DataFrame, cutoff: date) -> Holdout:
     """Learn from the orders before `cutoff` and predict the later ones."""
     training, test = split_by_order_time(shipments, cutoff)
-    predictions = predict(train(training), test)
-    errors = [F.sqrt(F.avg((F.col(column) - delay()) ** 2)) for column in ("predicted_delay", "baseline")]
-    model_error, baseline_error = with_mode_baseline(predictions, training, delay()).agg(*errors).first()
+    predictions = DelayModel.train(training).predict(test)
+    errors = [F.sqrt(F.avg((F.col(column) - delay()) ** 2)) for column in ("predicted_delay", "mode_delay")]
+    model_error, baseline_error = predictions.agg(*errors).first()
     log.info("Root mean squared error on later orders: %s days; baseline: %s.", model_error, baseline_error)
     return Holdout(predictions, {"rmse": model_error}, {"rmse": baseline_error})

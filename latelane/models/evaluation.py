@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.calendar import ordered_before
-from latelane.functions.lateness import has_day_counts, is_late
+from latelane.functions.lateness import has_day_counts
+from latelane.operators.reports import tally
 from latelane.scaling import as_lookup
 
 # The ROC curve is drawn through this many equal steps of probability.
@@ -32,24 +33,38 @@ def split_by_order_time(shipments: DataFrame, cutoff: date) -> tuple[DataFrame,
     return known.where(ordered_before(cutoff)), known.where(~ordered_before(cutoff))
 
 
-def with_mode_baseline(test: DataFrame, training: DataFrame, target: Column) -> DataFrame:
-    """Add `baseline`: the mode's training mean of `target`, or the overall mean for an unseen mode."""
-    modes = as_lookup(training.groupBy("shipping_mode").agg(F.avg(target).alias("baseline"), F.count("*").alias("n")))
-    overall = modes.agg(F.sum(F.col("baseline") * F.col("n")) / F.sum("n")).first()[0]
-    joined = test.join(modes.drop("n"), "shipping_mode", "left")
-    return joined.withColumn("baseline", F.coalesce("baseline", F.lit(overall)))
+@dataclass(frozen=True)
+class ModeMeans:
+    """Means of named targets over training lines, per shipping mode and overall."""
+
+    per_mode: DataFrame
+    overall: dict[str, float | None]
+
+    @classmethod
+    def of(cls, training: DataFrame, **targets: Column) -> ModeMeans:
+        means = (F.avg(target).alias(name) for name, target in targets.items())
+        modes = as_lookup(training.groupBy("shipping_mode").agg(F.count("*").alias("lines"), *means))
+        overall = modes.agg(*((F.sum(F.col(name) * F.col("lines")) / F.sum("lines")).alias(name) for name in targets))
+        return cls(modes.drop("lines"), overall.first().asDict())
+
+    def attach(self, lines: DataFrame) -> DataFrame:
+        """Add the means of each line's mode, or the overall ones if its mode is missing or unseen."""
+        joined = lines.join(self.per_mode, "shipping_mode", "left")
+        return joined.withColumns({name: F.coalesce(name, F.lit(mean)) for name, mean in self.overall.items()})
 
 
 def probability_quality(scored: DataFrame, *columns: str) -> list[dict[str, float | None]]:
     """For each column of probabilities of lateness: `test_rows`, `auc` and `brier`, the mean squared error.
 
-    One pass fills a histogram of fixed size per column, so the lines are never sorted.
+    `scored` holds lines or tallies. They fill a histogram of fixed size, so nothing is sorted.
     """
-    late, probability = is_late().cast("int"), F.col("probability")
+    late, probability = F.col("late_shipments"), F.col("probability")
+    punctual = F.col("total_shipments") - late
     steps = (
-        scored.select(late.alias("late"), F.posexplode(F.array(*columns)).alias("column", "probability"))
+        tally(scored, *columns)
+        .select("*", F.posexplode(F.array(*columns)).alias("column", "probability"))
         .groupBy("column", F.floor(probability * _ROC_STEPS))
-        .agg(F.sum("late"), F.sum(1 - F.col("late")), F.sum((probability - F.col("late")) ** 2))
+        .agg(F.sum(late), F.sum(punctual), F.sum(late * (1 - probability) ** 2 + punctual * probability**2))
         .collect()
     )
     histograms = np.zeros((len(columns), _ROC_STEPS + 1, 3))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -60,6 +60,16 @@ def terms_sql(factors: Mapping[str, str]) -> str:
     return f"array({', '.join(terms)})"
 
 
+def factor_columns(factors: Mapping[str, str]) -> list[Column]:
+    """Each factor's value, under its name."""
+    return [F.expr(value).alias(name) for name, value in factors.items()]
+
+
+def as_given(names: Iterable[str]) -> dict[str, str]:
+    """Factors whose values are columns already."""
+    return {name: name for name in names}
+
+
 @dataclass(frozen=True)
 class TrainingCells:
     """Training lines reduced to `cells` of `terms`, each with its number of `lines` and their summed `target`."""
@@ -69,12 +79,14 @@ class TrainingCells:
     lines_per_term: Mapping[str, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, factors: Mapping[str, str], target: Column, lines: Column | None = None) -> TrainingCells:
+    def of(
+        cls, rows: DataFrame, factors: Mapping[str, str], target: Column, lines: Column | None = None
+    ) -> TrainingCells:
         """Reduce `rows`, each of which stands for one line unless `lines` says how many."""
         cells = checkpoint(
-            rows.groupBy(*(F.expr(value).alias(name) for name, value in factors.items()))
+            rows.groupBy(*factor_columns(factors))
             .agg((F.count("*") if lines is None else F.sum(lines)).alias("lines"), F.sum(target).alias("target"))
-            .select(F.expr(terms_sql({name: name for name in factors})).alias("terms"), "lines", "target")
+            .select(F.expr(terms_sql(as_given(factors))).alias("terms"), "lines", "target")
         )
         terms = cells.select(F.explode("terms").alias("term"), "lines").groupBy("term").sum("lines")
         return cls(factors, cells, dict(sorted(collect_bounded(terms, MAX_TERMS, "factor values"))))
@@ -96,7 +108,8 @@ class TrainingCells:
         common = Counter(self.lines_per_term).most_common(MAX_MODEL_TERMS)
         vocabulary = [term for term, lines in common if lines >= MIN_TERM_LINES] or list(self.factors)
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        examples = encoder.transform(cells).select("features", "lines", (F.col("target") / F.col("lines")).alias("label"))
+        label = (F.col("target") / F.col("lines")).alias("label")
+        examples = encoder.transform(cells).select("features", "lines", label)
         penalty = prior_lines / max(self.lines, 1)
         estimator = GeneralizedLinearRegression(family=family, weightCol="lines", regParam=penalty, tol=_TOLERANCE)
         fitted = estimator.fit(checkpoint(examples))

@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelane.functions.aggregates import total
 from latelane.functions.calendar import order_day, ordered_before
-from latelane.functions.lateness import MIN_VOLUME, total
+from latelane.functions.lateness import MIN_VOLUME
 from latelane.operators.reports import tally
 
 LEVEL_DAYS = 28

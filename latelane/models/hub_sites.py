@@ -16,7 +16,9 @@ from latelane.scaling import checkpoint
 _MATRIX = "array<array<double>>"
 
 
-def choose_sites(shipments: DataFrame, located: DataFrame, sites: int = 6, tolerance_degrees: float = 0.05) -> DataFrame:
+def choose_sites(
+    shipments: DataFrame, located: DataFrame, sites: int = 6, tolerance_degrees: float = 0.05
+) -> DataFrame:
     """Each located city that has lines, with the nearest of up to `sites` pull sites.
 
     This is k-means on the sphere, weighted by volume. It starts from the busiest cities and every
@@ -40,7 +42,11 @@ def choose_sites(shipments: DataFrame, located: DataFrame, sites: int = 6, toler
         centres = in_use if settled else moved
     site = constant([to_degrees(*centre) for centre in centres], _MATRIX)[F.col("index")]
     return cities.withColumn("index", _nearest(centres)).select(
-        "order_city", weight, (F.col("index") + 1).alias("site_id"), site[0].alias("site_lat"), site[1].alias("site_lon")
+        "order_city",
+        weight,
+        (F.col("index") + 1).alias("site_id"),
+        site[0].alias("site_lat"),
+        site[1].alias("site_lon"),
     )
 
 

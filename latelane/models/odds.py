@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from latelane.functions.json_values import constant
 from latelane.functions.lateness import has_day_counts
-from latelane.models.features import MAX_MODEL_TERMS, TrainingCells
+from latelane.models.features import MAX_MODEL_TERMS, TrainingCells, as_given
 from latelane.operators.weather_effects import weather_tallies
 from latelane.scaling import checkpoint_measured
 from latelane.schemas import LANE
@@ -33,7 +33,7 @@ def late_odds(shipments: DataFrame, history: DataFrame, penalty: float = 0.0005)
     order_size = F.when(F.col("order_item_quantity") > BULK_ABOVE, "bulk").otherwise("small").alias("order_size")
     training = TrainingCells.of(
         weather_tallies(complete, history, *LANE, order_size),
-        {name: name for name in FACTORS},
+        as_given(FACTORS),
         target=F.col("late_shipments"),
         lines=F.col("total_shipments"),
     )
@@ -56,9 +56,9 @@ def _fit(training: TrainingCells, penalty: float) -> np.ndarray:
     if not terms:
         return np.zeros(0)
     # Slot 0 is the intercept; the others are the positions of a cell's terms.
-    slots = [F.lit(0), *(F.array_position(constant(terms, "array<string>"), F.col("terms")[i]) for i in range(len(FACTORS)))]
+    positions = F.transform("terms", lambda term: F.array_position(constant(terms, "array<string>"), term).cast("int"))
     cells, measured = checkpoint_measured(
-        training.cells.select(F.array(*slots).cast("array<int>").alias("slots"), "lines", "target"), late=F.sum("target")
+        training.cells.select(F.array_prepend(positions, 0).alias("slots"), "lines", "target"), late=F.sum("target")
     )
     weights = np.zeros(len(terms) + 1)
     if measured["late"] in (0, training.lines):

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from latelane.functions import lateness
 from latelane.functions.calendar import order_day
 from latelane.functions.parsing import parse_as, wall_clock, whole_number
-from latelane.functions.rounding import percentage
+from latelane.functions.ratios import percentage
 from latelane.schemas import CLEAN_SHIPMENTS, DAY_COUNTS, ORDERED_AT, SHIPMENTS, SHIPPED_AT, text_limits
 from latelane.sources.csv_files import LATIN_1
 from latelane.sources.landed_files import text_records, with_headers

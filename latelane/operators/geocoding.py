@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latelane.functions.aggregates import greatest_per_key, most_frequent
 from latelane.functions.calendar import order_day
-from latelane.operators.responses import geocode_matches, judge_geocodes
+from latelane.operators.responses import geocode_matches, vet_geocodes
 
 TOP_CITIES = 10
 MATCH_COLUMNS = ("matched_name", "country", "latitude", "longitude")
@@ -30,12 +31,8 @@ def top_cities(shipments: DataFrame, top: int = TOP_CITIES) -> DataFrame:
 
 def latest_matches(responses: DataFrame) -> DataFrame:
     """Each city's place match, from its latest usable answer. Older answers never fill its gaps."""
-    return (
-        geocode_matches(judge_geocodes(responses))
-        .groupBy("order_city")
-        .agg(F.max(F.struct("fetched_at", "response_id", *MATCH_COLUMNS)).alias("latest"))
-        .select("order_city", *(F.col("latest")[name].alias(name) for name in MATCH_COLUMNS))
-    )
+    latest = greatest_per_key(geocode_matches(vet_geocodes(responses)), ["order_city"], ["fetched_at", "response_id"])
+    return latest.select("order_city", *MATCH_COLUMNS)
 
 
 def located_cities(responses: DataFrame) -> DataFrame:
@@ -66,7 +63,7 @@ def review_matches(matches: DataFrame, shipments: DataFrame) -> DataFrame:
         .groupBy("order_city", "order_country")
         .count()
         .groupBy("order_city")
-        .agg(F.min(F.struct(-F.col("count"), "order_country"))["order_country"].alias("order_country"))
+        .agg(most_frequent("order_country", "count").alias("order_country"))
     )
     return matches.join(usual_countries, "order_city", "left").withColumn(
         "is_suspect", F.col("country") != F.col("order_country")

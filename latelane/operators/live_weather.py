@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latelane.functions.aggregates import greatest_per_key, total
 from latelane.functions.calendar import MICROS_PER_HOUR, as_utc_instant, micros_between, utc_day
-from latelane.functions.lateness import total
 from latelane.functions.parsing import instant, present
 from latelane.functions.weather import weather_condition
 from latelane.operators.cleaning import conform
@@ -37,13 +37,8 @@ def keyless_records(records: DataFrame) -> DataFrame:
 def latest_file_readings(records: DataFrame) -> DataFrame:
     """One typed reading per city and time in `log_file_records`: the last line of the highest file."""
     origin = ("file_id", "line_number")
-    return (
-        conform(records, StructType([*(records.schema[name] for name in origin), *WEATHER_LOG]))
-        .where(has_reading_key())
-        .groupBy(*READING_KEY)
-        .agg(F.max(F.struct(*origin, *READING_VALUES)).alias("latest"))
-        .select("pulled_at_utc", "city", *(F.col("latest")[name].alias(name) for name in READING_VALUES))
-    )
+    typed = conform(records, StructType([*(records.schema[name] for name in origin), *WEATHER_LOG]))
+    return greatest_per_key(typed.where(has_reading_key()), READING_KEY, origin).drop(*origin)
 
 
 def compact_log(log: DataFrame) -> DataFrame:

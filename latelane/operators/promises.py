@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latelane.functions.lateness import MIN_VOLUME, delay, has_day_counts, late_pct, tallies, total
+from latelane.functions.aggregates import most_frequent, total
+from latelane.functions.lateness import MIN_VOLUME, delay, has_day_counts, late_pct, tallies
 from latelane.schemas import DAY_COUNTS, LANE, PROMISED_DAYS, REAL_DAYS
 
 
@@ -86,7 +87,6 @@ def recommended_promise(
             }
         )
     )
-    by_frequency = F.when(F.col(PROMISED_DAYS).isNotNull(), F.struct(-F.col("promise_lines"), PROMISED_DAYS))
     shortest = [
         F.min(F.when(F.col("arrived") * 100 >= F.col("n") * percent, F.col(REAL_DAYS))).alias(f"days_p{percent}")
         for percent in percentiles
@@ -94,5 +94,5 @@ def recommended_promise(
     return (
         histogram.where(F.col("n") > min_volume)
         .groupBy(*LANE, "n")
-        .agg(F.min(by_frequency)[PROMISED_DAYS].alias("current_days"), *shortest)
+        .agg(most_frequent(PROMISED_DAYS, "promise_lines").alias("current_days"), *shortest)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelane.functions.sphere import AXES, chord, great_circle_km, grid_cell, length, unit_vector
@@ -41,7 +41,8 @@ def nearby_sites(places: DataFrame, sites: DataFrame, radius_km: float, side: fl
         crowded = join_side(crowded, measured["size"])
         found.append(visits.join(as_lookup(sites.join(crowded, "cell", "left_anti")), "cell"))
         side /= _DIVISIONS
-        sites = checkpoint(sites.join(crowded, "cell", "left_semi").withColumn("part", grid_cell(F.col("site_point"), side)))
+        part = grid_cell(F.col("site_point"), side)
+        sites = checkpoint(sites.join(crowded, "cell", "left_semi").withColumn("part", part))
         visits = checkpoint(_promising_parts(visits, sites, reach))
         sites = sites.drop("cell").withColumnRenamed("part", "cell")
     return (

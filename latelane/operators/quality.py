@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from latelane.functions.lateness import is_late, total
-from latelane.functions.names import city_key
+from latelane.functions.aggregates import most_frequent, total
+from latelane.functions.lateness import is_late
+from latelane.functions.names import name_key
 from latelane.functions.parsing import INTEGER, PLAIN_DECIMAL, fits, instant, parse_as, present
-from latelane.scaling import spread
+from latelane.scaling import as_lookup, checkpoint, spread
 from latelane.schemas import DAY_COUNTS, ORDERED_AT, SHIPMENTS, SHIPPED_AT, text_limits
 from latelane.sources.csv_files import UTF_8
 from latelane.sources.landed_files import data_lines, unquote, with_headers
 
+NAME_COLUMNS = ("order_region", "order_city", "shipping_mode")
+
 
 def shipment_quality_report(shipments: DataFrame) -> DataFrame:
     """One row per check, with the number of stored lines that fail it.
@@ -113,15 +118,36 @@ def city_name_conflicts(shipments: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("lines"), (F.grouping("order_country") == 1).alias("is_spelling"))
     )
     is_spelling = F.col("is_spelling")
-    by_frequency = F.when(is_spelling, F.struct(-F.col("lines"), "order_city"))
     return (
-        places.withColumn("city_key", city_key(F.col("order_city")))
+        places.withColumn("city_key", name_key(F.col("order_city")))
         .groupBy("city_key")
         .agg(
-            F.min(by_frequency)["order_city"].alias("main_spelling"),
+            most_frequent(F.when(is_spelling, F.col("order_city")), "lines").alias("main_spelling"),
             F.count_if(is_spelling).alias("spellings"),
             F.count_distinct("order_country").alias("countries"),
             total("lines", is_spelling).alias("total_shipments"),
         )
         .where((F.col("spellings") > 1) | (F.col("countries") > 1))
     )
+
+
+def repair_spellings(shipments: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
+    """Rewrite each name in `columns` to the most frequent of its spellings; ties go to the smaller.
+
+    Spellings are those that differ only in case, accents or outer spaces. Only the variants are
+    looked up, so the join stays small however many names there are.
+    """
+    spellings = checkpoint(
+        shipments.unpivot([], list(columns), "column", "spelling")
+        .where(F.col("spelling").isNotNull())
+        .groupBy("column", "spelling")
+        .count()
+        .withColumn("key", name_key(F.col("spelling")))
+    )
+    usual = spellings.groupBy("column", "key").agg(most_frequent("spelling", "count").alias("usual"))
+    variants = checkpoint(spellings.join(usual, ["column", "key"]).where(F.col("spelling") != F.col("usual")))
+    repaired = shipments
+    for name in columns:
+        fixes = as_lookup(variants.where(F.col("column") == name).select(F.col("spelling").alias(name), "usual"))
+        repaired = repaired.join(fixes, name, "left").withColumn(name, F.coalesce("usual", name)).drop("usual")
+    return repaired.select(*shipments.columns)

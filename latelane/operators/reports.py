@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions import lateness
+from latelane.functions.aggregates import total
 from latelane.functions.calendar import order_month
-from latelane.functions.lateness import MIN_VOLUME, SIZE_BAND_STARTS, TALLIES, avg_delay_days, late_pct, total
-from latelane.functions.rounding import percentage
+from latelane.functions.lateness import MIN_VOLUME, SIZE_BAND_STARTS, TALLIES, avg_delay_days, late_pct
+from latelane.functions.ratios import percentage
 from latelane.schemas import LANE
 
 MARKETS = ("Aurvane", "Belmorra", "Cendrath", "Dovrelle", "Elsunia")

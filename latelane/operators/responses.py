@@ -1,6 +1,6 @@
 """Decoding of stored answers from the place search, the weather archive and the live weather feed.
 
-Each `judge_*` function parses a body once and adds its useful parts and an `outcome`:
+Each `vet_*` function parses a body once and adds its useful parts and an `outcome`:
 
     request_failed   the status is missing or not 200, whatever the body says
     malformed        the body is not one complete JSON object
@@ -41,35 +41,35 @@ LIVE_TEXTS = {"condition": "$.weather[0].main", "description": "$.weather[0].des
 
 
 def is_ok() -> Column:
-    """Whether a judged response is usable."""
+    """Whether a vetted response is usable."""
     return F.col("outcome") == OK
 
 
-def judge_geocodes(responses: DataFrame) -> DataFrame:
+def vet_geocodes(responses: DataFrame) -> DataFrame:
     """Add the `outcome` and the `best` entry of each place-search answer."""
     best = js.at(F.col("document"), "$.results[0]")
-    return _judge(responses, {"best": best}, F.col("best").isNotNull(), "no_match")
+    return _vet(responses, {"best": best}, F.col("best").isNotNull(), "no_match")
 
 
-def judge_archives(responses: DataFrame) -> DataFrame:
+def vet_archives(responses: DataFrame) -> DataFrame:
     """Add the `outcome` and the four daily lists of each archive answer; they must be equally long."""
     lists = {name: js.list_at(F.col("document"), path) for name, path in ARCHIVE_LISTS.items()}
     parallel = reduce(and_, (F.array_size(name) == F.array_size("date") for name in lists))
-    return _judge(responses, lists, parallel, "incomplete")
+    return _vet(responses, lists, parallel, "incomplete")
 
 
-def judge_live(responses: DataFrame) -> DataFrame:
+def vet_live(responses: DataFrame) -> DataFrame:
     """Add the `outcome` and the five readings, still as JSON values, of each live answer."""
     values = {name: js.at(F.col("document"), path) for name, path in (LIVE_NUMBERS | LIVE_TEXTS).items()}
     readable = [js.number_digits(F.col(name)) for name in LIVE_NUMBERS] + [js.as_text(F.col(n)) for n in LIVE_TEXTS]
-    return _judge(responses, values, reduce(and_, (value.isNotNull() for value in readable)), "incomplete")
+    return _vet(responses, values, reduce(and_, (value.isNotNull() for value in readable)), "incomplete")
 
 
-def geocode_matches(judged: DataFrame) -> DataFrame:
-    """From `judge_geocodes`: the first result of each usable answer. Fields that it lacks are null."""
+def geocode_matches(vetted: DataFrame) -> DataFrame:
+    """From `vet_geocodes`: the first result of each usable answer. Fields that it lacks are null."""
     best = F.col("best")
     return (
-        judged.where(is_ok())
+        vetted.where(is_ok())
         .select(
             "response_id",
             "order_city",
@@ -82,13 +82,13 @@ def geocode_matches(judged: DataFrame) -> DataFrame:
     )
 
 
-def archive_days(judged: DataFrame) -> DataFrame:
-    """From `judge_archives`: one labelled row per list position of each usable answer, repeated days included."""
+def archive_days(vetted: DataFrame) -> DataFrame:
+    """From `vet_archives`: one labelled row per list position of each usable answer, repeated days included."""
     entry = F.col("entry")
     readings = HISTORICAL_WEATHER[2:]
     entries = F.posexplode(F.arrays_zip(*ARCHIVE_LISTS)).alias("index", "entry")
     return (
-        judged.where(is_ok())
+        vetted.where(is_ok())
         .select("response_id", "order_city", "fetched_at", entries)
         .select(
             "response_id",
@@ -112,10 +112,10 @@ def decode_live(responses: DataFrame) -> DataFrame:
     """
     numbers = {name: js.as_number(F.col(name), WEATHER_LOG[name].dataType) for name in LIVE_NUMBERS}
     texts = {name: js.as_text(F.col(name)) for name in LIVE_TEXTS}
-    typed = judge_live(responses).withColumns({"pulled_at_utc": F.col("fetched_at"), **numbers, **texts})
+    typed = vet_live(responses).withColumns({"pulled_at_utc": F.col("fetched_at"), **numbers, **texts})
     all_fit = reduce(and_, (F.col(name).isNotNull() for name in numbers))
-    judged = _with_outcome(typed, F.when(is_ok() & ~all_fit, OUT_OF_RANGE).otherwise(F.col("outcome")))
-    return judged.withColumn("body", F.when(~is_ok(), F.col("body")))
+    vetted = _with_outcome(typed, F.when(is_ok() & ~all_fit, OUT_OF_RANGE).otherwise(F.col("outcome")))
+    return vetted.withColumn("body", F.when(~is_ok(), F.col("body")))
 
 
 def live_readings(decoded: DataFrame) -> DataFrame:
@@ -123,13 +123,13 @@ def live_readings(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_ok()).select("response_id", *WEATHER_LOG.names).distinct()
 
 
-def rejects(judged: DataFrame) -> DataFrame:
-    """The unusable ones among judged answers, once each, with what is needed to look into them."""
-    city = "city" if "city" in judged.columns else "order_city"
-    return judged.where(~is_ok()).select("response_id", city, "fetched_at", "status", "body", "outcome").distinct()
+def rejects(vetted: DataFrame) -> DataFrame:
+    """The unusable ones among vetted answers, once each, with what is needed to look into them."""
+    city = "city" if "city" in vetted.columns else "order_city"
+    return vetted.where(~is_ok()).select("response_id", city, "fetched_at", "status", "body", "outcome").distinct()
 
 
-def _judge(responses: DataFrame, parts: dict[str, Column], complete: Column, shortfall: str) -> DataFrame:
+def _vet(responses: DataFrame, parts: dict[str, Column], complete: Column, shortfall: str) -> DataFrame:
     body, answered = F.col("body"), F.col("status").eqNullSafe(200)
     parsed = (
         spread(responses)

@@ -8,17 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelane.functions.aggregates import total
 from latelane.functions.calendar import order_day, ordered_before
-from latelane.functions.lateness import (
-    HIGH_RISK,
-    MIN_VOLUME,
-    TALLIES,
-    avg_delay_days,
-    late_pct,
-    risk_score,
-    tallies,
-    total,
-)
+from latelane.functions.lateness import HIGH_RISK, MIN_VOLUME, TALLIES, avg_delay_days, late_pct, risk_score, tallies
 from latelane.operators.promises import day_count_ranges, with_structural_flag
 from latelane.operators.reports import ascending, score_lanes, tally
 from latelane.scaling import as_lookup

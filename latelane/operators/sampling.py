@@ -12,7 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latelane.functions.lateness import DELAY_WEIGHT, LATE_WEIGHT, MIN_VOLUME, POINTS_PER_DAY, has_day_counts, total
+from latelane.functions.aggregates import total
+from latelane.functions.lateness import DELAY_WEIGHT, LATE_WEIGHT, MIN_VOLUME, POINTS_PER_DAY, has_day_counts, is_late
 from latelane.functions.weather import weather_condition
 from latelane.operators.reports import tally
 from latelane.operators.weather_effects import city_day_tallies
@@ -28,15 +29,14 @@ _SINGLY_DRAWN_ORDERS = 16
 
 
 def stratified_sample(shipments: DataFrame, per_lane: int = 200, seed: int = 0) -> DataFrame:
-    """Up to `per_lane` lines from each lane, drawn uniformly without replacement, with their `weight`.
+    """Up to `per_lane` lines from each lane, without replacement and all equally likely, with their `weight`.
 
-    Every line gets a random waiting time and the earliest of a lane win. Only fingerprints take
-    part in the draw; the winners' columns are fetched in a second pass. Equal lines share a
+    Every line gets a random waiting time and the earliest fill the lane's quota. Only fingerprints
+    take part in the draw; the winners' columns are fetched in a second pass. Equal lines share a
     fingerprint, so for them the earliest waits of that many copies are generated directly.
     """
-    columns = shipments.columns
+    columns, fingerprint = shipments.columns, ["print_high", "print_low"]
     content = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
-    fingerprint = ["print_high", "print_low"]
     lines = shipments.withColumns({name: F.xxhash64(F.lit(name), *content) for name in fingerprint})
     copies = F.col("copies")
 
@@ -45,29 +45,47 @@ def stratified_sample(shipments: DataFrame, per_lane: int = 200, seed: int = 0)
         return -F.log(_uniform(seed, *fingerprint, arrival)) / (copies - arrival + 1)
 
     waited = F.aggregate(F.sequence(F.lit(1), "arrival"), F.lit(0.0), lambda so_far, k: so_far + wait_for(k))
-    earliest_first = Window.partitionBy(*LANE).orderBy("wait", *fingerprint)
+    earliest_first = Window.partitionBy("lane", "late").orderBy("wait", *fingerprint)
+    # The fixed limit on `place` lets every task discard all but its own earliest before the shuffle.
     drawn = (
-        lines.groupBy(*LANE, *fingerprint)
-        .agg(F.count("*").alias("copies"))
+        lines.groupBy(*LANE, is_late().alias("late"), *fingerprint)
+        .agg(F.count("*").alias("copies"), F.struct(*LANE).alias("lane"))
         .withColumn("arrival", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(per_lane)).cast("int"))))
         .withColumn("wait", waited)
         .withColumn("place", F.row_number().over(earliest_first))
         .where(F.col("place") <= per_lane)
-        .groupBy(F.struct(*LANE).alias("lane"), *fingerprint)
+        .join(_quotas(shipments, per_lane, seed), ["lane", "late"])
+        .where(F.col("place") <= F.col("quota"))
+        .groupBy(*fingerprint, "weight")
         .agg(F.count("*").cast("int").alias("draws"))
     )
-    weights = (
-        shipments.groupBy(*LANE)
-        .count()
-        .select(F.struct(*LANE).alias("lane"), (F.col("count") / F.least("count", F.lit(per_lane))).alias("weight"))
-    )
     return (
-        lines.join(as_lookup(drawn.join(weights, "lane").drop("lane")), fingerprint)
+        lines.join(as_lookup(drawn), fingerprint)
         .distinct()
         .select(*columns, F.explode(F.array_repeat("weight", "draws")).alias("weight"))
     )
 
 
+def _quotas(shipments: DataFrame, per_lane: int, seed: int) -> DataFrame:
+    """How many late and punctual lines to draw from each lane, and the weight of each.
+
+    The split follows the lane's own late share, so the sample reproduces its late rate. It is
+    rounded up or down at random, in a way that leaves every line the same chance.
+    """
+    lines, drawn = F.col("total_shipments"), F.least("total_shipments", F.lit(per_lane))
+    late = F.floor(drawn * F.col("late_shipments") / lines + _uniform(seed, *LANE))
+    return (
+        tally(shipments, *LANE)
+        .withColumn("late", F.explode(F.lit([True, False])))
+        .select(
+            F.struct(*LANE).alias("lane"),
+            "late",
+            F.when(F.col("late"), late).otherwise(drawn - late).alias("quota"),
+            (lines / drawn).alias("weight"),
+        )
+    )
+
+
 def risk_score_intervals(
     shipments: DataFrame, confidence: float = 0.95, replicates: int = 400, seed: int = 0, min_orders: int = MIN_VOLUME
 ) -> DataFrame:
@@ -97,7 +115,8 @@ def risk_score_intervals(
         .repartition(shipments.sparkSession.sparkContext.defaultParallelism, "batch")
     )
     normal = F.sqrt(-2 * F.log("chance")) * F.cos(2 * math.pi * _uniform(seed, "replicate", "batch"))
-    times = F.when(singly, _poisson_one(F.col("chance"))).otherwise(F.greatest(orders + F.sqrt(orders) * normal, F.lit(0)))
+    together = F.greatest(orders + F.sqrt(orders) * normal, F.lit(0))
+    times = F.when(singly, _poisson_one(F.col("chance"))).otherwise(together)
     tail = (1 - confidence) / 2
     # Sums of whole draws are exact, so the order in which tasks add them up does not matter.
     bounds = (

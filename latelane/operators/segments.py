@@ -11,9 +11,10 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelane.functions.aggregates import total
 from latelane.functions.json_values import constant
-from latelane.functions.lateness import MIN_VOLUME, TALLIES, late_pct, summed_tallies, total
-from latelane.functions.rounding import points_between, wide
+from latelane.functions.lateness import MIN_VOLUME, TALLIES, late_pct, summed_tallies
+from latelane.functions.ratios import points_between, wide
 from latelane.operators.reports import tally
 from latelane.scaling import as_lookup, checkpoint, checkpoint_measured
 

@@ -12,6 +12,7 @@ from latelane.functions.lateness import is_late
 
 # Two to this power is the number of HyperLogLog buckets; the standard error is about 0.8%.
 SKETCH_BITS = 14
+_LEVELS = {"region_month": ("order_region", "order_month"), "region": ("order_region",), "all": ()}
 _COUNTED = ("order", "late_order", "city")
 
 
@@ -45,14 +46,12 @@ def distinct_sketches(shipments: DataFrame, bits: int = SKETCH_BITS) -> DataFram
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """From `distinct_sketches` alone: estimates per region and month, per region and overall."""
-    level = F.lit(["region_month", "region", "all"])[F.bit_count(F.grouping_id())]
-    counts = [f"{name}_count" for name in _COUNTED]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_count") for name in _COUNTED]
-    return (
-        sketches.rollup("order_region", "order_month")
-        .agg(level.alias("level"), *estimates)
-        .select("level", "order_region", "order_month", *counts)
+    months, regions, overall = (
+        sketches.groupBy(*keys).agg(*estimates).select(F.lit(level).alias("level"), "*")
+        for level, keys in _LEVELS.items()
     )
+    return months.unionByName(regions, allowMissingColumns=True).unionByName(overall, allowMissingColumns=True)
 
 
 def sales_percentiles(

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelane.functions.calendar import order_day, shift_month
-from latelane.functions.lateness import late_pct
-from latelane.functions.rounding import percentage, points_between
+from latelane.functions.lateness import MIN_VOLUME, has_day_counts, late_pct
+from latelane.functions.ratios import percentage, points_between, z_score
 from latelane.operators.reports import tally
 from latelane.schemas import LANE, ORDERED_AT
 
@@ -90,5 +90,34 @@ def rolling_late_rate(shipments: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
+def lane_surges(shipments: DataFrame, weeks: int = 12, min_z: float = 3.0, min_orders: int = MIN_VOLUME) -> DataFrame:
+    """The weeks in which a lane's share of late orders jumps above that of the `weeks` before.
+
+    Orders are counted rather than lines, since the lines of one order are late together and would
+    raise false alarms. The week and its past each need more than `min_orders` orders, and the jump
+    must reach `min_z` in a two-proportion z-test.
+    """
+    past = Window.partitionBy(*LANE).orderBy("day_number").rangeBetween(-7 * weeks, -1)
+    orders, late, usual_orders, usual_late = map(F.col, ("orders", "late_orders", "usual_orders", "usual_late"))
+    known = _dated(shipments).where(has_day_counts() & F.col("order_id").isNotNull())
+    return (
+        tally(known, *LANE, F.trunc(order_day(), "week").alias("order_week"), "order_id")
+        .groupBy(*LANE, "order_week")
+        .agg(F.count("*").alias("orders"), F.count_if(F.col("late_shipments") > 0).alias("late_orders"))
+        .withColumn("day_number", F.unix_date("order_week"))
+        .withColumns({"usual_orders": F.sum(orders).over(past), "usual_late": F.sum(late).over(past)})
+        .where(F.col("usual_orders").isNotNull() & (F.least(orders, usual_orders) > min_orders))
+        .select(
+            *LANE,
+            "order_week",
+            orders,
+            percentage(late, orders).alias("late_pct"),
+            percentage(usual_late, usual_orders).alias("usual_pct"),
+            z_score(late, orders, usual_late, usual_orders).alias("z"),
+        )
+        .where(F.col("z") >= min_z)
+    )
+
+
 def _dated(shipments: DataFrame) -> DataFrame:
     return shipments.where(F.col(ORDERED_AT).isNotNull())

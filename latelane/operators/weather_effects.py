@@ -10,18 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelane.functions.aggregates import total
 from latelane.functions.calendar import order_day
-from latelane.functions.lateness import (
-    MIN_VOLUME,
-    TALLIES,
-    avg_delay_days,
-    delay,
-    has_day_counts,
-    late_pct,
-    tallies,
-    total,
-)
-from latelane.functions.rounding import percentage, wide
+from latelane.functions.lateness import MIN_VOLUME, TALLIES, avg_delay_days, delay, has_day_counts, late_pct, tallies
+from latelane.functions.ratios import percentage, wide, z_score
 from latelane.functions.weather import BAD_CONDITIONS, CLEAR, CONDITIONS, weather_condition
 from latelane.operators.cleaning import with_lateness
 from latelane.operators.reports import tally
@@ -74,13 +66,13 @@ def worst_weather_first(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc_nulls_first("late_pct"), "weather_condition")
 
 
-def weather_coverage(shipments: DataFrame, history: DataFrame) -> DataFrame:
-    """One row: how many lines have weather, and for which reason each of the others has none."""
+def coverage_by_city(shipments: DataFrame, history: DataFrame) -> DataFrame:
+    """Per city: whether the history knows it, and its `lines`, split into `no_key`, `matched` and `unmatched`."""
     lines = shipments.select("order_city", order_day().alias("date"), F.lit(True).alias("is_line"))
     weather = history.select(*CITY_DAY, F.lit(False).alias("is_line"))
     has_key = F.col("order_city").isNotNull() & F.col("date").isNotNull()
-    has_weather, is_known = F.col("has_weather"), F.col("is_known")
-    cities = (
+    has_weather = F.col("has_weather")
+    return (
         lines.unionByName(weather)
         .groupBy(*CITY_DAY)
         .agg(F.count_if("is_line").alias("lines"), F.bool_or(~F.col("is_line")).alias("has_weather"))
@@ -91,9 +83,33 @@ def weather_coverage(shipments: DataFrame, history: DataFrame) -> DataFrame:
             total("lines", ~has_key).alias("no_key"),
             total("lines", has_key & has_weather).alias("matched"),
             total("lines", has_key & ~has_weather).alias("unmatched"),
+            F.min(F.when(~has_weather, F.col("date"))).alias("first_unmatched"),
+            F.max(F.when(~has_weather, F.col("date"))).alias("last_unmatched"),
+        )
+    )
+
+
+def next_weather_requests(shipments: DataFrame, history: DataFrame, located: DataFrame, budget: int = 100) -> DataFrame:
+    """The `budget` archive requests, one per located city, that would give weather to the most further lines."""
+    return (
+        coverage_by_city(shipments, history)
+        .where(F.col("unmatched") > 0)
+        .join(located, "order_city")
+        .select(
+            *located.columns,
+            F.col("first_unmatched").alias("start_date"),
+            F.col("last_unmatched").alias("end_date"),
+            F.col("unmatched").alias("lines_gained"),
         )
+        .orderBy(F.desc("lines_gained"), "order_city")
+        .limit(budget)
     )
-    return cities.agg(
+
+
+def weather_coverage(shipments: DataFrame, history: DataFrame) -> DataFrame:
+    """One row: how many lines have weather, and for which reason each of the others has none."""
+    is_known = F.col("is_known")
+    return coverage_by_city(shipments, history).agg(
         total("lines").alias("total_shipments"),
         total("matched").alias("matched"),
         percentage(total("matched"), total("lines")).alias("matched_pct"),
@@ -108,14 +124,12 @@ def weather_significance(
 ) -> DataFrame:
     """Each condition's late rate against that of `base`, by a pooled two-proportion z-test."""
     n, late, base_n, base_late = map(F.col, ("total_shipments", "late_shipments", "base_total", "base_late"))
-    gap = late / n - base_late / base_n
-    pooled = (late + base_late) / (n + base_n)
     conditions = tally(weather_tallies(shipments, history), "weather_condition")
     return _with_base(conditions, base).select(
         "weather_condition",
         n.alias("n"),
-        (100 * gap).alias("diff_pct"),
-        F.try_divide(gap, F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / base_n))).alias("z"),
+        (100 * (late / n - base_late / base_n)).alias("diff_pct"),
+        z_score(late, n, base_late, base_n).alias("z"),
         (n < min_sample).alias("small_sample"),
     )
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelane.functions.aggregates import greatest_per_key
 from latelane.functions.weather import weather_condition
 from latelane.operators.geocoding import order_period
 from latelane.operators.responses import archive_days
@@ -26,25 +27,19 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, (label_conditions(b).select(*LABELLED_WEATHER.names) for b in batches))
 
 
-def latest_days(judged: DataFrame) -> DataFrame:
-    """One row per city and valid day in judged archive answers.
+def latest_days(vetted: DataFrame) -> DataFrame:
+    """One row per city and valid day in vetted archive answers.
 
     The latest fetch wins, then the higher response id, then the later position in the answer.
     """
-    latest = F.max(F.struct("fetched_at", "response_id", "position", *READINGS))
-    return (
-        archive_days(judged)
-        .where(F.col("date").isNotNull())
-        .groupBy(*CITY_DAY)
-        .agg(latest.alias("latest"))
-        .select(*CITY_DAY, *(F.col("latest")[name].alias(name) for name in READINGS))
-    )
+    days = archive_days(vetted).drop("weather_condition").where(F.col("date").isNotNull())
+    return greatest_per_key(days, CITY_DAY, ["fetched_at", "response_id", "position"]).select(*HISTORICAL_WEATHER.names)
 
 
-def history_for_orders(judged: DataFrame, shipments: DataFrame) -> DataFrame:
+def history_for_orders(vetted: DataFrame, shipments: DataFrame) -> DataFrame:
     """The labelled `latest_days` that fall within the period of the orders."""
     return (
-        latest_days(judged)
+        latest_days(vetted)
         .withColumn("period", order_period(shipments))
         .where(F.col("date").between(F.col("period.first"), F.col("period.last")))
         .drop("period")

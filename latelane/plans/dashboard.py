@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latelane.functions.lateness import total
+from latelane.functions.aggregates import total
 from latelane.operators import reports
 from latelane.operators.weather_effects import late_by_weather
 from latelane.scaling import checkpoint, side_by_side

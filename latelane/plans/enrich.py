@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latelane.operators import geocoding, responses, weather_history
 from latelane.plans.result import JobResult, finish
 from latelane.scaling import as_lookup, checkpoint_measured
-from latelane.schemas import GEOCODED_CITIES, LABELLED_WEATHER
+from latelane.schemas import CITY_RESPONSES, GEOCODED_CITIES, LABELLED_WEATHER
 from latelane.sources.tables import CSV, Table
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def geocode_top_cities(
     names = F.collect_list("order_city")
     cities, busiest = checkpoint_measured(geocoding.top_cities(shipments, top), names=names)
     answers = answers.where(F.col("order_city").isin(busiest["names"]))
-    rejected = store_rejects(responses.judge_geocodes(answers), f"{out_dir}/geocode_rejects")
+    rejected = store_rejects(responses.vet_geocodes(answers), f"{out_dir}/geocode_rejects")
     matched = F.broadcast(cities).join(geocoding.latest_matches(answers), "order_city")
     output = geocoded_cities(shipments.sparkSession, out_dir)
     written = output.replace(geocoding.busiest_first(matched).limit(top), names=names)
@@ -54,12 +54,12 @@ def build_history(shipments: DataFrame, answers: DataFrame, out_dir: str) -> Job
     if not cities.exists():
         raise FileNotFoundError(f"There is no list of geocoded cities at {cities.path}; run the geocoding job first.")
     answers = answers.join(as_lookup(cities.read().select("order_city")), "order_city", "left_semi")
-    judged, found = checkpoint_measured(responses.judge_archives(answers), usable=F.count_if(responses.is_ok()))
-    rejected = store_rejects(judged, f"{out_dir}/archive_rejects")
+    vetted, found = checkpoint_measured(responses.vet_archives(answers), usable=F.count_if(responses.is_ok()))
+    rejected = store_rejects(vetted, f"{out_dir}/archive_rejects")
     if not found["usable"]:
         log.warning("No archive answer is usable, so the weather history stays as it was.")
         return finish("history", output.read(), rows=0, rejected=rejected)
-    written = output.replace(weather_history.history_for_orders(judged, shipments))
+    written = output.replace(weather_history.history_for_orders(vetted, shipments))
     return finish("history", output.read(), **written, rejected=rejected)
 
 
@@ -68,14 +68,14 @@ def split_responses(geocodes: DataFrame, archives: DataFrame, live: DataFrame, o
 
     Both keep the status and body; `outcome` gives the reason. One pass fills both folders.
     """
-    judged = {
-        "geocode": responses.judge_geocodes(geocodes),
-        "archive": responses.judge_archives(archives),
-        "current": responses.judge_live(live).withColumnRenamed("city", "order_city"),
+    vetted = {
+        "geocode": responses.vet_geocodes(geocodes),
+        "archive": responses.vet_archives(archives),
+        "current": responses.vet_live(live).withColumnRenamed("city", "order_city"),
     }
     geocoded, archived, current = (
-        rows.select(F.lit(source).alias("source"), "response_id", "order_city", "fetched_at", "status", "body", "outcome")
-        for source, rows in judged.items()
+        rows.select(F.lit(source).alias("source"), *CITY_RESPONSES.names, "outcome")
+        for source, rows in vetted.items()
     )
     answers = geocoded.unionByName(archived).unionByName(current.distinct())
     verdict = F.when(responses.is_ok(), "usable").otherwise("rejected")
@@ -84,10 +84,10 @@ def split_responses(geocodes: DataFrame, archives: DataFrame, live: DataFrame, o
     return finish("split responses", output.read(), **written)
 
 
-def store_rejects(judged: DataFrame, path: str) -> int:
-    """Replace the table at `path` with the unusable ones among judged answers, and return their number."""
-    rejects = responses.rejects(judged)
-    count = Table(judged.sparkSession, path, rejects.schema).replace(rejects)["rows"]
+def store_rejects(vetted: DataFrame, path: str) -> int:
+    """Replace the table at `path` with the unusable ones among vetted answers, and return their number."""
+    rejects = responses.rejects(vetted)
+    count = Table(vetted.sparkSession, path, rejects.schema).replace(rejects)["rows"]
     if count:
         log.warning("%d answers are unusable; see %s.", count, path)
     return count

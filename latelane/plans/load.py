@@ -69,7 +69,8 @@ def load_rows(store: Warehouse | Database, target: Target, rows: DataFrame, quar
     store.create_table(target.name, target.schema)
     checked = rows.select(*target.schema.names, overlong_columns(target.schema).alias("too_long"))
     quarantine = Table(rows.sparkSession, f"{quarantine_dir}/{target.name}", checked.schema)
-    set_aside, load = (quarantine.replace, store.reload) if target.action == RELOAD else (quarantine.append, store.append)
+    set_aside = quarantine.replace if target.action == RELOAD else quarantine.append
+    load = store.reload if target.action == RELOAD else store.append
     refused = set_aside(checked.where(F.col("too_long") != ""))["rows"]
     loaded = load(target.name, checked.where(F.col("too_long") == "").drop("too_long"))
     log.info("%s %s: %d rows loaded, %d set aside.", target.action, target.name, loaded, refused)

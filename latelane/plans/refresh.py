@@ -44,7 +44,8 @@ class FullRefresh:
         files = FileSystem(self.spark, self.out_dir)
         notes = self._notes_folder(files)
         counts = {}
-        for stage in (self.clean, self.geocode, self.history, self.load_shipments, self.load_history, self.load_log, self.report):
+        loads = (self.load_shipments, self.load_history, self.load_log)
+        for stage in (self.clean, self.geocode, self.history, *loads, self.report):
             note = f"{notes}/{stage.__name__}"
             if files.exists(note):
                 log.info("Stage %s is done already.", stage.__name__)
@@ -57,7 +58,8 @@ class FullRefresh:
         return clean.clean_exports(self._input("shipment_exports"), self.out_dir).figures["rows"]
 
     def geocode(self) -> int:
-        return enrich.geocode_top_cities(self._cleaned(), self._input("geocode_responses"), self.out_dir).figures["rows"]
+        answers = self._input("geocode_responses")
+        return enrich.geocode_top_cities(self._cleaned(), answers, self.out_dir).figures["rows"]
 
     def history(self) -> int:
         return enrich.build_history(self._cleaned(), self._input("archive_responses"), self.out_dir).figures["rows"]

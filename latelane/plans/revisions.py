@@ -99,9 +99,9 @@ def upsert_history(stored: Table, answers: DataFrame) -> JobResult:
 
     An answer spans up to the whole history, so the table is rewritten rather than patched.
     """
-    judged = responses.judge_archives(answers)
-    rejected = store_rejects(judged, f"{stored.path}_rejects")
-    revisions, found = checkpoint_measured(weather_history.latest_days(judged), days=F.count("*"))
+    vetted = responses.vet_archives(answers)
+    rejected = store_rejects(vetted, f"{stored.path}_rejects")
+    revisions, found = checkpoint_measured(weather_history.latest_days(vetted), days=F.count("*"))
     if not found["days"]:
         log.warning("No archive answer holds a usable day, so the history stays as it was.")
         return finish("upsert history", stored.read().withColumn("action", F.lit("kept")), rejected=rejected)

@@ -22,7 +22,8 @@ def train_and_save(shipments: DataFrame, out_dir: str) -> str:
 
 def score_lines(model_path: str, lines: DataFrame, out_dir: str) -> JobResult:
     """Replace `scored_lines` with the probability that the saved model gives each upcoming line."""
-    scored = classifier.score(PipelineModel.load(model_path), lines).select("line_id", "shipping_mode", "late_probability")
+    model = PipelineModel.load(model_path)
+    scored = classifier.score(model, lines).select("line_id", "shipping_mode", "late_probability")
     output = Table(lines.sparkSession, f"{out_dir}/scored_lines", scored.schema)
     written = output.replace(scored, mean_probability=F.avg("late_probability"))
     return finish("score lines", output.read(), **written, model=model_path)

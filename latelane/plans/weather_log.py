@@ -27,7 +27,9 @@ def daily_log(spark: SparkSession, path: str, schema: StructType = WEATHER_LOG)
     return Table(spark, path, schema, partition=by_day(utc_day("pulled_at_utc")))
 
 
-def append_hub_weather(answers: DataFrame, hubs: DataFrame, out_dir: str, landed_before: date | None = None) -> JobResult:
+def append_hub_weather(
+    answers: DataFrame, hubs: DataFrame, out_dir: str, landed_before: date | None = None
+) -> JobResult:
     """Append to the CSV log the hubs' usable answers that have landed since the last run.
 
     Each append is labelled with the latest arrival that it saw, in microseconds, and the next run

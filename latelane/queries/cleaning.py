@@ -83,3 +83,8 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored lines have gaps, repeat each other or contradict themselves."""
     return quality.shipment_quality_report(read_input(spark, data_dir, "shipments"))
+
+
+def repair_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines with each region, city and mode in its usual spelling, so that reports stop splitting them."""
+    return quality.repair_spellings(read_input(spark, data_dir, "shipments"))

@@ -16,7 +16,7 @@ TEST_START = date(2024, 10, 1)
 
 
 def factor_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which factor matters most, judged by how far late rates spread across its values."""
+    """Which factor matters most, measured by how far late rates spread across its values."""
     return segments.factor_spread(read_input(spark, data_dir, "shipments"))
 
 
@@ -85,3 +85,8 @@ def mix_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's late rate over a moving four weeks."""
     return trends.rolling_late_rate(read_input(spark, data_dir, "shipments"))
+
+
+def lane_surges(spark: SparkSession, data_dir: str, min_z: float = 3.0) -> DataFrame:
+    """The weeks in which a lane suddenly ran later than its own recent past."""
+    return trends.lane_surges(read_input(spark, data_dir, "shipments"), min_z=min_z)

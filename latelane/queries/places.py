@@ -18,8 +18,8 @@ def top_cities(spark: SparkSession, data_dir: str, top: int = geocoding.TOP_CITI
 
 def parse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best match in every usable place-search answer."""
-    judged = responses.judge_geocodes(read_input(spark, data_dir, "geocode_responses"))
-    return responses.geocode_matches(judged).drop("fetched_at")
+    vetted = responses.vet_geocodes(read_input(spark, data_dir, "geocode_responses"))
+    return responses.geocode_matches(vetted).drop("fetched_at")
 
 
 def geocode_top_cities(

@@ -26,8 +26,8 @@ def parse_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day in every usable archive answer."""
-    judged = responses.judge_archives(read_input(spark, data_dir, "archive_responses"))
-    return responses.archive_days(judged).drop("fetched_at")
+    vetted = responses.vet_archives(read_input(spark, data_dir, "archive_responses"))
+    return responses.archive_days(vetted).drop("fetched_at")
 
 
 def weather_code_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def weather_code_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_weather_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history and all fetched batches as one table, overlaps included."""
     history, answers = read_inputs(spark, data_dir, "historical_weather", "archive_responses")
-    return weather_history.union_batches(history, responses.archive_days(responses.judge_archives(answers)))
+    return weather_history.union_batches(history, responses.archive_days(responses.vet_archives(answers)))
 
 
 def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,12 @@ def missing_weather_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_history.missing_ranges(*read_inputs(spark, data_dir, "historical_weather", "shipments"))
 
 
+def next_weather_requests(spark: SparkSession, data_dir: str, budget: int = 100) -> DataFrame:
+    """How best to spend a limited number of archive requests, so that the most lines gain weather."""
+    shipments, history, answers = read_inputs(spark, data_dir, *_LINES_AND_HISTORY, "geocode_responses")
+    return weather_effects.next_weather_requests(shipments, history, geocoding.located_cities(answers), budget)
+
+
 def shipment_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line beside the weather at its destination on the order day."""
     return weather_effects.join_weather(*read_inputs(spark, data_dir, *_LINES_AND_HISTORY))

@@ -27,7 +27,8 @@ class FileSystem:
     def stamp(self, path: str) -> tuple[int, int]:
         """The total size and modification time of a file or folder."""
         target = self._path(path)
-        return self._store.getContentSummary(target).getLength(), self._store.getFileStatus(target).getModificationTime()
+        size = self._store.getContentSummary(target).getLength()
+        return size, self._store.getFileStatus(target).getModificationTime()
 
     def write_text(self, path: str, text: str = "") -> None:
         """Create a small file that is seen either whole or not at all."""

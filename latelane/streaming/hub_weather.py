@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelane.functions.aggregates import greatest_per_key
 from latelane.functions.calendar import MICROS_PER_HOUR, micros_between, utc_day
 from latelane.functions.weather import BAD_LIVE_CONDITIONS
 from latelane.operators.live_weather import READING_VALUES, has_reading_key
@@ -18,9 +19,8 @@ from latelane.streaming.batches import first_sightings, for_each_batch, keep_cur
 
 def latest_readings(readings: DataFrame, path: str) -> DataFrame:
     """Keep a board of each city's most recent reading. Among readings of one instant the greatest values win."""
-    latest = F.max(F.struct("pulled_at_utc", *READING_VALUES)).alias("latest")
-    board = readings.where(has_reading_key()).groupBy("city").agg(latest).select("city", "latest.*")
-    return keep_current(board.select(*WEATHER_LOG.names), path, ["city"])
+    board = greatest_per_key(readings.where(has_reading_key()), ["city"], ["pulled_at_utc", *READING_VALUES])
+    return keep_current(board, path, ["city"])
 
 
 def daily_summaries(readings: DataFrame, path: str) -> DataFrame:

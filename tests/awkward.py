@@ -29,7 +29,8 @@ INTEGER_TEXTS = ["1", "2", "3", "4", "5"] * 5 + MISSING + [
     "-2147483648", "9" * 45, " ", "na", "NA ",
 ]
 AMOUNT_TEXTS = ["19.95", "7"] * 6 + MISSING + [
-    "1.005", "-1.005", "0.004999", "99999999.994", "99999999.995", "£3.10", "1,249.50", " 2.50 ", "1e3", "0." + "4" * 50,
+    "1.005", "-1.005", "0.004999", "99999999.994", "99999999.995", "£3.10", "1,249.50", " 2.50 ", "1e3",
+    "0." + "4" * 50,
 ]
 TIME_TEXTS = [f"{day.month}/{day.day}/{day.year} 2:30" for day in DAYS] + MISSING + [
     "2024-03-10 02:30:00", "03/09/2024 23:59", " 3/8/2024 0:00 ", "2/30/2024 1:00", "2/29/2023 1:00", "13/1/2024 1:00",
@@ -44,7 +45,7 @@ HEADERS = {
     "order_id": 'Order "Id",',
     "note": "Porter's  Nº",
 }
-BROKEN_BODIES = [None, "", "<html>busy</html>", "null", "[]", "7", "{}", "{'results': [{}]}", '{"results": [{"na', "{} {}"]
+BROKEN_BODIES = [None, "", "<html>", "null", "[]", "7", "{}", "{'results': [{}]}", '{"results": [{"na', "{} {}"]
 
 
 def tables(seed=0):
@@ -173,7 +174,8 @@ def _files(pick, contents):
 
 def _city_days(pick):
     known = [(city, day) for city in ("Port Ávila", "Birk", "", "NA") for day in DAYS if pick.random() < 0.9]
-    odd = [("Hamlet a", None), ("Hamlet b", date(2020, 1, 1)), ("Birk", date(2030, 1, 1)), (None, DAYS[0]), (None, None)]
+    odd = [("Hamlet a", None), ("Hamlet b", date(2020, 1, 1)), ("Birk", date(2030, 1, 1))]
+    odd += [(None, DAYS[0]), (None, None)]
     return known + pick.choices(known, k=25) + odd
 
 
@@ -260,7 +262,8 @@ def _geocode(pick):
 
 def _archive(pick):
     size = pick.choice([0, 30, 30, 30])
-    days = [day.isoformat() for day in DAYS] + ["2020-01-01", "2024-02-30", "2024-3-8", "2024-03-08T00:00", 20240308, None]
+    days = [day.isoformat() for day in DAYS]
+    days += ["2020-01-01", "2024-02-30", "2024-3-8", "2024-03-08T00:00", 20240308, None]
     numbers = [1.5, 0, 12.25, 1.005, -1.005, 999.994, 999.995, 9999.995, 1e-7, 1e30, "wet", "1.5", True, None]
     daily = {
         "time": pick.choices(days, k=size),

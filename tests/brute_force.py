@@ -279,7 +279,7 @@ def _outcome(source, status, document):
     return "ok" if complete else "incomplete"
 
 
-def _judged(data_dir, source):
+def _vetted(data_dir, source):
     """Each distinct answer with its document and outcome, from the oldest to the latest."""
     answers = {row["response_id"]: row for row in read_rows(data_dir, f"{source}_responses")}.values()
     for answer in sorted(answers, key=lambda row: (row["fetched_at"], row["response_id"])):
@@ -288,14 +288,14 @@ def _judged(data_dir, source):
 
 
 def _usable(data_dir, source):
-    return [(answer, document) for answer, document, outcome in _judged(data_dir, source) if outcome == "ok"]
+    return [(answer, document) for answer, document, outcome in _vetted(data_dir, source) if outcome == "ok"]
 
 
 def split_failed_responses(data_dir):
     return [
         {"source": source, "response_id": answer["response_id"], "outcome": outcome}
         for source in ("geocode", "archive", "current")
-        for answer, _, outcome in _judged(data_dir, source)
+        for answer, _, outcome in _vetted(data_dir, source)
     ]
 
 
@@ -374,6 +374,18 @@ def weather_request_plan(data_dir):
     ]
 
 
+def next_weather_requests(data_dir):
+    covered = {(row["order_city"], row["date"]) for row in read_rows(data_dir, "historical_weather")}
+    places, lacking = located(data_dir), defaultdict(list)
+    for row in read_rows(data_dir, "shipments"):
+        city, day = row["order_city"], row[ORDERED_AT] and row[ORDERED_AT].date()
+        if city in places and day and (city, day) not in covered:
+            lacking[city].append(day)
+    columns = ("order_city", "latitude", "longitude", "start_date", "end_date", "lines_gained")
+    ranked = sorted(lacking.items(), key=lambda item: (-len(item[1]), item[0]))
+    return [dict(zip(columns, (city, *places[city], min(days), max(days), len(days)))) for city, days in ranked[:100]]
+
+
 def parse_daily_weather(data_dir):
     return [
         {

@@ -23,8 +23,9 @@ def test_a_query_takes_its_parameters_as_options(spark, small_dir, tmp_path, cap
 def test_files_on_disk_are_cleaned_loaded_and_ready_for_sql(spark, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "out"
     raw.mkdir()
-    (raw / "a.csv").write_bytes("Order City,Days for shipping (real),Days for shipment (scheduled)\nLeón,3,1\n".encode("latin-1"))
+    header = "Order City,Days for shipping (real),Days for shipment (scheduled)"
+    (raw / "a.csv").write_bytes(f"{header}\nLeón,3,1\n".encode("latin-1"))
     (raw / "b.csv").write_bytes(b"DAYS FOR SHIPMENT SCHEDULED,DAYS FOR SHIPPING REAL,ORDER CITY\n3,1,Oslo")
     main(["clean_files", str(raw), "--out-dir", str(out), "--mixed-headers"], spark)
-    main(["load_files", "--shipments", str(out / "shipments_clean"), "--out-dir", str(out), "--database", "logistics"], spark)
+    main(["load_files", f"--shipments={out}/shipments_clean", f"--out-dir={out}", "--database=logistics"], spark)
     assert dict(spark.sql("SELECT order_city, delay_days FROM logistics.shipments").collect()) == {"León": 2, "Oslo": 0}

@@ -29,9 +29,10 @@ def test_frequent_cities_are_found_behind_many_rare_ones(spark):
 
 def test_distinct_counts_are_close_at_every_level(spark, data_dir):
     exact = f"""
-        SELECT ['region_month', 'region', '', 'all'][1 + grouping(order_region, order_month)], order_region, order_month,
+        SELECT ['region_month', 'region', '', 'all'][1 + grouping(order_region, order_month)],
+               order_region, order_month,
                count(DISTINCT order_id), count(DISTINCT if(late = 1, order_id, NULL)), count(DISTINCT order_city)
-        FROM ({LINES}) GROUP BY ROLLUP (order_region, order_month) HAVING count(*) > 0"""
+        FROM ({LINES}) GROUP BY ROLLUP (order_region, order_month)"""
     truth, found = (
         {tuple(row.values())[:3]: list(row.values())[3:] for row in rows}
         for rows in (run_sql(data_dir, exact), rows_of(estimates.approx_distinct_orders(spark, data_dir)))
@@ -41,7 +42,9 @@ def test_distinct_counts_are_close_at_every_level(spark, data_dir):
 
 
 def test_sales_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    groups = run_sql(data_dir, f"SELECT shipping_mode, late, list(sales) s FROM ({LINES}) WHERE sales NOTNULL GROUP BY ALL")
+    groups = run_sql(
+        data_dir, f"SELECT shipping_mode, late, list(sales) s FROM ({LINES}) WHERE sales NOTNULL GROUP BY ALL"
+    )
     sales = {(group["shipping_mode"], group["late"]): group["s"] for group in groups}
     found = rows_of(estimates.approx_sales_percentiles(spark, data_dir))
     assert len(found) == len(sales)
@@ -74,6 +77,14 @@ def test_the_sample_is_fair_to_repeated_lines_and_fixed_by_its_seed(spark):
     assert 160 < first[2999] < 240
 
 
+def test_the_sample_keeps_each_lane_s_late_rate_and_gives_rare_lines_their_chance(spark):
+    lines = [line(1 + (n < 5), 1, order_id=n, order_region=f"Region {lane}") for lane in range(400) for n in range(40)]
+    sample = sampling.stratified_sample(frame(spark, "shipments", lines), per_lane=10)
+    late_per_lane = Counter(row.order_region for row in sample.where("order_id < 5").collect())
+    assert len(late_per_lane) == 400 and set(late_per_lane.values()) == {1, 2}
+    assert late_per_lane.total() / 400 == pytest.approx(1.25, abs=0.07)
+
+
 def test_intervals_agree_with_a_plain_bootstrap_of_orders(spark, data_dir):
     lanes = run_sql(
         data_dir,
@@ -138,8 +149,10 @@ def exact_city_factors(lines, late):
 
 
 def test_city_factors_solve_both_conditions(spark, data_dir):
-    rows = run_sql(data_dir, f"SELECT order_city, shipping_mode, late FROM ({LINES}) WHERE order_city || shipping_mode NOTNULL")
-    cities, modes = ({value: i for i, value in enumerate({r[key] for r in rows})} for key in ("order_city", "shipping_mode"))
+    rows = run_sql(data_dir, f"FROM ({LINES}) WHERE order_city || shipping_mode NOTNULL")
+    cities, modes = (
+        {value: i for i, value in enumerate({row[key] for row in rows})} for key in ("order_city", "shipping_mode")
+    )
     counts = np.zeros((2, len(cities), len(modes)))
     for row in rows:
         counts[:, cities[row["order_city"]], modes[row["shipping_mode"]]] += 1, row["late"]
@@ -170,9 +183,11 @@ def test_without_late_lines_every_city_factor_is_one(spark):
 
 def test_sites_sit_at_the_centre_of_their_cities_and_beat_the_busiest_six(spark, data_dir):
     volumes = Counter(row["order_city"] for row in read_rows(data_dir, "shipments"))
-    points = {city: np.array(brute_force.point(*at)) for city, at in brute_force.located(data_dir).items() if volumes[city]}
+    located = brute_force.located(data_dir)
+    points = {city: np.array(brute_force.point(*place)) for city, place in located.items() if volumes[city]}
     found = rows_of(places.choose_weather_hubs(spark, data_dir))
-    assert sorted((row["order_city"], row["shipment_count"]) for row in found) == [(c, volumes[c]) for c in sorted(points)]
+    assert sorted(row["order_city"] for row in found) == sorted(points)
+    assert all(row["shipment_count"] == volumes[row["order_city"]] for row in found)
     sites = {row["site_id"]: np.array(brute_force.point(row["site_lat"], row["site_lon"])) for row in found}
     assert sorted(sites) == list(range(1, len(sites) + 1)) and len(sites) <= 6
     pulls = defaultdict(float)

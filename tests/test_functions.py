@@ -81,7 +81,11 @@ def test_weather_ranges_include_both_bounds(spark):
         (T.DateType(), {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024": None}),
         (
             T.TimestampNTZType(),
-            {"1/2/2018 0:00": datetime(2018, 1, 2), "3/10/2024 2:30": datetime(2024, 3, 10, 2, 30), "2/30/2018 0:00": None},
+            {
+                "1/2/2018 0:00": datetime(2018, 1, 2),
+                "3/10/2024 2:30": datetime(2024, 3, 10, 2, 30),
+                "2/30/2018 0:00": None,
+            },
         ),
         (
             T.TimestampType(),
@@ -102,9 +106,9 @@ def test_headers_are_tidied_alike_as_names_and_as_values(spark):
     assert list(map(names.tidy_name, cases)) == evaluate(spark, names.tidy_header, list(cases)) == list(cases.values())
 
 
-def test_city_keys_drop_marks_but_keep_distinct_letters(spark):
+def test_name_keys_drop_marks_but_keep_distinct_letters(spark):
     cases = {" SÃO Yrrela ": "sao yrrela", "São": "sao", "Øster": "øster", None: None}
-    assert evaluate(spark, names.city_key, list(cases)) == list(cases.values())
+    assert evaluate(spark, names.name_key, list(cases)) == list(cases.values())
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -134,4 +138,5 @@ def test_distances_cross_the_date_line(spark):
         return sphere.great_circle_km(F.lit(0.0), F.lit(179.5), F.lit(0.0), lon)
 
     degree = math.pi * 6371 / 180
-    assert evaluate(spark, from_the_equator, [179.5, -179.5, -0.5]) == [0, pytest.approx(degree), pytest.approx(180 * degree)]
+    distances = evaluate(spark, from_the_equator, [179.5, -179.5, -0.5])
+    assert distances == [0, pytest.approx(degree), pytest.approx(180 * degree)]

@@ -25,9 +25,10 @@ RAW_CSV = (
 
 
 def live_answer(number, day, city="Hub", status=200):
-    body = {"weather": [{"main": "Rain", "description": "wet"}], "main": {"temp": number, "humidity": 5}, "wind": {"speed": 1}}
+    sky = [{"main": "Rain", "description": "wet"}]
+    body = json.dumps({"weather": sky, "main": {"temp": number, "humidity": 5}, "wind": {"speed": 1}})
     moment = utc(2025, 1, day)
-    return dict(response_id=number, city=city, fetched_at=moment, landed_at=moment, status=status, body=json.dumps(body))
+    return dict(response_id=number, city=city, fetched_at=moment, landed_at=moment, status=status, body=body)
 
 
 def test_one_raw_file_is_cleaned_and_a_rerun_replaces_the_output(spark, tmp_path, caplog):
@@ -52,7 +53,8 @@ def test_clashing_or_differing_headers_stop_a_plain_csv_read(spark, tmp_path):
 def test_refused_and_incomplete_exports_are_listed(spark, tmp_path):
     result = clean.clean_exports(frame(spark, "shipment_exports", awkward.tables()["shipment_exports"]), str(tmp_path))
     assert (result.figures["refused_files"], result.figures["incomplete_files"]) == (4, 3)
-    assert sorted(row["file_id"] for row in read_stored(tmp_path / "export_faults") if not row["usable"]) == [2, 4, 5, 7]
+    faults = read_stored(tmp_path / "export_faults")
+    assert sorted(row["file_id"] for row in faults if not row["usable"]) == [2, 4, 5, 7]
 
 
 def test_each_table_loads_in_its_own_mode_and_misfits_are_quarantined(spark, tmp_path):
@@ -63,9 +65,11 @@ def test_each_table_loads_in_its_own_mode_and_misfits_are_quarantined(spark, tmp
     }
     for name, text in contents.items():
         (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
-    paths, store = {name: str(tmp_path / f"{name}.csv") for name in contents}, Warehouse(spark, str(tmp_path / "tables"))
+    paths = {name: str(tmp_path / f"{name}.csv") for name in contents}
+    store = Warehouse(spark, str(tmp_path / "tables"))
     load.load_all(store, paths, str(tmp_path / "quarantine"))
-    loads = load.load_all(store, paths | {"historical_weather": str(tmp_path / "absent.csv")}, str(tmp_path / "quarantine"))
+    paths["historical_weather"] = str(tmp_path / "absent.csv")
+    loads = load.load_all(store, paths, str(tmp_path / "quarantine"))
     assert loads == [
         load.Load("shipments", "reload", 1, 1),
         load.Load("weather_log", "append", 1, 0),
@@ -75,12 +79,14 @@ def test_each_table_loads_in_its_own_mode_and_misfits_are_quarantined(spark, tmp
     assert (shipment["sales"], shipment["order_id"]) == (Decimal("1.50"), None)
     assert (shipment[ORDERED_AT], day["date"]) == (datetime(2024, 1, 2, 3, 4, 5, 500_000), date(2024, 2, 29))
     assert [(row["pulled_at_utc"], row["humidity_pct"]) for row in readings] == [(utc(2025, 1, 1), 58)] * 2
-    assert [(row["sales"], row["too_long"]) for row in read_stored(tmp_path / "quarantine" / "shipments")] == [(2, "market")]
+    (refused,) = read_stored(tmp_path / "quarantine" / "shipments")
+    assert (refused["sales"], refused["too_long"]) == (2, "market")
 
 
 def test_the_history_needs_geocoded_cities_and_outlasts_an_outage(spark, tmp_path):
     tables, out_dir = awkward.tables(), str(tmp_path)
-    shipments, geocodes, archives = (frame(spark, t, tables[t]) for t in ("shipments", "geocode_responses", "archive_responses"))
+    inputs = ("shipments", "geocode_responses", "archive_responses")
+    shipments, geocodes, archives = (frame(spark, name, tables[name]) for name in inputs)
     with pytest.raises(FileNotFoundError, match="geocoding job"):
         enrich.build_history(shipments, archives, out_dir)
     with pytest.raises(FileNotFoundError, match="geocode_responses"):
@@ -90,7 +96,8 @@ def test_the_history_needs_geocoded_cities_and_outlasts_an_outage(spark, tmp_pat
     outage = frame(spark, "archive_responses", [row | {"status": 503} for row in tables["archive_responses"]])
     assert built
     assert_same_rows(enrich.build_history(shipments, outage, out_dir).output, built)
-    assert {(row["status"], row["outcome"]) for row in read_stored(tmp_path / "archive_rejects")} == {(503, "request_failed")}
+    rejects = read_stored(tmp_path / "archive_rejects")
+    assert {(row["status"], row["outcome"]) for row in rejects} == {(503, "request_failed")}
 
 
 def test_the_daily_append_takes_each_answer_once_and_writes_nothing_without_one(spark, tmp_path):
@@ -110,7 +117,8 @@ def test_the_daily_append_takes_each_answer_once_and_writes_nothing_without_one(
 
 
 def test_a_stopped_or_repeated_backfill_adds_nothing_twice(spark, tmp_path, stopped_at):
-    content = b"city,pulled_at_utc\nA,2025-01-01T01:00:00+01:00\nA,2020-01-01T00:00:00Z\nNA,2020-01-01T00:00:00Z\nA,noon\n"
+    content = b"city,pulled_at_utc\nA,2025-01-01T01:00:00+01:00\nA,2020-01-01T00:00:00Z\n"
+    content += b"NA,2020-01-01T00:00:00Z\nA,noon\n"
     files = frame(spark, "weather_log_files", [{"file_id": 1, "content": content}])
     known = frame(spark, "weather_log", [{"city": "A", "pulled_at_utc": utc(2025, 1, 1)}] * 2)
     stored = weather_log.daily_log(spark, str(tmp_path / "log")).create(known)
@@ -131,7 +139,7 @@ def test_compaction_loses_nothing_when_stopped_and_keeps_its_counts_when_repeate
 
 
 def test_an_order_moves_between_months_in_one_step_and_other_months_stay(spark, tmp_path, stopped_at):
-    old = [line(2, 1, order_id=order, **{ORDERED_AT: datetime(2024, month, 5)}) for order, month in ((1, 1), (2, 2), (2, 2))]
+    old = [line(2, 1, order_id=month, **{ORDERED_AT: datetime(2024, month, 5)}) for month in (1, 2, 2)]
     shipments = frame(spark, "shipments", old)
     delivered = [{"order_id": 2, ORDERED_AT: "3/1/2024 0:00"}, {"order_id": None, ORDERED_AT: "1/1/2024 0:00"}]
     records = frame(spark, "raw_shipments", delivered)

@@ -71,7 +71,8 @@ def test_every_later_line_gets_a_prediction_in_range(spark, data_dir, query, tru
 
 
 def test_later_orders_never_shape_the_model(spark):
-    earlier = [line(real, 1, order_region=r, **{ORDERED_AT: datetime(2024, 9, 30)}) for real, r in zip((2, 2, 1, 1), "AABA")]
+    eve = {ORDERED_AT: datetime(2024, 9, 30)}
+    earlier = [line(real, 1, order_region=region, **eve) for real, region in zip((2, 2, 1, 1), "AABA")]
 
     def predictions(real):
         later = [line(real, 1, order_region=region, **{ORDERED_AT: datetime(2024, 10, 1)}) for region in "ABC"]
@@ -98,9 +99,10 @@ def test_explanations_name_the_planted_cause(spark):
 
     history = [shipped(pick.choice(["Outback", "Coast", "Hills"]), pick.choice("XYZ")) for _ in range(3000)]
     upcoming = [{"line_id": n, **shipped(region, "X")} for n, region in enumerate(["Outback", "Coast", "Unseen", None])]
-    reasons = rows_of(classifier.explain(frame(spark, "shipments", history), frame(spark, "upcoming_shipments", upcoming)))
+    inputs = frame(spark, "shipments", history), frame(spark, "upcoming_shipments", upcoming)
+    reasons = rows_of(classifier.explain(*inputs))
     assert {row["line_id"] for row in reasons} == {0}
-    assert (reasons[0]["reason_rank"], reasons[0]["factor"], reasons[0]["factor_value"]) == (1, "order_region", "Outback")
+    assert [reasons[0][name] for name in ("reason_rank", "factor", "factor_value")] == [1, "order_region", "Outback"]
     assert reasons[0]["odds_factor"] > 4
 
 
@@ -138,7 +140,7 @@ def test_odds_ratios_minimise_the_penalised_loss(spark, data_dir):
         curvature = (design.T * fitted * (1 - fitted)) @ design + penalty
         weights -= np.linalg.solve(curvature, design.T @ (fitted - late) + penalty @ weights)
     expected = [
-        {"factor": factor, "factor_value": value, "n": int(design[:, column].sum()), "odds_ratio": np.exp(weights[column])}
+        dict(factor=factor, factor_value=value, n=int(design[:, column].sum()), odds_ratio=np.exp(weights[column]))
         for column, (factor, value) in enumerate(terms, 1)
     ]
     assert_same_rows(estimates.late_odds_model(spark, data_dir), expected, tolerance=0.002)

@@ -44,8 +44,8 @@ def test_ties_at_a_cutoff_go_to_the_smaller_name(lines):
 
 def test_the_weather_report_counts_only_lines_with_an_order_id_as_volume(spark, lines):
     day = {ORDERED_AT: datetime(2024, 1, 1, 23, 59)}
-    rows = [line(2, 1, order_id=number, order_city=city, **day) for number, city in ((1, "A"), (None, "A"), (None, "B"))]
-    history = [{"order_city": city, "date": date(2024, 1, 1), "weather_code": code} for city, code in (("A", 0), ("B", 61))]
+    rows = [line(2, 1, order_id=number, order_city=city, **day) for number, city in zip((1, None, None), "AAB")]
+    history = [dict(order_city=city, date=date(2024, 1, 1), weather_code=code) for city, code in zip("AB", (0, 61))]
     report = late_by_weather(lines(rows), frame(spark, "historical_weather", history))
     assert list(map(tuple, report.collect())) == [("Rain", 0, None, 1.0), ("Clear", 1, 200.0, 1.0)]
 
@@ -61,6 +61,16 @@ def test_a_dip_of_exactly_the_margin_counts(lines):
     assert [month.month for month, is_dip in dips.items() if is_dip] == [2]
 
 
+def test_many_late_orders_are_a_surge_but_one_huge_late_order_is_not(lines):
+    def week(number, late_orders):
+        monday = {ORDERED_AT: datetime(2024, 1, 1) + timedelta(weeks=number)}
+        return [line(1 + (n < late_orders), 1, order_id=100 * number + n, **monday) for n in range(50)]
+
+    rows = week(0, 10) + week(1, 12) + week(1, 12)[:1] * 500 + week(2, 30) + week(30, 50)
+    (surge,) = rows_of(trends.lane_surges(lines(rows)))
+    assert (surge["order_week"], surge["late_pct"], surge["usual_pct"]) == (date(2024, 1, 15), 60.0, 22.0)
+
+
 def test_one_deviating_line_makes_lateness_operational(lines):
     rows = [line(2, 1, shipping_mode=mode) for mode in ("steady", "varies", None)] * 31
     rows += [line(9, None, shipping_mode="steady"), line(3, 1, shipping_mode="varies")]
@@ -76,7 +86,8 @@ def test_a_segment_exactly_on_the_lift_limit_qualifies(lines):
 
 def test_a_line_is_known_from_the_day_after_it_ships(lines):
     def ordered(day, shipped):
-        return line(2, 1, order_region="R", shipping_mode="M", **{ORDERED_AT: datetime(2024, 1, day), SHIPPED_AT: shipped})
+        times = {ORDERED_AT: datetime(2024, 1, day), SHIPPED_AT: shipped}
+        return line(2, 1, order_region="R", shipping_mode="M", **times)
 
     rows = [ordered(1, datetime(2024, 1, 3))] * 31 + [ordered(3, None), ordered(4, None)]
     scores = by_key(risk.point_in_time_risk(lines(rows)), "order_day", "risk_score")
@@ -88,7 +99,8 @@ def test_a_reading_serves_orders_from_its_instant_through_forty_eight_hours(spar
     times = [noon - tick, noon, noon + timedelta(hours=48), noon + timedelta(hours=48) + tick]
     upcoming = [{"line_id": number, "order_city": "A", ORDERED_AT: time} for number, time in enumerate(times)]
     log = [{"city": "A", "pulled_at_utc": utc(2025, 1, 1, 12, 20), "temp_c": temp} for temp in (None, Decimal(-3))]
-    result = live_weather.weather_at_order_time(frame(spark, "upcoming_shipments", upcoming), frame(spark, "weather_log", log))
+    inputs = frame(spark, "upcoming_shipments", upcoming), frame(spark, "weather_log", log)
+    result = live_weather.weather_at_order_time(*inputs)
     assert by_key(result, "line_id", "temp_c") == {0: None, 1: -3, 2: -3, 3: None}
 
 

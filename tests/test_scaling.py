@@ -56,14 +56,17 @@ def test_large_inputs_are_decoded_without_a_shuffle_or_python(spark, small_dir,
 
 def test_a_lookup_is_broadcast_by_its_real_size_and_not_by_estimate(spark):
     def joined(width):
-        side = spark.range(100).select("id", F.struct(F.repeat(F.col("id").cast("string"), width).alias("text")).alias("note"))
+        text = F.repeat(F.col("id").cast("string"), width).alias("text")
+        side = spark.range(100).select("id", F.struct(text).alias("note"))
         return plan_of(spark.range(10**7).join(scaling.as_lookup(side), "id"))
 
     assert "BroadcastHashJoin" in joined(10)
     assert "SortMergeJoin" in joined(scaling.BROADCAST_LIMIT_BYTES // 100)
 
 
-@pytest.mark.parametrize("name", ["flag_high_risk_shipments", "geography_drilldown", "upcoming_live_weather", "nearest_hub"])
+@pytest.mark.parametrize(
+    "name", ["flag_high_risk_shipments", "geography_drilldown", "upcoming_live_weather", "nearest_hub"]
+)
 def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, small_dir, monkeypatch, name):
     expected = rows_of(QUERIES[name](spark, small_dir))
     monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", -1)

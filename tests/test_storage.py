@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latelane.schemas import ORDERED_AT, SHIPMENTS, WEATHER_LOG
+from latelane.schemas import LANE, ORDERED_AT, SHIPMENTS, WEATHER_LOG
 from latelane.sources.database import embedded_database
 from latelane.sources.inputs import read_input
 from latelane.sources.layout import clustered_table
@@ -64,7 +64,7 @@ def test_a_lookup_finds_all_its_rows_in_a_fraction_of_the_files(spark, small_dir
     clustered = clustered_table(spark, str(tmp_path), "shipments")
     clustered.table.replace(shipments)
     some_line = shipments.dropna().first()
-    for key, value in (("order_region", some_line.order_region), ("shipping_mode", some_line.shipping_mode), ("order_region", None)):
+    for key, value in [*((key, some_line[key]) for key in LANE), ("order_region", None)]:
         found = clustered.lookup(**{key: value})
         assert_same_rows(found, rows_of(shipments.where(F.col(key).eqNullSafe(value))))
         assert len(found.inputFiles()) <= len(clustered.table.read().inputFiles()) / 3

@@ -41,7 +41,8 @@ def test_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path, sto
     # Without Spark's own note of the last batch, that batch is replayed although all of it was written.
     for note in out.glob("*_progress/commits/*1*"):
         note.unlink()
-    expected = run_sql(data_dir, plain_sql(name)) if name in restated_queries() else getattr(brute_force, name)(data_dir)
+    has_sql = name in restated_queries()
+    expected = run_sql(data_dir, plain_sql(name)) if has_sql else getattr(brute_force, name)(data_dir)
     assert expected
     assert_same_rows(run(), expected)
 
