@@ -109,9 +109,11 @@ class TrainingCells:
         vocabulary = [term for term, lines in common if lines >= MIN_TERM_LINES] or list(self.factors)
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         label = (F.col("target") / F.col("lines")).alias("label")
-        examples = encoder.transform(cells).select("features", "lines", label)
+        # Weighted by line counts, the solver would start from extreme odds in a huge cell and diverge.
+        share = (F.col("lines") / max(self.lines, 1)).alias("share")
+        examples = encoder.transform(cells).select("features", share, label)
         penalty = prior_lines / max(self.lines, 1)
-        estimator = GeneralizedLinearRegression(family=family, weightCol="lines", regParam=penalty, tol=_TOLERANCE)
+        estimator = GeneralizedLinearRegression(family=family, weightCol="share", regParam=penalty, tol=_TOLERANCE)
         fitted = estimator.fit(checkpoint(examples))
         # The training summary holds the session, which cannot be sent to executors along with the model.
         fitted._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())

@@ -54,7 +54,8 @@ def vet_geocodes(responses: DataFrame) -> DataFrame:
 def vet_archives(responses: DataFrame) -> DataFrame:
     """Add the `outcome` and the four daily lists of each archive answer; they must be equally long."""
     lists = {name: js.list_at(F.col("document"), path) for name, path in ARCHIVE_LISTS.items()}
-    parallel = reduce(and_, (F.array_size(name) == F.array_size("date") for name in lists))
+    days, *readings = map(F.array_size, lists)
+    parallel = reduce(and_, (size == days for size in readings))
     return _vet(responses, lists, parallel, "incomplete")
 
 

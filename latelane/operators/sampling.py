@@ -152,13 +152,15 @@ def reweight_weather_sample(shipments: DataFrame, history: DataFrame, sweeps: in
         .withColumn("weight", F.when(in_sample, lines.cast("double"))),
         cells=F.count("*"),
     )
+    alike = {f"lines_by_{margin}": Window.partitionBy(margin) for margin in RAKING_MARGINS}
+    adjustments = [weight * F.col(target) / F.sum(weight).over(group) for target, group in alike.items()]
     for done in range(0, sweeps, _SWEEPS_PER_CHECKPOINT):
         cells = checkpoint(cells) if done else cells
         if measured["cells"] <= RAKING_PARTITION_CELLS:
             cells = cells.coalesce(1)
-        for margin in RAKING_MARGINS * min(_SWEEPS_PER_CHECKPOINT, sweeps - done):
-            alike = Window.partitionBy(margin)
-            cells = cells.withColumn("weight", weight * F.sum(lines).over(alike) / F.sum(weight).over(alike))
+        cells = cells.withColumns({target: F.sum(lines).over(group) for target, group in alike.items()})
+        for adjusted in adjustments * min(_SWEEPS_PER_CHECKPOINT, sweeps - done):
+            cells = cells.withColumn("weight", adjusted)
     return (
         cells.where(in_sample)
         .groupBy("weather_condition")

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def geocoded_cities(spark: SparkSession, out_dir: str) -> Table:
-    """The output of `geocode_top_cities`. A person may strike wrong matches from it before the next job."""
+    """The output of `geocode_top_cities`. Replace it with a reviewed list to keep wrong matches from the next job."""
     return Table(spark, f"{out_dir}/top_cities_geocoded", GEOCODED_CITIES, CSV)
 
 

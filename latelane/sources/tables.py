@@ -111,8 +111,11 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the named ones. An absent table has none."""
+        folders = self.folders(partitions)
+        if not folders:
+            return self.spark.range(0).select().to(self.schema).limit(0)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
-        return reader.schema(self.schema).option("recursiveFileLookup", True).load(self.folders(partitions))
+        return reader.schema(self.schema).option("recursiveFileLookup", True).load(folders)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers other than this class."""

@@ -10,9 +10,9 @@ import pytest
 from latelane.models import classifier, delay, forecast
 from latelane.queries import estimates
 from latelane.queries.plain_sql import plain_sql
-from latelane.schemas import ORDERED_AT
+from latelane.schemas import ORDERED_AT, PROMISED_DAYS, REAL_DAYS
 from latelane.sources.inputs import read_input
-from tests.support import assert_same_rows, frame, line, rows_of, run_sql
+from tests.support import assert_same_rows, frame, line, read_rows, rows_of, run_sql
 
 CUTOFF = date(2024, 10, 1)
 LINES, PAIRS = plain_sql("lines"), plain_sql("lines_with_weather")
@@ -70,6 +70,15 @@ def test_every_later_line_gets_a_prediction_in_range(spark, data_dir, query, tru
     assert table(result).iloc[:, -1].between(0, most).all()
 
 
+def test_the_fit_stays_calibrated_when_a_third_of_the_lines_are_copies_of_one(spark, medium_dir):
+    rows = read_rows(medium_dir, "shipments")
+    copied = next(row for row in rows if (row[REAL_DAYS], row[PROMISED_DAYS]) == (5, 4))
+    lines = frame(spark, "shipments", rows + [copied] * (len(rows) // 2)).dropna(subset=[REAL_DAYS, PROMISED_DAYS])
+    scored = table(classifier.score(classifier.train(lines), lines))
+    errors = (scored.late_probability - (days_late(scored) > 0)).groupby(scored.shipping_mode)
+    assert errors.mean()[errors.size() > 1000].abs().max() < 0.02
+
+
 def test_later_orders_never_shape_the_model(spark):
     eve = {ORDERED_AT: datetime(2024, 9, 30)}
     earlier = [line(real, 1, order_region=region, **eve) for real, region in zip((2, 2, 1, 1), "AABA")]
