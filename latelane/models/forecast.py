@@ -24,21 +24,23 @@ def late_volume_forecast(
     """Forecast and actual late lines for each mode and each of the `horizon_days` from `start`.
 
     The forecast is the mode's level over the last four weeks times its weekday profile over the
-    last year. Only days before `start` shape it.
+    last year. Only days before `start` shape it, and a freak day counts as no more than twice a
+    busy one.
     """
-    offset, late = F.col("offset"), F.col("late_shipments")
-    whole_weeks = F.floor(-F.min(offset).over(Window.partitionBy("shipping_mode")) / 7)
+    offset, late, learnt = F.col("offset"), F.col("late_shipments"), F.col("learnt")
+    mode = Window.partitionBy("shipping_mode")
+    busy_day = F.percentile(F.when((offset < 0) & (late > 0), late), 0.9).over(mode)
     in_profile = offset.between(-7 * F.least(F.col("whole_weeks"), F.lit(PROFILE_WEEKS)), -1)
     known = shipments.where(ordered_before(start + timedelta(horizon_days)) & F.col("shipping_mode").isNotNull())
     modes = (
         tally(known, "shipping_mode", F.datediff(order_day(), F.lit(start)).alias("offset"))
-        .withColumn("whole_weeks", whole_weeks)
+        .withColumns({"whole_weeks": F.floor(-F.min(offset).over(mode) / 7), "learnt": F.least(late, 2 * busy_day)})
         .groupBy("shipping_mode")
         .agg(
             total("total_shipments", offset < 0).alias("history"),
-            (total(late, offset.between(-LEVEL_DAYS, -1)) / LEVEL_DAYS).alias("level"),
-            F.array(*(total(late, in_profile & (F.pmod(offset, 7) == day)) for day in range(7))).alias("weekdays"),
-            (total(late, in_profile) / 7).alias("mean_weekday"),
+            (total(learnt, offset.between(-LEVEL_DAYS, -1)) / LEVEL_DAYS).alias("level"),
+            F.array(*(total(learnt, in_profile & (F.pmod(offset, 7) == day)) for day in range(7))).alias("weekdays"),
+            (total(learnt, in_profile) / 7).alias("mean_weekday"),
             F.map_from_entries(F.collect_list(F.when(offset >= 0, F.struct(offset, late)))).alias("actual"),
         )
         .where(F.col("history") > min_volume)

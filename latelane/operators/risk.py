@@ -13,19 +13,20 @@ from latelane.functions.calendar import order_day, ordered_before
 from latelane.functions.lateness import HIGH_RISK, MIN_VOLUME, TALLIES, avg_delay_days, late_pct, risk_score, tallies
 from latelane.operators.promises import day_count_ranges, with_structural_flag
 from latelane.operators.reports import ascending, score_lanes, tally
-from latelane.scaling import as_lookup
+from latelane.scaling import as_lookup, numbered
 from latelane.schemas import LANE, ORDERED_AT, SHIPPED_AT
 
 
 def operational_risk_ranking(shipments: DataFrame, min_volume: int = MIN_VOLUME) -> DataFrame:
     """Lanes ranked by risk, without the modes that are late only because of their promise."""
     lanes = shipments.groupBy(*LANE).agg(*tallies(), *day_count_ranges())
-    riskiest_first = Window.orderBy(F.desc_nulls_last("risk_score"), *ascending(*LANE))
     return (
         with_structural_flag(lanes, min_volume)
         .where(~F.col("is_structural") & (F.col("total_shipments") > min_volume))
         .select(*LANE, "total_shipments", late_pct(), avg_delay_days(), risk_score())
-        .withColumn("risk_rank", F.row_number().over(riskiest_first))
+        .orderBy(F.desc_nulls_last("risk_score"), *ascending(*LANE))
+        .transform(numbered, "risk_rank")
+        .withColumn("risk_rank", F.col("risk_rank").cast("int"))
     )
 
 

@@ -25,6 +25,7 @@ GEOGRAPHY = ("market", "order_region", "order_country", "order_city")
 
 def factor_spread(shipments: DataFrame, factors: Sequence[str] = FACTORS, min_volume: int = MIN_VOLUME) -> DataFrame:
     """Text `factors` ranked by the gap between the highest and lowest late rate among their values."""
+    # This window sees one row per factor.
     widest_first = Window.orderBy(F.desc("spread"), "dimension")
     return (
         tally(shipments, *factors)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from latelane.functions.json_values import constant
 from latelane.session import scratch_folder, shared_folder
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -99,3 +101,13 @@ def side_by_side(spark: SparkSession, action: Callable[[Any], Any], items: Colle
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [run.result() for run in runs]
+
+
+def numbered(ordered: DataFrame, name: str) -> DataFrame:
+    """Number sorted rows from 1 without bringing them into one task, as a window over all rows would."""
+    # The generated id holds the partition in its upper bits and the row's place in the lower 33.
+    marked = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
+    partition, place = F.shiftright(name, 33), F.col(name).bitwiseAND(2**33 - 1)
+    sizes = dict(sorted(marked.groupBy(partition).count().collect()))
+    starts = constant(dict(zip(sizes, accumulate(sizes.values(), initial=1))), "map<string,long>")
+    return marked.withColumn(name, starts[partition.cast("string")] + place)

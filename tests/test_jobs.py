@@ -11,7 +11,7 @@ import pytest
 
 from latelane.plans import clean, enrich, load, revisions, weather_log
 from latelane.plans.refresh import FullRefresh
-from latelane.queries import weather
+from latelane.queries import storage, weather
 from latelane.schemas import ORDERED_AT
 from latelane.sources.warehouse import Warehouse
 from tests import awkward, brute_force
@@ -83,6 +83,15 @@ def test_each_table_loads_in_its_own_mode_and_misfits_are_quarantined(spark, tmp
     assert (refused["sales"], refused["too_long"]) == (2, "market")
 
 
+def test_declaring_the_tables_shows_how_the_input_fits_and_leaves_stored_rows_alone(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", shipments=[{"market": "m" * 50}, {"market": "m" * 51}, {}])
+    stored = storage.table_reload(spark, data_dir, str(tmp_path / "out"))
+    columns = storage.create_tables(spark, data_dir, str(tmp_path / "out")).collect()
+    assert len(columns) == sum(len(target.schema) for target in load.TARGETS.values())
+    assert [tuple(row) for row in columns if row.filled_rows] == [("shipments", "market", "string", 50, 2, 1)]
+    assert stored.count() == 2
+
+
 def test_the_history_needs_geocoded_cities_and_outlasts_an_outage(spark, tmp_path):
     tables, out_dir = awkward.tables(), str(tmp_path)
     inputs = ("shipments", "geocode_responses", "archive_responses")

@@ -172,7 +172,8 @@ def test_the_forecast_has_true_counts_and_keeps_up_with_a_flat_mean(spark, data_
     assert sum(abs(row.forecast_late - row.actual_late) for row in result.collect()) <= 1.05 * flat_error
 
 
-def test_the_forecast_learns_the_weekly_pattern_from_earlier_days_only(spark):
+@pytest.mark.parametrize("freak_lines, tolerance", [(0, 6), (5000, 8)])
+def test_the_forecast_learns_the_weekly_pattern_from_earlier_days_only(spark, freak_lines, tolerance):
     def late_lines(day):
         return 0 if day >= CUTOFF else 20 if day.weekday() >= 5 else 100
 
@@ -182,5 +183,6 @@ def test_the_forecast_learns_the_weekly_pattern_from_earlier_days_only(spark):
         for day in days
         for _ in range(late_lines(day))
     ]
+    rows += rows[-1:] * freak_lines
     for row in forecast.late_volume_forecast(frame(spark, "shipments", rows), CUTOFF).collect():
-        assert row.forecast_late == pytest.approx(late_lines(row.order_day - timedelta(28)), abs=6)
+        assert row.forecast_late == pytest.approx(late_lines(row.order_day - timedelta(28)), abs=tolerance)

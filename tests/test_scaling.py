@@ -26,7 +26,7 @@ def scanned_columns(spark, result):
     [
         ("on_time_kpi", []),
         ("risk_score", ["order_region", "shipping_mode"]),
-        ("operational_risk_ranking", ["order_region", "shipping_mode"]),
+        ("sla_diagnosis", ["shipping_mode"]),
         ("recommended_promise", ["order_region", "shipping_mode"]),
         ("risk_score_backtest", ["order_region", "shipping_mode", "order_date_dateorders"]),
         ("rolling_late_rate", ["order_city", "order_date_dateorders"]),
@@ -82,6 +82,11 @@ def test_raking_gives_the_same_with_its_cells_spread_out(spark, small_dir, monke
     assert_same_rows(sampling.reweight_weather_sample(*inputs, sweeps=2), expected)
 
 
+def test_sorted_rows_are_numbered_across_partitions_some_of_them_empty(spark):
+    ordered = spark.range(0, 120, numPartitions=12).where("id < 25 OR id >= 100")
+    assert [row.place for row in scaling.numbered(ordered, "place").orderBy("id").collect()] == list(range(1, 46))
+
+
 def test_a_result_that_is_not_small_is_never_collected(spark):
     assert len(scaling.collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="at most 5 rows"):
