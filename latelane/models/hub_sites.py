@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from latelane.functions.json_values import constant
 from latelane.functions.sphere import AXES, to_degrees, unit_vector
 from latelane.operators.geocoding import busiest_first, city_volumes
-from latelane.scaling import checkpoint
+from latelane.scaling import checkpoint, growing
 
 _MATRIX = "array<array<double>>"
 
@@ -28,7 +28,7 @@ def choose_sites(
     weight, point = F.col("shipment_count"), F.col("point")
     cities = checkpoint(
         city_volumes(shipments)
-        .join(located, "order_city")
+        .join(growing(located), "order_city")
         .select("order_city", weight, unit_vector("latitude", "longitude").alias("point"))
     )
     centres = np.array([city.point for city in busiest_first(cities).take(sites)]).reshape(-1, len(AXES))

@@ -13,6 +13,7 @@ from latelane.functions import lateness
 from latelane.functions.calendar import order_day
 from latelane.functions.parsing import parse_as, wall_clock, whole_number
 from latelane.functions.ratios import percentage
+from latelane.scaling import growing
 from latelane.schemas import CLEAN_SHIPMENTS, DAY_COUNTS, ORDERED_AT, SHIPMENTS, SHIPPED_AT, text_limits
 from latelane.sources.csv_files import LATIN_1
 from latelane.sources.landed_files import text_records, with_headers
@@ -131,7 +132,7 @@ def summarize_exports(exports: DataFrame) -> DataFrame:
         inspect_exports(exports)
         .where("usable")
         .select("file_id", F.size("names").alias("column_count"))
-        .join(counted, "file_id", "left")
+        .join(growing(counted), "file_id", "left")
         .fillna(0, ["row_count", "late_rows"])
         .withColumn("late_pct", percentage("late_rows", "row_count"))
     )

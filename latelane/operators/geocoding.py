@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from latelane.functions.aggregates import greatest_per_key, most_frequent
 from latelane.functions.calendar import order_day
 from latelane.operators.responses import geocode_matches, vet_geocodes
+from latelane.scaling import growing
 
 TOP_CITIES = 10
 MATCH_COLUMNS = ("matched_name", "country", "latitude", "longitude")
@@ -65,6 +66,6 @@ def review_matches(matches: DataFrame, shipments: DataFrame) -> DataFrame:
         .groupBy("order_city")
         .agg(most_frequent("order_country", "count").alias("order_country"))
     )
-    return matches.join(usual_countries, "order_city", "left").withColumn(
+    return matches.join(growing(usual_countries), "order_city", "left").withColumn(
         "is_suspect", F.col("country") != F.col("order_country")
     )

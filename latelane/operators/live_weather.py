@@ -11,7 +11,7 @@ from latelane.functions.calendar import MICROS_PER_HOUR, as_utc_instant, micros_
 from latelane.functions.parsing import instant, present
 from latelane.functions.weather import weather_condition
 from latelane.operators.cleaning import conform
-from latelane.scaling import as_lookup, checkpoint, checkpoint_measured
+from latelane.scaling import as_lookup, checkpoint, checkpoint_measured, growing
 from latelane.schemas import HISTORICAL_WEATHER, ORDERED_AT, READING_KEY, WEATHER_LOG
 from latelane.sources.csv_files import UTF_8
 from latelane.sources.landed_files import text_records, with_headers
@@ -85,7 +85,7 @@ def hub_pull_completeness(hubs: DataFrame, log: DataFrame) -> DataFrame:
     period_days = F.zeroifnull(F.datediff(end, start) + 1)
     gaps = ("inner_gap", F.datediff("first_day", start), F.datediff(end, utc_day("last_pull")))
     return (
-        hubs.join(pulls, "city", "left")
+        hubs.join(growing(pulls), "city", "left")
         .fillna(0, ["days_pulled", "rerun_days"])
         .select(
             "city",
@@ -161,7 +161,7 @@ def compare_with_archive(log: DataFrame, history: DataFrame) -> DataFrame:
         .dropna(subset=["city", "date"])
     )
     # Each live cell is repeated once per archived condition of its day, at most seven times.
-    merged = live.join(archived.select(*group).distinct(), ["city", "date"]).unionByName(archived, True)
+    merged = live.join(growing(archived.select(*group).distinct()), ["city", "date"]).unionByName(archived, True)
     colder = Window.partitionBy(*group).orderBy("temp").rowsBetween(Window.unboundedPreceding, 0)
     whole = colder.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

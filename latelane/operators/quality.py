@@ -12,7 +12,7 @@ from latelane.functions.aggregates import most_frequent, total
 from latelane.functions.lateness import is_late
 from latelane.functions.names import name_key
 from latelane.functions.parsing import INTEGER, PLAIN_DECIMAL, fits, instant, parse_as, present
-from latelane.scaling import as_lookup, checkpoint, spread
+from latelane.scaling import as_lookup, checkpoint, growing, spread
 from latelane.schemas import DAY_COUNTS, ORDERED_AT, SHIPMENTS, SHIPPED_AT, text_limits
 from latelane.sources.csv_files import UTF_8
 from latelane.sources.landed_files import data_lines, unquote, with_headers
@@ -97,7 +97,7 @@ def infer_column_types(files: DataFrame, encoding: str = UTF_8) -> DataFrame:
     return (
         with_headers(files, encoding)
         .select("file_id", F.posexplode("header").alias("index", "column_name"))
-        .join(evidence, ["file_id", "index"], "left")
+        .join(growing(evidence), ["file_id", "index"], "left")
         .select(
             "file_id",
             (F.col("index") + 1).alias("position"),
@@ -145,7 +145,7 @@ def repair_spellings(shipments: DataFrame, columns: Sequence[str] = NAME_COLUMNS
         .withColumn("key", name_key(F.col("spelling")))
     )
     usual = spellings.groupBy("column", "key").agg(most_frequent("spelling", "count").alias("usual"))
-    variants = checkpoint(spellings.join(usual, ["column", "key"]).where(F.col("spelling") != F.col("usual")))
+    variants = checkpoint(spellings.join(growing(usual), ["column", "key"]).where(F.col("spelling") != F.col("usual")))
     repaired = shipments
     for name in columns:
         fixes = as_lookup(variants.where(F.col("column") == name).select(F.col("spelling").alias(name), "usual"))

@@ -17,7 +17,7 @@ from latelane.functions.lateness import DELAY_WEIGHT, LATE_WEIGHT, MIN_VOLUME, P
 from latelane.functions.weather import weather_condition
 from latelane.operators.reports import tally
 from latelane.operators.weather_effects import city_day_tallies
-from latelane.scaling import as_lookup, checkpoint, checkpoint_measured
+from latelane.scaling import as_lookup, checkpoint, checkpoint_measured, growing
 from latelane.schemas import CITY_DAY, LANE
 
 RAKING_MARGINS = ("market", "order_month", "shipping_mode")
@@ -147,7 +147,7 @@ def reweight_weather_sample(shipments: DataFrame, history: DataFrame, sweeps: in
     in_sample, lines, weight = F.col("weather_condition").isNotNull(), F.col("total_shipments"), F.col("weight")
     cells, measured = checkpoint_measured(
         city_day_tallies(shipments, *RAKING_MARGINS)
-        .join(worst_weather, list(CITY_DAY), "left")
+        .join(growing(worst_weather), list(CITY_DAY), "left")
         .transform(tally, *RAKING_MARGINS, "weather_condition")
         .withColumn("weight", F.when(in_sample, lines.cast("double"))),
         cells=F.count("*"),

@@ -18,16 +18,19 @@ from latelane.functions.weather import BAD_CONDITIONS, CLEAR, CONDITIONS, weathe
 from latelane.operators.cleaning import with_lateness
 from latelane.operators.reports import tally
 from latelane.operators.weather_history import READINGS, label_conditions
+from latelane.scaling import growing, join_side, row_bytes
 from latelane.schemas import CITY_DAY, ORDERED_AT, PROMISED_DAYS
 
 
 def join_weather(shipments: DataFrame, history: DataFrame) -> DataFrame:
     """Each line with each weather row of its city and order day; lines without weather drop out.
 
-    Both sides enter the join straight from a shuffle, so adaptive execution can split a hot day.
+    A history that measures small is broadcast. Otherwise both sides enter the join straight from a
+    shuffle, so adaptive execution can split a hot city day.
     """
     lines = with_lateness(shipments).withColumn("date", order_day())
-    return lines.join(label_conditions(history), list(CITY_DAY)).select(
+    weather = join_side(label_conditions(history), history.agg(F.sum(row_bytes(history))).first()[0])
+    return lines.join(weather, list(CITY_DAY)).select(
         "order_id", ORDERED_AT, "order_city", "shipping_mode", "is_late", "delay_days", *READINGS, "weather_condition"
     )
 
@@ -94,7 +97,7 @@ def next_weather_requests(shipments: DataFrame, history: DataFrame, located: Dat
     return (
         coverage_by_city(shipments, history)
         .where(F.col("unmatched") > 0)
-        .join(located, "order_city")
+        .join(growing(located), "order_city")
         .select(
             *located.columns,
             F.col("first_unmatched").alias("start_date"),
@@ -169,9 +172,9 @@ def promise_window_weather(shipments: DataFrame, history: DataFrame) -> DataFram
     windows = (
         city_day_tallies(shipments.where(F.col(PROMISED_DAYS) >= 0), "shipping_mode", PROMISED_DAYS)
         .withColumn("day", F.unix_date("date").cast("long"))
-        .join(starts, ["order_city", "day"])
+        .join(growing(starts), ["order_city", "day"])
         .withColumn("day", F.col("day") + F.col(PROMISED_DAYS))
-        .join(marks, ["order_city", "day", "stretch"])
+        .join(growing(marks), ["order_city", "day", "stretch"])
     )
     bad_days = (F.col("bad_so_far") - F.col("bad_before")).cast("int").alias("bad_days")
     return tally(windows, "shipping_mode", bad_days).select("shipping_mode", "bad_days", "total_shipments", late_pct())
@@ -202,7 +205,7 @@ def weather_delay_correlation(shipments: DataFrame, history: DataFrame, min_volu
         **{f"days_{name}": ("days", name) for name in ("rain", "heat")},
     }
     cities = (
-        line_sums.join(weather_sums, list(CITY_DAY))
+        line_sums.join(growing(weather_sums), list(CITY_DAY))
         .groupBy("order_city")
         .agg(*(F.sum(wide(left) * wide(right)).alias(name) for name, (left, right) in products.items()))
         .where(F.col("n") > min_volume)
@@ -237,7 +240,7 @@ def _pair_with_conditions(cells: DataFrame, history: DataFrame) -> DataFrame:
         .select(*CITY_DAY, F.inline("counts"))
         .where(F.col("rows") > 0)
     )
-    paired = cells.join(conditions, list(CITY_DAY))
+    paired = cells.join(growing(conditions), list(CITY_DAY))
     return paired.withColumns({name: F.col(name) * F.col("rows") for name in TALLIES}).drop("rows")
 
 

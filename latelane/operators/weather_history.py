@@ -11,7 +11,7 @@ from latelane.functions.aggregates import greatest_per_key
 from latelane.functions.weather import weather_condition
 from latelane.operators.geocoding import order_period
 from latelane.operators.responses import archive_days
-from latelane.scaling import as_lookup
+from latelane.scaling import as_lookup, growing
 from latelane.schemas import CITY_DAY, HISTORICAL_WEATHER, LABELLED_WEATHER
 
 READINGS = ("precipitation_mm", "temp_mean_c", "weather_code")
@@ -57,7 +57,7 @@ def revise_history(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     stored = stored.select(*HISTORICAL_WEATHER.names)
     kept = stored.join(as_lookup(revisions.select(*keys)), keys, "left_anti").withColumn("action", F.lit("kept"))
     known_days = stored.select(*keys).distinct().withColumn("action", F.lit("updated"))
-    return kept.unionByName(revisions.join(known_days, keys, "left").fillna("inserted", "action"))
+    return kept.unionByName(revisions.join(growing(known_days), keys, "left").fillna("inserted", "action"))
 
 
 def missing_ranges(history: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from latelane.scaling import growing
 from latelane.sources.tables import Table
 
 
@@ -16,7 +17,7 @@ def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     by the time it is shuffled.
     """
     seen = stored.select(*keys).distinct().toDF(*(f"seen_{key}" for key in keys))
-    return rows.join(seen, [rows[key].eqNullSafe(seen[f"seen_{key}"]) for key in keys], "left_anti")
+    return rows.join(growing(seen), [rows[key].eqNullSafe(seen[f"seen_{key}"]) for key in keys], "left_anti")
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:

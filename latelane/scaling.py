@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from latelane.functions.json_values import constant
 from latelane.session import scratch_folder, shared_folder
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 # A single value holds at most 2 GB, as much as 16 scan tasks of the default size. From this many
 # tasks per core on, no one oversized file or body can hold up a stage.
@@ -59,13 +59,21 @@ def _plain_values(value: Column, kind: DataType) -> Iterator[tuple[Column, DataT
         yield value, kind
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that it is never broadcast on a mere estimate.
+
+    Spark estimates from compressed file sizes, which can make millions of rows look small.
+    """
+    return rows.hint("merge")
+
+
 def join_side(rows: DataFrame, size_bytes: int | None) -> DataFrame:
     """Mark stored `rows` of a measured size as the right side of a join.
 
     A small side is broadcast, so the left side is not shuffled at all. A larger one is joined
     by sort and merge, where adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(rows) if (size_bytes or 0) <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if (size_bytes or 0) <= BROADCAST_LIMIT_BYTES else growing(rows)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

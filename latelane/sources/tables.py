@@ -22,6 +22,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from latelane.scaling import checkpoint_measured
@@ -113,7 +114,7 @@ class Table:
         """The rows as of now, of all partitions or the named ones. An absent table has none."""
         folders = self.folders(partitions)
         if not folders:
-            return self.spark.range(0).select().to(self.schema).limit(0)
+            return self.spark.createDataFrame(to_arrow_schema(self.schema).empty_table(), self.schema)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
         return reader.schema(self.schema).option("recursiveFileLookup", True).load(folders)
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from latelane import scaling, session
 from latelane.operators import sampling
+from latelane.plans.increments import not_among
 from latelane.queries.catalog import entry_points
 from latelane.schemas import DAY_COUNTS
 from latelane.sources.inputs import read_inputs
+from latelane.sources.tables import Table
 from tests.support import assert_same_rows, plan_of, rows_of
 
 QUERIES = entry_points()
@@ -54,6 +56,18 @@ def test_large_inputs_are_decoded_without_a_shuffle_or_python(spark, small_dir,
     assert not re.search("Exchange|Python", plan_of(QUERIES[name](spark, small_dir)))
 
 
+@pytest.mark.parametrize("name, later_shuffles", [("late_by_weather", 2), ("weather_delay_correlation", 1)])
+def test_weather_joins_reuse_the_shuffles_of_their_aggregations(spark, small_dir, name, later_shuffles):
+    plan = plan_of(QUERIES[name](spark, small_dir))
+    assert "Broadcast" not in plan and plan.count("Exchange") == 2 + later_shuffles
+
+
+def test_an_absent_table_costs_no_join(spark, tmp_path):
+    rows = spark.range(5)
+    absent = Table(spark, str(tmp_path), rows.schema).read()
+    assert "Join" not in plan_of(not_among(rows, absent, ["id"]).union(not_among(absent, rows, ["id"])))
+
+
 def test_a_lookup_is_broadcast_by_its_real_size_and_not_by_estimate(spark):
     def joined(width):
         text = F.repeat(F.col("id").cast("string"), width).alias("text")
@@ -65,7 +79,14 @@ def test_a_lookup_is_broadcast_by_its_real_size_and_not_by_estimate(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["flag_high_risk_shipments", "geography_drilldown", "upcoming_live_weather", "nearest_hub"]
+    "name",
+    [
+        "flag_high_risk_shipments",
+        "geography_drilldown",
+        "upcoming_live_weather",
+        "nearest_hub",
+        "shipment_weather_join",
+    ],
 )
 def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, small_dir, monkeypatch, name):
     expected = rows_of(QUERIES[name](spark, small_dir))
