@@ -57,6 +57,12 @@ def tallies() -> list[Column]:
     ]
 
 
+def line_tallies() -> dict[str, Column]:
+    """The four tallies of each single line."""
+    values = (F.lit(1), is_late(), has_day_counts(), F.zeroifnull(delay()))
+    return {name: value.cast("long") for name, value in zip(TALLIES, values)}
+
+
 def summed_tallies() -> list[Column]:
     """Aggregates that add up tallies taken earlier."""
     return [total(name).alias(name) for name in TALLIES]

@@ -1,8 +1,9 @@
 """How lateness relates to the weather at the destination.
 
 A line meets the weather of exactly its city on its order day. Repeats on either side multiply,
-as in a plain join. Except for `join_weather`, whose result is the pairs themselves, both sides
-are reduced to city days before they meet, so a busy city costs no more than a quiet one.
+as in a plain join. Only `join_weather` forms these pairs. The analyses either broadcast a history
+that measures small, or reduce both sides to city days before they meet, so that a busy city costs
+no more than a quiet one.
 """
 
 from __future__ import annotations
@@ -12,13 +13,21 @@ from pyspark.sql import functions as F
 
 from latelane.functions.aggregates import total
 from latelane.functions.calendar import order_day
-from latelane.functions.lateness import MIN_VOLUME, TALLIES, avg_delay_days, delay, has_day_counts, late_pct, tallies
+from latelane.functions.lateness import (
+    MIN_VOLUME,
+    TALLIES,
+    avg_delay_days,
+    delay,
+    has_day_counts,
+    late_pct,
+    line_tallies,
+)
 from latelane.functions.ratios import percentage, wide, z_score
 from latelane.functions.weather import BAD_CONDITIONS, CLEAR, CONDITIONS, weather_condition
 from latelane.operators.cleaning import with_lateness
 from latelane.operators.reports import tally
 from latelane.operators.weather_history import READINGS, label_conditions
-from latelane.scaling import growing, join_side, row_bytes
+from latelane.scaling import can_broadcast, growing, join_side, measured_bytes
 from latelane.schemas import CITY_DAY, ORDERED_AT, PROMISED_DAYS
 
 
@@ -29,7 +38,7 @@ def join_weather(shipments: DataFrame, history: DataFrame) -> DataFrame:
     shuffle, so adaptive execution can split a hot city day.
     """
     lines = with_lateness(shipments).withColumn("date", order_day())
-    weather = join_side(label_conditions(history), history.agg(F.sum(row_bytes(history))).first()[0])
+    weather = join_side(label_conditions(history), measured_bytes(history))
     return lines.join(weather, list(CITY_DAY)).select(
         "order_id", ORDERED_AT, "order_city", "shipping_mode", "is_late", "delay_days", *READINGS, "weather_condition"
     )
@@ -40,9 +49,23 @@ def city_day_tallies(shipments: DataFrame, *keys: Column | str) -> DataFrame:
     return tally(shipments, "order_city", order_day().alias("date"), *keys)
 
 
-def weather_tallies(shipments: DataFrame, history: DataFrame, *keys: Column | str) -> DataFrame:
-    """Tallies of the pairs of `join_weather`, per city day, `weather_condition` and any further keys."""
-    return _pair_with_conditions(city_day_tallies(shipments, *keys), history)
+def weather_tallies(shipments: DataFrame, history: DataFrame, *keys: str, counted: Column | None = None) -> DataFrame:
+    """Tallies of the pairs of `join_weather`, per value of `keys` and `weather_condition`.
+
+    If given, `counted` selects the lines that enter `total_shipments`.
+    """
+    history = history.select(*CITY_DAY, "weather_code")
+    size = measured_bytes(history)
+    cells = shipments.withColumns({"date": order_day(), **line_tallies()})
+    if counted is not None:
+        cells = cells.withColumn("total_shipments", counted.cast("long"))
+    if not can_broadcast(size):
+        cells = tally(cells, *CITY_DAY, *(key for key in keys if key not in CITY_DAY))
+    return (
+        cells.join(join_side(_condition_counts(history), size), list(CITY_DAY))
+        .withColumns({name: F.col(name) * F.col("rows") for name in TALLIES})
+        .transform(tally, *keys, "weather_condition")
+    )
 
 
 def late_by_weather(shipments: DataFrame, history: DataFrame) -> DataFrame:
@@ -51,12 +74,8 @@ def late_by_weather(shipments: DataFrame, history: DataFrame) -> DataFrame:
     By this report's standing definition, the volume counts only lines with an order id, while
     every late line counts as late. The rate can therefore pass 100.
     """
-    _, *outcomes = tallies()
     return (
-        shipments.groupBy("order_city", order_day().alias("date"))
-        .agg(F.count("order_id").alias("total_shipments"), *outcomes)
-        .transform(_pair_with_conditions, history)
-        .transform(tally, "weather_condition")
+        weather_tallies(shipments, history, counted=F.col("order_id").isNotNull())
         .select(
             "weather_condition", F.col("total_shipments").alias("shipments_in_condition"), late_pct(), avg_delay_days()
         )
@@ -127,7 +146,7 @@ def weather_significance(
 ) -> DataFrame:
     """Each condition's late rate against that of `base`, by a pooled two-proportion z-test."""
     n, late, base_n, base_late = map(F.col, ("total_shipments", "late_shipments", "base_total", "base_late"))
-    conditions = tally(weather_tallies(shipments, history), "weather_condition")
+    conditions = weather_tallies(shipments, history)
     return _with_base(conditions, base).select(
         "weather_condition",
         n.alias("n"),
@@ -140,7 +159,7 @@ def weather_significance(
 def weather_adjusted_odds(shipments: DataFrame, history: DataFrame, base: str = CLEAR) -> DataFrame:
     """Each condition's Mantel-Haenszel odds ratio of lateness against `base`, within city and mode."""
     stratum = ("order_city", "shipping_mode")
-    cells = tally(weather_tallies(shipments, history, "shipping_mode"), *stratum, "weather_condition")
+    cells = weather_tallies(shipments, history, *stratum)
     n, late, base_n, base_late = map(F.col, ("total_shipments", "late_shipments", "base_total", "base_late"))
     comparable = base_n.isNotNull() & F.col("shipping_mode").isNotNull()
     concordant = total(late / (n + base_n) * (base_n - base_late), comparable)
@@ -224,24 +243,22 @@ def weather_delay_correlation(shipments: DataFrame, history: DataFrame, min_volu
     )
 
 
-def _pair_with_conditions(cells: DataFrame, history: DataFrame) -> DataFrame:
-    """Join tallies per city day to that day's conditions, multiplying them by the weather rows of each.
+def _condition_counts(history: DataFrame) -> DataFrame:
+    """The number of weather `rows` per city day and condition.
 
-    The weather is grouped by city day alone, so the join can reuse that shuffle.
+    The weather is grouped by city day alone, so a join can reuse that shuffle.
     """
     counts = (
         F.struct(F.lit(name).alias("weather_condition"), F.count_if(F.col("weather_condition") == name).alias("rows"))
         for name in CONDITIONS
     )
-    conditions = (
+    return (
         label_conditions(history)
         .groupBy(*CITY_DAY)
         .agg(F.array(*counts).alias("counts"))
         .select(*CITY_DAY, F.inline("counts"))
         .where(F.col("rows") > 0)
     )
-    paired = cells.join(growing(conditions), list(CITY_DAY))
-    return paired.withColumns({name: F.col(name) * F.col("rows") for name in TALLIES}).drop("rows")
 
 
 def _with_base(cells: DataFrame, base: str, *stratum: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from latelane.operators.weather_effects import late_by_weather, worst_weather_first
 from latelane.plans import clean, enrich, load
 from latelane.plans.increments import not_among
 from latelane.plans.result import JobResult, finish
 from latelane.plans.weather_log import readings_from_files
-from latelane.scaling import as_lookup
 from latelane.schemas import READING_KEY
 from latelane.sources.filesystem import FileSystem
 from latelane.sources.inputs import input_fingerprint, read_input
@@ -21,6 +21,7 @@ from latelane.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 INPUTS = ("shipment_exports", "geocode_responses", "archive_responses", "weather_log_files")
+REPORT_COLUMNS = "weather_condition string, shipments_in_condition bigint, late_pct double, avg_delay_days double"
 
 
 class FullRefresh:
@@ -37,6 +38,7 @@ class FullRefresh:
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
         self.run_id = run_id or input_fingerprint(spark, data_dir, *INPUTS)
         self.warehouse = Warehouse(spark, f"{out_dir}/warehouse", database)
+        self.weather_report = Table(spark, f"{out_dir}/late_by_weather", StructType.fromDDL(REPORT_COLUMNS))
 
     def run(self) -> JobResult:
         """Run the unfinished stages; return the report and every stage's row count."""
@@ -52,7 +54,7 @@ class FullRefresh:
             else:
                 files.write_text(note, str(stage()))
             counts[stage.__name__] = int(files.read_text(note))
-        return finish("full refresh", worst_weather_first(self._report_table().read()), **counts)
+        return finish("full refresh", worst_weather_first(self.weather_report.read()), **counts)
 
     def clean(self) -> int:
         return clean.clean_exports(self._input("shipment_exports"), self.out_dir).figures["rows"]
@@ -77,11 +79,8 @@ class FullRefresh:
         return self._load("weather_log", not_among(readings, self.warehouse.read("weather_log"), READING_KEY))
 
     def report(self) -> int:
-        history = self.warehouse.read("historical_weather")
-        # Only a few cities have weather, so the lines of all others are dropped before any shuffle.
-        cities = as_lookup(history.select("order_city").distinct())
-        shipments = self.warehouse.read("shipments").join(cities, "order_city", "left_semi")
-        return self._report_table().replace(late_by_weather(shipments, history))["rows"]
+        report = late_by_weather(self.warehouse.read("shipments"), self.warehouse.read("historical_weather"))
+        return self.weather_report.replace(report)["rows"]
 
     def _notes_folder(self, files: FileSystem) -> str:
         """Only the latest run can be resumed, because any run after it has replaced its outputs."""
@@ -99,7 +98,3 @@ class FullRefresh:
 
     def _load(self, name: str, rows: DataFrame) -> int:
         return load.load_rows(self.warehouse, load.TARGETS[name], rows, f"{self.out_dir}/quarantine").rows_loaded
-
-    def _report_table(self) -> Table:
-        schema = late_by_weather(self.warehouse.read("shipments"), self.warehouse.read("historical_weather")).schema
-        return Table(self.spark, f"{self.out_dir}/late_by_weather", schema)

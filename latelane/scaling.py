@@ -67,13 +67,23 @@ def growing(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The summed `row_bytes` of all rows, taken in one pass."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
+def can_broadcast(size_bytes: int | None) -> bool:
+    """Whether rows of this measured size may be sent to every executor."""
+    return (size_bytes or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def join_side(rows: DataFrame, size_bytes: int | None) -> DataFrame:
-    """Mark stored `rows` of a measured size as the right side of a join.
+    """Mark `rows` of a measured size as the right side of a join.
 
     A small side is broadcast, so the left side is not shuffled at all. A larger one is joined
     by sort and merge, where adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(rows) if (size_bytes or 0) <= BROADCAST_LIMIT_BYTES else growing(rows)
+    return F.broadcast(rows) if can_broadcast(size_bytes) else growing(rows)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from latelane import scaling, session
 from latelane.operators import sampling
 from latelane.plans.increments import not_among
 from latelane.queries.catalog import entry_points
+from latelane.queries.plain_sql import plain_sql
 from latelane.schemas import DAY_COUNTS
 from latelane.sources.inputs import read_inputs
 from latelane.sources.tables import Table
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 QUERIES = entry_points()
 
@@ -57,11 +58,18 @@ def test_large_inputs_are_decoded_without_a_shuffle_or_python(spark, small_dir,
 
 
 @pytest.mark.parametrize("name, later_shuffles", [("late_by_weather", 2), ("weather_delay_correlation", 1)])
-def test_weather_joins_reuse_the_shuffles_of_their_aggregations(spark, small_dir, name, later_shuffles):
+def test_large_weather_joins_reuse_their_aggregations_shuffles(spark, small_dir, monkeypatch, name, later_shuffles):
+    monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", -1)
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert "Broadcast" not in plan and plan.count("Exchange") == 2 + later_shuffles
 
 
+@pytest.mark.parametrize("name", ["late_by_weather", "weather_adjusted_odds"])
+def test_weather_reports_are_right_when_the_history_is_too_large_to_broadcast(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", -1)
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, plain_sql(name)))
+
+
 def test_an_absent_table_costs_no_join(spark, tmp_path):
     rows = spark.range(5)
     absent = Table(spark, str(tmp_path), rows.schema).read()
