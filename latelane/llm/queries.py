@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latelane.llm import byte_bpe, packing, quality, sharding, toxicity
+from latelane.llm import (
+    byte_bpe,
+    dimension_scan,
+    line_templates,
+    neighbour_descent,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -47,6 +58,41 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = qualit
     return _predictions(quality.score_quality(docs, model), threshold)
 
 
+def simhash_near_duplicates(
+    spark: SparkSession,
+    data_dir: str,
+    shingle_words: int = simhash.SHINGLE_WORDS,
+    max_distance: int = simhash.MAX_DISTANCE,
+) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document of its group of near duplicates."""
+    groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle_words, max_distance)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str, min_documents: int = 5) -> DataFrame:
+    """Each document's text without the lines whose template recurs across documents, and which those were."""
+    cleaned = line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"), min_documents)
+    return cleaned.select(
+        "doc_id",
+        "text",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        F.array_join(F.col("removed_lines").cast("array<string>"), ",").alias("removed_lines"),
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
+    """Each vector's number of near duplicates with the same label, and whether it is the first of their group."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbour_descent.embedding_groups(embeddings, neighbour_descent.Descent(threshold))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The nearest vectors by cosine for each vector whose id is divisible by `query_every`."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return dimension_scan.search(dimension_scan.build_index(embeddings), queries, k)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 256, out_dir: str | None = None) -> DataFrame:
     """Each document with its slot and shard; with `out_dir`, the shards are also written there."""
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), sharding.shard_names(shards))
@@ -75,6 +121,27 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, by fixed rules and by the formats that their matches have."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.infer_formats(secret_scan.rule_matches(docs)))
+    by_rule = F.filter("secrets", lambda span: span["kind"] != secret_scan.INFERRED)
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.RULES),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(secret_scan.INFERRED),
+    )
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
