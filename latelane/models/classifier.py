@@ -1,7 +1,8 @@
 """The probability that a line will be late, from what is known when it is ordered.
 
 The model is a logistic regression with one coefficient per factor value. A ridge penalty pulls
-rare values toward no effect, and values never seen in training have none.
+rare values toward no effect, and values never seen in training have none. Huge groups of equal lines
+count for less while the effects are learnt; each mode is then calibrated to its late share among all lines.
 """
 
 from __future__ import annotations
@@ -11,23 +12,15 @@ from collections.abc import Mapping
 from datetime import date
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.calendar import order_day, ordered_before
 from latelane.functions.json_values import constant
 from latelane.functions.lateness import has_day_counts, is_late
+from latelane.models.additive import AdditiveFit, AdditiveModel
 from latelane.models.evaluation import Holdout, ModeMeans, probability_quality, split_by_order_time
-from latelane.models.features import (
-    ORDER_FACTORS,
-    WEATHER_FACTORS,
-    TrainingCells,
-    as_given,
-    coefficients,
-    factor_columns,
-    terms_sql,
-)
+from latelane.models.features import ORDER_FACTORS, WEATHER_FACTORS, TrainingCells, as_given, factor_columns, terms_sql
 from latelane.operators.reports import tally
 from latelane.operators.weather_history import label_conditions
 from latelane.scaling import as_lookup, checkpoint
@@ -44,14 +37,14 @@ _LIFT = pa.schema(
 )
 
 
-def train(shipments: DataFrame, factors: Mapping[str, str] = ORDER_FACTORS) -> PipelineModel:
+def train(shipments: DataFrame, factors: Mapping[str, str] = ORDER_FACTORS) -> AdditiveModel:
     """Learn from all lines with a known outcome. The model includes its feature preparation."""
     return _fit(_cells(shipments, factors))
 
 
-def score(model: PipelineModel, lines: DataFrame, column: str = "late_probability") -> DataFrame:
+def score(model: AdditiveModel, lines: DataFrame, column: str = "late_probability") -> DataFrame:
     """Add each line's probability of being late, which is never null."""
-    return model.transform(lines).select(*lines.columns, F.col("prediction").alias(column))
+    return model.predict(lines, column)
 
 
 def holdout(shipments: DataFrame, cutoff: date) -> Holdout:
@@ -132,13 +125,18 @@ def _cells(shipments: DataFrame, factors: Mapping[str, str]) -> TrainingCells:
     return TrainingCells.of(shipments.where(has_day_counts()), factors, is_late().cast("int"))
 
 
-def _fit(training: TrainingCells) -> PipelineModel:
-    return training.fit("binomial", PRIOR_LINES)
+def _fit(training: TrainingCells) -> AdditiveModel:
+    if not training.lines:
+        log.warning("No line has a known outcome to learn from, so the model will always answer 0.5.")
+    # A line whose outcome is a toss-up adds a quarter to the curvature of the loss.
+    penalty = PRIOR_LINES / 4
+    fit = AdditiveFit(training, logistic=True).adjust(training.trusted_lines(), penalty, intercept_penalty=1 / 4)
+    return fit.adjust(F.col("lines"), penalty, intercept_penalty=training.lines + 1, only=["shipping_mode"]).model()
 
 
-def _centred_effects(model: PipelineModel, training: TrainingCells) -> dict[str, float]:
+def _centred_effects(model: AdditiveModel, training: TrainingCells) -> dict[str, float]:
     """Each term's coefficient, less the mean over the training lines of its factor's coefficients."""
-    effects = coefficients(model)
+    effects = model.effects
     usual = dict.fromkeys(training.factors, 0.0)
     for term, effect in effects.items():
         usual[term.partition("=")[0]] += effect * training.lines_per_term[term] / training.lines

@@ -1,8 +1,7 @@
 """The expected delay of a line in days: its mode's mean, corrected by a ridge regression on the other factors.
 
 Delays have a long tail, and a few lost parcels would make their region or category look bad by
-chance. The corrections are therefore learnt from ordinary delays, and the tail enters only through
-the mode's mean.
+chance. No delay is clipped or left out; instead, the more the delays scatter, the more the corrections shrink.
 """
 
 from __future__ import annotations
@@ -11,41 +10,40 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.lateness import delay, has_day_counts
+from latelane.models.additive import AdditiveFit, AdditiveModel
 from latelane.models.evaluation import Holdout, ModeMeans, split_by_order_time
 from latelane.models.features import ORDER_FACTORS, TrainingCells
 
 log = logging.getLogger(__name__)
 
-# A factor value needs about this many lines to earn half of its apparent effect.
-PRIOR_LINES = 200.0
-LONGEST_ORDINARY_DELAY = 10
-# A longer delay is taken for a typing error and is learnt as this one.
-LONGEST_CREDIBLE_DELAY = 365
+# How many days a factor value is expected to add or save, before any line has been seen.
+TYPICAL_EFFECT_DAYS = 0.1
 
 
 @dataclass(frozen=True)
 class DelayModel:
     means: ModeMeans
-    corrections: PipelineModel
+    corrections: AdditiveModel
 
     @classmethod
     def train(cls, shipments: DataFrame) -> DelayModel:
         """Learn from all lines with a known outcome."""
         known = shipments.where(has_day_counts())
-        ordinary, credible = (F.least(delay(), F.lit(cap)) for cap in (LONGEST_ORDINARY_DELAY, LONGEST_CREDIBLE_DELAY))
-        means = ModeMeans.of(known, mode_delay=delay(), mode_ordinary=ordinary, mode_credible=credible)
-        training = TrainingCells.of(means.attach(known), ORDER_FACTORS, ordinary - F.col("mode_ordinary"))
-        return cls(means, training.fit("gaussian", PRIOR_LINES))
+        means = ModeMeans.of(known, mode_delay=delay())
+        lines, surplus = means.attach(known), delay() - F.col("mode_delay")
+        scatter = lines.agg(F.avg(surplus**2)).first()[0] or 1.0
+        training, penalty = TrainingCells.of(lines, ORDER_FACTORS, surplus), scatter / TYPICAL_EFFECT_DAYS**2
+        return cls(means, AdditiveFit(training, logistic=False).adjust(training.trusted_lines(), penalty, penalty).model())
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """Add `mode_delay`, the plain mean of each line's mode, and its `predicted_delay`, never below 0."""
-        predicted = F.greatest(F.col("mode_credible") + F.col("prediction"), F.lit(0.0)).alias("predicted_delay")
-        return self.corrections.transform(self.means.attach(lines)).select(*lines.columns, "mode_delay", predicted)
+        predicted = F.greatest(F.col("mode_delay") + F.col("correction"), F.lit(0.0)).alias("predicted_delay")
+        corrected = self.corrections.predict(self.means.attach(lines), "correction")
+        return corrected.select(*lines.columns, "mode_delay", predicted)
 
 
 def holdout(shipments: DataFrame, cutoff: date) -> Holdout:

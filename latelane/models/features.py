@@ -6,28 +6,18 @@ so training takes a single pass over the lines and then iterates on the cells on
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latelane.scaling import checkpoint, collect_bounded
+from latelane.scaling import checkpoint_measured, collect_bounded
 from latelane.schemas import ORDERED_AT, PROMISED_DAYS
 
-log = logging.getLogger(__name__)
-
 MAX_TERMS = 250_000
-# Each step of a fit solves one linear system in the model's terms, which limits their number.
-MAX_MODEL_TERMS = 4000
-MIN_TERM_LINES = 5
-# Steps shrink quadratically, so after one this small the coefficients are settled.
-_TOLERANCE = 0.05
+# No cell is trusted as much as this many cells of average size.
+_MOST_TRUSTED_CELLS = 20
 
 
 def banded(column: str, *starts: int) -> str:
@@ -54,10 +44,14 @@ WEATHER_FACTORS = {
 }
 
 
+def term_sql(name: str, value: str) -> str:
+    """SQL for a factor's term: the text `factor=value`, or the bare name for a null."""
+    return f"concat_ws('=', '{name}', CAST({value} AS STRING))"
+
+
 def terms_sql(factors: Mapping[str, str]) -> str:
-    """SQL for a line's terms: one text `factor=value` per factor, or the bare name for a null."""
-    terms = (f"concat_ws('=', '{name}', CAST({value} AS STRING))" for name, value in factors.items())
-    return f"array({', '.join(terms)})"
+    """SQL for a line's terms, one per factor."""
+    return f"array({', '.join(term_sql(name, value) for name, value in factors.items())})"
 
 
 def factor_columns(factors: Mapping[str, str]) -> list[Column]:
@@ -77,51 +71,30 @@ class TrainingCells:
     factors: Mapping[str, str]
     cells: DataFrame
     lines_per_term: Mapping[str, int]
+    cell_count: int
 
     @classmethod
     def of(
         cls, rows: DataFrame, factors: Mapping[str, str], target: Column, lines: Column | None = None
     ) -> TrainingCells:
         """Reduce `rows`, each of which stands for one line unless `lines` says how many."""
-        cells = checkpoint(
+        cells, measured = checkpoint_measured(
             rows.groupBy(*factor_columns(factors))
             .agg((F.count("*") if lines is None else F.sum(lines)).alias("lines"), F.sum(target).alias("target"))
-            .select(F.expr(terms_sql(as_given(factors))).alias("terms"), "lines", "target")
+            .select(F.expr(terms_sql(as_given(factors))).alias("terms"), "lines", "target"),
+            cells=F.count("*"),
         )
         terms = cells.select(F.explode("terms").alias("term"), "lines").groupBy("term").sum("lines")
-        return cls(factors, cells, dict(sorted(collect_bounded(terms, MAX_TERMS, "factor values"))))
+        return cls(factors, cells, dict(sorted(collect_bounded(terms, MAX_TERMS, "factor values"))), measured["cells"])
 
     @property
     def lines(self) -> int:
         return sum(self.lines_per_term.values()) // len(self.factors)
 
-    def fit(self, family: str, prior_lines: float) -> PipelineModel:
-        """A generalised linear model of the target per line. It takes raw lines and adds a `prediction`.
+    def trusted_lines(self) -> Column:
+        """How many independent lines a cell is worth: nearly all for an ordinary cell, far fewer for a huge one.
 
-        A ridge penalty shrinks each term as if `prior_lines` more lines had shown it to have no
-        effect. Terms too rare to outweigh that are left out, and count as unseen.
+        A cell that dwarfs the others mostly holds copies, which say nothing new about its region or category.
         """
-        cells = self.cells
-        if not self.lines:
-            log.warning("No line has a known outcome to learn from, so the model will always answer 0.5.")
-            cells = cells.sparkSession.sql("SELECT array('') AS terms, 2 AS lines, 1 AS target")
-        common = Counter(self.lines_per_term).most_common(MAX_MODEL_TERMS)
-        vocabulary = [term for term, lines in common if lines >= MIN_TERM_LINES] or list(self.factors)
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        label = (F.col("target") / F.col("lines")).alias("label")
-        # Weighted by line counts, the solver would start from extreme odds in a huge cell and diverge.
-        share = (F.col("lines") / max(self.lines, 1)).alias("share")
-        examples = encoder.transform(cells).select("features", share, label)
-        penalty = prior_lines / max(self.lines, 1)
-        estimator = GeneralizedLinearRegression(family=family, weightCol="share", regParam=penalty, tol=_TOLERANCE)
-        fitted = estimator.fit(checkpoint(examples))
-        # The training summary holds the session, which cannot be sent to executors along with the model.
-        fitted._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
-        describe = SQLTransformer(statement=f"SELECT *, {terms_sql(self.factors)} AS terms FROM __THIS__")
-        return PipelineModel([describe, encoder, fitted])
-
-
-def coefficients(model: PipelineModel) -> dict[str, float]:
-    """The coefficient of each term of a model from `TrainingCells.fit`."""
-    _, encoder, fitted = model.stages
-    return dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()))
+        most = _MOST_TRUSTED_CELLS * self.lines / max(self.cell_count, 1)
+        return F.col("lines") * most / (F.col("lines") + most)

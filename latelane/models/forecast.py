@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelane.functions.aggregates import total
@@ -12,10 +12,11 @@ from latelane.functions.calendar import order_day, ordered_before
 from latelane.functions.lateness import MIN_VOLUME
 from latelane.operators.reports import tally
 
-LEVEL_DAYS = 28
+LEVEL_WEEKS = 4
 PROFILE_WEEKS = 52
 # Each weekday starts with this many imagined late lines, which flattens the profile of a small mode.
 PROFILE_PRIOR = 200
+BACKTESTS = 6
 
 
 def late_volume_forecast(
@@ -23,32 +24,70 @@ def late_volume_forecast(
 ) -> DataFrame:
     """Forecast and actual late lines for each mode and each of the `horizon_days` from `start`.
 
-    The forecast is the mode's level over the last four weeks times its weekday profile over the
-    last year. Only days before `start` shape it, and a freak day counts as no more than twice a
-    busy one.
+    There are two candidates. The flat one repeats the mean of the last four weeks. The seasonal one
+    spreads the median of those weeks over the median weekdays of the last year, so that it follows lasting
+    growth but not a freak day. Each mode uses the one that erred less on the periods before `start`.
     """
-    offset, late, learnt = F.col("offset"), F.col("late_shipments"), F.col("learnt")
-    mode = Window.partitionBy("shipping_mode")
-    busy_day = F.percentile(F.when((offset < 0) & (late > 0), late), 0.9).over(mode)
-    in_profile = offset.between(-7 * F.least(F.col("whole_weeks"), F.lit(PROFILE_WEEKS)), -1)
+    offset, origin, step, late = F.col("offset"), F.col("origin"), F.col("step"), F.col("late_shipments")
+    remembered = offset >= -(7 * PROFILE_WEEKS + BACKTESTS * horizon_days)
     known = shipments.where(ordered_before(start + timedelta(horizon_days)) & F.col("shipping_mode").isNotNull())
-    modes = (
+    origins = (
         tally(known, "shipping_mode", F.datediff(order_day(), F.lit(start)).alias("offset"))
-        .withColumns({"whole_weeks": F.floor(-F.min(offset).over(mode) / 7), "learnt": F.least(late, 2 * busy_day)})
         .groupBy("shipping_mode")
         .agg(
             total("total_shipments", offset < 0).alias("history"),
-            (total(learnt, offset.between(-LEVEL_DAYS, -1)) / LEVEL_DAYS).alias("level"),
-            F.array(*(total(learnt, in_profile & (F.pmod(offset, 7) == day)) for day in range(7))).alias("weekdays"),
-            (total(learnt, in_profile) / 7).alias("mean_weekday"),
-            F.map_from_entries(F.collect_list(F.when(offset >= 0, F.struct(offset, late)))).alias("actual"),
+            F.min(offset).alias("first"),
+            F.map_from_entries(F.collect_list(F.when(remembered, F.struct(offset, late)))).alias("counts"),
         )
         .where(F.col("history") > min_volume)
+        .withColumn("origin", F.explode(F.lit([-turn * horizon_days for turn in range(BACKTESTS + 1)])))
+        .withColumn("weeks", F.least(F.floor((origin - F.col("first")) / 7), F.lit(PROFILE_WEEKS)).cast("int"))
+        .where((origin == 0) | (F.col("weeks") >= LEVEL_WEEKS))
     )
-    profile = (F.col("weekdays")[offset % 7] + PROFILE_PRIOR) / (F.col("mean_weekday") + PROFILE_PRIOR)
-    return modes.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))).select(
-        "shipping_mode",
-        F.date_add(F.lit(start), offset).alias("order_day"),
-        F.zeroifnull(F.try_element_at("actual", offset)).alias("actual_late"),
-        (F.col("level") * profile).alias("forecast_late"),
+    days = _with_candidates(origins).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+    actual, flat, seasonal = _late_on(origin + step), F.col("flat"), F.col("seasonal")[step % 7]
+    gain = F.when(origin < 0, F.abs(flat - actual) - F.abs(seasonal - actual))
+    days = days.select(
+        "shipping_mode", origin, step, flat, seasonal.alias("seasonal"), actual.alias("actual_late"), gain.alias("gain")
     )
+    chosen = F.when(F.sum("gain").over(Window.partitionBy("shipping_mode")) > 0, F.col("seasonal")).otherwise(flat)
+    return (
+        days.withColumn("forecast_late", chosen)
+        .where(origin == 0)
+        .select("shipping_mode", F.date_add(F.lit(start), step).alias("order_day"), "actual_late", "forecast_late")
+    )
+
+
+def _with_candidates(origins: DataFrame) -> DataFrame:
+    """Add `flat`, and `seasonal` for each of the next seven days, from the days before `origin` alone."""
+    weekdays, weeks = F.sequence(F.lit(0), F.lit(6)), F.greatest("weeks", F.lit(1))
+
+    def count(weeks_ago: Column, weekday: Column) -> Column:
+        return _late_on(F.col("origin") - 7 * weeks_ago + weekday)
+
+    def usual(weekday: Column) -> Column:
+        return _median(F.transform(F.sequence(F.lit(1), weeks), lambda ago: count(ago, weekday))) * weeks + PROFILE_PRIOR
+
+    def week_total(weeks_ago: Column) -> Column:
+        return _sum(F.transform(weekdays, lambda weekday: count(weeks_ago, weekday)))
+
+    recent, profile = F.col("recent"), F.col("profile")
+    seasonal = F.transform(profile, lambda share: _median(recent) * share / _sum(profile))
+    return (
+        origins.withColumn("recent", F.transform(F.sequence(F.lit(1), F.lit(LEVEL_WEEKS)), week_total))
+        .withColumn("profile", F.transform(weekdays, usual))
+        .withColumns({"flat": _sum(recent) / (7 * LEVEL_WEEKS), "seasonal": seasonal})
+    )
+
+
+def _late_on(offset: Column) -> Column:
+    return F.zeroifnull(F.try_element_at("counts", offset))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _median(values: Column) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2

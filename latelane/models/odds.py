@@ -4,22 +4,18 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latelane.functions.json_values import constant
 from latelane.functions.lateness import has_day_counts
-from latelane.models.features import MAX_MODEL_TERMS, TrainingCells, as_given
+from latelane.models.additive import AdditiveFit
+from latelane.models.features import TrainingCells, as_given
 from latelane.operators.weather_effects import weather_tallies
-from latelane.scaling import checkpoint_measured
 from latelane.schemas import LANE
 
 BULK_ABOVE = 5
 FACTORS = (*LANE, "order_size", "weather_condition")
-_TOLERANCE = 0.005
-_MAX_STEPS = 100
 _RESULT = pa.schema({"factor": pa.string(), "factor_value": pa.string(), "n": pa.int64(), "odds_ratio": pa.float64()})
 
 
@@ -37,58 +33,12 @@ def late_odds(shipments: DataFrame, history: DataFrame, penalty: float = 0.0005)
         target=F.col("late_shipments"),
         lines=F.col("total_shipments"),
     )
-    if len(training.lines_per_term) > MAX_MODEL_TERMS:
-        raise ValueError(f"The factors have more than {MAX_MODEL_TERMS} values; tidy their spellings first.")
+    fit = AdditiveFit(training, logistic=True)
+    # If all lines share one outcome, the intercept alone explains it and every effect stays 0.
+    if 0 < (training.cells.agg(F.sum("target")).first()[0] or 0) < training.lines:
+        fit.adjust(F.col("lines"), 2 * penalty * training.lines, intercept_penalty=0.0)
     rows = [
-        dict(zip(_RESULT.names, (*term.split("=", 1), lines, math.exp(effect))))
-        for (term, lines), effect in zip(training.lines_per_term.items(), _fit(training, penalty))
+        dict(zip(_RESULT.names, (*term.split("=", 1), training.lines_per_term[term], math.exp(effect))))
+        for term, effect in fit.model().effects.items()
     ]
     return shipments.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
-
-
-def _fit(training: TrainingCells, penalty: float) -> np.ndarray:
-    """The coefficients of the terms, by Newton's method with one pass over the cells per step.
-
-    MLlib does not suit this loss: its gradient solver needs hundreds of passes when some values are
-    very rare, and its Newton solver rescales the penalty in every step.
-    """
-    terms = list(training.lines_per_term)
-    if not terms:
-        return np.zeros(0)
-    # Slot 0 is the intercept; the others are the positions of a cell's terms.
-    positions = F.transform("terms", lambda term: F.array_position(constant(terms, "array<string>"), term).cast("int"))
-    cells, measured = checkpoint_measured(
-        training.cells.select(F.array_prepend(positions, 0).alias("slots"), "lines", "target"), late=F.sum("target")
-    )
-    weights = np.zeros(len(terms) + 1)
-    if measured["late"] in (0, training.lines):
-        return weights[1:]
-    weights[0] = math.log(measured["late"] / (training.lines - measured["late"]))
-    ridge = np.diag([0.0] + [2 * penalty * training.lines] * len(terms))
-    for _ in range(_MAX_STEPS):
-        slope, curvature = _derivatives(cells, weights)
-        step = np.linalg.solve(curvature + ridge, slope + ridge @ weights)
-        size = np.abs(step).max()
-        weights -= step / max(size, 1.0)
-        if size < _TOLERANCE:
-            return weights[1:]
-    raise ArithmeticError(f"The coefficients did not settle within {_MAX_STEPS} steps.")
-
-
-def _derivatives(cells: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and the Hessian of the summed log loss."""
-    known = constant(weights.tolist(), "array<double>")
-    log_odds = F.aggregate("slots", F.lit(0.0), lambda so_far, slot: so_far + known[slot])
-    chance, lines = F.col("chance"), F.col("lines")
-    sums = (
-        cells.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
-        .withColumn("row", F.explode("slots"))
-        .withColumn("column", F.explode("slots"))
-        .groupBy("row", "column")
-        .agg(F.sum(lines * chance - F.col("target")), F.sum(lines * chance * (1 - chance)))
-        .collect()
-    )
-    slopes, curvature = np.zeros((2, len(weights), len(weights)))
-    for row, column, slope, bend in sums:
-        slopes[row, column], curvature[row, column] = slope, bend
-    return slopes.diagonal(), curvature

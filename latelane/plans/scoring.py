@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.models import classifier
+from latelane.models.additive import AdditiveModel
 from latelane.plans.result import JobResult, finish
 from latelane.sources.tables import Table
 
 
 def train_and_save(shipments: DataFrame, out_dir: str) -> str:
     """Save a newly trained lateness model, with its feature preparation, beside earlier ones; return its path."""
-    path = f"{out_dir}/lateness_models/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}"
-    classifier.train(shipments).save(path)
+    path = f"{out_dir}/lateness_models/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}.json"
+    classifier.train(shipments).save(shipments.sparkSession, path)
     return path
 
 
 def score_lines(model_path: str, lines: DataFrame, out_dir: str) -> JobResult:
     """Replace `scored_lines` with the probability that the saved model gives each upcoming line."""
-    model = PipelineModel.load(model_path)
+    model = AdditiveModel.load(lines.sparkSession, model_path)
     scored = classifier.score(model, lines).select("line_id", "shipping_mode", "late_probability")
     output = Table(lines.sparkSession, f"{out_dir}/scored_lines", scored.schema)
     written = output.replace(scored, mean_probability=F.avg("late_probability"))

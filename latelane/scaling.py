@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from latelane.session import scratch_folder, shared_folder
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
-# A single value holds at most 2 GB, as much as 16 scan tasks of the default size. From this many
-# tasks per core on, no one oversized file or body can hold up a stage.
-_TASKS_PER_CORE = 16
+# Rows that Spark puts at this many times the broadcast limit are not worth a scan to measure them.
+_CLEARLY_LARGE = 32
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -68,7 +68,10 @@ def growing(rows: DataFrame) -> DataFrame:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The summed `row_bytes` of all rows, taken in one pass."""
+    """The summed `row_bytes` of all rows, taken in one pass unless their file sizes already rule out a broadcast."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if not can_broadcast(estimate // _CLEARLY_LARGE):
+        return estimate
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
@@ -97,13 +100,10 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
-    """Share `rows` among all cores before costly per-row work, if their `source` has few tasks.
-
-    A large input already has enough tasks and is left as it is, without a shuffle.
-    """
+    """Share `rows` among all cores before costly per-row work, if their `source` has fewer tasks than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = (rows if source is None else source).select().rdd.getNumPartitions()
-    return rows.repartition(max(cores, tasks), *keys) if tasks < _TASKS_PER_CORE * cores else rows
+    return rows.repartition(cores, *keys) if tasks < cores else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -114,6 +114,14 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def collect_columns(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """`collect_bounded` for a numeric summary, which takes far less memory as columns than as rows."""
+    found = rows.limit(limit + 1).toArrow()
+    if len(found) > limit:
+        raise ValueError(f"Expected at most {limit} {what}, but there are more.")
+    return found
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Any], Any], items: Collection) -> list:
     """Run `action` for a few independent items at once, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

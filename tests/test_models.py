@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from latelane.models import classifier, delay, forecast
+from latelane.models import classifier, delay, forecast, odds
 from latelane.queries import estimates
 from latelane.queries.plain_sql import plain_sql
 from latelane.schemas import ORDERED_AT, PROMISED_DAYS, REAL_DAYS
@@ -56,7 +56,7 @@ def test_the_delay_model_is_no_worse_than_the_mode_baseline(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "query, truth, most",
-    [(estimates.late_classifier_holdout, "late AS is_late", 1), (estimates.delay_days_regression, "delay_days", 365)],
+    [(estimates.late_classifier_holdout, "late AS is_late", 1), (estimates.delay_days_regression, "delay_days", 2**32)],
 )
 def test_every_later_line_gets_a_prediction_in_range(spark, data_dir, query, truth, most):
     expected = run_sql(
@@ -79,6 +79,42 @@ def test_the_fit_stays_calibrated_when_a_third_of_the_lines_are_copies_of_one(sp
     assert errors.mean()[errors.size() > 1000].abs().max() < 0.02
 
 
+@pytest.mark.parametrize("copied_days", [None, (5, 4), (2, 4)])
+def test_copies_of_one_line_spoil_neither_upcoming_scores_nor_the_ranking(spark, medium_dir, copied_days):
+    rows = read_rows(medium_dir, "shipments")
+    early = (row for row in rows if row[ORDERED_AT] and row[ORDERED_AT].date() < CUTOFF)
+    copies = [row for row in early if (row[REAL_DAYS], row[PROMISED_DAYS]) == copied_days][:1] * (len(rows) // 2)
+    lines = frame(spark, "shipments", rows + copies).dropna(subset=[REAL_DAYS, PROMISED_DAYS])
+    known = table(lines)
+    shares = (days_late(known) > 0).groupby(known.shipping_mode)
+    scored = table(classifier.score(classifier.train(lines), read_input(spark, medium_dir, "upcoming_shipments")))
+    scores = scored.groupby("shipping_mode").late_probability
+    gaps = (shares.mean()[shares.size() >= 1000] - scores.mean()[scores.size() >= 100]).dropna()
+    assert len(gaps) >= 3 and gaps.abs().max() < 0.12
+    tested = classifier.holdout(lines, CUTOFF)
+    assert tested.model["auc"] >= tested.baseline["auc"] and tested.model["brier"] <= 1.1 * tested.baseline["brier"]
+
+
+def test_a_mode_that_is_steadily_very_late_is_predicted_so(spark):
+    lines = [
+        line(days + number % 3, 1, shipping_mode=mode, **{ORDERED_AT: datetime(2024, 1, 1) + timedelta(number % 350)})
+        for mode, days in (("Sail", 500), ("Road", 1))
+        for number in range(1050)
+    ]
+    tested = delay.holdout(frame(spark, "shipments", lines), CUTOFF)
+    assert tested.model["rmse"] <= 1.02 * tested.baseline["rmse"] < 1
+
+
+def test_each_of_five_thousand_values_gets_its_own_effect(spark):
+    common = {"shipping_mode": "Road", "order_city": "A", "order_item_quantity": 1, ORDERED_AT: datetime(2024, 1, 1)}
+    lines = frame(spark, "shipments", [line(1 + n % 2, 1, order_region=str(n), **common) for n in range(5000)] * 2)
+    effects = classifier.train(lines).effects
+    assert all((effects[f"order_region={number}"] > 0) == number % 2 for number in range(5000))
+    history = frame(spark, "historical_weather", [{"order_city": "A", "date": date(2024, 1, 1)}])
+    ratios = odds.late_odds(lines, history).where("factor = 'order_region'").collect()
+    assert len(ratios) == 5000 and all((row.odds_ratio > 1) == int(row.factor_value) % 2 for row in ratios)
+
+
 def test_later_orders_never_shape_the_model(spark):
     eve = {ORDERED_AT: datetime(2024, 9, 30)}
     earlier = [line(real, 1, order_region=region, **eve) for real, region in zip((2, 2, 1, 1), "AABA")]
@@ -186,3 +222,13 @@ def test_the_forecast_learns_the_weekly_pattern_from_earlier_days_only(spark, fr
     rows += rows[-1:] * freak_lines
     for row in forecast.late_volume_forecast(frame(spark, "shipments", rows), CUTOFF).collect():
         assert row.forecast_late == pytest.approx(late_lines(row.order_day - timedelta(28)), abs=tolerance)
+
+
+def test_the_forecast_follows_lasting_growth(spark):
+    rows = [
+        line(2, 1, shipping_mode="Road", **{ORDERED_AT: datetime(2024, 10, 1) + timedelta(offset)})
+        for offset in range(-600, 28)
+        for _ in range(10 if offset < -40 else 50)
+    ]
+    found = forecast.late_volume_forecast(frame(spark, "shipments", rows), CUTOFF).collect()
+    assert [row.forecast_late for row in found] == [50] * 28
