@@ -6,9 +6,10 @@ how the input is partitioned nor on which tasks had to be retried.
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,48 +18,56 @@ from latelane.functions.lateness import DELAY_WEIGHT, LATE_WEIGHT, MIN_VOLUME, P
 from latelane.functions.weather import weather_condition
 from latelane.operators.reports import tally
 from latelane.operators.weather_effects import city_day_tallies
-from latelane.scaling import as_lookup, checkpoint, checkpoint_measured, growing
+from latelane.scaling import as_lookup, checkpoint, checkpoint_measured, collect_columns, growing, join_side, row_bytes
 from latelane.schemas import CITY_DAY, LANE
 
 RAKING_MARGINS = ("market", "order_month", "shipping_mode")
-# Up to this many cells, raking is cheaper in one partition than with a shuffle per adjustment.
-RAKING_PARTITION_CELLS = 100_000
-_SWEEPS_PER_CHECKPOINT = 5
-# Up to this many alike orders are redrawn one by one; more are redrawn together.
-_SINGLY_DRAWN_ORDERS = 16
+MAX_RAKING_CELLS = 5_000_000
+# The draw first looks at this many standard deviations more lines than a quota needs.
+_SPARE_DEVIATIONS = 6
 
 
 def stratified_sample(shipments: DataFrame, per_lane: int = 200, seed: int = 0) -> DataFrame:
     """Up to `per_lane` lines from each lane, without replacement and all equally likely, with their `weight`.
 
-    Every line gets a random waiting time and the earliest fill the lane's quota. Only fingerprints
-    take part in the draw; the winners' columns are fetched in a second pass. Equal lines share a
-    fingerprint, so for them the earliest waits of that many copies are generated directly.
+    Every line gets a random waiting time and the earliest fill the lane's quota. Only the lines that come
+    before a deadline are sorted, and it is put off until every quota is met. Only fingerprints take part in
+    the draw; the winners' columns are fetched in a second pass. Equal lines share a fingerprint, so for
+    them the earliest waits of that many copies are generated directly.
     """
     columns, fingerprint = shipments.columns, ["print_high", "print_low"]
     content = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
     lines = shipments.withColumns({name: F.xxhash64(F.lit(name), *content) for name in fingerprint})
-    copies = F.col("copies")
+    copies, quota, wait = F.col("copies"), F.col("quota"), F.col("wait")
 
     def wait_for(arrival: Column) -> Column:
         """Once `arrival - 1` copies have come, the next is the earliest of those that remain."""
         return -F.log(_uniform(seed, *fingerprint, arrival)) / (copies - arrival + 1)
 
-    waited = F.aggregate(F.sequence(F.lit(1), "arrival"), F.lit(0.0), lambda so_far, k: so_far + wait_for(k))
-    earliest_first = Window.partitionBy("lane", "late").orderBy("wait", *fingerprint)
-    # The fixed limit on `place` lets every task discard all but its own earliest before the shuffle.
-    drawn = (
+    quotas = _quotas(shipments, per_lane, seed)
+    quotas, wanted = checkpoint_measured(quotas, lines=total(quota), size=F.sum(row_bytes(quotas)))
+    distinct = (
         lines.groupBy(*LANE, is_late().alias("late"), *fingerprint)
         .agg(F.count("*").alias("copies"), F.struct(*LANE).alias("lane"))
-        .withColumn("arrival", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(per_lane)).cast("int"))))
-        .withColumn("wait", waited)
-        .withColumn("place", F.row_number().over(earliest_first))
-        .where(F.col("place") <= per_lane)
-        .join(_quotas(shipments, per_lane, seed), ["lane", "late"])
-        .where(F.col("place") <= F.col("quota"))
-        .groupBy(*fingerprint, "weight")
-        .agg(F.count("*").cast("int").alias("draws"))
+        .join(join_side(quotas, wanted["size"]), ["lane", "late"])
+        .where(quota > 0)
     )
+    for attempt in count():
+        share = (quota + _SPARE_DEVIATIONS * (F.sqrt(quota) + 1)) * 2**attempt / F.col("candidates")
+        deadline = F.when(share < 1, -F.log1p(-share)).otherwise(float("inf"))
+        drawn, found = checkpoint_measured(
+            distinct.where(wait_for(F.lit(1)) <= deadline)
+            .withColumn("arrival", F.explode(F.sequence(F.lit(1), F.least(copies, quota).cast("int"))))
+            .withColumn("wait", F.sum(wait_for(F.col("arrival"))).over(Window.partitionBy(*fingerprint).orderBy("arrival")))
+            .where(wait <= deadline)
+            .withColumn("place", F.row_number().over(Window.partitionBy("lane", "late").orderBy(wait, *fingerprint)))
+            .where(F.col("place") <= quota)
+            .groupBy(*fingerprint, "weight")
+            .agg(F.count("*").cast("int").alias("draws")),
+            lines=total("draws"),
+        )
+        if found["lines"] == wanted["lines"]:
+            break
     return (
         lines.join(as_lookup(drawn), fingerprint)
         .distinct()
@@ -67,7 +76,7 @@ def stratified_sample(shipments: DataFrame, per_lane: int = 200, seed: int = 0)
 
 
 def _quotas(shipments: DataFrame, per_lane: int, seed: int) -> DataFrame:
-    """How many late and punctual lines to draw from each lane, and the weight of each.
+    """How many late and punctual lines each lane has and how many to draw, and the weight of each.
 
     The split follows the lane's own late share, so the sample reproduces its late rate. It is
     rounded up or down at random, in a way that leaves every line the same chance.
@@ -81,6 +90,7 @@ def _quotas(shipments: DataFrame, per_lane: int, seed: int) -> DataFrame:
             F.struct(*LANE).alias("lane"),
             "late",
             F.when(F.col("late"), late).otherwise(drawn - late).alias("quota"),
+            F.when(F.col("late"), F.col("late_shipments")).otherwise(lines - F.col("late_shipments")).alias("candidates"),
             (lines / drawn).alias("weight"),
         )
     )
@@ -93,8 +103,8 @@ def risk_score_intervals(
 
     The lines of an order travel together, so redrawing lines would give bounds that are too
     narrow. This is a Poisson bootstrap: each order enters a replicate a Poisson(1) number of
-    times. Orders with the same tallies are interchangeable and are redrawn as one batch, so the
-    cost of the replicates hardly grows with the input.
+    times. Orders with the same tallies are interchangeable, so `n` of them enter Poisson(n) times in all,
+    and the cost of the replicates hardly grows with the input.
     """
     lines, orders = F.col("total_shipments"), F.col("orders")
     points = 100 * LATE_WEIGHT * F.col("late_shipments") + POINTS_PER_DAY * DELAY_WEIGHT * F.col("delay_sum")
@@ -108,21 +118,17 @@ def risk_score_intervals(
         return F.try_divide(F.sum(times * F.col("points")), F.sum(times * lines))
 
     lanes = kinds.groupBy(*LANE).agg(F.sum(orders).alias("order_count"), score(orders).alias("risk_score"))
-    singly = orders <= _SINGLY_DRAWN_ORDERS
-    batches = (
-        kinds.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(singly, orders).otherwise(1))))
-        .withColumn("batch", F.xxhash64(*LANE, lines, "points", "copy"))
-        .repartition(shipments.sparkSession.sparkContext.defaultParallelism, "batch")
-    )
-    normal = F.sqrt(-2 * F.log("chance")) * F.cos(2 * math.pi * _uniform(seed, "replicate", "batch"))
-    together = F.greatest(orders + F.sqrt(orders) * normal, F.lit(0))
-    times = F.when(singly, _poisson_one(F.col("chance"))).otherwise(together)
+
+    def redraw(kind: pa.Array, size: pa.Array) -> pa.Array:
+        seeds = kind.to_numpy().view(np.uint64)
+        draws = [np.random.default_rng(own).poisson(mean, replicates) for own, mean in zip(seeds, size.to_numpy())]
+        return pa.array(draws, pa.list_(pa.int64()))
+
+    times = F.arrow_udf(redraw, "array<long>")(F.xxhash64(F.lit(seed), *LANE, lines, "points"), orders)
     tail = (1 - confidence) / 2
     # Sums of whole draws are exact, so the order in which tasks add them up does not matter.
     bounds = (
-        batches.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("chance", _uniform(seed, "batch", "replicate"))
-        .withColumn("times", F.rint(times))
+        kinds.select("*", F.posexplode(times).alias("replicate", "times"))
         .groupBy(*LANE, "replicate")
         .agg(score(F.col("times")).alias("score"))
         .groupBy(*LANE)
@@ -136,7 +142,7 @@ def reweight_weather_sample(shipments: DataFrame, history: DataFrame, sweeps: in
 
     Weather covers only the busiest cities. Raking scales the sample's weights to each margin in
     turn: market, month and mode. All lines of one such cell share a weight, so after one pass
-    over the lines only the cells are iterated on.
+    over the lines only their three-way table, which does not grow with the lines, is iterated on.
     """
     worst_weather = (
         history.where(F.col("weather_code").isNotNull())
@@ -145,24 +151,20 @@ def reweight_weather_sample(shipments: DataFrame, history: DataFrame, sweeps: in
         .select(*CITY_DAY, weather_condition().alias("weather_condition"))
     )
     in_sample, lines, weight = F.col("weather_condition").isNotNull(), F.col("total_shipments"), F.col("weight")
-    cells, measured = checkpoint_measured(
+    cells = checkpoint(
         city_day_tallies(shipments, *RAKING_MARGINS)
         .join(growing(worst_weather), list(CITY_DAY), "left")
         .transform(tally, *RAKING_MARGINS, "weather_condition")
-        .withColumn("weight", F.when(in_sample, lines.cast("double"))),
-        cells=F.count("*"),
+        .withColumns({margin: F.xxhash64(margin) for margin in RAKING_MARGINS})
     )
-    alike = {f"lines_by_{margin}": Window.partitionBy(margin) for margin in RAKING_MARGINS}
-    adjustments = [weight * F.col(target) / F.sum(weight).over(group) for target, group in alike.items()]
-    for done in range(0, sweeps, _SWEEPS_PER_CHECKPOINT):
-        cells = checkpoint(cells) if done else cells
-        if measured["cells"] <= RAKING_PARTITION_CELLS:
-            cells = cells.coalesce(1)
-        cells = cells.withColumns({target: F.sum(lines).over(group) for target, group in alike.items()})
-        for adjusted in adjustments * min(_SWEEPS_PER_CHECKPOINT, sweeps - done):
-            cells = cells.withColumn("weight", adjusted)
+    table = cells.groupBy(*RAKING_MARGINS).agg(total(lines).alias("lines"), total(lines, in_sample).alias("sampled"))
+    table = collect_columns(table, MAX_RAKING_CELLS, "combinations of market, month and mode")
+    factors = table.select(RAKING_MARGINS).append_column("factor", pa.array(_rake(table, sweeps)))
+    factors = join_side(shipments.sparkSession.createDataFrame(factors), 2 * factors.nbytes)
     return (
         cells.where(in_sample)
+        .join(factors, list(RAKING_MARGINS))
+        .withColumn("weight", lines * F.col("factor"))
         .groupBy("weather_condition")
         .agg(
             total(lines).alias("sample_rows"),
@@ -172,12 +174,17 @@ def reweight_weather_sample(shipments: DataFrame, history: DataFrame, sweeps: in
     )
 
 
+def _rake(table: pa.Table, sweeps: int) -> np.ndarray:
+    """The weight of one sampled line of each cell, by iterative proportional fitting."""
+    lines, sampled = table["lines"].to_numpy(), table["sampled"].to_numpy()
+    margins = [np.unique(table[margin].to_numpy(), return_inverse=True)[1] for margin in RAKING_MARGINS]
+    factors, present = np.ones(len(table)), sampled > 0
+    for value in margins * sweeps:
+        wanted, reached = np.bincount(value, lines), np.bincount(value, sampled * factors)
+        factors[present] *= wanted[value[present]] / reached[value[present]]
+    return factors
+
+
 def _uniform(seed: int, *identity: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but is fixed by `seed` and `identity`."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12) + 0.5) / 2.0**52
-
-
-def _poisson_one(chance: Column) -> Column:
-    """The Poisson(1) count that belongs to a uniform number."""
-    limits = accumulate(math.exp(-1) / math.factorial(count) for count in range(10))
-    return sum((chance > limit).cast("int") for limit in limits)

@@ -1,20 +1,22 @@
 """The properties of plans that let the jobs grow: pruned scans, few shuffles and measured broadcasts."""
 
 import re
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from latelane import scaling, session
-from latelane.operators import sampling
+from latelane.operators import sampling, weather_effects
 from latelane.plans.increments import not_among
 from latelane.queries.catalog import entry_points
 from latelane.queries.plain_sql import plain_sql
-from latelane.schemas import DAY_COUNTS
-from latelane.sources.inputs import read_inputs
+from latelane.schemas import DAY_COUNTS, ORDERED_AT
+from latelane.sources.inputs import read_input
 from latelane.sources.tables import Table
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from tests import awkward
+from tests.support import assert_same_rows, frame, land, plan_of, rows_of, run_sql
 
 QUERIES = entry_points()
 
@@ -51,10 +53,18 @@ def test_each_body_is_parsed_once(spark, small_dir, name):
     assert plan_of(QUERIES[name](spark, small_dir)).count("parseJson") == 1
 
 
-@pytest.mark.parametrize("name", ["csv_scan_latin1", "parse_geocode", "parse_daily_weather"])
-def test_large_inputs_are_decoded_without_a_shuffle_or_python(spark, small_dir, monkeypatch, name):
-    monkeypatch.setattr(scaling, "_TASKS_PER_CORE", 0)
-    assert not re.search("Exchange|Python", plan_of(QUERIES[name](spark, small_dir)))
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("csv_scan_latin1", "shipment_exports"),
+        ("parse_geocode", "geocode_responses"),
+        ("parse_daily_weather", "archive_responses"),
+    ],
+)
+def test_with_a_task_per_core_decoding_needs_no_shuffle_or_python(spark, tmp_path, name, table):
+    for _ in range(spark.sparkContext.defaultParallelism):
+        land(tmp_path, table, awkward.tables()[table][:1])
+    assert not re.search("Exchange|Python", plan_of(QUERIES[name](spark, str(tmp_path))))
 
 
 @pytest.mark.parametrize("name, later_shuffles", [("late_by_weather", 2), ("weather_delay_correlation", 1)])
@@ -104,11 +114,45 @@ def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark,
     assert_same_rows(result, expected)
 
 
-def test_raking_gives_the_same_with_its_cells_spread_out(spark, small_dir, monkeypatch):
-    inputs = read_inputs(spark, small_dir, "shipments", "historical_weather")
-    expected = rows_of(sampling.reweight_weather_sample(*inputs, sweeps=2))
-    monkeypatch.setattr(sampling, "RAKING_PARTITION_CELLS", 0)
-    assert_same_rows(sampling.reweight_weather_sample(*inputs, sweeps=2), expected)
+def test_a_large_sample_sorts_only_the_lines_that_come_before_the_deadline(spark, monkeypatch):
+    sorted_rows, measure = [], sampling.checkpoint_measured
+
+    def count_window_input(rows, /, **measures):
+        node = rows._jdf.queryExecution().analyzed()
+        while node.nodeName() != "Window" and node.children().nonEmpty():
+            node = node.children().head()
+        if node.nodeName() == "Window":
+            dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+            sorted_rows.append(dataset.ofRows(spark._jsparkSession, node.child()).count())
+        return measure(rows, **measures)
+
+    monkeypatch.setattr(sampling, "checkpoint_measured", count_window_input)
+    lines = frame(spark, "shipments", [{"order_id": max(number, 20_000)} for number in range(60_000)])
+    assert sampling.stratified_sample(lines, per_lane=2_000).count() == 2_000
+    assert len(sorted_rows) == 1 and sorted_rows[0] < 2_600
+
+
+def test_a_deadline_that_is_too_early_is_put_off_and_the_sample_stays_the_same(spark, small_dir, monkeypatch):
+    lines = read_input(spark, small_dir, "shipments")
+    expected = rows_of(sampling.stratified_sample(lines, per_lane=10))
+    monkeypatch.setattr(sampling, "_SPARE_DEVIATIONS", 0)
+    assert_same_rows(sampling.stratified_sample(lines, per_lane=10), expected)
+
+
+def test_a_hot_city_day_is_split_among_tasks_in_the_weather_join(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", -1)
+    small_limits = spark.newSession()
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        small_limits.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    rows = [{"order_id": n, "order_city": str(n % 50 * (n % 3 == 0)), ORDERED_AT: datetime(2024, 1, 1)} for n in range(30_000)]
+    days = [{"order_city": str(city), "date": date(2024, 1, 1)} for city in range(50)]
+    lines, history = frame(small_limits, "shipments", rows), frame(small_limits, "historical_weather", days)
+    joined = weather_effects.join_weather(lines, history)
+    assert len(joined.collect()) == len(rows) and "skew=true" in plan_of(joined)
+
+
+def test_an_input_that_is_clearly_too_large_to_broadcast_is_not_scanned_for_its_size(spark):
+    assert not scaling.can_broadcast(scaling.measured_bytes(spark.range(10**15)))
 
 
 def test_sorted_rows_are_numbered_across_partitions_some_of_them_empty(spark):
