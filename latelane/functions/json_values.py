@@ -14,14 +14,24 @@ from pyspark.sql.types import DataType, IntegralType
 
 from latelane.functions.parsing import whole_number
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-def top_level_values(body: Column) -> Column:
+
+def top_level_values(body: Column, used_fields: str) -> Column:
     """The JSON values that make up `body`, as an array; null if it is broken anywhere.
 
     The parser stops after the first complete value. Brackets around the body make it read to
     the end, so that trailing debris is noticed.
+
+    It also refuses repeated keys and huge strings, which are valid JSON. A body that it refuses is
+    therefore read again by a parser that skips all but the `used_fields`, a schema with variant leaves.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).try_cast("array<variant>")
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    wrapped = F.concat(F.lit('{"values":'), listed, F.lit("}"))
+    skimmed = F.from_json(wrapped, "values array<struct<>>, broken string", _STRICT_JSON)
+    narrow = F.from_json(listed, f"array<struct<{used_fields}>>", _STRICT_JSON)
+    second_reading = F.when(skimmed["broken"].isNull(), F.to_variant_object(narrow))
+    return F.coalesce(F.try_parse_json(listed), second_reading).try_cast("array<variant>")
 
 
 def single_object(body: Column, values: Column) -> Column:

@@ -38,6 +38,15 @@ ARCHIVE_LISTS = {
 }
 LIVE_NUMBERS = {"temp_c": "$.main.temp", "wind_speed_ms": "$.wind.speed", "humidity_pct": "$.main.humidity"}
 LIVE_TEXTS = {"condition": "$.weather[0].main", "description": "$.weather[0].description"}
+# The parts of each service's answers that are used.
+_GEOCODE_FIELDS = "results: array<struct<name: variant, country: variant, latitude: variant, longitude: variant>>"
+_ARCHIVE_FIELDS = (
+    "daily: struct<time: variant, precipitation_sum: variant, temperature_2m_mean: variant, weathercode: variant>"
+)
+_LIVE_FIELDS = (
+    "main: struct<temp: variant, humidity: variant>, wind: struct<speed: variant>, "
+    "weather: array<struct<main: variant, description: variant>>"
+)
 
 
 def is_ok() -> Column:
@@ -48,7 +57,7 @@ def is_ok() -> Column:
 def vet_geocodes(responses: DataFrame) -> DataFrame:
     """Add the `outcome` and the `best` entry of each place-search answer."""
     best = js.at(F.col("document"), "$.results[0]")
-    return _vet(responses, {"best": best}, F.col("best").isNotNull(), "no_match")
+    return _vet(responses, _GEOCODE_FIELDS, {"best": best}, F.col("best").isNotNull(), "no_match")
 
 
 def vet_archives(responses: DataFrame) -> DataFrame:
@@ -56,14 +65,14 @@ def vet_archives(responses: DataFrame) -> DataFrame:
     lists = {name: js.list_at(F.col("document"), path) for name, path in ARCHIVE_LISTS.items()}
     days, *readings = map(F.array_size, lists)
     parallel = reduce(and_, (size == days for size in readings))
-    return _vet(responses, lists, parallel, "incomplete")
+    return _vet(responses, _ARCHIVE_FIELDS, lists, parallel, "incomplete")
 
 
 def vet_live(responses: DataFrame) -> DataFrame:
     """Add the `outcome` and the five readings, still as JSON values, of each live answer."""
     values = {name: js.at(F.col("document"), path) for name, path in (LIVE_NUMBERS | LIVE_TEXTS).items()}
     readable = [js.number_digits(F.col(name)) for name in LIVE_NUMBERS] + [js.as_text(F.col(n)) for n in LIVE_TEXTS]
-    return _vet(responses, values, reduce(and_, (value.isNotNull() for value in readable)), "incomplete")
+    return _vet(responses, _LIVE_FIELDS, values, reduce(and_, (value.isNotNull() for value in readable)), "incomplete")
 
 
 def geocode_matches(vetted: DataFrame) -> DataFrame:
@@ -116,6 +125,11 @@ def decode_live(responses: DataFrame) -> DataFrame:
     typed = vet_live(responses).withColumns({"pulled_at_utc": F.col("fetched_at"), **numbers, **texts})
     all_fit = reduce(and_, (F.col(name).isNotNull() for name in numbers))
     vetted = _with_outcome(typed, F.when(is_ok() & ~all_fit, OUT_OF_RANGE).otherwise(F.col("outcome")))
+    return without_usable_bodies(vetted)
+
+
+def without_usable_bodies(vetted: DataFrame) -> DataFrame:
+    """Keep a body only where someone may need to look into it, which makes vetted answers much cheaper to store."""
     return vetted.withColumn("body", F.when(~is_ok(), F.col("body")))
 
 
@@ -130,11 +144,11 @@ def rejects(vetted: DataFrame) -> DataFrame:
     return vetted.where(~is_ok()).select("response_id", city, "fetched_at", "status", "body", "outcome").distinct()
 
 
-def _vet(responses: DataFrame, parts: dict[str, Column], complete: Column, shortfall: str) -> DataFrame:
+def _vet(responses: DataFrame, fields: str, parts: dict[str, Column], complete: Column, shortfall: str) -> DataFrame:
     body, answered = F.col("body"), F.col("status").eqNullSafe(200)
     parsed = (
         spread(responses)
-        .withColumn("values", F.when(answered, js.top_level_values(body)))
+        .withColumn("values", F.when(answered, js.top_level_values(body, fields)))
         .withColumn("document", js.single_object(body, F.col("values")))
         .withColumns(parts)
     )
