@@ -1,4 +1,4 @@
-"""Which hub's live weather can stand for which place."""
+"""Whose weather can stand for which place."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latelane.functions.calendar import order_day
 from latelane.functions.sphere import chord, grid_cell, unit_vector
+from latelane.functions.weather import weather_condition
 from latelane.operators.components import smallest_connected
 from latelane.operators.proximity import nearby_sites
-from latelane.scaling import as_lookup
+from latelane.scaling import as_lookup, checkpoint, growing
+from latelane.schemas import CITY_DAY
 
 
 def nearest_hub(cities: DataFrame, hubs: DataFrame, max_km: float = 100.0) -> DataFrame:
@@ -29,6 +32,36 @@ def nearest_hub(cities: DataFrame, hubs: DataFrame, max_km: float = 100.0) -> Da
     return cities.join(as_lookup(nearest), ["lat", "lon"], "left").select("order_city", "hub", "distance_km")
 
 
+def borrow_weather(shipments: DataFrame, history: DataFrame, cities: DataFrame, max_km: float = 100.0) -> DataFrame:
+    """Each city and order day with its own weather, or else that day's nearest within `max_km`; null without any.
+
+    Only the located `cities` borrow or lend, and borrowed weather is not lent on. Of a city day's several
+    codes the highest counts, and among equally near lenders the smaller name wins.
+    """
+    keys, place = list(CITY_DAY), ["lat", "lon", "date"]
+    coded = history.dropna(subset=[*keys, "weather_code"])
+    weather = checkpoint(coded.groupBy(*keys).agg(F.max("weather_code").alias("weather_code")))
+    days = shipments.withColumn("date", order_day()).dropna(subset=keys).groupBy(*keys).count()
+    located = as_lookup(cities.select("order_city", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
+    days = checkpoint(days.join(growing(weather), keys, "left").join(located, "order_city", "left"))
+    lender = F.min(F.struct(F.col("order_city").alias("source_city"), "weather_code")).alias("lender")
+    sites = weather.join(located, "order_city").groupBy(*place).agg(lender).toDF("site_lat", "site_lon", "date", "lender")
+    wanting = days.where(F.col("weather_code").isNull()).select(*place).dropna().distinct()
+    nearest = (
+        nearby_sites(wanting, sites, max_km, side=2 * chord(max_km), layer="date")
+        .groupBy(*place)
+        .agg(F.min(F.struct("distance_km", "lender.source_city", "lender.weather_code")).alias("borrowed"))
+    )
+    own = F.struct(F.lit(0.0).alias("distance_km"), F.col("order_city").alias("source_city"), "weather_code")
+    return (
+        days.join(as_lookup(nearest), place, "left")
+        .withColumn("source", F.when(F.col("weather_code").isNotNull(), own).otherwise(F.col("borrowed")))
+        .select(*keys, "count", "source.source_city", "source.distance_km", "source.weather_code")
+        .withColumnsRenamed({"date": "order_day", "count": "total_shipments"})
+        .withColumn("weather_condition", F.when(F.col("weather_code").isNotNull(), weather_condition()))
+    )
+
+
 def weather_zones(hubs: DataFrame, max_km: float = 5.0) -> DataFrame:
     """Each hub's zone: the hubs that chains of steps of at most `max_km` lead to, named after the smallest.
 

@@ -17,20 +17,25 @@ _DIVISIONS = 4
 _RESOLUTION = 1e-12
 
 
-def nearby_sites(places: DataFrame, sites: DataFrame, radius_km: float, side: float) -> DataFrame:
+def nearby_sites(
+    places: DataFrame, sites: DataFrame, radius_km: float, side: float, layer: str | None = None
+) -> DataFrame:
     """Pairs of a place and a site at most `radius_km` apart, with their `distance_km`.
 
     `places` has `lat` and `lon`, `sites` has `site_lat` and `site_lon`, and each holds a pair of
     coordinates only once. Space is cut into cubes of the given `side`. Not all close pairs are
-    returned, but from every cube at least the sites nearest to the place.
+    returned, but from every cube at least the sites nearest to the place. If both have a column `layer`,
+    such as a day, each of its values is a space of its own.
 
     A place is compared with all sites of a sparse cube. A crowded cube is divided, and the place
     follows only the parts that could hold something nearer than the best site seen so far.
     """
     reach = chord(radius_km) + _RESOLUTION
     sites = sites.withColumn("site_point", unit_vector("site_lat", "site_lon"))
-    sites = sites.withColumn("cell", grid_cell(F.col("site_point"), side))
-    visits = _first_visits(places.withColumn("point", unit_vector("lat", "lon")), reach, side)
+    own_layer = F.col(layer) if layer else F.lit(0)
+    sites = sites.withColumn("cell", grid_cell(F.col("site_point"), side).withField("layer", own_layer))
+    sites = sites.drop(layer) if layer else sites
+    visits = _first_visits(places.withColumn("point", unit_vector("lat", "lon")), reach, side, own_layer)
     found = []
     while True:
         crowded = sites.groupBy("cell").count().where((F.col("count") > CELL_CAPACITY) & F.lit(side > _RESOLUTION))
@@ -41,7 +46,7 @@ def nearby_sites(places: DataFrame, sites: DataFrame, radius_km: float, side: fl
         crowded = join_side(crowded, measured["size"])
         found.append(visits.join(as_lookup(sites.join(crowded, "cell", "left_anti")), "cell"))
         side /= _DIVISIONS
-        part = grid_cell(F.col("site_point"), side)
+        part = grid_cell(F.col("site_point"), side).withField("layer", F.col("cell.layer"))
         sites = checkpoint(sites.join(crowded, "cell", "left_semi").withColumn("part", part))
         visits = checkpoint(_promising_parts(visits, sites, reach))
         sites = sites.drop("cell").withColumnRenamed("part", "cell")
@@ -53,14 +58,15 @@ def nearby_sites(places: DataFrame, sites: DataFrame, radius_km: float, side: fl
     )
 
 
-def _first_visits(places: DataFrame, reach: float, side: float) -> DataFrame:
+def _first_visits(places: DataFrame, reach: float, side: float, layer: Column) -> DataFrame:
     """Each place once for every cube within its reach."""
     for axis in AXES:
         centre = F.col("point")[axis]
         places = places.withColumn(
             axis, F.explode(F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side)))
         )
-    return places.withColumns({"cube": F.struct(*AXES), "cell": F.struct(*AXES)}).drop(*AXES)
+    cube = F.struct(*AXES, layer.alias("layer"))
+    return places.withColumns({"cube": cube, "cell": cube}).drop(*AXES)
 
 
 def _promising_parts(visits: DataFrame, sites: DataFrame, reach: float) -> DataFrame:

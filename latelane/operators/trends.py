@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelane.functions.aggregates import total
 from latelane.functions.calendar import order_day, shift_month
 from latelane.functions.lateness import MIN_VOLUME, has_day_counts, late_pct
 from latelane.functions.ratios import percentage, points_between, z_score
+from latelane.operators.geocoding import order_period
 from latelane.operators.reports import tally
-from latelane.schemas import LANE, ORDERED_AT
+from latelane.schemas import DAY_COUNTS, LANE, ORDERED_AT
 
 
 def monthly_dip(shipments: DataFrame, margin: float = 1.5) -> DataFrame:
@@ -121,3 +123,42 @@ def lane_surges(shipments: DataFrame, weeks: int = 12, min_z: float = 3.0, min_o
 
 def _dated(shipments: DataFrame) -> DataFrame:
     return shipments.where(F.col(ORDERED_AT).isNotNull())
+
+
+def overdue_backlog(shipments: DataFrame) -> DataFrame:
+    """Per lane and day of the order period: the lines still under way at its end, and those past their promise.
+
+    A line is never expanded into its days. It changes its lane's running totals at most three times:
+    when it is ordered, when it falls due and when it arrives. Days without an open line have no row.
+    """
+    real, promised = map(F.col, DAY_COUNTS)
+    ordered, lines, sales = F.col("ordered"), F.col("lines"), F.col("sales")
+    measures = ("open_shipments", "overdue_shipments", "overdue_sales")
+
+    def change(day: Column, *amounts: Column | int) -> Column:
+        return F.struct(day.alias("day"), *(F.lit(amount).alias(name) for amount, name in zip(amounts, measures)))
+
+    changes = F.array(
+        change(ordered, lines, 0, 0),
+        F.when(promised < real, change(ordered + F.greatest(promised, F.lit(0)), 0, lines, sales)),
+        F.when(promised < real, change(ordered + real, -lines, -lines, -sales)).otherwise(
+            change(ordered + real, -lines, 0, 0)
+        ),
+    )
+    in_order = Window.partitionBy(*LANE).orderBy("day")
+    last_day = F.unix_date(order_period(shipments)["last"])
+    return (
+        shipments.where(F.col(ORDERED_AT).isNotNull() & (real > 0))
+        .groupBy(*LANE, *DAY_COUNTS, F.unix_date(order_day()).cast("long").alias("ordered"))
+        .agg(F.count("*").alias("lines"), total("sales").alias("sales"))
+        .select(*LANE, F.inline(changes))
+        .where(F.col("day").isNotNull())
+        .groupBy(*LANE, "day")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .withColumns({"next": F.lead("day").over(in_order), **{name: F.sum(name).over(in_order) for name in measures}})
+        .withColumn("until", F.least(F.col("next") - 1, last_day))
+        .where((F.col("open_shipments") > 0) & (F.col("day") <= F.col("until")))
+        .withColumn("day", F.explode(F.sequence("day", "until")))
+        .select(*LANE, F.date_from_unix_date(F.col("day").cast("int")).alias("backlog_day"), *measures)
+        .withColumn("overdue_sales", F.col("overdue_sales").cast("decimal(38,2)"))
+    )

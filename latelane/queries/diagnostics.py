@@ -90,3 +90,8 @@ def rolling_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def lane_surges(spark: SparkSession, data_dir: str, min_z: float = 3.0) -> DataFrame:
     """The weeks in which a lane suddenly ran later than its own recent past."""
     return trends.lane_surges(read_input(spark, data_dir, "shipments"), min_z=min_z)
+
+
+def daily_overdue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each lane were under way on each day, and how many and what value were overdue."""
+    return trends.overdue_backlog(read_input(spark, data_dir, "shipments"))
