@@ -13,12 +13,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latelane.plans import clean, load
+from latelane.plans import clean, dashboard, load
 from latelane.queries.catalog import entry_points
+from latelane.schemas import HISTORICAL_WEATHER
 from latelane.session import build_session
 from latelane.sources.database import Database
 from latelane.sources.landed_files import read_landed_files
-from latelane.sources.tables import CSV, PARQUET, publish
+from latelane.sources.publishing import publish
+from latelane.sources.tables import CSV, PARQUET
 from latelane.sources.warehouse import Warehouse
 
 FORMATS = {"parquet": PARQUET, "csv": CSV}
@@ -52,11 +54,20 @@ def _parser() -> argparse.ArgumentParser:
     loader = command("load_files", _load_files, _load_files)
     for name in load.TARGETS:
         loader.add_argument(_flag(name), metavar="CSV", help=f"the hand-off for the table {name}")
-    loader.add_argument("--out-dir", required=True, help="holds the warehouse and the quarantine")
     loader.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
-    loader.add_argument("--database", help="the warehouse's name in the catalog")
-    loader.add_argument("--jdbc-url", help="load this relational database instead of the warehouse")
-    loader.add_argument("--jdbc-properties", metavar="JSON_FILE", help="connection settings, such as user and password")
+
+    reporter = command("publish_loaded", _publish_loaded, _publish_loaded)
+
+    refresher = command("files_to_dashboard", _files_to_dashboard, _files_to_dashboard)
+    refresher.add_argument("path", help="a folder of Latin-1 CSV exports, each with its own header")
+    refresher.add_argument("history", help="the daily weather history, as Parquet")
+
+    for job in (loader, reporter, refresher):
+        job.add_argument("--out-dir", required=True, help="holds the warehouse, the quarantine and the reports")
+        job.add_argument("--database", help="the warehouse's name in the catalog")
+    for job in (loader, refresher):
+        job.add_argument("--jdbc-url", help="the address of a relational database to load")
+        job.add_argument("--jdbc-properties", metavar="JSON_FILE", help="connection settings, such as user and password")
 
     for name, query in entry_points().items():
         runner = command(name, partial(_run_query, query), query)
@@ -77,6 +88,8 @@ def _notation(default: object) -> dict:
     if default is None:
         return {}
     shown = {"help": "default: %(default)s"}
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
         return {"nargs": "+", **shown}
     return {"type": date.fromisoformat if isinstance(default, date) else type(default), **shown}
@@ -109,9 +122,34 @@ def _load_files(
     jdbc_properties: str | None,
     **handoffs: str | None,
 ) -> None:
-    """Load hand-off CSV files into the three typed tables; a table without a file stays as it is."""
-    if jdbc_url:
-        store = Database(spark, jdbc_url, json.loads(Path(jdbc_properties).read_text()) if jdbc_properties else None)
-    else:
-        store = Warehouse(spark, f"{out_dir}/warehouse", database)
+    """Load hand-off CSV files into the three typed tables; a table without a file stays as it is.
+
+    With a JDBC address, that database is loaded instead of the warehouse.
+    """
+    store = _relational(spark, jdbc_url, jdbc_properties) or Warehouse(spark, f"{out_dir}/warehouse", database)
     load.load_all(store, handoffs, f"{out_dir}/quarantine", multiline)
+
+
+def _publish_loaded(spark: SparkSession, out_dir: str, database: str | None) -> None:
+    """Publish the seven standing reports from the tables that an earlier command loaded."""
+    dashboard.publish_loaded(Warehouse(spark, f"{out_dir}/warehouse", database), out_dir)
+
+
+def _files_to_dashboard(
+    spark: SparkSession,
+    path: str,
+    history: str,
+    out_dir: str,
+    database: str | None,
+    jdbc_url: str | None,
+    jdbc_properties: str | None,
+) -> None:
+    """Clean raw CSV exports on disk, reload the typed tables and publish the seven standing reports."""
+    weather = spark.read.schema(HISTORICAL_WEATHER).parquet(history)
+    warehouse = Warehouse(spark, f"{out_dir}/warehouse", database)
+    dashboard.refresh_from_files(path, weather, warehouse, out_dir, _relational(spark, jdbc_url, jdbc_properties))
+
+
+def _relational(spark: SparkSession, url: str | None, properties_file: str | None) -> Database | None:
+    properties = json.loads(Path(properties_file).read_text()) if properties_file else None
+    return Database(spark, url, properties) if url else None

@@ -57,6 +57,12 @@ def tallies() -> list[Column]:
     ]
 
 
+def stored_line_tallies() -> dict[str, Column]:
+    """The tallies of one cleaned line, going by its stored `is_late` and `delay_days`."""
+    values = (F.lit(1), F.zeroifnull("is_late"), F.col("delay_days").isNotNull(), F.zeroifnull("delay_days"))
+    return {name: value.cast("long") for name, value in zip(TALLIES, values)}
+
+
 def line_tallies() -> dict[str, Column]:
     """The four tallies of each single line."""
     values = (F.lit(1), is_late(), has_day_counts(), F.zeroifnull(delay()))

@@ -84,14 +84,15 @@ def inspect_exports(exports: DataFrame) -> DataFrame:
     )
 
 
-def audit_headers(exports: DataFrame) -> DataFrame:
-    """One row per export: its tidy column names, what it lacks and whether it can be cleaned."""
+def audit_headers(exports: DataFrame, *carried: str) -> DataFrame:
+    """One row per export: its tidy column names, what it lacks, whether it can be cleaned and any `carried` columns."""
     return inspect_exports(exports).select(
         "file_id",
         F.array_join("names", ",").alias("column_names"),
         F.array_join("missing", ",").alias("missing_columns"),
         "has_clash",
         "usable",
+        *carried,
     )
 
 

@@ -56,7 +56,8 @@ def weather_tallies(shipments: DataFrame, history: DataFrame, *keys: str, counte
     """
     history = history.select(*CITY_DAY, "weather_code")
     size = measured_bytes(history)
-    cells = shipments.withColumns({"date": order_day(), **line_tallies()})
+    untallied = {name: value for name, value in line_tallies().items() if name not in shipments.columns}
+    cells = shipments.withColumns({"date": order_day(), **untallied})
     if counted is not None:
         cells = cells.withColumn("total_shipments", counted.cast("long"))
     if not can_broadcast(size):

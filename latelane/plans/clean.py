@@ -11,6 +11,7 @@ from latelane.operators import cleaning
 from latelane.plans.result import JobResult, finish
 from latelane.schemas import CLEAN_SHIPMENTS, SHIPMENTS
 from latelane.sources.csv_files import LATIN_1, read_csv
+from latelane.sources.publishing import announce
 from latelane.sources.tables import CSV, Table
 
 log = logging.getLogger(__name__)
@@ -21,10 +22,16 @@ def cleaned_shipments(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/shipments_clean", CLEAN_SHIPMENTS, CSV)
 
 
-def clean_exports(exports: DataFrame, out_dir: str) -> JobResult:
+def typed_shipments(spark: SparkSession, out_dir: str) -> Table:
+    """The same rows as Parquet, for later stages that would otherwise each parse the CSV."""
+    return Table(spark, f"{out_dir}/shipments_typed", CLEAN_SHIPMENTS)
+
+
+def clean_exports(exports: DataFrame, out_dir: str, keep_typed: bool = False) -> JobResult:
     """Clean a table of export files, each by its own header, and replace the output.
 
-    Files that lack columns or are refused are listed in `export_faults`.
+    Files that lack columns or are refused are listed in `export_faults`. With `keep_typed`, the
+    rows also replace `typed_shipments`.
     """
     faults = cleaning.audit_headers(exports).where(~F.col("usable") | (F.col("missing_columns") != ""))
     found = Table(exports.sparkSession, f"{out_dir}/export_faults", faults.schema).replace(
@@ -33,7 +40,12 @@ def clean_exports(exports: DataFrame, out_dir: str) -> JobResult:
     refused, incomplete = found["refused"], found["rows"] - found["refused"]
     if found["rows"]:
         log.warning("%d exports are refused and %d more lack columns; see export_faults.", refused, incomplete)
-    return _store(cleaning.clean_exports(exports), out_dir, refused_files=refused, incomplete_files=incomplete)
+    lines = cleaning.clean_exports(exports)
+    if keep_typed:
+        typed = typed_shipments(exports.sparkSession, out_dir)
+        typed.replace(lines)
+        lines = typed.read()
+    return _store(lines, out_dir, refused_files=refused, incomplete_files=incomplete)
 
 
 def clean_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = False) -> JobResult:
@@ -45,4 +57,5 @@ def clean_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = Fa
 def _store(lines: DataFrame, out_dir: str, **figures: int) -> JobResult:
     output = cleaned_shipments(lines.sparkSession, out_dir)
     written = output.replace(lines, late_share=F.avg("is_late"))
+    announce(output)
     return finish("clean", output.read(), **written, **figures)

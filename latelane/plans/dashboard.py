@@ -2,21 +2,73 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.functions.aggregates import total
+from latelane.functions.calendar import order_month
+from latelane.functions.lateness import stored_line_tallies
 from latelane.operators import reports
 from latelane.operators.weather_effects import late_by_weather
+from latelane.operators.weather_history import label_conditions
+from latelane.plans import clean, load
+from latelane.plans.result import JobResult, finish
 from latelane.scaling import checkpoint, side_by_side
 from latelane.schemas import LANE
-from latelane.sources.tables import Table, publish
+from latelane.sources.database import Database
+from latelane.sources.landed_files import read_landed_files
+from latelane.sources.publishing import publish
+from latelane.sources.tables import Table
+from latelane.sources.warehouse import Warehouse
 
+REPORT_KEYS = ("report", *LANE, "category_name", "order_month", "weather_condition")
+REPORT_MEASURES = ("total_shipments", "late_shipments", "on_time_pct", "late_pct", "avg_delay_days", "risk_score")
 
-def publish_reports(shipments: DataFrame, history: DataFrame, out_dir: str) -> dict[str, Table]:
-    """Replace one table per report under `out_dir`.
+
+def refresh_from_files(
+    exports_path: str, history: DataFrame, warehouse: Warehouse, out_dir: str, database: Database | None = None
+) -> JobResult:
+    """Go from a folder of raw CSV exports to the dashboard: clean them, reload the tables and publish the reports.
+
+    Everything is replaced, so the result depends only on the files that are there now. A relational
+    `database` gets the same two tables as the warehouse.
+    """
+    spark = warehouse.spark
+    cleaned = clean.clean_exports(read_landed_files(spark, exports_path), out_dir, keep_typed=True)
+    tables = {"shipments": clean.typed_shipments(spark, out_dir).read(), "historical_weather": label_conditions(history)}
+
+    def reload(name: str) -> load.Load:
+        return load.load_rows(warehouse, load.TARGETS[name], tables[name], f"{out_dir}/quarantine")
+
+    loads = side_by_side(spark, reload, tables)
+    for name in tables if database else ():
+        database.create_table(name, load.TARGETS[name].schema)
+        database.reload(name, warehouse.read(name))
+    return finish("dashboard", publish_loaded(warehouse, out_dir), cleaned=cleaned.figures["rows"], loads=loads)
+
+
+def publish_loaded(warehouse: Warehouse, out_dir: str) -> DataFrame:
+    """Publish the reports from the loaded tables alone, and return all their rows as read back by name.
+
+    The reports join the tables in the warehouse's database. The tables may come from an earlier session.
+    """
+    for name in ("shipments", "historical_weather"):
+        warehouse.create_table(name, load.TARGETS[name].schema)
+    shipments = warehouse.read("shipments").withColumns({"order_month": order_month(), **stored_line_tallies()})
+    names = publish_reports(shipments, warehouse.read("historical_weather"), f"{out_dir}/reports", warehouse.database)
+    rows = (
+        warehouse.read(name).withColumnRenamed("shipments_in_condition", "total_shipments").withColumn("report", F.lit(name))
+        for name in names
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).select(*REPORT_KEYS, *REPORT_MEASURES)
+
+
+def publish_reports(
+    shipments: DataFrame, history: DataFrame, out_dir: str, database: str | None = None
+) -> dict[str, Table]:
+    """Replace one table per report under `out_dir`, and give each its fixed name in the catalog's `database`.
 
     A DataFrame keeps the file list that it was read with, so all reports see one state of the
     inputs. Six of them share a single pass over the lines; the weather report takes a second.
@@ -31,8 +83,11 @@ def publish_reports(shipments: DataFrame, history: DataFrame, out_dir: str) -> d
         "risk_score": reports.risk_score(cells),
         "late_by_weather": late_by_weather(shipments, history),
     }
-    tables = side_by_side(shipments.sparkSession, lambda name: publish(answers[name], f"{out_dir}/{name}"), answers)
-    return dict(zip(answers, tables))
+
+    def replace(name: str) -> Table:
+        return publish(answers[name], f"{out_dir}/{name}", database=database)
+
+    return dict(zip(answers, side_by_side(shipments.sparkSession, replace, answers)))
 
 
 def control_totals(published: dict[str, Table]) -> DataFrame:

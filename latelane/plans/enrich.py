@@ -11,14 +11,15 @@ from latelane.operators import geocoding, responses, weather_history
 from latelane.plans.result import JobResult, finish
 from latelane.scaling import as_lookup, checkpoint_measured
 from latelane.schemas import CITY_RESPONSES, GEOCODED_CITIES, LABELLED_WEATHER
-from latelane.sources.tables import CSV, Table
+from latelane.sources.publishing import announce
+from latelane.sources.tables import CSV, EDITABLE_CSV, Table
 
 log = logging.getLogger(__name__)
 
 
 def geocoded_cities(spark: SparkSession, out_dir: str) -> Table:
-    """The output of `geocode_top_cities`. Replace it with a reviewed list to keep wrong matches from the next job."""
-    return Table(spark, f"{out_dir}/top_cities_geocoded", GEOCODED_CITIES, CSV)
+    """The output of `geocode_top_cities`. Delete a line from it by hand to keep a wrong match from the next job."""
+    return Table(spark, f"{out_dir}/top_cities_geocoded", GEOCODED_CITIES, EDITABLE_CSV)
 
 
 def built_history(spark: SparkSession, out_dir: str) -> Table:
@@ -37,6 +38,7 @@ def geocode_top_cities(
     matched = F.broadcast(cities).join(geocoding.latest_matches(answers), "order_city")
     output = geocoded_cities(shipments.sparkSession, out_dir)
     written = output.replace(geocoding.busiest_first(matched).limit(top), names=names)
+    announce(output)
     unmatched = sorted(set(busiest["names"]) - set(written["names"]))
     if unmatched:
         log.warning("No place match for %s.", ", ".join(unmatched))
@@ -54,12 +56,14 @@ def build_history(shipments: DataFrame, answers: DataFrame, out_dir: str) -> Job
     if not cities.exists():
         raise FileNotFoundError(f"There is no list of geocoded cities at {cities.path}; run the geocoding job first.")
     answers = answers.join(as_lookup(cities.read().select("order_city")), "order_city", "left_semi")
-    vetted, found = checkpoint_measured(responses.vet_archives(answers), usable=F.count_if(responses.is_ok()))
+    vetted = responses.without_usable_bodies(responses.vet_archives(answers))
+    vetted, found = checkpoint_measured(vetted, usable=F.count_if(responses.is_ok()))
     rejected = store_rejects(vetted, f"{out_dir}/archive_rejects")
     if not found["usable"]:
         log.warning("No archive answer is usable, so the weather history stays as it was.")
         return finish("history", output.read(), rows=0, rejected=rejected)
     written = output.replace(weather_history.history_for_orders(vetted, shipments))
+    announce(output)
     return finish("history", output.read(), **written, rejected=rejected)
 
 

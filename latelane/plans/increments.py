@@ -20,14 +20,21 @@ def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(growing(seen), [rows[key].eqNullSafe(seen[f"seen_{key}"]) for key in keys], "left_anti")
 
 
-def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
-    """Append one row for each value of `keys` that a partitioned table lacks, and return how many.
+def unseen(table: Table, rows: DataFrame, keys: Sequence[str], tidy: bool = True) -> tuple[DataFrame, list[str]]:
+    """The `rows` whose `keys` a partitioned table lacks, and the partitions that `rows` fall in.
 
-    The keys must determine the partition. Only the partitions that `rows` fall in are read, so the
-    cost follows the new rows and not the length of the table's history.
+    The keys must determine the partition. Only those partitions are read, and with `tidy` their small
+    writes are merged from time to time, so the cost follows the new rows and not the table's age.
     """
+    rows, touched = table.locate(rows)
+    if tidy:
+        table.merge_small_writes(touched)
+    return not_among(rows, table.read(touched), keys), touched
+
+
+def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], tidy: bool = True) -> int:
+    """Append one of the `unseen` rows for each value of `keys`, and return how many."""
     rows = rows.dropDuplicates(list(keys))
     if table.exists():
-        rows, touched = table.locate(rows)
-        rows = not_among(rows, table.read(touched), keys)
+        rows, _ = unseen(table, rows, keys, tidy)
     return table.append(rows)["rows"]

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latelane.operators.cleaning import conform, overlong_columns
-from latelane.scaling import side_by_side
+from latelane.scaling import checkpoint_as_parquet, side_by_side
 from latelane.schemas import CLEAN_SHIPMENTS, LABELLED_WEATHER, WEATHER_LOG
 from latelane.sources.csv_files import read_csv
 from latelane.sources.database import Database
 from latelane.sources.filesystem import FileSystem
+from latelane.sources.layout import in_lookup_order
 from latelane.sources.tables import CSV, Table
 from latelane.sources.warehouse import Warehouse
 
@@ -61,10 +62,11 @@ def create_tables(store: Warehouse | Database) -> None:
 
 
 def load_rows(store: Warehouse | Database, target: Target, rows: DataFrame, quarantine_dir: str) -> Load:
-    """Load typed `rows`, creating the table if need be.
+    """Load typed `rows`, creating the table if need be. The warehouse gets them in the order of its lookups.
 
     Rows with text that is too long are never cut short. They go to the table's quarantine, with
-    the columns at fault, before the stored rows are touched.
+    the columns at fault, before the stored rows are touched. `rows` is read more than once, so
+    parsed text should be staged as Parquet first.
     """
     store.create_table(target.name, target.schema)
     checked = rows.select(*target.schema.names, overlong_columns(target.schema).alias("too_long"))
@@ -72,7 +74,8 @@ def load_rows(store: Warehouse | Database, target: Target, rows: DataFrame, quar
     set_aside = quarantine.replace if target.action == RELOAD else quarantine.append
     load = store.reload if target.action == RELOAD else store.append
     refused = set_aside(checked.where(F.col("too_long") != ""))["rows"]
-    loaded = load(target.name, checked.where(F.col("too_long") == "").drop("too_long"))
+    fitting = checked.where(F.col("too_long") == "").drop("too_long")
+    loaded = load(target.name, in_lookup_order(target.name, fitting) if isinstance(store, Warehouse) else fitting)
     log.info("%s %s: %d rows loaded, %d set aside.", target.action, target.name, loaded, refused)
     return Load(target.name, target.action, loaded, refused)
 
@@ -91,7 +94,8 @@ def load_all(
         if records is None:
             log.warning("There is no input for %s, so it stays as it is.", target.name)
             return Load(target.name, SKIP)
-        return load_rows(store, target, conform(records, target.schema, fractions=True), quarantine_dir)
+        typed = checkpoint_as_parquet(conform(records, target.schema, fractions=True))
+        return load_rows(store, target, typed, quarantine_dir)
 
     create_tables(store)
     # Concurrent changes to a relational database's catalog can deadlock, so its tables take turns.

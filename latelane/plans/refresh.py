@@ -1,17 +1,19 @@
-"""The whole sequence from raw inputs to the weather report, restartable at every stage."""
+"""The whole sequence from raw inputs to the published reports, restartable at every stage."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latelane.operators.weather_effects import late_by_weather, worst_weather_first
-from latelane.plans import clean, enrich, load
+from latelane.operators.weather_effects import worst_weather_first
+from latelane.plans import clean, dashboard, enrich, load
 from latelane.plans.increments import not_among
 from latelane.plans.result import JobResult, finish
 from latelane.plans.weather_log import readings_from_files
+from latelane.scaling import checkpoint, checkpoint_measured
 from latelane.schemas import READING_KEY
 from latelane.sources.filesystem import FileSystem
 from latelane.sources.inputs import input_fingerprint, read_input
@@ -25,7 +27,7 @@ REPORT_COLUMNS = "weather_condition string, shipments_in_condition bigint, late_
 
 
 class FullRefresh:
-    """Clean, geocode, build the history, load the warehouse and report lateness by weather.
+    """Clean, geocode, build the history, load the warehouse and publish the standing reports.
 
     Each stage reads only inputs and stored outputs, and leaves a note with its row count when it
     is done. A run with the same `run_id` skips those stages. By default the id is a fingerprint of
@@ -38,10 +40,10 @@ class FullRefresh:
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
         self.run_id = run_id or input_fingerprint(spark, data_dir, *INPUTS)
         self.warehouse = Warehouse(spark, f"{out_dir}/warehouse", database)
-        self.weather_report = Table(spark, f"{out_dir}/late_by_weather", StructType.fromDDL(REPORT_COLUMNS))
+        self.weather_report = Table(spark, f"{out_dir}/reports/late_by_weather", StructType.fromDDL(REPORT_COLUMNS))
 
     def run(self) -> JobResult:
-        """Run the unfinished stages; return the report and every stage's row count."""
+        """Run the unfinished stages; return the weather report and every stage's row count."""
         load.create_tables(self.warehouse)
         files = FileSystem(self.spark, self.out_dir)
         notes = self._notes_folder(files)
@@ -57,7 +59,7 @@ class FullRefresh:
         return finish("full refresh", worst_weather_first(self.weather_report.read()), **counts)
 
     def clean(self) -> int:
-        return clean.clean_exports(self._input("shipment_exports"), self.out_dir).figures["rows"]
+        return clean.clean_exports(self._input("shipment_exports"), self.out_dir, keep_typed=True).figures["rows"]
 
     def geocode(self) -> int:
         answers = self._input("geocode_responses")
@@ -71,16 +73,20 @@ class FullRefresh:
 
     def load_history(self) -> int:
         history = enrich.built_history(self.spark, self.out_dir)
-        return self._load("historical_weather", history.read()) if history.exists() else 0
+        return self._load("historical_weather", checkpoint(history.read())) if history.exists() else 0
 
     def load_log(self) -> int:
         """The log files are cumulative, so only readings that the table lacks are appended."""
         readings, _ = readings_from_files(self._input("weather_log_files"), f"{self.out_dir}/keyless_log_lines")
-        return self._load("weather_log", not_among(readings, self.warehouse.read("weather_log"), READING_KEY))
+        pulled = F.col("pulled_at_utc")
+        readings, found = checkpoint_measured(readings, earliest=F.min(F.unix_micros(pulled)))
+        recent = self.warehouse.read("weather_log").where(pulled >= F.timestamp_micros(F.lit(found["earliest"] or 0)))
+        return self._load("weather_log", checkpoint(not_among(readings, recent, READING_KEY)))
 
     def report(self) -> int:
-        report = late_by_weather(self.warehouse.read("shipments"), self.warehouse.read("historical_weather"))
-        return self.weather_report.replace(report)["rows"]
+        shipments, history = self.warehouse.read("shipments"), self.warehouse.read("historical_weather")
+        dashboard.publish_reports(shipments, history, f"{self.out_dir}/reports", self.warehouse.database)
+        return self.weather_report.read().count()
 
     def _notes_folder(self, files: FileSystem) -> str:
         """Only the latest run can be resumed, because any run after it has replaced its outputs."""
@@ -94,7 +100,7 @@ class FullRefresh:
         return read_input(self.spark, self.data_dir, table)
 
     def _cleaned(self) -> DataFrame:
-        return clean.cleaned_shipments(self.spark, self.out_dir).read()
+        return clean.typed_shipments(self.spark, self.out_dir).read()
 
     def _load(self, name: str, rows: DataFrame) -> int:
         return load.load_rows(self.warehouse, load.TARGETS[name], rows, f"{self.out_dir}/quarantine").rows_loaded

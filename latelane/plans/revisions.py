@@ -6,20 +6,28 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
+from latelane.functions.lateness import TALLIES
 from latelane.operators import responses, weather_history
 from latelane.operators.cleaning import conform
 from latelane.operators.reports import tally
 from latelane.plans.enrich import store_rejects
 from latelane.plans.result import JobResult, finish
-from latelane.scaling import as_lookup, checkpoint_measured, spread
+from latelane.scaling import as_lookup, checkpoint, checkpoint_measured, spread
 from latelane.schemas import HISTORICAL_WEATHER, LANE, ORDERED_AT, SHIPMENTS
 from latelane.sources.tables import Table, by_month
 
 log = logging.getLogger(__name__)
 
 REVISED_HISTORY = StructType(list(HISTORICAL_WEATHER)).add("action", "string")
+MONTHLY_SUMMARY = StructType(
+    [
+        StructField("order_month", TimestampNTZType()),
+        *(SHIPMENTS[name] for name in LANE),
+        *(StructField(name, LongType()) for name in TALLIES),
+    ]
+)
 
 
 def stored_shipments(spark: SparkSession, path: str) -> Table:
@@ -52,9 +60,8 @@ class Delivery:
         self.rows_added = gained["lines"]
         self.months = sorted({*losing_months, *gained["months"]})
 
-    def applied_to(self, current: DataFrame) -> DataFrame:
-        """The lines of the touched months once the delivery is applied to `current`."""
-        touched = current.where(by_month(F.col(ORDERED_AT)).isin(self.months))
+    def applied_to(self, touched: DataFrame) -> DataFrame:
+        """The lines of the touched months once the delivery is applied to those that they hold now."""
         return touched.join(self._orders, "order_id", "left_anti").unionByName(self.lines)
 
 
@@ -78,20 +85,23 @@ def merge_restated_orders(stored: Table, records: DataFrame) -> JobResult:
     )
 
 
-def monthly_summary(shipments: DataFrame, path: str) -> Table:
-    """The tallies per order month and lane at `path`, taken from `shipments` if they are not stored yet."""
-    cells = tally(shipments, "order_month", *LANE)
-    return Table(shipments.sparkSession, path, cells.schema, partition=by_month(F.col("order_month"))).create(cells)
+def monthly_summary(spark: SparkSession, path: str) -> Table:
+    """A table of tallies per order month and lane, partitioned like `stored_shipments`."""
+    return Table(spark, path, MONTHLY_SUMMARY, partition=by_month(F.col("order_month")))
 
 
-def refresh_monthly_summary(summary: Table, shipments: DataFrame, records: DataFrame) -> JobResult:
-    """Bring a `monthly_summary` up to date with a delivery that is not merged into `shipments` yet.
+def refresh_monthly_summary(summary: Table, stored: Table) -> JobResult:
+    """Bring a `monthly_summary` up to date with `stored_shipments`, however many deliveries were merged since.
 
-    Touched months are tallied afresh rather than corrected by differences, so a rerun does no harm.
+    The summary is labelled with the last write that it has seen. Only the months that changed after that
+    are read, and they are tallied afresh rather than corrected by differences, so a rerun does no harm.
     """
-    delivery = Delivery(records, shipments)
-    summary.replace_partitions(tally(delivery.applied_to(shipments), "order_month", *LANE), delivery.months)
-    return finish("monthly summary", summary.read(), months=delivery.months)
+    seen, latest = summary.latest_write(), stored.latest_write()
+    vanished = set(summary.partitions()) - set(stored.partitions())
+    months = sorted({*stored.partitions(changed_after=int(seen.label) if seen else 0), *vanished})
+    if months:
+        summary.replace_partitions(tally(stored.read(months), "order_month", *LANE), months, str(latest.number))
+    return finish("monthly summary", summary.read(), months=months)
 
 
 def upsert_history(stored: Table, answers: DataFrame) -> JobResult:
@@ -99,7 +109,7 @@ def upsert_history(stored: Table, answers: DataFrame) -> JobResult:
 
     An answer spans up to the whole history, so the table is rewritten rather than patched.
     """
-    vetted = responses.vet_archives(answers)
+    vetted = checkpoint(responses.without_usable_bodies(responses.vet_archives(answers)))
     rejected = store_rejects(vetted, f"{stored.path}_rejects")
     revisions, found = checkpoint_measured(weather_history.latest_days(vetted), days=F.count("*"))
     if not found["days"]:

@@ -11,15 +11,16 @@ from pyspark.sql.types import StructType
 
 from latelane.functions.calendar import utc_day, utc_midnight
 from latelane.operators import live_weather, responses
-from latelane.plans.increments import append_unseen
+from latelane.plans.increments import append_unseen, unseen
 from latelane.plans.result import JobResult, finish
-from latelane.scaling import as_lookup, checkpoint_measured
-from latelane.schemas import READING_KEY, WEATHER_LOG
+from latelane.scaling import as_lookup, checkpoint, growing, side_by_side
+from latelane.schemas import HUB_RESPONSES, READING_KEY, WEATHER_LOG
 from latelane.sources.tables import CSV, Table, by_day
 
 log = logging.getLogger(__name__)
 
 COMPACTED_LOG = StructType(list(WEATHER_LOG)).add("copies", "long").add("is_conflict", "boolean")
+DECODED_ANSWERS = StructType([*HUB_RESPONSES, *(f for f in WEATHER_LOG if f.name != "city")]).add("outcome", "string")
 
 
 def daily_log(spark: SparkSession, path: str, schema: StructType = WEATHER_LOG) -> Table:
@@ -30,34 +31,48 @@ def daily_log(spark: SparkSession, path: str, schema: StructType = WEATHER_LOG)
 def append_hub_weather(
     answers: DataFrame, hubs: DataFrame, out_dir: str, landed_before: date | None = None
 ) -> JobResult:
-    """Append to the CSV log the hubs' usable answers that have landed since the last run.
+    """Append to the CSV log the hubs' usable answers that no earlier run took, whenever they landed.
 
-    Each append is labelled with the latest arrival that it saw, in microseconds, and the next run
-    starts after it. `landed_before` ends a run at that UTC midnight. Failed pulls go to
-    `failed_pulls`, and a run without a usable answer adds nothing to the log.
+    New answers are decoded once into a ledger by day, and from there copied to the log or to `failed_pulls`.
+    A run that stopped in between is completed by the next. `landed_before` ends a run at that UTC
+    midnight, and a run without a usable answer adds nothing to the log.
     """
     spark = answers.sparkSession
     output = Table(spark, f"{out_dir}/hub_weather", WEATHER_LOG, CSV)
-    taken_until = max(map(int, output.labels()), default=None)
-    if taken_until is not None:
-        answers = answers.where(F.col("landed_at") > F.timestamp_micros(F.lit(taken_until)))
+    ledger = Table(spark, f"{out_dir}/hub_answers", DECODED_ANSWERS, partition=by_day(utc_day("fetched_at")))
     if landed_before is not None:
         answers = answers.where(F.col("landed_at") < utc_midnight(F.lit(landed_before)))
-    pulls, found = checkpoint_measured(
-        responses.decode_live(answers).join(as_lookup(hubs.select("city")), "city", "left_semi"),
-        usable=F.count_if(responses.is_ok()),
-        last_landing=F.max(F.unix_micros("landed_at")),
-    )
-    failures, run = responses.rejects(pulls), f"after-{taken_until or 0}"
-    failed_pulls = Table(spark, f"{out_dir}/failed_pulls", failures.schema, partition=F.lit(run), gather=False)
-    failed = failed_pulls.replace_partitions(failures, [run])["rows"]
-    added = output.append(responses.live_readings(pulls), str(found["last_landing"]))["rows"] if found["usable"] else 0
+    known_hubs = hubs.select("city")
+    if ledger.exists():
+        _copy_latest(ledger, output, f"{out_dir}/failed_pulls")
+        new, _ = unseen(ledger, answers.select("response_id", "city", "fetched_at").distinct(), ["response_id"])
+        wanted = new.join(growing(known_hubs), "city", "left_semi").select("response_id")
+    else:
+        wanted = known_hubs
+    taken = checkpoint(answers.join(as_lookup(wanted), wanted.columns, "left_semi"))
+    ledger.append(responses.decode_live(taken))
+    added, failed = _copy_latest(ledger, output, f"{out_dir}/failed_pulls")
     return finish("hub weather", output.read(), rows=added, failed=failed)
 
 
+def _copy_latest(ledger: Table, output: Table, failed_path: str) -> list[int]:
+    """Append the readings and the failures of the ledger's latest write where they are not yet; return how many."""
+    latest = ledger.latest_write()
+    if not latest.is_append:
+        return [0, 0]
+    pulls, label = ledger.read_write(latest), str(latest.number)
+    failures = responses.rejects(pulls)
+    copies = {output: responses.live_readings(pulls), Table(ledger.spark, failed_path, failures.schema): failures}
+
+    def copy(table: Table) -> int:
+        return 0 if table.has(label) or copies[table].isEmpty() else table.append(copies[table], label)["rows"]
+
+    return side_by_side(ledger.spark, copy, copies)
+
+
 def readings_from_files(files: DataFrame, set_aside_path: str) -> tuple[DataFrame, int]:
     """One reading per city and time in CSV log files, and the number of lines set aside for lacking either."""
-    records = live_weather.log_file_records(files)
+    records = checkpoint(live_weather.log_file_records(files))
     keyless = live_weather.keyless_records(records)
     set_aside = Table(files.sparkSession, set_aside_path, keyless.schema).replace(keyless)["rows"]
     return live_weather.latest_file_readings(records), set_aside
@@ -66,7 +81,7 @@ def readings_from_files(files: DataFrame, set_aside_path: str) -> tuple[DataFram
 def backfill(stored: Table, files: DataFrame) -> JobResult:
     """Append to a `daily_log` the readings in cumulative CSV log files that it lacks, however old they are."""
     readings, set_aside = readings_from_files(files, f"{stored.path}_keyless_lines")
-    added = append_unseen(stored, readings, READING_KEY)
+    added = append_unseen(stored, readings, READING_KEY, tidy=False)
     return finish("backfill", stored.read(), rows_added=added, set_aside=set_aside)
 
 

@@ -14,7 +14,7 @@ from latelane.queries.diagnostics import TEST_START
 from latelane.schemas import LANE, ORDERED_AT
 from latelane.session import output_folder
 from latelane.sources.inputs import read_input, read_inputs
-from latelane.sources.tables import publish
+from latelane.sources.publishing import publish
 
 
 def approx_top_cities(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -8,7 +8,7 @@ from latelane.operators import reports, weather_effects
 from latelane.plans import dashboard
 from latelane.session import output_folder
 from latelane.sources.inputs import read_input, read_inputs
-from latelane.sources.tables import publish
+from latelane.sources.publishing import publish
 
 
 def on_time_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +61,18 @@ def order_level_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_level_lateness(read_input(spark, data_dir, "shipments"))
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_cube(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish lateness for every setting of the month, region, mode and segment filters."""
     cube = reports.dashboard_cube(read_input(spark, data_dir, "shipments"))
-    return publish(cube, f"{output_folder(spark, out_dir)}/dashboard_cube").read()
+    return publish(cube, f"{output_folder(spark, out_dir)}/dashboard_cube", database=database).read()
 
 
-def publish_dashboard_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_dashboard_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish the seven standing reports together, and return their control totals."""
     shipments, history = read_inputs(spark, data_dir, "shipments", "historical_weather")
-    published = dashboard.publish_reports(shipments, history, f"{output_folder(spark, out_dir)}/reports")
+    published = dashboard.publish_reports(shipments, history, f"{output_folder(spark, out_dir)}/reports", database)
     return dashboard.control_totals(published)

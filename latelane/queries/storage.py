@@ -14,12 +14,13 @@ from latelane.operators.cleaning import clean_records, with_lateness
 from latelane.operators.weather_history import label_conditions
 from latelane.plans import load, revisions, weather_log
 from latelane.plans.refresh import FullRefresh
-from latelane.scaling import side_by_side, spread
+from latelane.scaling import checkpoint_as_parquet, side_by_side, spread
 from latelane.schemas import SHIPMENT_RECORDS, WEATHER_LOG
 from latelane.session import output_folder
 from latelane.sources.inputs import read_input, read_inputs
 from latelane.sources.layout import LAYOUTS, clustered_table
-from latelane.sources.tables import CSV, Table, publish
+from latelane.sources.publishing import publish
+from latelane.sources.tables import CSV, Table
 from latelane.sources.warehouse import Warehouse
 
 
@@ -54,7 +55,7 @@ def table_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def conform_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the raw records and make them the rows of the warehouse's `shipment_records`; misfits are quarantined."""
     records = clean_records(spread(read_input(spark, data_dir, "raw_shipments")), SHIPMENT_RECORDS)
-    return _load(load.Target("shipment_records", SHIPMENT_RECORDS, load.RELOAD), records, out_dir)
+    return _load(load.Target("shipment_records", SHIPMENT_RECORDS, load.RELOAD), checkpoint_as_parquet(records), out_dir)
 
 
 def csv_sink_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,9 +65,11 @@ def csv_sink_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def csv_sink_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the readings to a growing CSV export, and read all of it back."""
+    """Add the readings to a growing CSV export, and read all of it back. Without readings nothing is written."""
     export = Table(spark, f"{output_folder(spark, out_dir)}/log_export", WEATHER_LOG, CSV)
-    export.append(read_input(spark, data_dir, "weather_log"))
+    readings = read_input(spark, data_dir, "weather_log")
+    if not readings.isEmpty():
+        export.append(readings)
     return export.read()
 
 
@@ -123,10 +126,14 @@ def merge_restated_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update the stored monthly tallies for the raw delivery, and return them."""
+    """Apply the raw delivery to the stored lines, update the monthly tallies that it touches, and return them all."""
     shipments, records = read_inputs(spark, data_dir, "shipments", "raw_shipments")
-    summary = revisions.monthly_summary(shipments, f"{output_folder(spark, out_dir)}/monthly_summary")
-    return revisions.refresh_monthly_summary(summary, shipments, records).output
+    folder = output_folder(spark, out_dir)
+    stored = revisions.stored_shipments(spark, f"{folder}/shipments").create(shipments)
+    summary = revisions.monthly_summary(spark, f"{folder}/monthly_summary")
+    revisions.refresh_monthly_summary(summary, stored)
+    revisions.merge_restated_orders(stored, records)
+    return revisions.refresh_monthly_summary(summary, stored).output
 
 
 def _load(target: load.Target, rows: DataFrame, out_dir: str | None) -> DataFrame:

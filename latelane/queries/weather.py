@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latelane.operators import geocoding, live_weather, responses, weather_effects, weather_history
-from latelane.plans import enrich
+from latelane.operators import geocoding, hubs, live_weather, responses, weather_effects, weather_history
+from latelane.plans import enrich, review
 from latelane.session import output_folder
 from latelane.sources.inputs import read_input, read_inputs
 
@@ -60,6 +60,20 @@ def build_historical_weather(spark: SparkSession, data_dir: str, out_dir: str |
     return enrich.build_history(shipments, answers, folder).output
 
 
+def reviewed_weather_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, city_list: str | None = None
+) -> DataFrame:
+    """Publish the daily weather of the cities whose place match passes review, by rule or in a hand-edited list."""
+    inputs = read_inputs(spark, data_dir, "shipments", "geocode_responses", "archive_responses")
+    return review.reviewed_history(*inputs, output_folder(spark, out_dir), city_list).output
+
+
+def borrow_nearby_weather(spark: SparkSession, data_dir: str, max_km: float = 100.0) -> DataFrame:
+    """The weather of each city and order day: the city's own, or else that of the nearest city that has some."""
+    shipments, history, answers = read_inputs(spark, data_dir, *_LINES_AND_HISTORY, "geocode_responses")
+    return hubs.borrow_weather(shipments, history, geocoding.located_cities(answers), max_km)
+
+
 def missing_weather_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each city's history, as ranges of days to request again."""
     return weather_history.missing_ranges(*read_inputs(spark, data_dir, "historical_weather", "shipments"))

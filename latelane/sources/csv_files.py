@@ -15,6 +15,8 @@ UTF_8 = "UTF-8"
 
 # Quotes inside a field are doubled, a backslash is an ordinary character and spaces are data.
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# On a local disk Hadoop keeps a checksum beside each file, and refuses the file once a person has edited it.
+NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def tidy_columns(records: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ class FileSystem:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,7 +23,11 @@ class FileSystem:
         """The sorted names inside `folder`; none if it is absent."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path(folder)))
+        # The paths cross from the JVM as one text, rather than by several calls each.
+        entries = self._store.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]) if len(paths) else []
 
     def stamp(self, path: str) -> tuple[int, int]:
         """The total size and modification time of a file or folder."""
@@ -32,14 +37,17 @@ class FileSystem:
 
     def write_text(self, path: str, text: str = "") -> None:
         """Create a small file that is seen either whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._store.create(draft)
+        self.rewrite_text(f"{path}.draft", text)
+        if not self._store.rename(self._path(f"{path}.draft"), self._path(path)):
+            raise OSError(f"Could not create {path}.")
+
+    def rewrite_text(self, path: str, text: str) -> None:
+        """Give a small file new contents."""
+        stream = self._store.create(self._path(path))
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._store.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}.")
 
     def read_text(self, path: str) -> str:
         stream = self._store.open(self._path(path))

@@ -55,3 +55,12 @@ class ClusteredTable:
 def clustered_table(spark: SparkSession, root: str, name: str, buckets: int = 8) -> ClusteredTable:
     """The clustered copy under `root` of one of the tables in `LAYOUTS`."""
     return ClusteredTable(spark, f"{root}/{name}", *LAYOUTS[name], buckets)
+
+
+def in_lookup_order(name: str, rows: DataFrame) -> DataFrame:
+    """Range-sort the rows of a table in `LAYOUTS`, so that Parquet's statistics let any reader's lookups skip files."""
+    if name not in LAYOUTS:
+        return rows
+    _, keys, time = LAYOUTS[name]
+    # The last range key splits up a run of rows that are equal in all the others.
+    return rows.repartitionByRange(*keys, time, F.spark_partition_id()).sortWithinPartitions(*keys, time)

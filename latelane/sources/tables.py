@@ -7,13 +7,15 @@ between loses both. Here every write is an ordinary Spark write into a new numbe
     weather_log/000002-append/     further rows
     weather_log/000003-patch/      new contents for some partitions
 
-A folder counts once it holds a `_COMPLETE` marker. Nothing is ever deleted, so a job may read the
-table that it replaces; `retired_folders` tells a retention policy what is no longer needed.
+A folder counts once it holds a `_COMPLETE` marker, which lists the folders that are then current, so
+opening a table costs the same however old it is. Nothing is ever deleted, so a job may read the table
+that it replaces; `retired_folders` tells a retention policy what is no longer needed.
 A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -26,13 +28,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from latelane.scaling import checkpoint_measured
-from latelane.sources.csv_files import CSV_DIALECT
+from latelane.sources.csv_files import CSV_DIALECT, NO_CHECKSUMS
 from latelane.sources.filesystem import FileSystem
 
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|append|patch)(?:-(.+))?")
 _MARKER = "_COMPLETE"
 _PARTITION = "part"
 UNDATED = "undated"
+MAX_WRITES_PER_PARTITION = 16
 
 
 class FileFormat(NamedTuple):
@@ -57,6 +60,12 @@ CSV = FileFormat(
     write_options={**_CSV_NOTATION, "maxRecordsPerFile": "1000000"},
     read_options={**_CSV_NOTATION, "multiLine": "true", "nullValue": "\uffff"},
 )
+# CSV that a person may edit where it lies. An editor may change the line ends, so the reader finds them out.
+EDITABLE_CSV = FileFormat(
+    "csv",
+    write_options={**CSV.write_options, **NO_CHECKSUMS},
+    read_options={name: value for name, value in CSV.read_options.items() if name != "lineSep"} | NO_CHECKSUMS,
+)
 
 
 def by_day(day: Column) -> Column:
@@ -69,11 +78,18 @@ def by_month(day: Column) -> Column:
     return by_day(F.trunc(day.cast("date"), "month"))
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
     number: int
-    kind: str
     label: str | None
-    folder: str
+    name: str
+    is_append: bool
+
+
+class _Contents(NamedTuple):
+    """The names of the writes that hold each partition, and of those that hold the table unless one was a patch."""
+
+    partitions: dict[str, list[str]]
+    whole: list[str] | None
 
 
 @dataclass(eq=False)
@@ -100,35 +116,36 @@ class Table:
         self.schema = self.schema.toNullable()
 
     def exists(self) -> bool:
-        return bool(self._current_writes())
+        return self.latest_write() is not None
+
+    def latest_write(self) -> Write | None:
+        """The last write that was completed."""
+        return next(filter(self._is_complete, reversed(self._all_writes())), None)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
         return any(write.label == label and self._is_complete(write) for write in self._all_writes())
 
-    def labels(self) -> list[str]:
-        """The labels of all completed writes, oldest first."""
-        return [write.label for write in self._all_writes() if write.label and self._is_complete(write)]
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the named ones. An absent table has none."""
-        folders = self.folders(partitions)
-        if not folders:
-            return self.spark.createDataFrame(to_arrow_schema(self.schema).empty_table(), self.schema)
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
-        return reader.schema(self.schema).option("recursiveFileLookup", True).load(folders)
+        return self._read(self.folders(partitions))
+
+    def read_write(self, write: Write) -> DataFrame:
+        """The rows that one write stored."""
+        return self._read([f"{self.path}/{write.name}"])
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers other than this class."""
-        writes = self._current_writes()
-        if partitions is None and all(write.kind != "patch" for write in writes):
-            return [write.folder for write in writes]
-        held = self._partition_folders(writes)
-        return [folder for name in held if partitions is None or name in partitions for folder in held[name]]
+        held, whole = self._contents()
+        if partitions is None and whole is not None:
+            return [f"{self.path}/{write}" for write in whole]
+        wanted = (name for name in held if partitions is None or name in partitions)
+        return [f"{self.path}/{write}/{_PARTITION}={name}" for name in wanted for write in held[name]]
 
-    def partitions(self) -> list[str]:
-        """The names of the stored partitions."""
-        return sorted(self._partition_folders(self._current_writes()))
+    def partitions(self, changed_after: int = 0) -> list[str]:
+        """The names of the stored partitions, or of those that a write with a higher number changed."""
+        held = self._contents().partitions
+        return sorted(name for name, writes in held.items() if int(writes[-1].partition("-")[0]) > changed_after)
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Checkpoint `rows`, and name the partitions in which they belong."""
@@ -136,9 +153,11 @@ class Table:
         return saved, sorted(measured["partitions"])
 
     def retired_folders(self) -> list[str]:
-        """The folders that precede the latest complete replacement and are no longer read."""
-        current = self._current_writes()
-        return [write.folder for write in self._all_writes() if current and write.number < current[0].number]
+        """The folders of earlier writes that are no longer read."""
+        latest, (held, whole) = self.latest_write(), self._contents()
+        current = set(whole or ()).union(*held.values())
+        earlier = (write for write in self._all_writes() if latest and write.number < latest.number)
+        return [f"{self.path}/{write.name}" for write in earlier if write.name not in current]
 
     def create(self, rows: DataFrame) -> Table:
         """Store `rows` as the table's first contents, unless it exists already."""
@@ -160,6 +179,18 @@ class Table:
         """Make `rows` the contents of `partitions`, all at once. Those without rows are emptied."""
         return self._write("patch", rows, label, {}, partitions)
 
+    def merge_small_writes(self, partitions: Collection[str]) -> None:
+        """Rewrite those of `partitions` that many appends have scattered, so that reading them stays cheap."""
+        held = self._contents().partitions
+        if scattered := [name for name in partitions if len(held.get(name, ())) >= MAX_WRITES_PER_PARTITION]:
+            self.replace_partitions(self.read(scattered), scattered)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame(to_arrow_schema(self.schema).empty_table(), self.schema)
+        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
+        return reader.schema(self.schema).option("recursiveFileLookup", True).load(folders)
+
     def _write(
         self,
         kind: str,
@@ -169,7 +200,8 @@ class Table:
         covered: Collection[str] = (),
     ) -> dict[str, Any]:
         number = max((write.number for write in self._all_writes()), default=0) + 1
-        folder = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
+        write = f"{number:06d}-{kind}" + (f"-{label}" if label else "")
+        folder = f"{self.path}/{write}"
         observation = Observation()
         aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
         writer = self._arrange(rows).observe(observation, *aggregates).write
@@ -178,8 +210,17 @@ class Table:
         writer.format(self.file_format.name).options(**self.file_format.write_options).save(folder)
         for name in covered:
             self._files.make_folder(f"{folder}/{_PARTITION}={name}")
-        self._files.write_text(f"{folder}/{_MARKER}")
-        return observation.get
+        measured = observation.get
+        held, whole = ({}, []) if kind == "replace" else self._contents()
+        for column, _, name in (child.partition("=") for child in self._files.children(folder)):
+            if column == _PARTITION:
+                held[name] = [*(held.get(name, ()) if kind == "append" else ()), write]
+        if kind == "patch":
+            whole = None
+        elif whole is not None and (measured["rows"] or not whole):
+            whole.append(write)
+        self._files.write_text(f"{folder}/{_MARKER}", json.dumps(_Contents(held, whole)._asdict()))
+        return measured
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Give rows the declared columns and types, and gather each partition into evenly sized files."""
@@ -197,35 +238,15 @@ class Table:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def _all_writes(self) -> list[_Write]:
+    def _all_writes(self) -> list[Write]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.children(self.path)))
-        return sorted(_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names)
-
-    def _is_complete(self, write: _Write) -> bool:
-        return self._files.exists(f"{write.folder}/{_MARKER}")
-
-    def _current_writes(self) -> list[_Write]:
-        """The complete writes from the latest replacement on, oldest first."""
-        current = []
-        for write in filter(self._is_complete, reversed(self._all_writes())):
-            current.append(write)
-            if write.kind == "replace":
-                break
-        return current[::-1]
-
-    def _partition_folders(self, writes: Sequence[_Write]) -> dict[str, list[str]]:
-        held: dict[str, list[str]] = {}
-        for write in writes:
-            for child in self._files.children(write.folder):
-                column, _, name = child.partition("=")
-                if column == _PARTITION:
-                    earlier = [] if write.kind == "patch" else held.get(name, [])
-                    held[name] = [*earlier, f"{write.folder}/{child}"]
-        return held
-
-
-def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> Table:
-    """Replace the table at `path` with `rows`, in their own schema."""
-    table = Table(rows.sparkSession, path, rows.schema, file_format)
-    table.replace(rows)
-    return table
+        return sorted(Write(int(name[1]), name[3], name[0], name[2] == "append") for name in names)
+
+    def _is_complete(self, write: Write) -> bool:
+        return self._files.exists(f"{self.path}/{write.name}/{_MARKER}")
+
+    def _contents(self) -> _Contents:
+        latest = self.latest_write()
+        if latest is None:
+            return _Contents({}, [])
+        return _Contents(**json.loads(self._files.read_text(f"{self.path}/{latest.name}/{_MARKER}")))

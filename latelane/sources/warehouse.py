@@ -35,7 +35,7 @@ class Warehouse:
         types = {field.name: field.dataType.simpleString() for field in schema}
         types |= {column: f"VARCHAR({limit})" for column, limit in text_limits(schema).items()}
         columns = ", ".join(f"{_identifier(column)} {sql_type}" for column, sql_type in types.items())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {_literal(self.root)}")
+        self._create_database()
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet LOCATION {_literal(folder)}")
 
     def qualified(self, name: str) -> str:
@@ -49,10 +49,21 @@ class Warehouse:
         """Replace a table's rows and return their number. The caller checks the lengths of text."""
         files = Table(self.spark, f"{self.root}/{name}", self._schema(name))
         written = files.replace(rows)["rows"]
-        (folder,) = files.folders()
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(folder)}")
+        self.expose(name, files)
         return written
 
+    def expose(self, name: str, files: Table) -> None:
+        """Let `name` stand for the current rows of a stored table that is only ever replaced."""
+        (folder,), file_format = files.folders(), files.file_format
+        folder = FileSystem(self.spark, folder).absolute(folder)
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(folder)}")
+        else:
+            self._create_database()
+            self.spark.catalog.createTable(
+                self.qualified(name), folder, file_format.name, files.schema, **file_format.read_options
+            )
+
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows, repeats included, and return their number."""
         observation = Observation()
@@ -60,6 +71,9 @@ class Warehouse:
         counted.write.insertInto(self.qualified(name))
         return observation.get["rows"]
 
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {_literal(self.root)}")
+
     def _schema(self, name: str) -> StructType:
         return StructType([StructField(field.name, field.dataType) for field in self.read(name).schema])
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from latelane.plans.increments import not_among
+from latelane.plans.increments import not_among, unseen
 from latelane.scaling import checkpoint
 from latelane.sources.tables import Table
 
@@ -57,7 +57,8 @@ def first_sightings(ledger: Table, rows: DataFrame, keys: Sequence[str]) -> Iter
     `ledger`. If the job stops in between, the replay finds the label, skips its own write and
     completes the ledger.
     """
-    rows, touched = ledger.locate(rows)
-    fresh = checkpoint(not_among(rows, ledger.read(touched), keys)) if ledger.exists() else rows
+    fresh, touched = unseen(ledger, rows, keys)
+    if ledger.exists():
+        fresh = checkpoint(fresh)
     yield fresh, touched
     ledger.append(fresh)

@@ -13,7 +13,7 @@ from latelane.plans.increments import append_unseen
 from latelane.plans.weather_log import daily_log
 from latelane.scaling import checkpoint
 from latelane.schemas import HUB_RESPONSES, READING_KEY, WEATHER_LOG
-from latelane.sources.tables import Table, by_day
+from latelane.sources.tables import Table, by_day, by_month
 from latelane.streaming.batches import append_once, first_sightings, for_each_batch
 
 RESPONSE_LOG = StructType([HUB_RESPONSES["response_id"], *WEATHER_LOG])
@@ -23,13 +23,15 @@ HEALTH_COUNTS = ("responses", "failed", "landed_late")
 def log_responses(answers: DataFrame, path: str) -> DataFrame:
     """Decode live answers and append each usable one to the log at `path`, once.
 
-    The others go to `<path>_rejects` with their reason.
+    The others go to `<path>_rejects` with their reason, also once.
     """
     log = daily_log(answers.sparkSession, path, RESPONSE_LOG)
 
-    def take(batch: DataFrame, label: str) -> None:
+    def take(batch: DataFrame, _label: str) -> None:
         decoded = checkpoint(responses.decode_live(batch))
-        append_once(f"{path}_rejects", responses.rejects(decoded), label)
+        failures = responses.rejects(decoded)
+        rejects = Table(log.spark, f"{path}_rejects", failures.schema, partition=by_month(utc_day("fetched_at")))
+        append_unseen(rejects, failures, ["response_id"])
         append_unseen(log, responses.live_readings(decoded), ["response_id"])
 
     for_each_batch(answers, log, take)

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latelane.functions.aggregates import greatest_per_key
 from latelane.functions.calendar import order_day, utc_day
 from latelane.functions.lateness import HIGH_RISK, MIN_VOLUME, risk_score
 from latelane.functions.weather import SEVERE_LIVE_CONDITIONS
 from latelane.operators import cleaning
 from latelane.operators.reports import tally
 from latelane.operators.risk import flag_high_risk
-from latelane.plans.increments import append_unseen, not_among
-from latelane.scaling import as_lookup, checkpoint
+from latelane.plans.increments import append_unseen
+from latelane.scaling import as_lookup
 from latelane.schemas import CLEAN_SHIPMENTS, LANE
 from latelane.sources.tables import Table, by_day
-from latelane.streaming.batches import append_once, drain, for_each_batch, keep_current
+from latelane.streaming.batches import append_once, drain, first_sightings, for_each_batch, keep_current
 
 log = logging.getLogger(__name__)
 
@@ -32,17 +33,18 @@ def clean_landing_exports(exports: DataFrame, path: str) -> DataFrame:
     files are listed in `<path>_refused`.
     """
     spark = exports.sparkSession
-    shipments, ledger = Table(spark, path, CLEAN_SHIPMENTS), Table(spark, f"{path}_ledger", FILE_IDENTITY)
+    shipments = Table(spark, path, CLEAN_SHIPMENTS)
+    ledger = Table(spark, f"{path}_ledger", FILE_IDENTITY, partition=F.substring("digest", 1, 1))
 
     def take(batch: DataFrame, label: str) -> None:
-        sent = batch.groupBy("file_name", F.sha2("content", 256).alias("digest")).agg(F.min("file_id").alias("file_id"))
-        fresh = checkpoint(not_among(sent, ledger.read(), FILE_IDENTITY.names))
-        files = batch.join(as_lookup(fresh.select("file_id")), "file_id", "left_semi")
-        refused = append_once(f"{path}_refused", cleaning.audit_headers(files).where(~F.col("usable")), label)
-        if refused:
-            log.warning("%d exports are refused; see %s_refused.", refused, path)
-        append_once(path, cleaning.clean_exports(files), label)
-        ledger.append(fresh)
+        audited = cleaning.audit_headers(batch.withColumn("digest", F.sha2("content", 256)), *FILE_IDENTITY.names)
+        sent = greatest_per_key(audited, FILE_IDENTITY.names, ["file_id"])
+        with first_sightings(ledger, sent, FILE_IDENTITY.names) as (fresh, _):
+            refused = append_once(f"{path}_refused", fresh.where(~F.col("usable")), label)
+            if refused:
+                log.warning("%d exports are refused; see %s_refused.", refused, path)
+            files = batch.join(as_lookup(fresh.select("file_id")), "file_id", "left_semi")
+            append_once(path, cleaning.clean_exports(files), label)
 
     for_each_batch(exports, shipments, take)
     return shipments.read()

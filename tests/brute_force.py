@@ -424,6 +424,16 @@ def build_historical_weather(data_dir, shipments=None):
     ]
 
 
+def reviewed_weather_history(data_dir):
+    places, (first, last) = located(data_dir), _period(read_rows(data_dir, "shipments"))
+    passed = {row["order_city"]: row["country"] for row in geocode_review(data_dir) if not row["is_suspect"]}
+    return [
+        {"order_city": city, "country": passed[city], **pick(row, *schemas.LABELLED_WEATHER.names)}
+        for (city, day), row in _latest_days(data_dir).items()
+        if city in passed and city in places and first and first <= day <= last
+    ]
+
+
 def upsert_historical_weather(data_dir):
     stored, fetched = read_rows(data_dir, "historical_weather"), _latest_days(data_dir)
     known = {(row["order_city"], row["date"]) for row in stored}
@@ -479,6 +489,25 @@ def nearest_hub(data_dir):
     return nearest
 
 
+def borrow_nearby_weather(data_dir):
+    points, codes = {city: point(*place) for city, place in located(data_dir).items()}, defaultdict(dict)
+    for row in read_rows(data_dir, "historical_weather"):
+        city, code, known = row["order_city"], row["weather_code"], codes[row["date"]]
+        if code is not None:
+            known[city] = max(code, known.get(city, code))
+    lines = (row for row in read_rows(data_dir, "shipments") if None not in (row["order_city"], row[ORDERED_AT]))
+    days = []
+    for (city, day), count in Counter((row["order_city"], row[ORDERED_AT].date()) for row in lines).items():
+        lenders = [(_km(points[city], points[other]), other) for other in codes[day] if {city, other} <= points.keys()]
+        lenders = [(0.0, city)] if city in codes[day] else [pair for pair in lenders if pair[0] <= 100]
+        distance, source = min(lenders, default=(None, None))
+        code = codes[day][source] if lenders else None
+        weather = {"weather_code": code, "weather_condition": condition(code) if lenders else None}
+        own = {"order_city": city, "order_day": day, "total_shipments": count}
+        days.append({**own, "source_city": source, "distance_km": distance, **weather})
+    return days
+
+
 def hub_weather_zones(data_dir):
     unvisited, zones = _hub_points(data_dir), []
     while unvisited:

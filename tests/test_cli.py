@@ -1,10 +1,13 @@
 """The command line, from raw files on disk to a report."""
 
+from datetime import date
+
 import pytest
 
 from latelane.cli import main
 from latelane.queries.catalog import entry_points
-from tests.support import read_stored
+from latelane.sources.database import embedded_database
+from tests.support import land, read_stored
 
 
 def test_help_lists_every_entry_point(capsys):
@@ -29,3 +32,19 @@ def test_files_on_disk_are_cleaned_loaded_and_ready_for_sql(spark, tmp_path):
     main(["clean_files", str(raw), "--out-dir", str(out), "--mixed-headers"], spark)
     main(["load_files", f"--shipments={out}/shipments_clean", f"--out-dir={out}", "--database=logistics"], spark)
     assert dict(spark.sql("SELECT order_city, delay_days FROM logistics.shipments").collect()) == {"León": 2, "Oslo": 0}
+    for _ in range(2):
+        main(["publish_loaded", f"--out-dir={out}", "--database=fresh_catalog"], spark)
+    assert len(list(out.glob("reports/*/_CURRENT"))) == 7
+    assert list(map(tuple, spark.table("fresh_catalog.on_time_kpi").collect())) == [(50.0, 1.0, 2)]
+
+
+def test_one_command_goes_from_files_to_the_dashboard_and_a_database(spark, tmp_path):
+    header = "Order Id,Order City,Days for shipping (real),Days for shipment (scheduled),order date (DateOrders)"
+    (tmp_path / "a.csv").write_text(f"{header}\n1,Oslo,3,1,1/2/2024 0:00\n2,{'x' * 101},1,1,\n")
+    land(tmp_path, "historical_weather", [{"order_city": "Oslo", "date": date(2024, 1, 2), "weather_code": 71}])
+    inputs = [str(tmp_path / "a.csv"), str(tmp_path / "historical_weather.parquet")]
+    with embedded_database(spark) as database:
+        options = [f"--out-dir={tmp_path}/out", "--database=direct", f"--jdbc-url={database.url}"]
+        main(["files_to_dashboard", *inputs, *options], spark)
+        assert [row.order_city for row in database.read("shipments").collect()] == ["Oslo"]
+    assert list(map(tuple, spark.table("direct.late_by_weather").collect())) == [("Snow", 1, 100.0, 2.0)]

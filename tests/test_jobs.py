@@ -3,15 +3,17 @@
 The faulty records and broken answers in here are made up for the tests.
 """
 
+import csv
 import json
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from latelane.plans import clean, enrich, load, revisions, weather_log
 from latelane.plans.refresh import FullRefresh
-from latelane.queries import storage, weather
+from latelane.queries import places, storage, weather
 from latelane.schemas import ORDERED_AT
 from latelane.sources.warehouse import Warehouse
 from tests import awkward, brute_force
@@ -125,6 +127,98 @@ def test_the_daily_append_takes_each_answer_once_and_writes_nothing_without_one(
     assert b"\n2025-01-02T00:00:00.000000+00:00,Hub,3.00,Rain,wet,1.00,5\n" in b"".join(first_files.values())
 
 
+def test_the_daily_append_takes_answers_that_appear_late_and_completes_a_stopped_run(spark, tmp_path, stopped_at):
+    hubs = frame(spark, "hubs", [{"city": "Hub"}])
+
+    def run(*answers):
+        return weather_log.append_hub_weather(frame(spark, "current_responses", answers), hubs, str(tmp_path))
+
+    first, failure, equal, earlier = live_answer(1, 5), live_answer(2, 5, status=500), live_answer(3, 5), live_answer(4, 2)
+    run(first, failure)
+    with stopped_at("hub_weather"):
+        run(first, failure, equal)
+    assert sorted(row.temp_c for row in run(first, failure, equal, earlier).output.collect()) == [1, 3, 4]
+    assert len(list((tmp_path / "failed_pulls").iterdir())) == 1
+
+
+def test_repeated_keys_and_huge_unused_fields_leave_an_answer_usable(spark, tmp_path):
+    daily = {"time": ["2024-01-01"], "precipitation_sum": [1.005], "temperature_2m_mean": [None], "weathercode": [3]}
+    bodies = {
+        "current_responses": live_answer(1, 1)["body"],
+        "geocode_responses": json.dumps({"results": [{"name": "Oslo", "latitude": 59.9}]}),
+        "archive_responses": json.dumps({"daily": daily}),
+    }
+
+    def answers(body):
+        repeated = body.replace("{", '{"id":1,"id":1,')
+        outer, _, inner = body.rpartition("{")
+        huge = f'{outer}{{"note":"{"x" * 21_000_000}",{inner}'
+        broken = [repeated[:-1], f"{repeated} x", f"{repeated},{repeated}", repeated.replace('"', "'")]
+        variants = [body, repeated, huge, *broken, '{"id":1,"id":1,"results":[],"daily":7,"main":{"temp":"1"}}']
+        return [live_answer(number, 1) | {"body": text} for number, text in enumerate(variants)]
+
+    data_dir = write_inputs(tmp_path, **{table: answers(body) for table, body in bodies.items()})
+    for query in (weather.split_failed_responses, weather.parse_current_weather, weather.parse_daily_weather):
+        assert_same_rows(query(spark, data_dir), getattr(brute_force, query.__name__)(data_dir))
+    assert [row.latitude for row in places.parse_geocode(spark, data_dir).collect()] == [59.9] * 3
+
+
+def test_an_empty_batch_adds_nothing_to_the_csv_export(spark, tmp_path):
+    assert storage.csv_sink_append(spark, write_inputs(tmp_path / "in"), str(tmp_path / "out")).count() == 0
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_load_parses_its_file_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "lines.csv").write_text(f"order_id,market\n1,fits\n2,{'x' * 51}\n")
+    parsed, conform = spark.sparkContext.accumulator(0), load.conform
+    seen = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(load, "conform", lambda records, *rest, **options: conform(records.where(seen()), *rest, **options))
+    store = Warehouse(spark, str(tmp_path / "tables"))
+    loads = load.load_all(store, {"shipments": str(tmp_path / "lines.csv")}, str(tmp_path / "quarantine"))
+    assert loads[0] == load.Load("shipments", "reload", 1, 1) and parsed.value == 2
+
+
+def test_the_summary_equals_the_merged_lines_after_three_deliveries(spark, tmp_path):
+    stored, out = [line(2, 1, order_id=1, **{ORDERED_AT: datetime(2024, 1, 5)})], str(tmp_path / "out")
+    deliveries = [
+        (storage.refresh_monthly_summary, 2, "1/6/2024 0:00"),
+        (storage.merge_restated_orders, 1, "2/1/2024 0:00"),
+        (storage.refresh_monthly_summary, 3, "2/2/2024 0:00"),
+    ]
+    for number, (job, order, day) in enumerate(deliveries):
+        records = [{"order_id": order, ORDERED_AT: day}]
+        cells = job(spark, write_inputs(tmp_path / f"in{number}", shipments=stored, raw_shipments=records), out)
+    assert sorted((row.order_month.month, row.total_shipments) for row in cells.collect()) == [(1, 1), (2, 2)]
+
+
+def strike_out(saved_list, city):
+    """Delete a city's line as a person would, with an editor that also changes the line ends."""
+    (file,) = max(saved_list.glob("*-replace")).glob("*.csv")
+    with file.open(newline="", encoding="utf-8") as text:
+        kept = [fields for fields in csv.reader(text) if fields[0] != city]
+    with file.open("w", newline="", encoding="utf-8") as text:
+        csv.writer(text).writerows(kept)
+
+
+def test_cities_that_are_struck_out_by_hand_get_no_weather(spark, small_dir, tmp_path):
+    def cities(history):
+        return {row.order_city for row in history.collect()}
+
+    out = str(tmp_path)
+    struck, *others = cities(weather.reviewed_weather_history(spark, small_dir, out))
+    strike_out(tmp_path / "city_review", struck)
+    assert cities(weather.reviewed_weather_history(spark, small_dir, out, f"{out}/city_review")) >= set(others)
+    assert struck not in cities(spark.read.csv((tmp_path / "reviewed_history" / "_CURRENT").read_text(), header=True))
+    assert struck in {row["order_city"] for row in read_stored(tmp_path / "removed_cities")}
+    with pytest.raises(FileNotFoundError, match="reviewed city list"):
+        weather.reviewed_weather_history(spark, small_dir, out, f"{out}/absent.csv")
+
+    places.geocode_top_cities(spark, small_dir, out)
+    struck, *others = cities(weather.build_historical_weather(spark, small_dir, out))
+    strike_out(tmp_path / "top_cities_geocoded", struck)
+    assert cities(weather.build_historical_weather(spark, small_dir, out)) == set(others)
+
+
 def test_a_stopped_or_repeated_backfill_adds_nothing_twice(spark, tmp_path, stopped_at):
     content = b"city,pulled_at_utc\nA,2025-01-01T01:00:00+01:00\nA,2020-01-01T00:00:00Z\n"
     content += b"NA,2020-01-01T00:00:00Z\nA,noon\n"
@@ -153,14 +247,15 @@ def test_an_order_moves_between_months_in_one_step_and_other_months_stay(spark,
     delivered = [{"order_id": 2, ORDERED_AT: "3/1/2024 0:00"}, {"order_id": None, ORDERED_AT: "1/1/2024 0:00"}]
     records = frame(spark, "raw_shipments", delivered)
     stored = revisions.stored_shipments(spark, str(tmp_path / "lines")).create(shipments)
-    summary = revisions.monthly_summary(shipments, str(tmp_path / "summary"))
+    summary = revisions.monthly_summary(spark, str(tmp_path / "summary"))
+    revisions.refresh_monthly_summary(summary, stored)
     january = [table.folders(["2024-01-01"]) for table in (stored, summary)]
     with stopped_at("-patch"):
         revisions.merge_restated_orders(stored, records)
     assert_same_rows(stored.read(), rows_of(shipments))
     for removed in (2, 1):
-        cells = revisions.refresh_monthly_summary(summary, stored.read(), records).output
         figures = revisions.merge_restated_orders(stored, records).figures
+        cells = revisions.refresh_monthly_summary(summary, stored).output
         assert (figures["rows_removed"], figures["rows_added"], figures["set_aside"]) == (removed, 1, 1)
         assert sorted((row.order_id, row[ORDERED_AT].month) for row in stored.read().collect()) == [(1, 1), (2, 3)]
         assert sorted((row.order_month.month, row.total_shipments) for row in cells.collect()) == [(1, 1), (3, 1)]
@@ -189,7 +284,8 @@ def test_a_refresh_resumes_after_a_stop_and_starts_afresh_on_new_input(spark, tm
     result = resumed.run()
     assert_same_rows(result.output, brute_force.full_refresh(data_dir))
     assert result.figures["clean"] == len(brute_force.clean_shipments(data_dir)) > result.figures["load_shipments"]
-    assert len(list((out / "shipments_clean").iterdir())) == 1
+    assert len(list((out / "shipments_clean").glob("*-replace"))) == 1
+    assert len(list((out / "reports").glob("*/_CURRENT"))) == 7
 
     land(data_dir, "shipment_exports", [tables["shipment_exports"][0] | {"file_id": 99}])
     assert_same_rows(FullRefresh(spark, data_dir, str(out)).run().output, brute_force.full_refresh(data_dir))

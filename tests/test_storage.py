@@ -9,11 +9,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latelane.operators.cleaning import with_lateness
+from latelane.plans import load
+from latelane.plans.increments import append_unseen
 from latelane.schemas import LANE, ORDERED_AT, SHIPMENTS, WEATHER_LOG
-from latelane.sources.database import embedded_database
+from latelane.sources.database import Database, embedded_database
+from latelane.sources.filesystem import FileSystem
 from latelane.sources.inputs import read_input
 from latelane.sources.layout import clustered_table
-from latelane.sources.tables import CSV, Table
+from latelane.sources.publishing import catalog_name, publish
+from latelane.sources.tables import CSV, MAX_WRITES_PER_PARTITION, PARQUET, Table
 from latelane.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -53,6 +58,51 @@ def test_partitions_are_replaced_or_emptied_without_touching_the_others(spark, t
     assert table.folders(["0"]) == untouched
 
 
+def test_finding_a_partition_takes_no_more_file_system_calls_as_appends_pile_up(spark, tmp_path, monkeypatch):
+    calls, per_batch = [], []
+    for name in ("exists", "children", "read_text"):
+        plain = getattr(FileSystem, name)
+        monkeypatch.setattr(FileSystem, name, lambda files, path, plain=plain: calls.append(path) or plain(files, path))
+    table = Table(spark, str(tmp_path), NUMBERS, partition=F.lit("all"), gather=False)
+    for batch in range(MAX_WRITES_PER_PARTITION + 3):
+        calls.clear()
+        append_unseen(table, spark.range(batch, batch + 2, numPartitions=1), ["id"])
+        per_batch.append(len(calls))
+    assert per_batch[1] == per_batch[10] == per_batch[-1]
+    assert len(table.folders()) == 4 and ids(table.read()) == list(range(len(per_batch) + 1))
+
+
+@pytest.mark.parametrize("file_format", [PARQUET, CSV])
+def test_both_fixed_addresses_show_only_the_latest_publication(spark, tmp_path, file_format):
+    for size in (5, 3):
+        table = publish(spark.range(size), str(tmp_path / "my-numbers"), file_format)
+    current = (tmp_path / "my-numbers" / "_CURRENT").read_text()
+    assert ids(spark.read.load(current, file_format.name, NUMBERS, header=True)) == [0, 1, 2]
+    assert ids(spark.sql(f"SELECT id FROM {catalog_name(table)}")) == [0, 1, 2]
+
+
+def test_a_lookup_on_a_loaded_table_skips_most_files(spark, small_dir, tmp_path):
+    small_files = spark.newSession()
+    small_files.conf.set("spark.sql.files.maxRecordsPerFile", 40)
+    store, lines = Warehouse(small_files, str(tmp_path)), with_lateness(read_input(small_files, small_dir, "shipments"))
+    loaded = load.load_rows(store, load.TARGETS["shipments"], lines, str(tmp_path / "quarantine")).rows_loaded
+    found = store.read("shipments").where(F.col("order_region") == lines.dropna().first().order_region)
+    assert found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < loaded / 3
+
+
+def test_relational_tables_are_declared_with_their_text_lengths(spark):
+    statement = Database(spark, "jdbc:none").declaration("weather_log", WEATHER_LOG)
+    assert statement.startswith('CREATE TABLE "weather_log" ("pulled_at_utc" TIMESTAMP, "city" VARCHAR(100), ')
+    assert '"temp_c" DECIMAL(5,2), "condition" VARCHAR(50), "description" VARCHAR(150)' in statement
+
+
+def test_the_named_jdbc_class_is_loaded_before_connecting(spark):
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: no.such.Class"):
+        Database(spark, "jdbc:none", {"driver": "no.such.Class"}).create_table("numbers", NUMBERS)
+
+
 def test_csv_tables_give_back_exactly_what_was_written(spark, tmp_path):
     rows = awkward.tables()["shipments"]
     table = Table(spark, str(tmp_path), SHIPMENTS, CSV).create(frame(spark, "shipments", rows))

@@ -70,3 +70,10 @@ def test_a_late_reading_connects_two_stored_spells_across_a_month_end(spark, tmp
 
     assert deliver((0, "Rain"), (18, "Clear"), (36, "Rain")) == [(timedelta(0), 1, False)] * 2
     assert deliver((35, "Thunderstorm"), (36, "Snow")) == [(timedelta(hours=36), 3, True)]
+
+
+def test_a_failure_that_is_delivered_again_is_rejected_once(spark, tmp_path):
+    for _ in range(2):
+        land(tmp_path, "current_responses", [{"response_id": 1, "fetched_at": utc(2025, 1, 1), "status": 500}])
+        streams.stream_weather_log(spark, str(tmp_path), str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out" / "response_log_rejects"), recursiveFileLookup=True).count() == 1
