@@ -5,7 +5,8 @@ often names its target, so a plain fit learns that naming a group is toxic. Here
 with an identity term is paired with copies about other groups, and the loss also holds the squared
 change of the logit within each pair.
 
-No weight is negative, so harmless words around an insult cannot cancel it.
+No weight is negative, so harmless words around an insult cannot cancel it. A long text gets the score of its
+worst passage, so faint cues that are far apart cannot add up to a false alarm either.
 """
 
 from __future__ import annotations
@@ -19,17 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latelane.llm.arrays import KeyIndex, combine, lists, runs, sigmoid
+from latelane.llm.arrays import KeyIndex, combine, lists, offsets_of, ranges, runs, sigmoid
 from latelane.llm.counterfactuals import IDENTITY_TERMS, IdentitySwapper
 from latelane.llm.frames import labelled_sample
 from latelane.llm.texts import DIGIT, Characters, blocks, per_text
 from latelane.scaling import checkpoint_measured
 
 # Word beginnings of these lengths stand in for stems, so that an unseen inflection is still recognised.
-_STEM_LENGTHS = (4, 5, 6, 7, 8)
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # A feature is a cue if toxic texts hold it this many times as often as others, with this G statistic.
 _MIN_LIFT = 3.0
-_MIN_EVIDENCE = 10.83
+_MIN_EVIDENCE = 15.14
+# Abuse repeats itself, so a text supplies up to this many occurrences of a feature as evidence.
+_MAX_REPEATS = 3
+_PASSAGE_WORDS = 1_000
 _L1_PENALTY = 0.3
 _L2_PENALTY = 0.1
 _STEPS = 400
@@ -113,31 +117,48 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
 
     def start():
         index = KeyIndex(model.cues)
-        return lambda texts: sigmoid(model.intercept + _cue_matrix(texts, index, len(model.cues)).times(model.weights))
+
+        def score(texts: pa.Array) -> np.ndarray:
+            passage, keys, first_passages = _features(texts, _PASSAGE_WORDS)
+            logits = _count_cues(passage, keys, index, (first_passages[-1], len(model.cues))).times(model.weights)
+            return sigmoid(model.intercept + np.maximum.reduceat(logits, first_passages[:-1]))
+
+        return score
 
     return docs.withColumn(output, per_text(start, "double"))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of every word, word beginning and word pair."""
+def _features(texts: pa.Array, passage_words: int = 2**62) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage and the hash of every word, word beginning and word pair, and where each text's passages start.
+
+    A text is cut into equal passages of at most `passage_words`; by default it is a single one.
+    """
     characters = Characters(pc.utf8_lower(texts))
     starts, ends = runs(characters.kinds <= DIGIT)
     owner, words = characters.owners(starts), characters.hashes(starts, ends)
+    sizes = np.bincount(owner, minlength=len(texts))
+    counts = np.maximum(-(-sizes // passage_words), 1)
+    first_passages = offsets_of(counts)
+    passage = first_passages[owner] + ranges(0, sizes) * counts[owner] // sizes[owner]
     paired = np.flatnonzero(owner[1:] == owner[:-1])
-    found = [(owner, words), (owner[paired], combine(words[paired], words[paired + 1]))]
+    found = [(passage, words), (passage[paired], combine(words[paired], words[paired + 1]))]
     for length in _STEM_LENGTHS:
         long = np.flatnonzero(ends - starts > length)
-        found.append((owner[long], ~characters.hashes(starts[long], starts[long] + length)))
-    owners, keys = zip(*found)
-    return np.concatenate(owners), np.concatenate(keys)
+        found.append((passage[long], ~characters.hashes(starts[long], starts[long] + length)))
+    passages, keys = zip(*found)
+    return np.concatenate(passages), np.concatenate(keys), first_passages
 
 
-def _cue_matrix(texts: pa.Array, index: KeyIndex, width: int) -> _Sparse:
-    """Texts by cues, holding `log2(1 + occurrences)`."""
-    owner, keys = _features(texts)
+def _count_cues(row: np.ndarray, keys: np.ndarray, index: KeyIndex, shape: tuple[int, int]) -> _Sparse:
+    """Rows by cues, holding `log2(1 + occurrences)`."""
     found, cue = index.matches(keys)
-    cells, counts = np.unique(owner[found] * width + cue, return_counts=True)
-    return _Sparse(*np.divmod(cells, width), np.log2(1 + counts), (len(texts), width))
+    cells, counts = np.unique(row[found] * shape[1] + cue, return_counts=True)
+    return _Sparse(*np.divmod(cells, shape[1]), np.log2(1 + counts), shape)
+
+
+def _cue_matrix(texts: pa.Array, index: KeyIndex, width: int) -> _Sparse:
+    owner, keys, _ = _features(texts)
+    return _count_cues(owner, keys, index, (len(texts), width))
 
 
 def _select_cues(examples: DataFrame, all_toxic: int, all_clean: int, max_cues: int) -> np.ndarray:
@@ -148,22 +169,18 @@ def _select_cues(examples: DataFrame, all_toxic: int, all_clean: int, max_cues:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                owner, keys = _features(batch["text"][block])
-                once = np.unique(combine(keys, owner), return_index=True)[1]
-                features, feature, texts = np.unique(keys[once], return_inverse=True, return_counts=True)
-                toxic = np.bincount(feature, batch["label"][block].to_numpy()[owner[once]]).astype(np.int64)
-                yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "clean": texts - toxic})
+                owner, keys, _ = _features(batch["text"][block])
+                _, once, repeats = np.unique(combine(keys, owner), return_index=True, return_counts=True)
+                features, feature = np.unique(keys[once], return_inverse=True)
+                cell = 2 * feature + batch["label"][block].to_numpy()[owner[once]]
+                sums = np.bincount(cell, repeats.clip(max=_MAX_REPEATS), 2 * len(features)).astype(np.int64)
+                yield pa.record_batch({"feature": features.view(np.int64), "toxic": sums[1::2], "clean": sums[::2]})
 
     counts = examples.mapInArrow(tally, "feature long, toxic long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    share = (toxic + clean) / (all_toxic + all_clean)
-    cells = [
-        (toxic, share * all_toxic),
-        (clean, share * all_clean),
-        (all_toxic - toxic, (1 - share) * all_toxic),
-        (all_clean - clean, (1 - share) * all_clean),
-    ]
+    rate = (toxic + clean) / (all_toxic + all_clean)
+    cells = ((toxic, rate * all_toxic), (clean, rate * all_clean))
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
     telling = counts.where((toxic / all_toxic >= _MIN_LIFT * clean / all_clean) & (evidence >= _MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "feature").limit(max_cues).select("feature").toArrow()
