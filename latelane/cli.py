@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -28,37 +28,50 @@ FORMATS = {"parquet": PARQUET, "csv": CSV}
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a new session unless one is given."""
-    options = vars(_parser().parse_args(arguments))
+    parser = argparse.ArgumentParser("latelane", description="Late-delivery analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    _add_file_jobs(commands)
+    _add_queries(commands, entry_points())
+    _execute(parser, arguments, spark)
+
+
+def run_queries(program: str, queries: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """The same command line for other functions of a session and an input folder."""
+    parser = argparse.ArgumentParser(program)
+    _add_queries(parser.add_subparsers(dest="command", required=True, metavar="COMMAND"), queries)
+    _execute(parser, None, None)
+
+
+def _execute(parser: argparse.ArgumentParser, arguments: Sequence[str] | None, spark: SparkSession | None) -> None:
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("latelane").setLevel(logging.INFO)
     name, run = options.pop("command"), options.pop("run")
-    run(spark or build_session(f"latelane {name}"), **options)
+    run(spark or build_session(f"{parser.prog} {name}"), **options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("latelane", description="Late-delivery analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+def _command(commands: argparse.Action, name: str, run: Callable, documented: Callable | None = None):
+    description = inspect.getdoc(documented or run).replace("%", "%%")
+    subparser = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    subparser.set_defaults(run=run)
+    return subparser
 
-    def command(name: str, run: Callable, documented: Callable) -> argparse.ArgumentParser:
-        description = inspect.getdoc(documented).replace("%", "%%")
-        subparser = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        subparser.set_defaults(run=run)
-        return subparser
 
-    cleaner = command("clean_files", _clean_files, _clean_files)
+def _add_file_jobs(commands: argparse.Action) -> None:
+    cleaner = _command(commands, "clean_files", _clean_files)
     cleaner.add_argument("path", help="a Latin-1 CSV file, or a folder of them")
     cleaner.add_argument("--out-dir", required=True)
     cleaner.add_argument("--mixed-headers", action="store_true", help="read each file by its own header")
     cleaner.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
 
-    loader = command("load_files", _load_files, _load_files)
+    loader = _command(commands, "load_files", _load_files)
     for name in load.TARGETS:
         loader.add_argument(_flag(name), metavar="CSV", help=f"the hand-off for the table {name}")
     loader.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
 
-    reporter = command("publish_loaded", _publish_loaded, _publish_loaded)
+    reporter = _command(commands, "publish_loaded", _publish_loaded)
 
-    refresher = command("files_to_dashboard", _files_to_dashboard, _files_to_dashboard)
+    refresher = _command(commands, "files_to_dashboard", _files_to_dashboard)
     refresher.add_argument("path", help="a folder of Latin-1 CSV exports, each with its own header")
     refresher.add_argument("history", help="the daily weather history, as Parquet")
 
@@ -67,16 +80,17 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--database", help="the warehouse's name in the catalog")
     for job in (loader, refresher):
         job.add_argument("--jdbc-url", help="the address of a relational database to load")
-        job.add_argument("--jdbc-properties", metavar="JSON_FILE", help="connection settings, such as user and password")
+        job.add_argument("--jdbc-properties", metavar="JSON_FILE", help="connection settings, such as the password")
+
 
-    for name, query in entry_points().items():
-        runner = command(name, partial(_run_query, query), query)
+def _add_queries(commands: argparse.Action, queries: Mapping[str, Callable[..., DataFrame]]) -> None:
+    for name, query in queries.items():
+        runner = _command(commands, name, partial(_run_query, query), query)
         runner.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             runner.add_argument(_flag(parameter.name), default=parameter.default, **_notation(parameter.default))
         runner.add_argument("--save", metavar="PATH", help="store the result instead of showing its first rows")
         runner.add_argument("--save-format", choices=FORMATS, default="parquet")
-    return parser
 
 
 def _flag(name: str) -> str:
@@ -96,9 +110,9 @@ def _notation(default: object) -> dict:
 
 
 def _run_query(
-    query: Callable[..., DataFrame], spark: SparkSession, save: str | None, save_format: str, **options
+    query: Callable[..., DataFrame], spark: SparkSession, data_dir: str, save: str | None, save_format: str, **options
 ) -> None:
-    result = query(spark, **options)
+    result = query(spark, data_dir, **options)
     if save:
         print(*publish(result, save, FORMATS[save_format]).folders())
     else:

@@ -37,7 +37,8 @@ class DelayModel:
         lines, surplus = means.attach(known), delay() - F.col("mode_delay")
         scatter = lines.agg(F.avg(surplus**2)).first()[0] or 1.0
         training, penalty = TrainingCells.of(lines, ORDER_FACTORS, surplus), scatter / TYPICAL_EFFECT_DAYS**2
-        return cls(means, AdditiveFit(training, logistic=False).adjust(training.trusted_lines(), penalty, penalty).model())
+        fit = AdditiveFit(training, logistic=False).adjust(training.trusted_lines(), penalty, intercept_penalty=penalty)
+        return cls(means, fit.model())
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """Add `mode_delay`, the plain mean of each line's mode, and its `predicted_delay`, never below 0."""

@@ -66,7 +66,8 @@ def _with_candidates(origins: DataFrame) -> DataFrame:
         return _late_on(F.col("origin") - 7 * weeks_ago + weekday)
 
     def usual(weekday: Column) -> Column:
-        return _median(F.transform(F.sequence(F.lit(1), weeks), lambda ago: count(ago, weekday))) * weeks + PROFILE_PRIOR
+        counts = F.transform(F.sequence(F.lit(1), weeks), lambda weeks_ago: count(weeks_ago, weekday))
+        return _median(counts) * weeks + PROFILE_PRIOR
 
     def week_total(weeks_ago: Column) -> Column:
         return _sum(F.transform(weekdays, lambda weekday: count(weeks_ago, weekday)))

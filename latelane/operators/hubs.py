@@ -45,7 +45,8 @@ def borrow_weather(shipments: DataFrame, history: DataFrame, cities: DataFrame,
     located = as_lookup(cities.select("order_city", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
     days = checkpoint(days.join(growing(weather), keys, "left").join(located, "order_city", "left"))
     lender = F.min(F.struct(F.col("order_city").alias("source_city"), "weather_code")).alias("lender")
-    sites = weather.join(located, "order_city").groupBy(*place).agg(lender).toDF("site_lat", "site_lon", "date", "lender")
+    sites = weather.join(located, "order_city").groupBy(*place).agg(lender)
+    sites = sites.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
     wanting = days.where(F.col("weather_code").isNull()).select(*place).dropna().distinct()
     nearest = (
         nearby_sites(wanting, sites, max_km, side=2 * chord(max_km), layer="date")

@@ -52,13 +52,14 @@ def stratified_sample(shipments: DataFrame, per_lane: int = 200, seed: int = 0)
         .join(join_side(quotas, wanted["size"]), ["lane", "late"])
         .where(quota > 0)
     )
+    copy_by_copy = Window.partitionBy(*fingerprint).orderBy("arrival")
     for attempt in count():
         share = (quota + _SPARE_DEVIATIONS * (F.sqrt(quota) + 1)) * 2**attempt / F.col("candidates")
         deadline = F.when(share < 1, -F.log1p(-share)).otherwise(float("inf"))
         drawn, found = checkpoint_measured(
             distinct.where(wait_for(F.lit(1)) <= deadline)
             .withColumn("arrival", F.explode(F.sequence(F.lit(1), F.least(copies, quota).cast("int"))))
-            .withColumn("wait", F.sum(wait_for(F.col("arrival"))).over(Window.partitionBy(*fingerprint).orderBy("arrival")))
+            .withColumn("wait", F.sum(wait_for(F.col("arrival"))).over(copy_by_copy))
             .where(wait <= deadline)
             .withColumn("place", F.row_number().over(Window.partitionBy("lane", "late").orderBy(wait, *fingerprint)))
             .where(F.col("place") <= quota)
@@ -82,7 +83,8 @@ def _quotas(shipments: DataFrame, per_lane: int, seed: int) -> DataFrame:
     rounded up or down at random, in a way that leaves every line the same chance.
     """
     lines, drawn = F.col("total_shipments"), F.least("total_shipments", F.lit(per_lane))
-    late = F.floor(drawn * F.col("late_shipments") / lines + _uniform(seed, *LANE))
+    all_late = F.col("late_shipments")
+    late = F.floor(drawn * all_late / lines + _uniform(seed, *LANE))
     return (
         tally(shipments, *LANE)
         .withColumn("late", F.explode(F.lit([True, False])))
@@ -90,7 +92,7 @@ def _quotas(shipments: DataFrame, per_lane: int, seed: int) -> DataFrame:
             F.struct(*LANE).alias("lane"),
             "late",
             F.when(F.col("late"), late).otherwise(drawn - late).alias("quota"),
-            F.when(F.col("late"), F.col("late_shipments")).otherwise(lines - F.col("late_shipments")).alias("candidates"),
+            F.when(F.col("late"), all_late).otherwise(lines - all_late).alias("candidates"),
             (lines / drawn).alias("weight"),
         )
     )

@@ -37,7 +37,8 @@ def refresh_from_files(
     """
     spark = warehouse.spark
     cleaned = clean.clean_exports(read_landed_files(spark, exports_path), out_dir, keep_typed=True)
-    tables = {"shipments": clean.typed_shipments(spark, out_dir).read(), "historical_weather": label_conditions(history)}
+    shipments = clean.typed_shipments(spark, out_dir).read()
+    tables = {"shipments": shipments, "historical_weather": label_conditions(history)}
 
     def reload(name: str) -> load.Load:
         return load.load_rows(warehouse, load.TARGETS[name], tables[name], f"{out_dir}/quarantine")
@@ -59,7 +60,9 @@ def publish_loaded(warehouse: Warehouse, out_dir: str) -> DataFrame:
     shipments = warehouse.read("shipments").withColumns({"order_month": order_month(), **stored_line_tallies()})
     names = publish_reports(shipments, warehouse.read("historical_weather"), f"{out_dir}/reports", warehouse.database)
     rows = (
-        warehouse.read(name).withColumnRenamed("shipments_in_condition", "total_shipments").withColumn("report", F.lit(name))
+        warehouse.read(name)
+        .withColumnRenamed("shipments_in_condition", "total_shipments")
+        .withColumn("report", F.lit(name))
         for name in names
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).select(*REPORT_KEYS, *REPORT_MEASURES)

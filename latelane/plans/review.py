@@ -39,7 +39,8 @@ def read_city_list(spark: SparkSession, path: str) -> DataFrame:
     cities = spark.read.options(**EDITABLE_CSV.read_options).csv(saved or path)
     if absent := [name for name in _NEEDED_COLUMNS if name not in cities.columns]:
         raise ValueError(f"The reviewed city list at {path} lacks these columns: {', '.join(absent)}.")
-    return cities.select(*(F.col(name).try_cast(GEOCODED_CITIES[name].dataType).alias(name) for name in _NEEDED_COLUMNS))
+    typed = (F.col(name).try_cast(GEOCODED_CITIES[name].dataType).alias(name) for name in _NEEDED_COLUMNS)
+    return cities.select(*typed)
 
 
 def reviewed_history(

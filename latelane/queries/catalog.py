@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +13,11 @@ from latelane.queries import cleaning, diagnostics, estimates, places, reports,
 TOPICS = (reports, diagnostics, cleaning, places, weather, storage, streams, estimates)
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(topics: Sequence[ModuleType] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the topic modules, in the order in which they are written."""
     return {
         name: function
-        for topic in TOPICS
+        for topic in topics
         for name, function in vars(topic).items()
         if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
     }

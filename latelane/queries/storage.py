@@ -55,7 +55,8 @@ def table_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def conform_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the raw records and make them the rows of the warehouse's `shipment_records`; misfits are quarantined."""
     records = clean_records(spread(read_input(spark, data_dir, "raw_shipments")), SHIPMENT_RECORDS)
-    return _load(load.Target("shipment_records", SHIPMENT_RECORDS, load.RELOAD), checkpoint_as_parquet(records), out_dir)
+    target = load.Target("shipment_records", SHIPMENT_RECORDS, load.RELOAD)
+    return _load(target, checkpoint_as_parquet(records), out_dir)
 
 
 def csv_sink_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

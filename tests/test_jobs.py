@@ -133,7 +133,8 @@ def test_the_daily_append_takes_answers_that_appear_late_and_completes_a_stopped
     def run(*answers):
         return weather_log.append_hub_weather(frame(spark, "current_responses", answers), hubs, str(tmp_path))
 
-    first, failure, equal, earlier = live_answer(1, 5), live_answer(2, 5, status=500), live_answer(3, 5), live_answer(4, 2)
+    first, failure = live_answer(1, 5), live_answer(2, 5, status=500)
+    equal, earlier = live_answer(3, 5), live_answer(4, 2)
     run(first, failure)
     with stopped_at("hub_weather"):
         run(first, failure, equal)
@@ -172,7 +173,7 @@ def test_a_load_parses_its_file_once(spark, tmp_path, monkeypatch):
     (tmp_path / "lines.csv").write_text(f"order_id,market\n1,fits\n2,{'x' * 51}\n")
     parsed, conform = spark.sparkContext.accumulator(0), load.conform
     seen = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()
-    monkeypatch.setattr(load, "conform", lambda records, *rest, **options: conform(records.where(seen()), *rest, **options))
+    monkeypatch.setattr(load, "conform", lambda rows, schema, fractions: conform(rows.where(seen()), schema, fractions))
     store = Warehouse(spark, str(tmp_path / "tables"))
     loads = load.load_all(store, {"shipments": str(tmp_path / "lines.csv")}, str(tmp_path / "quarantine"))
     assert loads[0] == load.Load("shipments", "reload", 1, 1) and parsed.value == 2

@@ -144,7 +144,8 @@ def test_a_hot_city_day_is_split_among_tasks_in_the_weather_join(spark, monkeypa
     small_limits = spark.newSession()
     for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
         small_limits.conf.set(f"spark.sql.adaptive.{setting}", "10k")
-    rows = [{"order_id": n, "order_city": str(n % 50 * (n % 3 == 0)), ORDERED_AT: datetime(2024, 1, 1)} for n in range(30_000)]
+    day = {ORDERED_AT: datetime(2024, 1, 1)}
+    rows = [{"order_id": n, "order_city": str(n % 50 * (n % 3 == 0)), **day} for n in range(30_000)]
     days = [{"order_city": str(city), "date": date(2024, 1, 1)} for city in range(50)]
     lines, history = frame(small_limits, "shipments", rows), frame(small_limits, "historical_weather", days)
     joined = weather_effects.join_weather(lines, history)
