@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latelane.cli import run_queries
 from latelane.llm import line_templates, packing, quality, secret_scan, simhash
-from latelane.llm.queries import PACKING_TOKENIZER, read_table, tokenizer_file, training_labels
+from latelane.llm.inputs import PACKING_TOKENIZER, read_documents, read_table, tokenizer_file, training_labels
 from latelane.scaling import checkpoint_as_parquet
 
 
@@ -58,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = checkpoint_as_parquet(stage(spark, docs, sf_dir))
     return docs
@@ -68,3 +69,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+
+
+if __name__ == "__main__":
+    run_queries("corpus_pipeline", {"run": run})

@@ -138,5 +138,6 @@ def _tabulate(states: list[_State], longest: int) -> Automaton:
             successor[place, list(state.successors)] = [number[other] for other in state.successors.values()]
         counts = _count_vector(state)
         classes, members = np.bincount(_CLASS_OF, counts) + _CLASS_PRIOR, counts + _MEMBER_PRIOR
-        log_probability[place] = np.log2(members * (classes / classes.sum() / np.bincount(_CLASS_OF, members))[_CLASS_OF])
+        per_member = classes / classes.sum() / np.bincount(_CLASS_OF, members)
+        log_probability[place] = np.log2(members * per_member[_CLASS_OF])
     return Automaton(successor, log_probability, longest)

@@ -52,7 +52,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, bin
             level = slice(width - 1, 2 * width - 1)
             feature[tree, level], threshold[tree, level] = column, cuts[column, last_bin]
             node = 2 * node + (binned[column[node], everyone] > last_bin[node])
-        leaf[tree] = -rate * np.bincount(node, gradient, 2**depth) / (np.bincount(node, hessian, 2**depth) + _L2_PENALTY)
+        gradients, hessians = (np.bincount(node, values, 2**depth) for values in (gradient, hessian))
+        leaf[tree] = -rate * gradients / (hessians + _L2_PENALTY)
         logits += leaf[tree, node]
     return Forest(base, feature, threshold, leaf)
 

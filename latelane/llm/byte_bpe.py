@@ -15,15 +15,16 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from latelane.llm.arrays import lists, offsets_of
-from latelane.llm.chunks import BYTE_CHARACTERS, ENCODING_BLOCK_BYTES, SPLIT_PATTERN, ChunkEncoder, as_piece
+from latelane.llm.chunks import BYTE_CHARACTERS, ENCODING_BLOCK_BYTES, SPLIT_PATTERN, ChunkEncoder, as_piece, is_word
 from latelane.llm.frames import free_name
-from latelane.llm.texts import per_text
+from latelane.llm.texts import per_text_with_setup
 
 # SentencePiece insists on a piece for unknown input. No byte maps to this one, so it is never produced.
 _UNKNOWN_PIECE = "\N{DOUBLE QUESTION MARK}"
@@ -66,7 +67,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     A null or empty text has no ids. Only `text` is read and nothing is shuffled, so null ids and
     repeated rows pass through, and no rows give no rows.
     """
-    return docs.withColumn("ids", per_text(lambda: _Codec(model).encode, "array<int>", ENCODING_BLOCK_BYTES))
+    ids = per_text_with_setup(lambda: _Codec(model).encode, "array<int>", ENCODING_BLOCK_BYTES)
+    return docs.withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:
@@ -94,8 +96,8 @@ def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
         return both
 
     trip = free_name(docs, "trip")
-    done = docs.withColumn(trip, per_text(start, "struct<ids:array<int>,decoded:binary>", ENCODING_BLOCK_BYTES))
-    return done.withColumns({name: F.col(trip)[name] for name in ("ids", "decoded")}).drop(trip)
+    made = per_text_with_setup(start, "struct<ids:array<int>,decoded:binary>", ENCODING_BLOCK_BYTES)
+    return docs.withColumn(trip, made).withColumns({name: F.col(trip)[name] for name in ("ids", "decoded")}).drop(trip)
 
 
 class _Codec:
@@ -107,10 +109,12 @@ class _Codec:
         to_bytes = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
         self._tokens = pa.array([codecs.charmap_encode(piece, "strict", to_bytes)[0] for piece in pieces], pa.binary())
         self._whole = {piece: [rank] for rank, piece in enumerate(pieces)}
+        # This engine agrees with tiktoken's on which code points are letters and numbers; Python's engines do not.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self.encode = ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, chunks))
+        matches = [[chunk] if is_word(chunk) else [match for match, _ in self._split(chunk)] for chunk in chunks]
         pre_tokens = [as_piece(match.encode()) for own in matches for match in own]
         merged = self._processor.encode(pre_tokens, num_threads=1)
         # A pre-token that is itself a token stays whole, even if no order of merges leads to it.

@@ -35,6 +35,11 @@ def as_piece(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", BYTE_CHARACTERS)[0]
 
 
+def is_word(chunk: str) -> bool:
+    """Whether a chunk is letters after at most one space, and so a single match that needs no splitting."""
+    return chunk.removeprefix(" ").isalpha()
+
+
 class ChunkEncoder:
     """Turns blocks of texts into lists of ids, calling `encode` only on chunks that it does not remember.
 

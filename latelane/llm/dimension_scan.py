@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from latelane.functions.json_values import constant
 from latelane.llm.arrays import lists, ranges, slices
-from latelane.llm.vectors import as_matrix, hash_sample, one_per_id, unit
+from latelane.llm.frames import hash_sample
+from latelane.llm.vectors import as_matrix, one_per_id, unit
 from latelane.scaling import as_lookup, checkpoint, checkpoint_as_parquet, checkpoint_measured
 
 _LOG = logging.getLogger(__name__)
@@ -85,7 +86,8 @@ def build_index(embeddings: DataFrame, block_width: int = 16, max_sample: int =
 
     def place(embedding: pa.Array) -> pa.Array:
         rotated = codebook.rotate(embedding)
-        columns = [codebook.nearest_lists(rotated, 1).ravel(), *(_as_lists(rotated[:, part]) for part in parts.values())]
+        blocks = [_as_lists(rotated[:, part]) for part in parts.values()]
+        columns = [codebook.nearest_lists(rotated, 1).ravel(), *blocks]
         return pa.StructArray.from_arrays(columns, ["list", *parts])
 
     placed = F.arrow_udf(place, ", ".join(["list int", *(f"{name} array<float>" for name in parts)]))("embedding")
@@ -228,7 +230,8 @@ def _scan(queries: pa.Table, candidates: pa.Table, codebook: Codebook, k: int, c
     asked = np.hsplit(codebook.rotate(queries["embedding"]), np.cumsum([block.shape[1] for block in blocks[:-1]]))
     best = _Best(queries, k, queries["floor"].to_numpy())
     for part in slices(len(candidates), _CANDIDATES_AT_ONCE):
-        best.offer(candidates[part], surviving_distances(asked, [b[part] for b in blocks], 2 - 2 * best.floors, caution))
+        offered = [block[part] for block in blocks]
+        best.offer(candidates[part], surviving_distances(asked, offered, 2 - 2 * best.floors, caution))
     return best.hits()
 
 

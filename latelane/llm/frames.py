@@ -24,19 +24,27 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", F.xxhash64("text").alias("digest"))
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """The at most `size` rows whose unique `key` has the smallest hashes.
+
+    A filter first leaves about twice as many, so the task that picks them sees no more however large `rows` is.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 1)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot <= share * 2.0**63).orderBy(lot, key).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The `text` and `label` of at most `max_examples` labelled documents, drawn by a hash of their ids.
 
     `labels` has `doc_id` and `label`. Null ids and labels other than 0 and 1 are ignored, as is an id
     that has both labels. An id with several texts gives one example, its smallest text.
     """
-    chosen = (
+    agreed = (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("largest"))
         .where(F.col("label") == F.col("largest"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(hash_sample(agreed, "doc_id", max_examples)), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min(whole_text()).alias("text")).select("text", "label")

@@ -48,7 +48,7 @@ def drop_recurring_lines(
     """
     if min_documents < 2 or leading_tokens < 1 or max_fields < 1 or not 0 < similarity <= 1:
         raise ValueError("Templates need 2 or more documents, a leading token, a field and a similarity in (0, 1].")
-    parsed = per_text(lambda: lambda texts: _parse(texts, leading_tokens, max_fields), _PARSED_LINES)
+    parsed = per_text(lambda texts: _parse(texts, leading_tokens, max_fields), _PARSED_LINES)
     lines = docs.select(document_key().alias("key"), parsed.alias("lines")).select("key", F.inline("lines"))
     lines = checkpoint_as_parquet(lines)
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
@@ -101,7 +101,9 @@ def _parse(texts: pa.Array, leading_tokens: int, max_fields: int) -> pa.Array:
 
 def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
     """The `template` of each `shape` that shares enough fields with other documents for it to recur."""
-    shapes = lines.groupBy("shape", "leaf", "fields").agg(F.count_distinct("key.digest").alias("texts"))
+    # Grouping by the leaf as such would keep adaptive execution from splitting a huge leaf in the join before.
+    shapes = lines.groupBy("shape", F.struct("leaf", "fields").alias("parts"))
+    shapes = shapes.agg(F.count_distinct("key.digest").alias("texts")).select("shape", "parts.*", "texts")
     # The leaf itself counts as one more field, which all its lines share.
     needed = (1 + F.ceil(F.size("fields") * similarity)).cast("int").alias("needed")
     fields = (

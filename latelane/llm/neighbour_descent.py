@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from latelane.llm.arrays import lists, slices, stars
 from latelane.llm.crowds import count_crowd_links
-from latelane.llm.vectors import as_matrix, by_length, hash_sample, one_per_id, unit
+from latelane.llm.frames import hash_sample
+from latelane.llm.vectors import as_matrix, by_length, one_per_id, unit
 from latelane.operators.components import smallest_connected
 from latelane.scaling import as_lookup, checkpoint, checkpoint_as_parquet, growing
 
@@ -33,7 +34,7 @@ _LOG = logging.getLogger(__name__)
 
 _PROPOSAL = {"node": pa.int64(), "other": pa.int64(), "cosine": pa.float64(), "bridge": pa.bool_()}
 _PROPOSAL_SCHEMA = "node long, other long, cosine double, bridge boolean"
-# A larger meeting, such as a leaf full of near copies, is divided at random.
+# No meeting is much larger than this many leaves.
 _MEETING_LEAVES = 4
 # The descent has settled when a step adds less than this share of the links.
 _SETTLED = 0.001
@@ -75,10 +76,12 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     block = F.xxhash64("label", F.size("embedding"))
     digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(f"half_{half}") for half in (0, 1)))
     vectors = checkpoint_as_parquet(vectors.select("vec_id", "embedding", block.alias("block"), digest.alias("digest")))
-    nodes = vectors.groupBy("digest", "block", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    copies = vectors.groupBy("digest", "block", "embedding")
+    nodes = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = checkpoint_as_parquet(nodes)
     graph, bridges, recall = _refine(nodes.select("node", "block", "embedding"), descent)
-    grouped = vectors.select("vec_id", "digest").join(as_lookup(_linked_nodes(nodes, graph, bridges, descent)), "digest")
+    linked = as_lookup(_linked_nodes(nodes, graph, bridges, descent))
+    grouped = vectors.select("vec_id", "digest").join(linked, "digest")
     ids = embeddings.select(F.col("vec_id").cast("long")).distinct()
     component = F.coalesce("root", "vec_id")
     return ids.join(growing(grouped), "vec_id", "left").select(
@@ -98,9 +101,9 @@ def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, f
     """
     graph, bridges = None, []
     for start in range(descent.max_restarts + 1):
-        members = _leaves(nodes, descent, start)
+        members = _divided(_leaves(nodes, descent, start), descent, salt=start)
         for step in range(descent.max_steps + 1):
-            proposals = checkpoint_as_parquet(_meet(members, descent, salt=len(bridges)))
+            proposals = checkpoint_as_parquet(_meet(members, descent))
             bridges.append(proposals.where("bridge").select("node", "other"))
             graph = checkpoint_as_parquet(_merge(graph, proposals.where(~F.col("bridge")), descent))
             links = _entries(graph.where(~_saturated(descent))).where(F.col("cosine") >= descent.threshold)
@@ -108,7 +111,7 @@ def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, f
             _LOG.info("Start %d, step %d: %d of %d listed links are new.", start, step, new, total)
             if step and new <= _SETTLED * total:
                 break
-            members = _neighbourhoods(nodes, graph, descent)
+            members = _with_state(_divided(_neighbourhoods(graph, descent), descent, salt=step), nodes, graph)
         recall = _audit(nodes, graph, descent, start)
         if recall >= descent.target_recall:
             break
@@ -139,25 +142,34 @@ def _leaves(nodes: DataFrame, descent: Descent, start: int) -> DataFrame:
     return leaves.select(meeting, "node", F.lit(True).alias("fresh"), "embedding", *no_list)
 
 
-def _neighbourhoods(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+def _neighbourhoods(graph: DataFrame, descent: Descent) -> DataFrame:
     """Meetings of each pivot's neighbours and of those whose neighbour it is.
 
     A saturated list has nothing to gain, so it only introduces its nearest few.
     """
     near = F.when(_saturated(descent), F.slice("near", 1, descent.neighbours)).otherwise(F.col("near"))
-    ends = [F.struct(F.col(a).alias("meeting"), F.col(b).alias("node")) for a, b in (("node", "other"), ("other", "node"))]
-    invited = _entries(graph.withColumn("near", near)).select(F.inline(F.array(*ends)), "fresh")
-    invited = invited.groupBy("meeting", "node").agg(F.max("fresh").alias("fresh"))
+    both_ways = (("node", "other"), ("other", "node"))
+    ends = F.array(*(F.struct(F.col(a).alias("meeting"), F.col(b).alias("node")) for a, b in both_ways))
+    invited = _entries(graph.withColumn("near", near)).select(F.inline(ends), "fresh")
+    return invited.groupBy("meeting", "node").agg(F.max("fresh").alias("fresh"))
+
+
+def _with_state(members: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
+    """Add each member's vector, the `bar` of its list and the nodes that are `known` to it."""
     states = nodes.join(growing(graph), "node").select("node", "embedding", "bar", F.col("near.other").alias("known"))
-    return invited.join(growing(states), "node")
+    return members.join(growing(states), "node")
 
 
-def _meet(members: DataFrame, descent: Descent, salt: int) -> DataFrame:
-    """Compare the members of each `meeting`, and propose the pairs that would improve a list."""
-    largest = _MEETING_LEAVES * descent.leaf_size
-    large = members.groupBy("meeting").agg(F.ceil(F.count("*") / largest).alias("parts")).where(F.col("parts") > 1)
+def _divided(members: DataFrame, descent: Descent, salt: int) -> DataFrame:
+    """Divide large meetings at random, such as a leaf full of near copies or the crowd around a hub."""
+    parts = F.ceil(F.count("*") / (_MEETING_LEAVES * descent.leaf_size)).alias("parts")
+    large = as_lookup(members.groupBy("meeting").agg(parts).where(F.col("parts") > 1))
     part = F.pmod(F.xxhash64("meeting", "node", F.lit(salt)), "parts")
-    members = members.join(as_lookup(large), "meeting", "left").withColumn("meeting", F.xxhash64("meeting", part))
+    return members.join(large, "meeting", "left").withColumn("meeting", F.xxhash64("meeting", part)).drop("parts")
+
+
+def _meet(members: DataFrame, descent: Descent) -> DataFrame:
+    """Compare the members of each `meeting`, and propose the pairs that would improve a list."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for whole in _whole_meetings(batches) for rows in by_length(whole)):
@@ -165,7 +177,7 @@ def _meet(members: DataFrame, descent: Descent, salt: int) -> DataFrame:
             if found:
                 yield pa.record_batch(list(map(np.concatenate, zip(*found))), pa.schema(_PROPOSAL))
 
-    gathered = members.drop("parts").repartition("meeting").sortWithinPartitions("meeting", "node")
+    gathered = members.repartition("meeting").sortWithinPartitions("meeting", "node")
     return gathered.mapInArrow(compare, _PROPOSAL_SCHEMA)
 
 
@@ -250,7 +262,8 @@ def _audit(nodes: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> f
                     counts = (linked & (probe[:, None] != node[members[part]])).sum(axis=1)
                     yield pa.record_batch({"node": probe[counts > 0], "actual": counts[counts > 0]})
 
-    actual = nodes.mapInArrow(count_links, "node long, actual long").groupBy("node").agg(F.sum("actual").alias("actual"))
+    counted = nodes.mapInArrow(count_links, "node long, actual long")
+    actual = counted.groupBy("node").agg(F.sum("actual").alias("actual"))
     listed = F.zeroifnull("links") / F.least("actual", F.lit(descent.max_neighbours))
     recall = actual.join(growing(graph.where(F.col("links") > 0)), "node", "left").agg(F.avg(listed)).first()[0]
     return 1.0 if recall is None else recall

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelane.llm.arrays import lists, offsets_of
-from latelane.llm.chunks import ENCODING_BLOCK_BYTES, ChunkEncoder, as_piece
-from latelane.llm.texts import per_text
+from latelane.llm.chunks import ENCODING_BLOCK_BYTES, ChunkEncoder, as_piece, is_word
+from latelane.llm.texts import per_text_with_setup
 from latelane.scaling import as_lookup, checkpoint_as_parquet
 
 SEQUENCE_TOKENS = 2048
@@ -61,7 +61,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
         encode = start_encoder()
         return lambda texts: _cut(encode(texts), capacity, end_id)
 
-    pieces = per_text(start, "array<struct<start:long,length:long,ids:binary>>", ENCODING_BLOCK_BYTES)
+    pieces = per_text_with_setup(start, "array<struct<start:long,length:long,ids:binary>>", ENCODING_BLOCK_BYTES)
     listed = docs.select("doc_id", pieces.alias("pieces"))
     return listed.select("doc_id", F.posexplode("pieces").alias("piece", "cut")).select("doc_id", "piece", "cut.*")
 
@@ -161,8 +161,8 @@ def _encoder_factory(definition: str) -> Callable[[], Callable[[pa.Array], pa.Li
             return tokenizer.encode(text, add_special_tokens=False).ids
 
         def chunk_ids(chunk: str) -> list[int]:
-            # A single word needs no splitting, and the model alone takes a third of the time.
-            if chunk.removeprefix(" ").isalpha():
+            # The model alone takes a third of the whole tokenizer's time.
+            if is_word(chunk):
                 return [token.id for token in merge(as_piece(chunk.encode()))]
             return text_ids(chunk)
 

@@ -50,7 +50,7 @@ def fit_quality_model(
         matrix = _matrix(texts)
         return lists(matrix.ravel(), np.arange(len(texts) + 1) * matrix.shape[1])
 
-    described = per_text(lambda: statistics, "array<double>").alias("statistics")
+    described = per_text(statistics, "array<double>").alias("statistics")
     examples = labelled_sample(docs, labels, max_examples).select("label", described).toArrow()
     width = _matrix(pa.array([""])).shape[1]
     rows = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, width)
@@ -66,7 +66,7 @@ def score_quality(docs: DataFrame, model: Forest, output: str = "score") -> Data
     A null text scores as the empty one, whose statistics are all 0. Only `text` is read, so null ids
     and repeated rows are scored like any other, equal texts tie, and no rows give no rows.
     """
-    return docs.withColumn(output, per_text(lambda: lambda texts: model.probabilities(_matrix(texts)), "double"))
+    return docs.withColumn(output, per_text(lambda texts: model.probabilities(_matrix(texts)), "double"))
 
 
 def keep_good_documents(docs: DataFrame, model: Forest, threshold: float = KEEP_THRESHOLD) -> DataFrame:

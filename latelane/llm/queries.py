@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,41 +17,27 @@ from latelane.llm import (
     simhash,
     toxicity,
 )
-
-PACKING_TOKENIZER = "byte_bpe_50k.json"
-ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """`documents`, `labels` or `embeddings`, from `<data_dir>/<table>.parquet`."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def held_out() -> Column:
-    """Whether a document is in the fifth whose labels no model learns from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-
-
-def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """One column of `labels` as `label`, without the held-out documents."""
-    return read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(column).alias("label"))
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a vocabulary file in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+from latelane.llm.inputs import (
+    ENCODING_RANKS,
+    PACKING_TOKENIZER,
+    held_out,
+    read_documents,
+    read_table,
+    tokenizer_file,
+    training_labels,
+)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """How likely each document is to be toxic, by a model that is trained not to blame mentions of a group."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
     return _predictions(toxicity.score_toxicity(docs, model), threshold)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = quality.KEEP_THRESHOLD) -> DataFrame:
     """How likely each document is to be good prose, by boosted trees over its statistics."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = quality.fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
     return _predictions(quality.score_quality(docs, model), threshold)
 
@@ -65,13 +49,13 @@ def simhash_near_duplicates(
     max_distance: int = simhash.MAX_DISTANCE,
 ) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near duplicates."""
-    groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle_words, max_distance)
+    groups = simhash.simhash_groups(read_documents(spark, data_dir), shingle_words, max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, min_documents: int = 5) -> DataFrame:
     """Each document's text without the lines whose template recurs across documents, and which those were."""
-    cleaned = line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"), min_documents)
+    cleaned = line_templates.drop_recurring_lines(read_documents(spark, data_dir), min_documents)
     return cleaned.select(
         "doc_id",
         "text",
@@ -105,7 +89,7 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, capacity: int = packing.SEQUENCE_TOKENS, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The training sequence and offset of every piece of every document, with a checksum of its ids."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), capacity)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
@@ -113,7 +97,7 @@ def packed_sequences(
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     model = byte_bpe.load_model(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
-    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), model).select(
+    return byte_bpe.round_trip(read_documents(spark, data_dir), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -130,7 +114,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = secret_scan.find_secrets(docs, secret_scan.infer_formats(secret_scan.rule_matches(docs)))
     by_rule = F.filter("secrets", lambda span: span["kind"] != secret_scan.INFERRED)
     return found.select(

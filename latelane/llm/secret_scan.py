@@ -56,7 +56,7 @@ def rule_matches(docs: DataFrame) -> DataFrame:
             found[row].append((kind, match["secret"]))
         return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "secret": pa.string()})))
 
-    listed = per_text(lambda: matches, "array<struct<kind:string,secret:string>>")
+    listed = per_text(matches, "array<struct<kind:string,secret:string>>")
     return docs.select(listed.alias("matches")).select(F.inline("matches"))
 
 
@@ -97,7 +97,7 @@ def find_secrets(
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array(_scan(texts, formats, min_length, min_bits), pa.list_(span))
 
-    return docs.withColumn("secrets", per_text(lambda: spans, _SPANS))
+    return docs.withColumn("secrets", per_text(spans, _SPANS))
 
 
 def redact_secrets(
@@ -116,7 +116,7 @@ def redact_secrets(
                 changed[row] = _blanked(texts[row].as_py(), spans, placeholder)
         return pa.array(changed, pa.string())
 
-    return docs.withColumn("text", F.coalesce(per_text(lambda: redact, "string"), "text"))
+    return docs.withColumn("text", F.coalesce(per_text(redact, "string"), "text"))
 
 
 def _blanked(text: str, spans: list[tuple], placeholder: str) -> str:
@@ -169,10 +169,11 @@ def _format_bits(
     best = np.full(len(starts), -np.inf)
     for automaton in formats.values():
         np.maximum(best, automaton.log_likelihoods(symbols, starts, ends), out=best)
-    sort_of = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in ALPHABET], np.uint8)
+    sort_of = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in ALPHABET])
     step_bits = np.log2(np.array(_PLAIN_TEXT) / np.bincount(sort_of))
     lengths = ends - starts
     places, offsets = ranges(starts, lengths), offsets_of(lengths)
     before, after = (sort_of.take(symbols[place], mode="clip") for place in (places - 1, places))
     # Plain text pays for its length too: the chance of ending after n characters falls with n squared.
-    return best - part_sums(step_bits[before, after], offsets, np.float64) + np.log2(lengths * (lengths + 1) / MIN_LENGTH)
+    length_bits = np.log2(MIN_LENGTH / (lengths * (lengths + 1)))
+    return best - part_sums(step_bits[before, after], offsets, np.float64) - length_bits

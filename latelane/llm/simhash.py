@@ -90,7 +90,8 @@ def drop_near_duplicates(
     )
     verdicts, measured = checkpoint_measured(verdicts, size=F.sum(row_bytes(verdicts)), repeated=F.count_if("stays"))
     key, stays = free_name(docs, "key"), free_name(docs, "stays")
-    judged = docs.withColumn(key, document_key()).join(join_side(verdicts.toDF(key, stays), measured["size"]), key, "left")
+    verdicts = join_side(verdicts.toDF(key, stays), measured["size"])
+    judged = docs.withColumn(key, document_key()).join(verdicts, key, "left")
     kept = judged.where(F.col(stays).isNull())
     if measured["repeated"]:
         row = F.struct("*")
@@ -110,10 +111,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_varian
         return np.array(found, np.uint64).view(np.int64)
 
     printed = checkpoint_as_parquet(
-        docs.select(document_key().alias("key"), per_text(lambda: fingerprints, "long").alias("fingerprint"))
+        docs.select(document_key().alias("key"), per_text(fingerprints, "long").alias("fingerprint"))
     )
     distinct, measured = checkpoint_measured(
-        printed.groupBy("fingerprint").agg(F.min("key").alias("first")), count=F.count("*")
+        printed.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows")), count=F.count("*")
     )
     bundles = _bundles(distinct.select("fingerprint"), measured["count"], (max_distance + 1) // 2, cell_variants)
     links = bundles.groupBy("depth", "cell").applyInArrow(
@@ -124,8 +125,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_varian
     def rooted(rows: DataFrame) -> DataFrame:
         return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
-    keepers = rooted(distinct).groupBy("root").agg(F.min("first").alias("keeper"))
-    return rooted(printed).join(as_lookup(keepers), "root").select("key", "fingerprint", "keeper")
+    groups = rooted(distinct).groupBy("root").agg(F.min("first").alias("keeper"), F.sum("rows").alias("rows"))
+    grouped = rooted(printed).join(as_lookup(groups.where(F.col("rows") > 1)), "root", "left")
+    return grouped.select("key", "fingerprint", F.coalesce("keeper", "key").alias("keeper"))
 
 
 def _bundles(fingerprints: DataFrame, count: int, reach: int, cell_variants: int) -> DataFrame:

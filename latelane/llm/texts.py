@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -50,8 +49,13 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def per_text(start: Callable[[], Callable], returns: str, block_bytes: int = BLOCK_BYTES) -> Column:
-    """A column computed from `whole_text`. Each task calls `start` once for its function of a block of texts."""
+def per_text(compute: Callable[[pa.Array], pa.Array | np.ndarray], returns: str) -> Column:
+    """The column that `compute` makes of `whole_text`, one block of texts at a time."""
+    return per_text_with_setup(lambda: compute, returns)
+
+
+def per_text_with_setup(start: Callable[[], Callable], returns: str, block_bytes: int = BLOCK_BYTES) -> Column:
+    """`per_text` for a function that is costly to prepare: each task calls `start` once to get it."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
@@ -71,13 +75,16 @@ class Characters:
         strings = texts.to_pylist()
         self.codes = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), np.uint32)
         self.offsets = offsets_of([len(string) + 1 for string in strings])
+        self.kinds = _KINDS.take(self.codes, mode="clip")
+        self._polynomial = None
 
-    @cached_property
-    def kinds(self) -> np.ndarray:
-        return _KINDS.take(self.codes, mode="clip")
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each span's content, in constant time per span once the first call has summed the block."""
+        self._polynomial = self._polynomial or self._running_sums()
+        sums, inverse_powers = self._polynomial
+        return mix((sums[ends] - sums[starts]) * inverse_powers[starts])
 
-    @cached_property
-    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
+    def _running_sums(self) -> tuple[np.ndarray, np.ndarray]:
         powers = np.full(len(self.codes) + 1, GOLDEN, np.uint64)
         np.cumprod(powers, out=powers)
         sums = np.zeros_like(powers)
@@ -85,11 +92,6 @@ class Characters:
         powers *= np.uint64(pow(GOLDEN, -len(powers), 1 << 64))
         return np.cumsum(sums, out=sums), powers[::-1]
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each span's content, in constant time per span."""
-        sums, inverse_powers = self._polynomial
-        return mix((sums[ends] - sums[starts]) * inverse_powers[starts])
-
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that each of the ascending positions lies in."""
         counts = np.diff(np.searchsorted(positions, self.offsets))

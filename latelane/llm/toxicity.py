@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from latelane.llm.arrays import KeyIndex, combine, lists, offsets_of, ranges, runs, sigmoid
 from latelane.llm.counterfactuals import IDENTITY_TERMS, IdentitySwapper
 from latelane.llm.frames import labelled_sample
-from latelane.llm.texts import DIGIT, Characters, blocks, per_text
+from latelane.llm.texts import DIGIT, Characters, blocks, per_text_with_setup
 from latelane.scaling import checkpoint_measured
 
 # Word beginnings of these lengths stand in for stems, so that an unseen inflection is still recognised.
@@ -125,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
 
         return score
 
-    return docs.withColumn(output, per_text(start, "double"))
+    return docs.withColumn(output, per_text_with_setup(start, "double"))
 
 
 def _features(texts: pa.Array, passage_words: int = 2**62) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

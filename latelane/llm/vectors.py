@@ -20,7 +20,7 @@ def usable(vector: Column) -> Column:
 
 
 def one_per_id(embeddings: DataFrame, *columns: str) -> DataFrame:
-    """`vec_id`, `embedding` and `columns` of the rows with an id and a usable vector; of a repeated id, the smallest."""
+    """`vec_id`, `embedding` and `columns` of the rows with an id and a usable vector; per id only the smallest."""
     rows = embeddings.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     smallest = F.min(F.struct("embedding", *columns)).alias("row")
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(smallest).select("vec_id", "row.*")
@@ -41,8 +41,3 @@ def by_length(batch: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.
     """The rows whose `embedding` has each length that occurs, in their order."""
     lengths = pc.list_value_length(batch["embedding"])
     return (batch.filter(pc.equal(lengths, length)) for length in pc.unique(lengths))
-
-
-def hash_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
-    """At most `size` rows, chosen by a hash of their unique `key`."""
-    return rows.orderBy(F.xxhash64(key, F.lit(seed)), key).limit(size)

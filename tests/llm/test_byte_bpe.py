@@ -1,6 +1,5 @@
 import base64
 import hashlib
-import unicodedata
 from collections import Counter
 from pathlib import Path
 
@@ -10,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from latelane.llm import byte_bpe, chunks, queries
+from latelane.llm import byte_bpe, chunks, inputs, queries
 from tests.llm import corpus
 
 TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0  　'.,-_aZé1²語🙂́", "'s", "'ll", " the", "  ", "à", "Å"]
@@ -18,7 +17,7 @@ TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0  　'.,-_aZé1²語🙂́", "'s",
 
 @pytest.fixture(scope="module")
 def model():
-    return byte_bpe.load_model(queries.tokenizer_file(queries.ENCODING_RANKS))
+    return byte_bpe.load_model(inputs.tokenizer_file(inputs.ENCODING_RANKS))
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +27,10 @@ def codec(model):
 
 @pytest.fixture(scope="module")
 def expected_ids():
-    lines = Path(queries.tokenizer_file(queries.ENCODING_RANKS)).read_bytes().splitlines()
+    lines = Path(inputs.tokenizer_file(inputs.ENCODING_RANKS)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("own", pat_str=chunks.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("own", pat_str=chunks.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @settings(max_examples=400, deadline=None)
@@ -41,9 +41,9 @@ def test_ids_equal_those_of_tiktoken_around_every_kind_of_cut(codec, expected_id
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-def test_every_assigned_character_of_the_basic_plane_is_split_alike(codec, expected_ids):
-    assigned = [c for c in map(chr, range(0x10000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
-    texts = [f"a{character}'s {character} 1{character}'t" for character in assigned]
+def test_characters_of_all_scripts_are_split_alike_even_if_newly_assigned(codec, expected_ids):
+    characters = map(chr, [*range(0x3400), *range(0xA000, 0xAC00), *range(0xF900, 0x34000, 11)])
+    texts = [f"a{character}'s {character} 1{character}'t" for character in characters]
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
@@ -80,5 +80,5 @@ def test_the_query_gives_the_digests_of_tiktoken(spark, small_dir, expected_ids)
         ids = expected_ids(text)
         return len(ids), *(hashlib.sha256(own.encode()).hexdigest() for own in (",".join(map(str, ids)), text))
 
-    expected = [(row.doc_id, *digests(row.text)) for row in queries.read_table(spark, small_dir, "documents").collect()]
+    expected = [(row.doc_id, *digests(row.text)) for row in inputs.read_table(spark, small_dir, "documents").collect()]
     assert sorted(map(tuple, queries.byte_bpe_round_trip(spark, small_dir).collect())) == sorted(expected)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from latelane.llm import queries
+from latelane.llm import inputs
 from latelane.scaling import checkpoint_as_parquet
 from tests.llm import corpus
 
@@ -20,8 +20,8 @@ def through_stages(spark, docs, folder):
 
 @pytest.fixture(scope="module")
 def articles(spark, medium_dir):
-    good = queries.read_table(spark, medium_dir, "labels").where("quality = 1")
-    docs = queries.read_table(spark, medium_dir, "documents").join(good, "doc_id", "semi")
+    good = inputs.read_table(spark, medium_dir, "labels").where("quality = 1")
+    docs = inputs.read_table(spark, medium_dir, "documents").join(good, "doc_id", "semi")
     return [row.text for row in docs.where("n_chars between 3000 and 6000").orderBy("doc_id").take(9)]
 
 
@@ -48,7 +48,7 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, small_dir)
 
 
 def test_no_documents_give_no_pieces(spark, small_dir):
-    docs = queries.read_table(spark, small_dir, "documents").limit(0)
+    docs = inputs.read_table(spark, small_dir, "documents").limit(0)
     assert [result.count() for result in through_stages(spark, docs, small_dir).values()] == [0] * 5
 
 

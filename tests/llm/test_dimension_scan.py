@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from latelane.llm import queries
+from latelane.llm import inputs, queries
 from latelane.llm.dimension_scan import build_index, search, surviving_distances
 from latelane.llm.vectors import unit
 from tests.llm import corpus
@@ -19,7 +19,7 @@ def recall_of(found, vectors, asked, k=5):
 
 def test_the_query_reaches_its_recall_and_reports_it(spark, sample_root):
     folder = str(sample_root / "sf0.1")
-    vectors = np.stack(queries.read_table(spark, folder, "embeddings").orderBy("vec_id").toPandas().embedding)
+    vectors = np.stack(inputs.read_table(spark, folder, "embeddings").orderBy("vec_id").toPandas().embedding)
     found = queries.nearest_neighbours(spark, folder).orderBy("query_id", "rank").toPandas()
     recall = recall_of(found, vectors.astype(float), np.arange(0, len(vectors), 50))
     assert recall >= 0.95 and found.audited_recall[0] == pytest.approx(recall)
@@ -41,7 +41,8 @@ def test_far_candidates_are_abandoned_before_their_last_blocks_are_read():
     offered = unit(np.vstack([asked + 0.03 * rng.standard_normal(asked.shape), rng.standard_normal((500, 64))]))
     exact = 2 - 2 * asked @ offered.T
     found = surviving_distances(np.hsplit(asked, 4), np.hsplit(offered, 4), np.full(50, 0.1), 2.1)
-    assert (np.isfinite(found) == (exact <= 0.1)).all() and found[exact <= 0.1] == pytest.approx(exact[exact <= 0.1], abs=1e-5)
+    assert (np.isfinite(found) == (exact <= 0.1)).all()
+    assert found[exact <= 0.1] == pytest.approx(exact[exact <= 0.1], abs=1e-5)
     # These two differ only in the first block, by too much for a sample but not for the bound itself.
     query, candidate = np.hsplit(np.zeros((1, 64)), 4), np.hsplit(0.9 * np.eye(1, 64), 4)
     assert surviving_distances(query, candidate, np.ones(1), 2.1) == np.inf
@@ -51,7 +52,8 @@ def test_far_candidates_are_abandoned_before_their_last_blocks_are_read():
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     good = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1e300]), (3, [-1e-300, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
-    rows = spark.createDataFrame([*good, *enumerate(odd, 10), (None, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    rows = [*good, *enumerate(odd, 10), (None, [1.0, 0.0])]
+    rows = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     rows = corpus.with_clashing_columns(rows)
     index = build_index(rows)
     found = [row[:4] for row in search(index, rows).orderBy("query_id", "rank").collect()]

@@ -2,7 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from latelane.llm import queries
+from latelane.llm import inputs, queries
 from latelane.llm.line_templates import drop_recurring_lines
 from tests.llm import corpus
 
@@ -40,7 +40,7 @@ def cleaned_texts(spark, texts, **options):
 
 
 def test_the_query_equals_the_plain_version(spark, medium_dir):
-    texts = [row.text for row in queries.read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()]
+    texts = [row.text for row in inputs.read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()]
     found = queries.deduplicated_lines(spark, medium_dir).orderBy("doc_id").collect()
     for row, text, removed in zip(found, texts, plain_removed_lines(texts), strict=True):
         assert row.removed_lines == ",".join(map(str, removed))
@@ -50,9 +50,10 @@ def test_the_query_equals_the_plain_version(spark, medium_dir):
 
 def test_variable_numbers_and_words_are_generalised(spark):
     rng = random.Random(2)
-    bodies = [f"{corpus.prose(rng)}\n\n{number} {number + 1}\nPosted by {corpus.sentence(rng, 7)}" for number in range(12)]
+    bodies = [f"{corpus.prose(rng)}\n\n{n} {n + 1}\nPosted by {corpus.sentence(rng, 7)}" for n in range(12)]
     texts = [
-        f"Page {number} of 40\n{body}\nPosted by {corpus.word(rng)} in the forum {rng.choice('ABCD')} on {number}/3/2024"
+        f"Page {number} of 40\n{body}\n"
+        f"Posted by {corpus.word(rng)} in the forum {rng.choice('ABCD')} on {number}/3/2024"
         for number, body in enumerate(bodies)
     ]
     assert cleaned_texts(spark, texts) == bodies

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from latelane.llm import queries
+from latelane.llm import inputs, queries
 from latelane.llm.crowds import count_crowd_links
 from latelane.llm.neighbour_descent import Descent, embedding_groups
 from latelane.llm.vectors import unit
@@ -67,7 +67,8 @@ def test_odd_rows_have_defined_results(spark):
     vectors = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0], [1.0, 0.0, 0.0]]
     alone = [(10 + number, vector, 5) for number, vector in enumerate(vectors)]
     alone += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 6)]
-    rows = spark.createDataFrame([*linked, *alone, (None, [1.0, 0.0], 5)], "vec_id long, embedding array<double>, label int")
+    schema = "vec_id long, embedding array<double>, label int"
+    rows = spark.createDataFrame([*linked, *alone, (None, [1.0, 0.0], 5)], schema)
     found = embedding_groups(corpus.with_clashing_columns(rows)).orderBy("vec_id").collect()
     expected = [(None, 0, None, False), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
     assert [row[:4] for row in found] == expected + [(row[0], 0, row[0], True) for row in alone]
@@ -78,6 +79,6 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_query_leaves_unrelated_vectors_alone(spark, small_dir):
-    rows = queries.read_table(spark, small_dir, "embeddings").orderBy("vec_id").toPandas()
+    rows = inputs.read_table(spark, small_dir, "embeddings").orderBy("vec_id").toPandas()
     found = queries.embedding_near_duplicates(spark, small_dir).orderBy("vec_id").toPandas()
     assert list(found.n_links) == list(true_links(np.stack(rows.embedding), rows.label.to_numpy()).sum(axis=1))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from latelane.llm import queries
+from latelane.llm import inputs, queries
 from latelane.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_best_fit
 from tests.llm import corpus
 
@@ -24,8 +24,8 @@ def plain_best_fit(lengths, capacity):
     return sorted(fills)
 
 
-def plain_pieces(rows, capacity, name=queries.PACKING_TOKENIZER):
-    tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
+def plain_pieces(rows, capacity, name=inputs.PACKING_TOKENIZER):
+    tokenizer = Tokenizer.from_file(inputs.tokenizer_file(name))
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for piece, end in enumerate(range(len(ids), 0, -capacity)[::-1]):
@@ -55,7 +55,7 @@ def test_the_plan_on_counts_equals_best_fit_piece_by_piece(histogram):
 
 
 def test_the_query_holds_every_token_once_in_best_fit_sequences(spark, small_dir):
-    rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    rows = inputs.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, 2048)]
     found = queries.packed_sequences(spark, small_dir).collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
@@ -64,7 +64,7 @@ def test_the_query_holds_every_token_once_in_best_fit_sequences(spark, small_dir
 
 
 def test_odd_rows_are_cut_placed_and_assembled(spark):
-    pieces = cut_pieces(corpus.odd_documents(spark), queries.tokenizer_file(queries.PACKING_TOKENIZER), 256)
+    pieces = cut_pieces(corpus.odd_documents(spark), inputs.tokenizer_file(inputs.PACKING_TOKENIZER), 256)
     placed = place_pieces(pieces.withColumn("rank", pieces.piece).withColumn("offset", pieces.piece), 256)
     found = placed.orderBy("sequence_id", "offset").collect()
     assert Counter(row[:5] for row in found) == Counter(plain_pieces(corpus.odd_rows(), 256))
@@ -76,7 +76,7 @@ def test_odd_rows_are_cut_placed_and_assembled(spark):
 
 def test_a_tokenizer_of_another_kind_sees_whole_texts(spark):
     name, texts = "word_bpe_49k.json", ["Hello,  World's end.", None]
-    found = cut_pieces(corpus.documents(spark, texts), queries.tokenizer_file(name), 4).collect()
+    found = cut_pieces(corpus.documents(spark, texts), inputs.tokenizer_file(name), 4).collect()
     assert sorted(map(tuple, found)) == sorted(plain_pieces(enumerate(texts), 4, name))
 
 

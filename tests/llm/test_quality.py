@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from latelane.llm import queries
+from latelane.llm import inputs, queries
 from latelane.llm.boosting import fit_forest
 from latelane.llm.frames import labelled_sample
 from latelane.llm.quality import fit_quality_model, keep_good_documents, score_quality, text_statistics
@@ -14,8 +14,8 @@ from tests.llm import corpus
 
 @pytest.fixture(scope="module")
 def model(spark, medium_dir):
-    docs = queries.read_table(spark, medium_dir, "documents")
-    return fit_quality_model(docs, queries.training_labels(spark, medium_dir, "quality"))
+    docs = inputs.read_table(spark, medium_dir, "documents")
+    return fit_quality_model(docs, inputs.training_labels(spark, medium_dir, "quality"))
 
 
 def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_them():
@@ -63,7 +63,8 @@ def test_statistics_do_not_depend_on_the_neighbouring_texts():
 
 
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
-    docs = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c"), (3, None), (4, "d"), (None, "e")], "doc_id long, text string")
+    rows = [(1, "b"), (1, "a"), (2, "c"), (3, None), (4, "d"), (None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (4, None), (4, 7), (None, 1)]
     labels = spark.createDataFrame(labels, "doc_id long, label int")
     assert sorted(map(tuple, labelled_sample(docs, labels, 10).collect())) == [("", 0), ("a", 1)]
@@ -73,9 +74,9 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
 def test_held_out_documents_are_classified_well(spark, medium_dir):
     scored = queries.quality_scores(spark, medium_dir).toPandas()
     assert list(scored.held_out) == [zlib.crc32(str(number).encode()) % 5 == 0 for number in scored.doc_id]
-    held_out = scored[scored.held_out].merge(queries.read_table(spark, medium_dir, "labels").toPandas())
+    held_out = scored[scored.held_out].merge(inputs.read_table(spark, medium_dir, "labels").toPandas())
     assert (held_out.predicted == held_out.quality).mean() > 0.97
-    learnt_from = {row.doc_id for row in queries.training_labels(spark, medium_dir, "quality").collect()}
+    learnt_from = {row.doc_id for row in inputs.training_labels(spark, medium_dir, "quality").collect()}
     assert not learnt_from & set(held_out.doc_id)
 
 

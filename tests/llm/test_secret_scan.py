@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from latelane.llm import queries
+from latelane.llm import inputs, queries
 from latelane.llm.automata import ALPHABET, infer_automaton
 from latelane.llm.secret_scan import find_secrets, infer_formats, redact_secrets, rule_matches
 from tests.llm import corpus
@@ -95,7 +95,7 @@ def test_unusable_examples_give_no_formats_and_the_rules_still_apply(spark):
 
 
 def test_the_query_keeps_every_rule_span(spark, medium_dir):
-    texts = [row.text for row in queries.read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()]
+    texts = [row.text for row in inputs.read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()]
     for row, text in zip(queries.secret_spans(spark, medium_dir).orderBy("doc_id").collect(), texts, strict=True):
         listed = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text)]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from latelane.llm import queries, simhash
+from latelane.llm import inputs, queries, simhash
 from tests.llm import corpus
 
 
@@ -35,7 +35,7 @@ def drifting_copies():
 
 
 def test_the_query_equals_comparing_all_pairs(spark, medium_dir):
-    texts = [row.text for row in queries.read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()]
+    texts = [row.text for row in inputs.read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()]
     prints = list(map(plain_fingerprint, texts))
     found = queries.simhash_near_duplicates(spark, medium_dir).orderBy("doc_id").collect()
     assert [row.fingerprint for row in found] == [f"{value:016x}" for value in prints]
@@ -55,7 +55,8 @@ def test_a_crowded_cell_is_split_without_losing_a_variant(spark):
     prints = {rng.getrandbits(54) << 9 for _ in range(200)}
     rows = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     loads = Counter()
-    for value, cell, depth in simhash._bundles(rows, len(prints), 2, 10_000).select("fingerprint", "cell", "depth").collect():
+    bundles = simhash._bundles(rows, len(prints), 2, 10_000)
+    for value, cell, depth in bundles.select("fingerprint", "cell", "depth").collect():
         loads[depth, cell] += simhash._ball_size(64 - depth, 2 - (value % (1 << depth) ^ cell).bit_count())
     assert max(loads.values()) <= 40_000 and loads.total() == 2_081 * len(prints)
 

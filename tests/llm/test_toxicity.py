@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from latelane.llm import queries
+from latelane.llm import inputs, queries
 from latelane.llm.counterfactuals import IDENTITY_TERMS, IdentitySwapper
 from latelane.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm import corpus
@@ -72,7 +72,7 @@ def test_without_both_labels_all_texts_score_alike(spark, labels, low, high):
 
 def test_held_out_documents_are_classified_well(spark, sample_root):
     folder = str(sample_root / "sf0.1")
-    labelled = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labelled = queries.toxicity_scores(spark, folder).join(inputs.read_table(spark, folder, "labels"), "doc_id")
     held_out = labelled.where("held_out").toPandas()
     assert held_out[held_out.toxic == 1].predicted.mean() > 0.9
     assert held_out[held_out.toxic == 0].predicted.mean() < 0.01
