@@ -110,17 +110,18 @@ def infer_column_types(files: DataFrame, encoding: str = UTF_8) -> DataFrame:
 
 def city_name_conflicts(shipments: DataFrame) -> DataFrame:
     """Cities that matching by name gets wrong: those spelled in several ways or found in several countries."""
+    spelling = ["city_key", "order_city"]
     places = (
         shipments.where(F.col("order_city").isNotNull())
         .groupBy("order_city", "order_country")
         .count()
-        .groupingSets([["order_city"], ["order_city", "order_country"]], "order_city", "order_country")
+        .withColumn("city_key", name_key(F.col("order_city")))
+        .groupingSets([spelling, [*spelling, "order_country"]], *spelling, "order_country")
         .agg(F.sum("count").alias("lines"), (F.grouping("order_country") == 1).alias("is_spelling"))
     )
     is_spelling = F.col("is_spelling")
     return (
-        places.withColumn("city_key", name_key(F.col("order_city")))
-        .groupBy("city_key")
+        places.groupBy("city_key")
         .agg(
             most_frequent(F.when(is_spelling, F.col("order_city")), "lines").alias("main_spelling"),
             F.count_if(is_spelling).alias("spellings"),

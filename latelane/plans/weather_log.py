@@ -42,15 +42,12 @@ def append_hub_weather(
     ledger = Table(spark, f"{out_dir}/hub_answers", DECODED_ANSWERS, partition=by_day(utc_day("fetched_at")))
     if landed_before is not None:
         answers = answers.where(F.col("landed_at") < utc_midnight(F.lit(landed_before)))
-    known_hubs = hubs.select("city")
+    wanted = hubs.select("city")
     if ledger.exists():
         _copy_latest(ledger, output, f"{out_dir}/failed_pulls")
         new, _ = unseen(ledger, answers.select("response_id", "city", "fetched_at").distinct(), ["response_id"])
-        wanted = new.join(growing(known_hubs), "city", "left_semi").select("response_id")
-    else:
-        wanted = known_hubs
-    taken = checkpoint(answers.join(as_lookup(wanted), wanted.columns, "left_semi"))
-    ledger.append(responses.decode_live(taken))
+        wanted = new.join(growing(wanted), "city", "left_semi").select("response_id")
+    ledger.append(responses.decode_live(answers).join(as_lookup(wanted), wanted.columns, "left_semi"))
     added, failed = _copy_latest(ledger, output, f"{out_dir}/failed_pulls")
     return finish("hub weather", output.read(), rows=added, failed=failed)
 
