@@ -9,12 +9,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from latelane.llm.arrays import GOLDEN, mix, offsets_of
 
 BLOCK_BYTES = 512 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 1024 * 1024
 
 # Kinds of character. Letters come first and digits next, so that one comparison finds either.
 LOWER, UPPER, DIGIT, PUNCTUATION, SYMBOL, CONTROL, SPACE = range(7)
@@ -55,7 +57,14 @@ def per_text(compute: Callable[[pa.Array], pa.Array | np.ndarray], returns: str)
 
 
 def per_text_with_setup(start: Callable[[], Callable], returns: str, block_bytes: int = BLOCK_BYTES) -> Column:
-    """`per_text` for a function that is costly to prepare: each task calls `start` once to get it."""
+    """`per_text` for a function that is costly to prepare: each task calls `start` once to get it.
+
+    A task holds several copies of a batch outside the JVM's heap, where the default size of 64 MB would
+    overrun an executor's memory. Unless the session has its own `BATCH_SETTING`, this sets a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
@@ -63,6 +72,9 @@ def per_text_with_setup(start: Callable[[], Callable], returns: str, block_bytes
             for block in blocks(texts, block_bytes):
                 values = compute(texts[block])
                 yield values if isinstance(values, pa.Array) else pa.array(values)
+        # The worker goes on to other tasks, so it hands back what this one needed.
+        del compute
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimiser from copying the call into filters, which would run it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text())
