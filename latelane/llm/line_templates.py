@@ -125,7 +125,7 @@ def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataF
 
 def _remove(docs: DataFrame, doomed: DataFrame, report: str | None) -> DataFrame:
     """Take the `doomed` lines, given by `key` and `number`, out of their documents."""
-    key, numbers, lines = (free_name(docs, name) for name in ("key", "numbers", "lines"))
+    key, numbers, lines = (free_name(docs, name) for name in ("key", "doomed_numbers", "lines"))
     edits = doomed.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     edits, measured = checkpoint_measured(edits, size=F.sum(row_bytes(edits.select("key")) + 8 * F.size("numbers")))
     edits = join_side(edits.toDF(key, numbers), measured["size"])
@@ -138,4 +138,4 @@ def _remove(docs: DataFrame, doomed: DataFrame, report: str | None) -> DataFrame
         .withColumn(numbers, F.coalesce(numbers, F.array().cast("array<int>")))
         .drop(key, lines)
     )
-    return edited.withColumn(report, F.col(numbers)).drop(*{numbers} - {report}) if report else edited.drop(numbers)
+    return (edited.withColumn(report, F.col(numbers)) if report else edited).drop(numbers)
