@@ -94,7 +94,7 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
 
 
 def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """The neighbour graph, links that overflowed full lists, and the graph's audited recall.
+    """The neighbour graph, bridges that span every link seen, and the graph's audited recall.
 
     The graph has a row per `node` with its list `near`, the number of `links` in it, and the `bar` that a
     cosine must pass to enter it. An entry is `fresh` until it has taken part in a step.

@@ -91,11 +91,11 @@ def drop_near_duplicates(
     verdicts, measured = checkpoint_measured(verdicts, size=F.sum(row_bytes(verdicts)), repeated=F.count_if("stays"))
     key, stays = free_name(docs, "key"), free_name(docs, "stays")
     verdicts = join_side(verdicts.toDF(key, stays), measured["size"])
-    judged = docs.withColumn(key, document_key()).join(verdicts, key, "left")
-    kept = judged.where(F.col(stays).isNull())
+    marked = docs.withColumn(key, document_key()).join(verdicts, key, "left")
+    kept = marked.where(F.col(stays).isNull())
     if measured["repeated"]:
         row = F.struct("*")
-        repeats = judged.where(F.col(stays)).select(F.col(key).alias("key"), row.alias("row"))
+        repeats = marked.where(F.col(stays)).select(F.col(key).alias("key"), row.alias("row"))
         once = repeats.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
         kept = kept.union(once.select("row.*"))
     return kept.drop(key, stays)
