@@ -34,6 +34,7 @@ _LLOYD_STEPS = 10
 _SAMPLE_PER_LIST = 20
 _CANDIDATES_AT_ONCE = 512
 _CELLS_AT_ONCE = 1 << 21
+_SMALLEST_PIECE = 128
 # Squared distances in single precision are trusted to this much, so that rounding never decides a tie.
 _SLACK = 1e-4
 # The nearest eighth of a query's lists is scanned first, to give the scan of the others a tight bound.
@@ -199,14 +200,19 @@ def _probe(index: Index, queries: DataFrame, k: int, probes: int, caution: float
 
 
 def _scan_lists(index: Index, queries: DataFrame, turns: slice, k: int, caution: float, piece_rows: int) -> DataFrame:
-    """The hits in the lists that are `turns` nearest. Long lists and their visitors are cut into pieces."""
+    """The hits in the lists that are `turns` nearest.
+
+    A list, and likewise its visitors, is cut into pieces of at most `piece_rows` and twice the usual size.
+    Each piece of visitors meets each piece of the list.
+    """
     codebook = index.codebook
 
     def choose(embedding: pa.Array) -> pa.Array:
         return _as_lists(codebook.nearest_lists(codebook.rotate(embedding), turns.stop)[:, turns])
 
     def pieces(sizes: np.ndarray) -> Column:
-        return constant((-(-sizes // piece_rows)).tolist(), "array<long>")[F.col("list")]
+        largest = min(piece_rows, max(_SMALLEST_PIECE, int(2 * sizes.mean())))
+        return constant((-(-sizes // largest)).tolist(), "array<long>")[F.col("list")]
 
     def in_one_and_all(rows: DataFrame, key: str, own: Column, others: Column) -> DataFrame:
         rows = rows.where(others > 0).withColumn("own", F.pmod(F.xxhash64(key), own))
