@@ -21,6 +21,7 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelane.functions.json_values import constant
 from latelane.llm.arrays import lists, offsets_of
 from latelane.llm.chunks import ENCODING_BLOCK_BYTES, ChunkEncoder, as_piece, is_word
 from latelane.llm.texts import per_text_with_setup
@@ -29,8 +30,8 @@ from latelane.scaling import as_lookup, checkpoint_as_parquet
 SEQUENCE_TOKENS = 2048
 
 _ID_BYTES = 4
-# The pieces of one length are ranked in at least so many groups, of at most about so many pieces each.
-_MIN_RANK_GROUPS = 64
+# Pieces are ranked in at least about so many groups in all, of at most about so many pieces each.
+_MIN_RANK_GROUPS = 256
 _RANK_GROUP_PIECES = 100_000
 
 
@@ -82,9 +83,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}.")
     slots = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     plan = spark.createDataFrame(pa.table(dict(zip(Slots._fields, slots.T))))
-    groups = max(_MIN_RANK_GROUPS, max(histogram.values(), default=0) // _RANK_GROUP_PIECES)
     turn = F.col("rank") - F.col("first_rank")
-    placed = _ranked(rows, groups).join(F.broadcast(plan), "length").where((turn >= 0) & (turn < F.col("pieces")))
+    placed = _ranked(rows, histogram).join(F.broadcast(plan), "length").where((turn >= 0) & (turn < F.col("pieces")))
     return placed.select(
         "row.*",
         (F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence"))).alias("sequence_id"),
@@ -132,11 +132,17 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def _ranked(rows: DataFrame, groups: int) -> DataFrame:
-    """Add `rank`, from 0 within each length. A length is ranked in groups, so a common one fills no single task."""
+def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add `rank`, from 0 within each length.
+
+    Each length is ranked in as many groups as its own count needs. A common one therefore fills no single
+    task, and the rare ones add only a row each to the table of the groups' first ranks.
+    """
+    size = min(_RANK_GROUP_PIECES, sum(histogram.values()) // _MIN_RANK_GROUPS + 1)
+    groups = [histogram.get(length, 0) // size + 1 for length in range(max(histogram, default=0) + 1)]
     # Rows without an id are told apart by where they were first seen, lest they all meet in one group.
     identity = F.xxhash64("row.doc_id", "row.piece", F.when(F.col("row.doc_id").isNull(), F.col("seen")))
-    rows = rows.withColumn("group", F.pmod(identity, F.lit(groups)))
+    rows = rows.withColumn("group", F.pmod(identity, constant(groups, "array<long>")[F.col("length")]))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     starts = rows.groupBy("length", "group").count().select("length", "group", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy("row.doc_id", "row.piece", "seen"))

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from latelane.llm import inputs, queries
+from latelane.llm import inputs, packing, queries
 from latelane.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_best_fit
+from latelane.scaling import as_lookup
 from tests.llm import corpus
 
 
@@ -74,6 +75,21 @@ def test_odd_rows_are_cut_placed_and_assembled(spark):
     assert [doc_id for row in sequences for doc_id in row.doc_ids] == [row.doc_id for row in found]
 
 
+def test_a_common_length_is_ranked_in_many_groups_and_a_rare_one_in_one(spark, monkeypatch):
+    groups = Counter()
+
+    def count_groups(starts):
+        groups.update(row.length for row in starts.collect())
+        return as_lookup(starts)
+
+    monkeypatch.setattr(packing, "as_lookup", count_groups)
+    pieces = spark.range(30_000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 3 = 0, 512, id % 499 + 1) AS length")
+    found = place_pieces(pieces, 512).collect()
+    assert sorted(row.doc_id for row in found) == list(range(30_000))
+    assert max(gapless_fills((row.sequence_id, row.offset, row.length) for row in found)) == 512
+    assert groups.pop(512) > 64 and set(groups.values()) == {1}
+
+
 def test_a_tokenizer_of_another_kind_sees_whole_texts(spark):
     name, texts = "word_bpe_49k.json", ["Hello,  World's end.", None]
     found = cut_pieces(corpus.documents(spark, texts), inputs.tokenizer_file(name), 4).collect()
