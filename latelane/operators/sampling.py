@@ -25,54 +25,65 @@ RAKING_MARGINS = ("market", "order_month", "shipping_mode")
 MAX_RAKING_CELLS = 5_000_000
 # The draw first looks at this many standard deviations more lines than a quota needs.
 _SPARE_DEVIATIONS = 6
+# Screening expects to see this many copies of a line that comes in time, and lets a quarter of them suffice.
+_SCREENED_COPIES = 128
+_FINGERPRINT = ["print_high", "print_low"]
 
 
 def stratified_sample(shipments: DataFrame, per_lane: int = 200, seed: int = 0) -> DataFrame:
     """Up to `per_lane` lines from each lane, without replacement and all equally likely, with their `weight`.
 
     Every line gets a random waiting time and the earliest fill the lane's quota. Only the lines that come
-    before a deadline are sorted, and it is put off until every quota is met. Only fingerprints take part in
-    the draw; the winners' columns are fetched in a second pass. Equal lines share a fingerprint, so for
-    them the earliest waits of that many copies are generated directly.
+    before a deadline are fetched and sorted, and it is put off until every quota is met. Equal lines share a
+    fingerprint, so for them the earliest waits of that many copies are generated directly.
     """
-    columns, fingerprint = shipments.columns, ["print_high", "print_low"]
-    content = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
-    lines = shipments.withColumns({name: F.xxhash64(F.lit(name), *content) for name in fingerprint})
-    copies, quota, wait = F.col("copies"), F.col("quota"), F.col("wait")
+    content = [part for name in shipments.columns for part in (F.col(name).isNull(), F.col(name))]
+    prints = [F.xxhash64(F.lit(name), *content).alias(name) for name in _FINGERPRINT]
+    copies, quota, wait, arrival = F.col("copies"), F.col("quota"), F.col("wait"), F.col("arrival")
 
-    def wait_for(arrival: Column) -> Column:
-        """Once `arrival - 1` copies have come, the next is the earliest of those that remain."""
-        return -F.log(_uniform(seed, *fingerprint, arrival)) / (copies - arrival + 1)
+    def lone_wait(turn: Column) -> Column:
+        return -F.log(_uniform(seed, *_FINGERPRINT, turn))
 
-    quotas = _quotas(shipments, per_lane, seed)
+    quotas = _quotas(shipments, per_lane, seed).where(quota > 0)
     quotas, wanted = checkpoint_measured(quotas, lines=total(quota), size=F.sum(row_bytes(quotas)))
-    distinct = (
-        lines.groupBy(*LANE, is_late().alias("late"), *fingerprint)
-        .agg(F.count("*").alias("copies"), F.struct(*LANE).alias("lane"))
-        .join(join_side(quotas, wanted["size"]), ["lane", "late"])
-        .where(quota > 0)
-    )
-    copy_by_copy = Window.partitionBy(*fingerprint).orderBy("arrival")
+    stratum = [F.struct(*LANE).alias("lane"), is_late().alias("late")]
+    lines = shipments.select(F.struct("*").alias("line"), *stratum, *prints)
+    lines = lines.join(join_side(quotas, wanted["size"]), ["lane", "late"])
+    copy_by_copy = Window.partitionBy(*_FINGERPRINT).orderBy(arrival)
     for attempt in count():
         share = (quota + _SPARE_DEVIATIONS * (F.sqrt(quota) + 1)) * 2**attempt / F.col("candidates")
         deadline = F.when(share < 1, -F.log1p(-share)).otherwise(float("inf"))
+        early = as_lookup(_repeated_enough(lines, lone_wait(F.lit(1)) / deadline, seed))
         drawn, found = checkpoint_measured(
-            distinct.where(wait_for(F.lit(1)) <= deadline)
+            lines.join(early, _FINGERPRINT, "left_semi")
+            .groupBy(*lines.columns)
+            .agg(F.count("*").alias("copies"))
             .withColumn("arrival", F.explode(F.sequence(F.lit(1), F.least(copies, quota).cast("int"))))
-            .withColumn("wait", F.sum(wait_for(F.col("arrival"))).over(copy_by_copy))
+            # Once `arrival - 1` copies have come, the next is the earliest of those that remain.
+            .withColumn("wait", F.sum(lone_wait(arrival) / (copies - arrival + 1)).over(copy_by_copy))
             .where(wait <= deadline)
-            .withColumn("place", F.row_number().over(Window.partitionBy("lane", "late").orderBy(wait, *fingerprint)))
+            .withColumn("place", F.row_number().over(Window.partitionBy("lane", "late").orderBy(wait, *_FINGERPRINT)))
             .where(F.col("place") <= quota)
-            .groupBy(*fingerprint, "weight")
-            .agg(F.count("*").cast("int").alias("draws")),
-            lines=total("draws"),
+            .select("line.*", "weight"),
+            lines=F.count("*"),
         )
         if found["lines"] == wanted["lines"]:
-            break
+            return drawn
+
+
+def _repeated_enough(lines: DataFrame, needed: Column, seed: int) -> DataFrame:
+    """The fingerprints that occur at least `needed` times, and a few that come close.
+
+    The more copies a line would need, the smaller the share of them that is counted, so the shuffle grows
+    only with the logarithm of the lines. The chance to overlook a fingerprint is below 1e-22.
+    """
     return (
-        lines.join(as_lookup(drawn), fingerprint)
-        .distinct()
-        .select(*columns, F.explode(F.array_repeat("weight", "draws")).alias("weight"))
+        lines.select(*_FINGERPRINT, needed.alias("needed"))
+        .where(F.rand(seed) * F.col("needed") < _SCREENED_COPIES)
+        .groupBy(*_FINGERPRINT, "needed")
+        .count()
+        .where(F.col("count") >= F.least("needed", F.lit(_SCREENED_COPIES / 4)))
+        .select(*_FINGERPRINT)
     )
 
 

@@ -12,7 +12,7 @@ from latelane.operators import sampling, weather_effects
 from latelane.plans.increments import not_among
 from latelane.queries.catalog import entry_points
 from latelane.queries.plain_sql import plain_sql
-from latelane.schemas import DAY_COUNTS, ORDERED_AT
+from latelane.schemas import DAY_COUNTS, LANE, ORDERED_AT
 from latelane.sources.inputs import read_input
 from latelane.sources.tables import Table
 from tests import awkward
@@ -132,6 +132,28 @@ def test_a_large_sample_sorts_only_the_lines_that_come_before_the_deadline(spark
     assert len(sorted_rows) == 1 and sorted_rows[0] < 2_600
 
 
+def test_a_sample_shuffles_few_lines_and_still_sees_groups_of_copies_of_any_size(spark, monkeypatch):
+    counted_rows = []
+
+    def count_aggregate_input(rows):
+        node = rows._jdf.queryExecution().analyzed()
+        while node.nodeName() != "Aggregate":
+            node = node.children().head()
+        dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+        counted_rows.append(dataset.ofRows(spark._jsparkSession, node.child()).count())
+        return scaling.as_lookup(rows)
+
+    monkeypatch.setattr(sampling, "as_lookup", count_aggregate_input)
+    # Every other line is unique, and the rest form groups of one to several thousand copies.
+    order = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(-F.floor(30 * F.log("id")) - 1)
+    lines = spark.range(400_000).select(order.alias("order_id"), *(F.lit(1).alias(n) for n in (*LANE, *DAY_COUNTS)))
+    screened = rows_of(sampling.stratified_sample(lines, per_lane=20))
+    monkeypatch.setattr(sampling, "_SCREENED_COPIES", float("inf"))
+    assert_same_rows(sampling.stratified_sample(lines, per_lane=20), screened)
+    assert 4 < sum(row["order_id"] < 0 for row in screened) < 16
+    assert counted_rows[0] < 40_000 and counted_rows[1] == 400_000
+
+
 def test_a_deadline_that_is_too_early_is_put_off_and_the_sample_stays_the_same(spark, small_dir, monkeypatch):
     lines = read_input(spark, small_dir, "shipments")
     expected = rows_of(sampling.stratified_sample(lines, per_lane=10))
