@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from latelane.operators import cleaning
 from latelane.plans.result import JobResult, finish
+from latelane.scaling import at_once
 from latelane.schemas import CLEAN_SHIPMENTS, SHIPMENTS
 from latelane.sources.csv_files import LATIN_1, read_csv
 from latelane.sources.publishing import announce
@@ -33,29 +34,40 @@ def clean_exports(exports: DataFrame, out_dir: str, keep_typed: bool = False) ->
     Files that lack columns or are refused are listed in `export_faults`. With `keep_typed`, the
     rows also replace `typed_shipments`.
     """
-    faults = cleaning.audit_headers(exports).where(~F.col("usable") | (F.col("missing_columns") != ""))
-    found = Table(exports.sparkSession, f"{out_dir}/export_faults", faults.schema).replace(
-        faults, refused=F.count_if(~F.col("usable"))
-    )
-    refused, incomplete = found["refused"], found["rows"] - found["refused"]
-    if found["rows"]:
-        log.warning("%d exports are refused and %d more lack columns; see export_faults.", refused, incomplete)
-    lines = cleaning.clean_exports(exports)
-    if keep_typed:
-        typed = typed_shipments(exports.sparkSession, out_dir)
-        typed.replace(lines)
-        lines = typed.read()
-    return _store(lines, out_dir, refused_files=refused, incomplete_files=incomplete)
+    spark = exports.sparkSession
+
+    def store_lines() -> dict:
+        lines = cleaning.clean_exports(exports)
+        if keep_typed:
+            typed = typed_shipments(spark, out_dir)
+            typed.replace(lines)
+            lines = typed.read()
+        return _store(lines, out_dir)
+
+    written, faults = at_once(spark, store_lines, lambda: _store_faults(exports, out_dir))
+    return finish("clean", cleaned_shipments(spark, out_dir).read(), **written, **faults)
 
 
 def clean_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = False) -> JobResult:
     """Clean one Latin-1 CSV file of any size, or a folder of files with one header, and replace the output."""
     records = cleaning.select_available(read_csv(spark, path, LATIN_1, multiline), SHIPMENTS.names)
-    return _store(cleaning.clean_records(records), out_dir)
+    written = _store(cleaning.clean_records(records), out_dir)
+    return finish("clean", cleaned_shipments(spark, out_dir).read(), **written)
 
 
-def _store(lines: DataFrame, out_dir: str, **figures: int) -> JobResult:
+def _store(lines: DataFrame, out_dir: str) -> dict:
     output = cleaned_shipments(lines.sparkSession, out_dir)
     written = output.replace(lines, late_share=F.avg("is_late"))
     announce(output)
-    return finish("clean", output.read(), **written, **figures)
+    return written
+
+
+def _store_faults(exports: DataFrame, out_dir: str) -> dict[str, int]:
+    faults = cleaning.audit_headers(exports).where(~F.col("usable") | (F.col("missing_columns") != ""))
+    found = Table(exports.sparkSession, f"{out_dir}/export_faults", faults.schema).replace(
+        faults, refused=F.count_if(~F.col("usable"))
+    )
+    refused, incomplete = found["refused"], found["rows"] - found["refused"]
+    if found["rows"]:
+        log.warning("%d exports are refused and %d more lack columns; see export_faults.", refused, incomplete)
+    return {"refused_files": refused, "incomplete_files": incomplete}

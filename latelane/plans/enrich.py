@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from latelane.operators import geocoding, responses, weather_history
 from latelane.plans.result import JobResult, finish
-from latelane.scaling import as_lookup, checkpoint_measured
+from latelane.scaling import as_lookup, at_once, checkpoint_measured
 from latelane.schemas import CITY_RESPONSES, GEOCODED_CITIES, LABELLED_WEATHER
 from latelane.sources.publishing import announce
 from latelane.sources.tables import CSV, EDITABLE_CSV, Table
@@ -34,10 +34,13 @@ def geocode_top_cities(
     names = F.collect_list("order_city")
     cities, busiest = checkpoint_measured(geocoding.top_cities(shipments, top), names=names)
     answers = answers.where(F.col("order_city").isin(busiest["names"]))
-    rejected = store_rejects(responses.vet_geocodes(answers), f"{out_dir}/geocode_rejects")
     matched = F.broadcast(cities).join(geocoding.latest_matches(answers), "order_city")
     output = geocoded_cities(shipments.sparkSession, out_dir)
-    written = output.replace(geocoding.busiest_first(matched).limit(top), names=names)
+    rejected, written = at_once(
+        output.spark,
+        lambda: store_rejects(responses.vet_geocodes(answers), f"{out_dir}/geocode_rejects"),
+        lambda: output.replace(geocoding.busiest_first(matched).limit(top), names=names),
+    )
     announce(output)
     unmatched = sorted(set(busiest["names"]) - set(written["names"]))
     if unmatched:
@@ -58,12 +61,16 @@ def build_history(shipments: DataFrame, answers: DataFrame, out_dir: str) -> Job
     answers = answers.join(as_lookup(cities.read().select("order_city")), "order_city", "left_semi")
     vetted = responses.without_usable_bodies(responses.vet_archives(answers))
     vetted, found = checkpoint_measured(vetted, usable=F.count_if(responses.is_ok()))
-    rejected = store_rejects(vetted, f"{out_dir}/archive_rejects")
-    if not found["usable"]:
-        log.warning("No archive answer is usable, so the weather history stays as it was.")
-        return finish("history", output.read(), rows=0, rejected=rejected)
-    written = output.replace(weather_history.history_for_orders(vetted, shipments))
-    announce(output)
+
+    def store_history() -> dict[str, int]:
+        if not found["usable"]:
+            log.warning("No archive answer is usable, so the weather history stays as it was.")
+            return {"rows": 0}
+        stored = output.replace(weather_history.history_for_orders(vetted, shipments))
+        announce(output)
+        return stored
+
+    rejected, written = at_once(spark, lambda: store_rejects(vetted, f"{out_dir}/archive_rejects"), store_history)
     return finish("history", output.read(), **written, rejected=rejected)
 
 

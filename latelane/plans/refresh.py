@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from latelane.plans import clean, dashboard, enrich, load
 from latelane.plans.increments import not_among
 from latelane.plans.result import JobResult, finish
 from latelane.plans.weather_log import readings_from_files
-from latelane.scaling import checkpoint, checkpoint_measured
+from latelane.scaling import checkpoint, checkpoint_measured, side_by_side
 from latelane.schemas import READING_KEY
 from latelane.sources.filesystem import FileSystem
 from latelane.sources.inputs import input_fingerprint, read_input
@@ -31,7 +32,8 @@ class FullRefresh:
 
     Each stage reads only inputs and stored outputs, and leaves a note with its row count when it
     is done. A run with the same `run_id` skips those stages. By default the id is a fingerprint of
-    the input files, so a restart resumes and new input starts afresh.
+    the input files, so a restart resumes and new input starts afresh. Stages that do not depend on
+    each other run side by side.
     """
 
     def __init__(
@@ -47,15 +49,20 @@ class FullRefresh:
         load.create_tables(self.warehouse)
         files = FileSystem(self.spark, self.out_dir)
         notes = self._notes_folder(files)
-        counts = {}
-        loads = (self.load_shipments, self.load_history, self.load_log)
-        for stage in (self.clean, self.geocode, self.history, *loads, self.report):
-            note = f"{notes}/{stage.__name__}"
-            if files.exists(note):
-                log.info("Stage %s is done already.", stage.__name__)
-            else:
-                files.write_text(note, str(stage()))
-            counts[stage.__name__] = int(files.read_text(note))
+
+        def in_turn(stages: list[Callable[[], int]]) -> dict[str, int]:
+            for stage in stages:
+                if files.exists(note := f"{notes}/{stage.__name__}"):
+                    log.info("Stage %s is done already.", stage.__name__)
+                else:
+                    files.write_text(note, str(stage()))
+            return {stage.__name__: int(files.read_text(f"{notes}/{stage.__name__}")) for stage in stages}
+
+        counts = in_turn([self.clean])
+        branches = ([self.geocode, self.history, self.load_history], [self.load_shipments], [self.load_log])
+        for branch in side_by_side(self.spark, in_turn, branches):
+            counts |= branch
+        counts |= in_turn([self.report])
         return finish("full refresh", worst_weather_first(self.weather_report.read()), **counts)
 
     def clean(self) -> int:

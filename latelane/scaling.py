@@ -129,6 +129,11 @@ def side_by_side(spark: SparkSession, action: Callable[[Any], Any], items: Colle
     return [run.result() for run in runs]
 
 
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run different, independent `steps` `side_by_side`, and return their results in the same order."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def numbered(ordered: DataFrame, name: str) -> DataFrame:
     """Number sorted rows from 1 without bringing them into one task, as a window over all rows would."""
     # The generated id holds the partition in its upper bits and the row's place in the lower 33.
