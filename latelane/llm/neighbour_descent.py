@@ -3,7 +3,7 @@
 Every distinct vector keeps a list of the nearest vectors met so far, first filled from the leaves of random
 projections. A neighbour's neighbour is likely a neighbour, so each step joins the graph with itself: the
 vectors around each pivot meet, and better pairs replace worse ones. The entries at or above the threshold
-are the links.
+are the links. Vectors attend their meetings as sketches, and pairs that those leave in doubt are measured exactly.
 
 A list that is saturated with links grows, up to a limit. Vectors that fill even that form crowds, whose
 links are counted exactly without being listed. When a step finds hardly any new link, a sample of vectors is
@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from latelane.llm.arrays import lists, slices, stars
 from latelane.llm.crowds import count_crowd_links
 from latelane.llm.frames import hash_sample
+from latelane.llm.sketches import SKETCH_SCHEMA, directions, exact_cosines, judge_pairs, sketch_columns
 from latelane.llm.vectors import as_matrix, by_length, one_per_id, unit
 from latelane.operators.components import smallest_connected
 from latelane.scaling import as_lookup, checkpoint, checkpoint_as_parquet, growing
 
 _LOG = logging.getLogger(__name__)
 
-_PROPOSAL = {"node": pa.int64(), "other": pa.int64(), "cosine": pa.float64(), "bridge": pa.bool_()}
-_PROPOSAL_SCHEMA = "node long, other long, cosine double, bridge boolean"
+_PROPOSAL = {"node": "long", "other": "long", "cosine": "double", "doubtful": "boolean", "bridge": "boolean"}
 # No meeting is much larger than this many leaves.
 _MEETING_LEAVES = 4
 # The descent has settled when a step adds less than this share of the links.
@@ -100,10 +100,11 @@ def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, f
     cosine must pass to enter it. An entry is `fresh` until it has taken part in a step.
     """
     graph, bridges = None, []
+    sketches = checkpoint_as_parquet(_sketched(nodes))
     for start in range(descent.max_restarts + 1):
-        members = _divided(_leaves(nodes, descent, start), descent, salt=start)
+        members = _divided(_leaves(sketches, descent, start), descent, salt=start)
         for step in range(descent.max_steps + 1):
-            proposals = checkpoint_as_parquet(_meet(members, descent))
+            proposals = _verified(checkpoint_as_parquet(_meet(members, descent)), nodes, descent)
             bridges.append(proposals.where("bridge").select("node", "other"))
             graph = checkpoint_as_parquet(_merge(graph, proposals.where(~F.col("bridge")), descent))
             links = _entries(graph.where(~_saturated(descent))).where(F.col("cosine") >= descent.threshold)
@@ -111,7 +112,8 @@ def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, f
             _LOG.info("Start %d, step %d: %d of %d listed links are new.", start, step, new, total)
             if step and new <= _SETTLED * total:
                 break
-            members = _with_state(_divided(_neighbourhoods(graph, descent), descent, salt=step), nodes, graph)
+            invited = _divided(_neighbourhoods(graph, descent), descent, salt=step)
+            members = _with_state(invited, sketches, graph, descent)
         recall = _audit(nodes, graph, descent, start)
         if recall >= descent.target_recall:
             break
@@ -120,15 +122,25 @@ def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, f
     return graph, reduce(DataFrame.union, bridges), recall
 
 
-def _leaves(nodes: DataFrame, descent: Descent, start: int) -> DataFrame:
+def _sketched(nodes: DataFrame) -> DataFrame:
+    """Each `node` and its `block`, with a sketch in place of its vector."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in by_length(batch)):
+            yield pa.record_batch({"node": rows["node"], "block": rows["block"], **sketch_columns(rows["embedding"])})
+
+    return nodes.mapInArrow(sketch, f"node long, block long, {SKETCH_SCHEMA}")
+
+
+def _leaves(sketches: DataFrame, descent: Descent, start: int) -> DataFrame:
     """Meetings of the vectors on the same side of a few hyperplanes. Each restart has twice the projections."""
     projections = descent.projections << start
-    depths = nodes.groupBy("block").agg(F.ceil(F.log2(F.count("*") / descent.leaf_size)).alias("depth"))
-    placed = nodes.join(as_lookup(depths), "block")
+    depths = sketches.groupBy("block").agg(F.ceil(F.log2(F.count("*") / descent.leaf_size)).alias("depth"))
+    placed = sketches.join(as_lookup(depths), "block")
 
     def with_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (rows for batch in batches for rows in by_length(batch)):
-            vectors, depth = as_matrix(rows["embedding"]), rows["depth"].to_numpy()
+        for rows in (rows for batch in batches for rows in by_length(batch, "sketch")):
+            vectors, depth = directions(rows["sketch"]), rows["depth"].to_numpy()
             leaves = np.zeros((len(rows), projections), np.int64)
             for level in range(depth.max()):
                 planes = np.random.default_rng([start, level]).standard_normal((vectors.shape[1], projections))
@@ -139,7 +151,7 @@ def _leaves(nodes: DataFrame, descent: Descent, start: int) -> DataFrame:
     leaves = placed.mapInArrow(with_leaves, schema).select("*", F.posexplode("leaves"))
     no_list = [F.lit(-2.0).alias("bar"), F.array().cast("array<long>").alias("known")]
     meeting = F.xxhash64("block", "pos", "col").alias("meeting")
-    return leaves.select(meeting, "node", F.lit(True).alias("fresh"), "embedding", *no_list)
+    return leaves.select(meeting, "node", F.lit(True).alias("fresh"), "sketch", "blur", *no_list)
 
 
 def _neighbourhoods(graph: DataFrame, descent: Descent) -> DataFrame:
@@ -154,9 +166,10 @@ def _neighbourhoods(graph: DataFrame, descent: Descent) -> DataFrame:
     return invited.groupBy("meeting", "node").agg(F.max("fresh").alias("fresh"))
 
 
-def _with_state(members: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """Add each member's vector, the `bar` of its list and the nodes that are `known` to it."""
-    states = nodes.join(growing(graph), "node").select("node", "embedding", "bar", F.col("near.other").alias("known"))
+def _with_state(members: DataFrame, sketches: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """Add each member's sketch, the `bar` of its list and, unless that is closed, the nodes that are `known` to it."""
+    known = F.when(_saturated(descent), F.array()).otherwise(F.col("near.other")).alias("known")
+    states = sketches.drop("block").join(growing(graph.select("node", "bar", known)), "node")
     return members.join(growing(states), "node")
 
 
@@ -172,13 +185,23 @@ def _meet(members: DataFrame, descent: Descent) -> DataFrame:
     """Compare the members of each `meeting`, and propose the pairs that would improve a list."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (rows for whole in _whole_meetings(batches) for rows in by_length(whole)):
+        for rows in (rows for whole in _whole_meetings(batches) for rows in by_length(whole, "sketch")):
             found = list(_proposals(rows, descent))
             if found:
-                yield pa.record_batch(list(map(np.concatenate, zip(*found))), pa.schema(_PROPOSAL))
+                yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=list(_PROPOSAL))
 
     gathered = members.repartition("meeting").sortWithinPartitions("meeting", "node")
-    return gathered.mapInArrow(compare, _PROPOSAL_SCHEMA)
+    return gathered.mapInArrow(compare, ", ".join(map(" ".join, _PROPOSAL.items())))
+
+
+def _verified(proposals: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """Give doubtful pairs their exact cosine, so that each lies on its true side of the threshold."""
+    doubtful = proposals.where("doubtful").select("node", "other", "bridge")
+    sure = proposals.where(~F.col("doubtful")).drop("doubtful")
+    if doubtful.isEmpty():
+        return sure
+    measured = checkpoint_as_parquet(exact_cosines(doubtful, nodes))
+    return sure.unionByName(measured.where(~F.col("bridge") | (F.col("cosine") >= descent.threshold)))
 
 
 def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +219,7 @@ def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _proposals(rows: pa.RecordBatch, descent: Descent) -> Iterator[tuple[np.ndarray, ...]]:
     """Per meeting: each member's best new partners, and bridges that keep members connected whose lists are full."""
     meeting, nodes, fresh, bars = (np.asarray(rows[name]) for name in ("meeting", "node", "fresh", "bar"))
-    vectors = unit(as_matrix(rows["embedding"]))
+    vectors, blurs = directions(rows["sketch"]), rows["blur"].to_numpy()
     known, known_offsets = rows["known"].values.to_numpy(), rows["known"].offsets.to_numpy()
     knower = np.repeat(np.arange(len(rows)), np.diff(known_offsets))
     for first, end in pairwise([0, *(np.flatnonzero(meeting[1:] != meeting[:-1]) + 1), len(rows)]):
@@ -205,20 +228,37 @@ def _proposals(rows: pa.RecordBatch, descent: Descent) -> Iterator[tuple[np.ndar
             continue
         cosines = vectors[first:end] @ vectors[first:end].T
         np.fill_diagonal(cosines, -np.inf)
-        linked = cosines >= descent.threshold
-        if linked.any():
-            left, right = stars(*np.nonzero(linked))
-            yield node[left], node[right], cosines[left, right], np.ones(len(left), bool)
-        wanted = (cosines > bar) & (new[:, None] | new | linked)
+        linked, doubtful = judge_pairs(cosines, blurs[first:end], descent.threshold)
+        if linked.any() or doubtful.any():
+            left, right = _bridges(linked, doubtful)
+            yield node[left], node[right], cosines[left, right], doubtful[left, right], np.ones(len(left), bool)
+        wanted = (cosines > bar) & (new[:, None] | new | linked) | doubtful & (bar < descent.threshold)
         listed = slice(known_offsets[first], known_offsets[end])
         place = np.searchsorted(node, known[listed]).clip(max=len(node) - 1)
         present = node[place] == known[listed]
         wanted[knower[listed][present] - first, place[present]] = False
         if len(node) > descent.neighbours + 1:
-            rank = np.where(wanted, -cosines, np.inf).argsort(kind="stable").argsort()
-            wanted &= rank < np.where(linked, descent.max_neighbours, descent.neighbours)
+            likely = wanted & (linked | doubtful)
+            wanted = _nearest(cosines, wanted, descent.neighbours) | _nearest(cosines, likely, descent.max_neighbours)
         left, right = np.nonzero(wanted)
-        yield node[left], node[right], cosines[left, right], np.zeros(len(left), bool)
+        yield node[left], node[right], cosines[left, right], doubtful[left, right], np.zeros(len(left), bool)
+
+
+def _nearest(cosines: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
+    """Each row's `count` nearest among the `offered` pairs, found without sorting them."""
+    if offered.sum(axis=1).max() <= count:
+        return offered
+    nearest = np.zeros_like(offered)
+    np.put_along_axis(nearest, np.where(offered, -cosines, np.inf).argpartition(count)[:, :count], True, axis=1)
+    return nearest & offered
+
+
+def _bridges(linked: np.ndarray, doubtful: np.ndarray) -> np.ndarray:
+    """A forest that spans a meeting's sure links, and the doubtful pairs that would join two of its trees."""
+    leaves, roots = stars(*np.nonzero(linked))
+    tree = np.arange(len(linked))
+    tree[leaves] = roots
+    return np.hstack([(leaves, roots), np.nonzero(doubtful & (tree[:, None] < tree))])
 
 
 def _merge(graph: DataFrame | None, proposals: DataFrame, descent: Descent) -> DataFrame:

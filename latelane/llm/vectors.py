@@ -37,7 +37,21 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def by_length(batch: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
-    """The rows whose `embedding` has each length that occurs, in their order."""
-    lengths = pc.list_value_length(batch["embedding"])
+def cosine(left: Column, right: Column) -> Column:
+    """The cosine in double precision of two usable vectors of equal length."""
+
+    def compute(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        lengths, cosines = firsts.value_lengths().to_numpy(), np.empty(len(firsts))
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            cosines[rows] = np.vecdot(unit(as_matrix(firsts.take(rows))), unit(as_matrix(seconds.take(rows))))
+        return pa.array(cosines)
+
+    return F.arrow_udf(compute, "double")(left, right)
+
+
+def by_length(batch: pa.RecordBatch | pa.Table, column: str = "embedding") -> Iterator[pa.RecordBatch | pa.Table]:
+    """The rows whose `column`, of lists or of bytes, has each length that occurs, in their order."""
+    values = batch[column]
+    lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
     return (batch.filter(pc.equal(lengths, length)) for length in pc.unique(lengths))

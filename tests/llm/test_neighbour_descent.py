@@ -1,12 +1,14 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from latelane.llm import inputs, queries
 from latelane.llm.crowds import count_crowd_links
 from latelane.llm.neighbour_descent import Descent, embedding_groups
+from latelane.llm.sketches import directions, judge_pairs, sketch_columns
 from latelane.llm.vectors import unit
 from tests.llm import corpus
 
@@ -51,6 +53,25 @@ def test_descent_and_audit_recover_what_poor_seeds_miss(spark):
     assert (refined.n_links <= expected).all() and refined.n_links.sum() >= 0.98 * expected.sum()
 
 
+@pytest.mark.parametrize("width", [2, 64, 768])
+def test_sketches_never_misjudge_a_pair_and_decide_most(width):
+    rng = np.random.default_rng(width)
+    vectors = around(rng, rng.standard_normal(width), 300, rng.uniform(0, 0.5, (300, 1)))
+    made = sketch_columns(pa.array(vectors.tolist()))
+    rough = directions(made["sketch"])
+    sure, doubtful = judge_pairs(rough @ rough.T, made["blur"].to_numpy(), 0.93)
+    assert (sure == (vectors @ vectors.T >= 0.93))[~doubtful].all() and doubtful.mean() < 0.1
+
+
+def test_pairs_a_hair_from_the_threshold_fall_on_their_own_side(spark):
+    axes = np.linalg.qr(np.random.default_rng(3).standard_normal((80, 80)))[0]
+    cosines = 0.93 + np.tile([1e-9, -1e-9], 20)[:, None]
+    vectors = np.vstack([axes[:40], cosines * axes[:40] + np.sqrt(1 - cosines**2) * axes[40:]])
+    found = found_groups(spark, vectors, [0] * 80, Descent())
+    assert list(found.n_links) == [1, 0] * 40
+    assert list(found.component_id) == [number if number % 2 else number % 40 for number in range(80)]
+
+
 def test_crowds_are_counted_exactly_in_core_and_rim(spark):
     rng = np.random.default_rng(2)
     centre = rng.standard_normal(16)
