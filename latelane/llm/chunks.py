@@ -7,6 +7,7 @@ no match can run across, and the ids of the chunks, end to end, are exactly the
 from __future__ import annotations
 
 import codecs
+import re
 from collections.abc import Callable, Sequence
 from itertools import count, repeat
 
@@ -43,7 +44,7 @@ def is_word(chunk: str) -> bool:
 class ChunkEncoder:
     """Turns blocks of texts into lists of ids, calling `encode` only on chunks that it does not remember.
 
-    `encode` must split by `SPLIT_PATTERN`. A text that holds one of the `special` strings is not cut.
+    `encode` must split by `SPLIT_PATTERN`. No cut lies within or beside one of the `special` strings.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], special: Sequence[str] = ()):
@@ -83,7 +84,9 @@ class ChunkEncoder:
         cut[after_wide] = ~np.isin(data[after_wide - 2].astype(int) << 8 | data[after_wide - 1], _WIDE_SPACE_ENDS)
         for string in self._special:
             for row in pc.indices_nonzero(pc.match_substring(texts, string)).to_pylist():
-                cut[offsets[row] : offsets[row + 1]] = False
+                occurrence = re.compile(b"(?=(%b))" % re.escape(string.encode()))
+                for found in occurrence.finditer(data, offsets[row], offsets[row + 1]):
+                    cut[found.start() : found.end(1) + 1] = False
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))

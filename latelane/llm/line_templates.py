@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelane.llm.arrays import combine, lists, offsets_of, part_sums, ranges, runs
 from latelane.llm.frames import document_key, free_name
-from latelane.llm.texts import DIGIT, SPACE, UPPER, Characters, per_text
+from latelane.llm.texts import DIGIT, SPACE, UPPER, Characters, Sections, per_text
 from latelane.scaling import as_lookup, checkpoint_as_parquet, checkpoint_measured, join_side, row_bytes
 
 _PARSED_LINES = "array<struct<number:int,leaf:long,shape:long,fields:array<int>>>"
@@ -65,6 +66,15 @@ def drop_recurring_lines(
 
 def _parse(texts: pa.Array, leading_tokens: int, max_fields: int) -> pa.Array:
     """For each line that is not blank: its number, and hashes of its leaf, its whole shape and each field."""
+    sections = Sections(texts, rb"\n")
+    breaks = offsets_of(pc.count_substring(sections.parts, "\n").to_numpy())
+    earlier_lines = breaks[:-1] - breaks[sections.firsts[sections.owners]]
+    found = sections.map(lambda parts, earlier: _parse_block(parts, earlier, leading_tokens, max_fields), earlier_lines)
+    parsed = pa.concat_arrays(found)
+    return lists(parsed.values, parsed.offsets.to_numpy()[sections.firsts])
+
+
+def _parse_block(texts: pa.Array, earlier_lines: np.ndarray, leading_tokens: int, max_fields: int) -> pa.Array:
     characters = Characters(texts)
     starts, ends = runs(characters.kinds != SPACE)
     token_offsets = np.append(starts, len(characters.codes))
@@ -89,8 +99,9 @@ def _parse(texts: pa.Array, leading_tokens: int, max_fields: int) -> pa.Array:
     fields = np.delete(parts, first_parts[:-1]).astype(np.uint32).view(np.int32)
 
     text = characters.owners(line_starts[filled])
+    first_lines = np.searchsorted(line_starts, characters.offsets)
     columns = {
-        "number": (filled - np.searchsorted(line_starts, characters.offsets)[text]).astype(np.int32),
+        "number": (earlier_lines[text] + filled - first_lines[text]).astype(np.int32),
         "leaf": combine(parts[first_parts[:-1]], sizes).view(np.int64),
         "shape": part_sums(parts, first_parts, np.uint64).view(np.int64),
         "fields": lists(fields, offsets_of(field_counts)),

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latelane.llm.arrays import combine, lists, part_sums, runs
+from latelane.llm.arrays import combine, lists, offsets_of, part_sums, runs
 from latelane.llm.boosting import Forest, fit_forest
 from latelane.llm.frames import free_name, labelled_sample
-from latelane.llm.texts import CONTROL, DIGIT, LOWER, PUNCTUATION, SPACE, SYMBOL, UPPER, Characters, per_text
+from latelane.llm.texts import CONTROL, DIGIT, LOWER, PUNCTUATION, SPACE, SYMBOL, UPPER, Characters, Sections, per_text
 
 KEEP_THRESHOLD = 0.3
 
@@ -77,13 +77,10 @@ def keep_good_documents(docs: DataFrame, model: Forest, threshold: float = KEEP_
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """The model's inputs by name, with one value per text. Blank lines are not counted as lines."""
-    characters = Characters(texts)
-    kinds, size = characters.kinds, np.diff(characters.offsets) - 1
-    starts, ends = runs(kinds != SPACE)
-    words, lengths, word_text = characters.hashes(starts, ends), ends - starts, characters.owners(starts)
-    line_bounds = np.unique(np.searchsorted(starts, np.append(0, np.flatnonzero(characters.codes == ord("\n")))))
-    first_word, last_word = line_bounds[:-1], line_bounds[1:] - 1
-    lines, line_text = characters.hashes(starts[first_word], ends[last_word]), word_text[first_word]
+    measured = Sections(texts, rb"\n").gather(_measure)
+    part_text, part_sizes, kind_counts, word_text, words, lengths, first_kinds, last_kinds, lines, line_words = measured
+    last_word = offsets_of(line_words)[1:] - 1
+    line_text = word_text[last_word]
     paired = np.flatnonzero(word_text[1:] == word_text[:-1])
 
     def count(owner: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
@@ -98,26 +95,47 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         np.maximum.at(most, distinct >> 40, times - 1)
         return {f"repeated_{unit}_share": count(distinct >> 40, times - 1) / total, f"top_{unit}_share": most / total}
 
+    size = count(part_text, part_sizes)
     return {
         "characters": size,
         "words": count(word_text),
         "lines": count(line_text),
-        **{name: part_sums(kinds == kind, characters.offsets) / size.clip(1) for name, kind in _SHARED_KINDS.items()},
+        **{name: count(part_text, found) / size.clip(1) for name, found in zip(_SHARED_KINDS, kind_counts.T)},
         "word_length": mean(word_text, lengths),
-        "short_word_share": mean(word_text, (lengths <= _SHORT_WORD) & (kinds[starts] <= UPPER)),
+        "short_word_share": mean(word_text, (lengths <= _SHORT_WORD) & (first_kinds <= UPPER)),
         "long_word_share": mean(word_text, lengths >= _LONG_WORD),
-        "capitalised_share": mean(word_text, kinds[starts] == UPPER),
-        "non_word_share": mean(word_text, kinds[starts] > UPPER),
-        "symbol_ending_share": mean(word_text, kinds[ends - 1] == SYMBOL),
+        "capitalised_share": mean(word_text, first_kinds == UPPER),
+        "non_word_share": mean(word_text, first_kinds > UPPER),
+        "symbol_ending_share": mean(word_text, last_kinds == SYMBOL),
         "stutter_share": mean(word_text[paired], words[paired] == words[paired + 1]),
-        "line_words": mean(line_text, np.diff(line_bounds)),
-        "short_line_share": mean(line_text, np.diff(line_bounds) <= _SHORT_LINE_WORDS),
-        "punctuated_line_share": mean(line_text, kinds[ends[last_word] - 1] == PUNCTUATION),
+        "line_words": mean(line_text, line_words),
+        "short_line_share": mean(line_text, line_words <= _SHORT_LINE_WORDS),
+        "punctuated_line_share": mean(line_text, last_kinds[last_word] == PUNCTUATION),
         **repetition("word", word_text, words),
         **repetition("pair", word_text[paired], combine(words[paired], words[paired + 1])),
         **repetition("line", line_text, lines),
     }
 
 
+def _measure(parts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per part its text, size and kinds; per word its text, hash, length and end kinds; per line its hash and words."""
+    characters = Characters(parts)
+    kinds, offsets = characters.kinds, characters.offsets
+    starts, ends = runs(kinds != SPACE)
+    line_bounds = np.unique(np.searchsorted(starts, np.append(0, np.flatnonzero(characters.codes == ord("\n")))))
+    return (
+        owners,
+        np.diff(offsets) - 1,
+        np.column_stack([part_sums(kinds == kind, offsets) for kind in _SHARED_KINDS.values()]),
+        owners[characters.owners(starts)],
+        characters.hashes(starts, ends),
+        (ends - starts).astype(np.int32),
+        kinds[starts],
+        kinds[ends - 1],
+        characters.hashes(starts[line_bounds[:-1]], ends[line_bounds[1:] - 1]),
+        np.diff(line_bounds),
+    )
+
+
 def _matrix(texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_statistics(texts).values()))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from latelane.llm.arrays import offsets_of, part_sums, ranges, runs
 from latelane.llm.automata import ALPHABET, END, Automaton, infer_automaton
-from latelane.llm.texts import Characters, per_text
+from latelane.llm.texts import Characters, Sections, per_text
 from latelane.scaling import collect_bounded
 
 # Each rule's pattern, whose group `secret` is the span, and the fewest characters that the span must have.
@@ -137,6 +138,17 @@ def _apply_rules(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
 
 
 def _scan(texts: pa.Array, formats: Mapping[str, Automaton], min_length: int, min_bits: float) -> list[list[tuple]]:
+    """The spans of each text. None holds a line feed, so sections that end with one can be scanned apart."""
+    sections, spans = Sections(texts, rb"\n"), [[] for _ in range(len(texts))]
+    places = offsets_of(pc.utf8_length(sections.parts).to_numpy())
+    shifts = places[:-1] - places[sections.firsts[sections.owners]]
+    found = chain.from_iterable(sections.map(lambda parts: _scan_block(parts, formats, min_length, min_bits)))
+    for row, shift, own in zip(sections.owners, shifts, found):
+        spans[row] += [(kind, start + shift, end + shift, bits) for kind, start, end, bits in own]
+    return spans
+
+
+def _scan_block(texts: pa.Array, formats: Mapping[str, Automaton], min_length: int, min_bits: float) -> list[list]:
     characters = Characters(texts)
     spans, covered = [[] for _ in range(len(texts))], np.zeros(len(characters.codes), bool)
     for row, kind, match in _apply_rules(texts):

@@ -12,6 +12,7 @@ to single variants if need be, so no task grows with the corpus or with a group
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, islice, repeat
@@ -36,7 +37,8 @@ CELL_VARIANTS = 2_000_000
 
 _BITS = 64
 _SEED = 42
-_SHINGLES_AT_ONCE = 65_535
+# Whole words, few enough for their votes to be counted in 16 bits.
+_SECTION = re.compile(rb".{1,131000}\S*", re.DOTALL)
 # A cell with this many times the intended variants is split by so many more bits.
 _CROWDED = 4
 _SPLIT_BITS = 8
@@ -48,13 +50,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words lie between ASCII white space, with A-Z lower-cased. Fewer words than a shingle takes are one
     shingle, and no words give 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.zeros(_BITS, np.int64)
-    for part in slices(len(hashes), _SHINGLES_AT_ONCE):
-        votes += np.unpackbits(hashes[part].view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little")
+    votes, total, words = np.zeros(_BITS, np.int64), 0, []
+    for section in _SECTION.finditer(text):
+        words += section[0].lower().split()
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+        total, words = total + len(hashes), words[len(hashes) :]
+    if words and not total:
+        return xxhash.xxh64_intdigest(b" ".join(words), _SEED)
+    return int.from_bytes(np.packbits(2 * votes > total), "little")
 
 
 def simhash_groups(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from latelane.llm.arrays import GOLDEN, mix, offsets_of
 
 BLOCK_BYTES = 512 * 1024
+# Working arrays take up to fifty times the size of their text, so a longer one is worked through in sections.
+SECTION_BYTES = 256 * 1024
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 * 1024 * 1024
 
@@ -51,6 +54,36 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+class Sections:
+    """Texts cut into `parts` without copying them. Every text has at least one, and `owners` says whose each is.
+
+    A part ends with its text, or with the first match of the ASCII pattern `boundary` beyond `SECTION_BYTES`.
+    `firsts` has the number of each text's first part, followed by the number of parts.
+    """
+
+    def __init__(self, texts: pa.Array, boundary: bytes):
+        texts = texts.cast(pa.large_string())
+        _, offsets, content = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        search, counts, cuts = re.compile(boundary).search, np.ones(len(texts), np.int64), []
+        for text in np.flatnonzero(np.diff(offsets) > SECTION_BYTES):
+            start, end = offsets[text : text + 2]
+            while found := search(content, start + SECTION_BYTES, end):
+                cuts.append(start := found.end())
+                counts[text] += 1
+        bounds = np.sort(np.append(offsets, np.array(cuts, np.int64)))
+        self.parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content)
+        self.owners, self.firsts = np.repeat(np.arange(len(texts)), counts), offsets_of(counts)
+
+    def map(self, compute: Callable, *columns: np.ndarray) -> list:
+        """What `compute` makes of each block of parts, and of their entries in `columns`."""
+        return [compute(self.parts[block], *(column[block] for column in columns)) for block in blocks(self.parts)]
+
+    def gather(self, compute: Callable[[pa.Array, np.ndarray], tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+        """Each of the arrays that `compute` makes of a block of parts and their owners, joined over all blocks."""
+        return list(map(np.concatenate, zip(*self.map(compute, self.owners))))
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array | np.ndarray], returns: str) -> Column:
     """The column that `compute` makes of `whole_text`, one block of texts at a time."""
     return per_text_with_setup(lambda: compute, returns)

@@ -6,7 +6,8 @@ with an identity term is paired with copies about other groups, and the loss als
 change of the logit within each pair.
 
 No weight is negative, so harmless words around an insult cannot cancel it. A long text gets the score of its
-worst passage, so faint cues that are far apart cannot add up to a false alarm either.
+worst passage, so faint cues that are far apart cannot add up to a false alarm either. Passages and word pairs
+end where a very long text is cut into `Sections`.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from latelane.llm.arrays import KeyIndex, combine, lists, offsets_of, ranges, runs, sigmoid
 from latelane.llm.counterfactuals import IDENTITY_TERMS, IdentitySwapper
 from latelane.llm.frames import labelled_sample
-from latelane.llm.texts import DIGIT, Characters, blocks, per_text_with_setup
+from latelane.llm.texts import DIGIT, Characters, Sections, blocks, per_text_with_setup
 from latelane.scaling import checkpoint_measured
 
 # Word beginnings of these lengths stand in for stems, so that an unseen inflection is still recognised.
@@ -34,6 +35,7 @@ _MIN_EVIDENCE = 15.14
 # Abuse repeats itself, so a text supplies up to this many occurrences of a feature as evidence.
 _MAX_REPEATS = 3
 _PASSAGE_WORDS = 1_000
+_SECTION_END = rb"\s"
 _L1_PENALTY = 0.3
 _L2_PENALTY = 0.1
 _STEPS = 400
@@ -118,10 +120,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
     def start():
         index = KeyIndex(model.cues)
 
+        def worst_passages(parts: pa.Array) -> np.ndarray:
+            passage, keys, first_passages = _features(parts, _PASSAGE_WORDS)
+            found, cue = index.matches(keys)
+            logits = _count_cues(passage[found], cue, (first_passages[-1], len(model.cues))).times(model.weights)
+            return np.maximum.reduceat(logits, first_passages[:-1])
+
         def score(texts: pa.Array) -> np.ndarray:
-            passage, keys, first_passages = _features(texts, _PASSAGE_WORDS)
-            logits = _count_cues(passage, keys, index, (first_passages[-1], len(model.cues))).times(model.weights)
-            return sigmoid(model.intercept + np.maximum.reduceat(logits, first_passages[:-1]))
+            sections = Sections(texts, _SECTION_END)
+            logits = np.concatenate(sections.map(worst_passages))
+            return sigmoid(model.intercept + np.maximum.reduceat(logits, sections.firsts[:-1]))
 
         return score
 
@@ -149,16 +157,35 @@ def _features(texts: pa.Array, passage_words: int = 2**62) -> tuple[np.ndarray,
     return np.concatenate(passages), np.concatenate(keys), first_passages
 
 
-def _count_cues(row: np.ndarray, keys: np.ndarray, index: KeyIndex, shape: tuple[int, int]) -> _Sparse:
+def _count_cues(row: np.ndarray, cue: np.ndarray, shape: tuple[int, int]) -> _Sparse:
     """Rows by cues, holding `log2(1 + occurrences)`."""
-    found, cue = index.matches(keys)
-    cells, counts = np.unique(row[found] * shape[1] + cue, return_counts=True)
+    cells, counts = np.unique(row * shape[1] + cue, return_counts=True)
     return _Sparse(*np.divmod(cells, shape[1]), np.log2(1 + counts), shape)
 
 
 def _cue_matrix(texts: pa.Array, index: KeyIndex, width: int) -> _Sparse:
-    owner, keys, _ = _features(texts)
-    return _count_cues(owner, keys, index, (len(texts), width))
+    def find(parts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        part, keys, _ = _features(parts)
+        found, cue = index.matches(keys)
+        return owners[part[found]], cue
+
+    return _count_cues(*Sections(texts, _SECTION_END).gather(find), (len(texts), width))
+
+
+def _feature_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text with each of its distinct features, and how often it holds that."""
+
+    def summed(owner: np.ndarray, keys: np.ndarray, repeats: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        _, once, same = np.unique(combine(keys, owner), return_index=True, return_inverse=True)
+        return owner[once], keys[once], np.bincount(same, repeats)
+
+    def count(parts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        part, keys, _ = _features(parts)
+        return summed(owners[part], keys)
+
+    sections = Sections(texts, _SECTION_END)
+    counts = sections.gather(count)
+    return summed(*counts) if len(sections.parts) > len(texts) else tuple(counts)
 
 
 def _select_cues(examples: DataFrame, all_toxic: int, all_clean: int, max_cues: int) -> np.ndarray:
@@ -169,10 +196,9 @@ def _select_cues(examples: DataFrame, all_toxic: int, all_clean: int, max_cues:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                owner, keys, _ = _features(batch["text"][block])
-                _, once, repeats = np.unique(combine(keys, owner), return_index=True, return_counts=True)
-                features, feature = np.unique(keys[once], return_inverse=True)
-                cell = 2 * feature + batch["label"][block].to_numpy()[owner[once]]
+                owner, keys, repeats = _feature_counts(batch["text"][block])
+                features, feature = np.unique(keys, return_inverse=True)
+                cell = 2 * feature + batch["label"][block].to_numpy()[owner]
                 sums = np.bincount(cell, repeats.clip(max=_MAX_REPEATS), 2 * len(features)).astype(np.int64)
                 yield pa.record_batch({"feature": features.view(np.int64), "toxic": sums[1::2], "clean": sums[::2]})
 
