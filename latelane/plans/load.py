@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latelane.operators.cleaning import conform, overlong_columns
-from latelane.scaling import checkpoint_as_parquet, side_by_side
+from latelane.scaling import at_once, checkpoint_as_parquet, side_by_side
 from latelane.schemas import CLEAN_SHIPMENTS, LABELLED_WEATHER, WEATHER_LOG
 from latelane.sources.csv_files import read_csv
 from latelane.sources.database import Database
@@ -68,12 +68,15 @@ def load_rows(store: Warehouse | Database, target: Target, rows: DataFrame, quar
     the columns at fault, before the stored rows are touched. `rows` is read more than once, so
     parsed text should be staged as Parquet first.
     """
-    store.create_table(target.name, target.schema)
     checked = rows.select(*target.schema.names, overlong_columns(target.schema).alias("too_long"))
     quarantine = Table(rows.sparkSession, f"{quarantine_dir}/{target.name}", checked.schema)
     set_aside = quarantine.replace if target.action == RELOAD else quarantine.append
     load = store.reload if target.action == RELOAD else store.append
-    refused = set_aside(checked.where(F.col("too_long") != ""))["rows"]
+    _, refused = at_once(
+        rows.sparkSession,
+        lambda: store.create_table(target.name, target.schema),
+        lambda: set_aside(checked.where(F.col("too_long") != ""))["rows"],
+    )
     fitting = checked.where(F.col("too_long") == "").drop("too_long")
     loaded = load(target.name, in_lookup_order(target.name, fitting) if isinstance(store, Warehouse) else fitting)
     log.info("%s %s: %d rows loaded, %d set aside.", target.action, target.name, loaded, refused)
