@@ -1,4 +1,4 @@
-"""Exact link counts inside large groups of similar vectors, without listing their pairs."""
+"""Exact links inside and between large groups of similar vectors, without listing their pairs."""
 
 from __future__ import annotations
 
@@ -10,11 +10,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelane.llm.vectors import as_matrix, unit
-from latelane.scaling import as_lookup, checkpoint, checkpoint_measured, join_side
+from latelane.scaling import as_lookup, checkpoint, checkpoint_as_parquet, checkpoint_measured, join_side
 
 TILE_ROWS = 1024
 # The core ends this much short of where the triangle inequality allows, so that rounding cannot matter.
 _MARGIN = 1e-9
+# Tiles reach this much further than their radius, since rounding weighs more in an angle near 0.
+_ANGLE_MARGIN = 1e-6
+
+
+def crowd_bridges(members: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """For rows of `block`, `crowd`, `node` and `embedding`: each `crowd` and `other` of one block that a link joins.
+
+    Crowds are cut into tiles. Two tiles are compared exactly, in a task of their own, unless their centres and
+    radii prove that no pair of their vectors reaches `threshold`.
+    """
+    crowds = members.groupBy("block", "crowd").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    blocks = crowds.groupBy("block").agg(F.count("*").alias("size"), F.ceil(F.sum("tiles") / tile_rows).alias("panels"))
+    members = members.join(as_lookup(crowds.join(as_lookup(blocks.where("size > 1")), "block").drop("block")), "crowd")
+    tile = F.struct("crowd", F.pmod(F.xxhash64("node"), "tiles").alias("number"))
+    members = members.select("block", "panels", tile.alias("tile"), "embedding")
+    tile_type = members.schema["tile"].dataType.simpleString()
+    balls = members.groupBy("tile").applyInArrow(
+        _enclose, f"block long, panels long, tile {tile_type}, centre array<double>, radius double"
+    )
+
+    # The centres meet in panels, so that no task holds all those of a block.
+    balls = balls.withColumn("panel", F.pmod(F.xxhash64("tile"), "panels"))
+    balls = balls.select("*", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
+    balls = balls.withColumns({"low": F.least("panel", "col"), "high": F.greatest("panel", "col")})
+    close = balls.groupBy("block", "low", "high").applyInArrow(
+        lambda rows: _close_tiles(rows, threshold), f"first {tile_type}, second {tile_type}"
+    )
+    paired = members.join(as_lookup(close.withColumn("tile", F.explode(F.array("first", "second")))), "tile")
+    joined = paired.groupBy("first", "second").applyInArrow(
+        lambda rows: _join_tiles(rows, threshold), "crowd long, other long"
+    )
+    return checkpoint_as_parquet(joined.distinct())
 
 
 def count_crowd_links(members: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -48,6 +80,34 @@ def count_crowd_links(members: DataFrame, threshold: float, tile_rows: int = TIL
     return within_core.union(compared)
 
 
+def _enclose(rows: pa.Table) -> pa.Table:
+    """A tile's most central vector, and the widest angle between that and another."""
+    vectors = unit(as_matrix(rows["embedding"]))
+    centre = vectors[(vectors @ vectors.sum(axis=0)).argmax()]
+    radius = np.arccos((vectors @ centre).min().clip(-1, 1)) + _ANGLE_MARGIN
+    ball = rows.select(["block", "panels", "tile"]).take([0])
+    return ball.append_column("centre", pa.array([centre])).append_column("radius", pa.array([radius]))
+
+
+def _close_tiles(balls: pa.Table, threshold: float) -> pa.Table:
+    """The tiles of different crowds, one from each of two panels, that the triangle inequality allows to link."""
+    tiles, centres = balls["tile"].combine_chunks(), unit(as_matrix(balls["centre"]))
+    crowd, panel, radius = tiles.field("crowd").to_numpy(), balls["panel"].to_numpy(), balls["radius"].to_numpy()
+    low, high = (np.flatnonzero(panel == balls[name].to_numpy()) for name in ("low", "high"))
+    gaps = np.arccos((centres[low] @ centres[high].T).clip(-1, 1)) - radius[low, None] - radius[high]
+    once = np.where(panel[low, None] == panel[high], crowd[low, None] < crowd[high], crowd[low, None] != crowd[high])
+    left, right = np.nonzero(once & (gaps <= acos(threshold)))
+    return pa.table({"first": tiles.take(low[left]), "second": tiles.take(high[right])})
+
+
+def _join_tiles(rows: pa.Table, threshold: float) -> pa.Table:
+    """The crowds of two tiles if any pair of their vectors links, and otherwise no row."""
+    crowd, vectors = rows["tile"].combine_chunks().field("crowd").to_numpy(), unit(as_matrix(rows["embedding"]))
+    first = crowd == crowd.min()
+    linked = (vectors[first] @ vectors[~first].T >= threshold).any()
+    return pa.table({"crowd": [crowd.min()], "other": [crowd.max()]})[: int(linked)]
+
+
 def _mark_core(members: DataFrame, min_cosine: float) -> DataFrame:
     """Add `core`. Any centre would give right counts, and the mean direction leaves the smallest rim."""
 

@@ -6,8 +6,9 @@ vectors around each pivot meet, and better pairs replace worse ones. The entries
 are the links. Vectors attend their meetings as sketches, and pairs that those leave in doubt are measured exactly.
 
 A list that is saturated with links grows, up to a limit. Vectors that fill even that form crowds, whose
-links are counted exactly without being listed. When a step finds hardly any new link, a sample of vectors is
-compared with all rows. If too many of their links are missing, new projections restart the descent.
+links, within one crowd or between two, are counted exactly without being listed. When a step finds hardly any
+new link, a sample of vectors is compared with all rows. If too many of their links are missing, new projections
+restart the descent.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelane.llm.arrays import lists, slices, stars
-from latelane.llm.crowds import count_crowd_links
+from latelane.llm.crowds import count_crowd_links, crowd_bridges
 from latelane.llm.frames import hash_sample
 from latelane.llm.sketches import SKETCH_SCHEMA, directions, exact_cosines, judge_pairs, sketch_columns
 from latelane.llm.vectors import as_matrix, by_length, one_per_id, unit
@@ -313,13 +314,22 @@ def _linked_nodes(nodes: DataFrame, graph: DataFrame, bridges: DataFrame, descen
     """The `digest`, number of `links` and `root` of each node that has links or copies.
 
     A list that is not saturated holds all its links, so only links between two saturated nodes need counting.
+    Saturated lists are closed, so linked crowds may never have met. They are joined before the count.
     """
     links = _entries(graph.where(~_saturated(descent))).where(F.col("cosine") >= descent.threshold)
     links = links.select("node", "other").union(links.select("other", "node")).distinct()
-    roots = as_lookup(smallest_connected(bridges))
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    crowded = rooted.join(as_lookup(graph.where(_saturated(descent)).select("node")), "node")
-    crowded = checkpoint(crowded.select(F.col("root").alias("crowd"), "node", "copies", "embedding"))
+    saturated = as_lookup(graph.where(_saturated(descent)).select("node"))
+
+    def grouped(roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rooted = nodes.join(as_lookup(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        crowded = rooted.join(saturated, "node").withColumnRenamed("root", "crowd")
+        return rooted, checkpoint(crowded.select("block", "crowd", "node", "copies", "embedding"))
+
+    roots = smallest_connected(bridges)
+    rooted, crowded = grouped(roots)
+    missed = crowd_bridges(crowded, descent.threshold)
+    if not missed.isEmpty():
+        rooted, crowded = grouped(smallest_connected(roots.union(missed)))
     counts = (
         links.join(growing(nodes.select(F.col("node").alias("other"), "copies")), "other")
         .select("node", F.col("copies").alias("links"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latelane.llm import inputs, queries
-from latelane.llm.crowds import count_crowd_links
+from latelane.llm.crowds import count_crowd_links, crowd_bridges
 from latelane.llm.neighbour_descent import Descent, embedding_groups
 from latelane.llm.sketches import directions, judge_pairs, sketch_columns
 from latelane.llm.vectors import unit
@@ -27,6 +27,11 @@ def found_groups(spark, vectors, labels, descent):
     return embedding_groups(corpus.embeddings(spark, vectors, labels), descent).orderBy("vec_id").toPandas()
 
 
+def close_pairs(rng, count, cosine):
+    axes = np.linalg.qr(rng.standard_normal((2 * count, 2 * count)))[0]
+    return np.vstack([axes[:count], cosine * axes[:count] + np.sqrt(1 - cosine**2) * axes[count:]])
+
+
 def test_pairs_copies_and_crowds_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(0)
     seeds = rng.standard_normal((40, 32))
@@ -83,6 +88,25 @@ def test_crowds_are_counted_exactly_in_core_and_rim(spark):
     assert [links for _, links in found.collect()] == list(true_links(vectors, crowd) @ copies)
 
 
+def test_linked_crowds_that_never_meet_are_joined_and_counted(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.vstack([around(rng, centre, 60, 1e-4) for centre in close_pairs(rng, 10, 0.94)])
+    labels = [0] * len(vectors)
+    found = found_groups(spark, vectors, labels, Descent(projections=1, max_restarts=0))
+    assert (found.kept.sum(), set(found.n_links)) == (10, {119})
+    assert list(found.component_id) == corpus.components(len(vectors), zip(*np.nonzero(true_links(vectors, labels))))
+
+
+def test_bridges_between_crowds_equal_comparing_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.vstack([around(rng, centre, 10, 0.2) for centre in rng.standard_normal((30, 4))])
+    crowd = np.arange(300) // 10
+    rows = list(zip((crowd % 2).tolist(), crowd.tolist(), range(300), vectors.tolist()))
+    members = spark.createDataFrame(rows, "block long, crowd long, node long, embedding array<double>")
+    expected = {(low, high) for low, high in crowd[np.argwhere(true_links(vectors, crowd % 2))] if low < high}
+    assert expected and sorted(map(tuple, crowd_bridges(members, 0.93, tile_rows=4).collect())) == sorted(expected)
+
+
 def test_odd_rows_have_defined_results(spark):
     linked = [(1, [1.0, 0.0], 5), (1, [1.0, 0.0], 5), (2, [1e300, 1e290], 5), (3, [1e-300, 0.0], 5)]
     vectors = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0], [1.0, 0.0, 0.0]]
