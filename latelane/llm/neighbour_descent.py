@@ -7,8 +7,8 @@ are the links. Vectors attend their meetings as sketches, and pairs that those l
 
 A list that is saturated with links grows, up to a limit. Vectors that fill even that form crowds, whose
 links, within one crowd or between two, are counted exactly without being listed. When a step finds hardly any
-new link, a sample of vectors is compared with all rows. If too many of their links are missing, new projections
-restart the descent.
+new link, a sample of the saturated vectors and one of the others are compared with all rows. If either misses
+too many of its links, new projections restart the descent.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
 
     Returns per `vec_id`: `n_links`, the other vectors linked directly, `component_id`, the smallest id that
     links reach, and `kept`, whether that is its own. `audited_recall` is the mean share of their true
-    links that sampled vectors were given, or 1 if they have none.
+    links that sampled vectors were given, their own copies aside, or 1 if they have none. Vectors in crowds
+    and the others are sampled apart, and the lower share counts.
 
     Null, empty and zero vectors, those with a null or non-finite component and those of different lengths
     link with nothing. A repeated id counts once, with its smallest usable vector. Null ids give one row
@@ -80,8 +81,7 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     copies = vectors.groupBy("digest", "block", "embedding")
     nodes = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = checkpoint_as_parquet(nodes)
-    graph, bridges, recall = _refine(nodes.select("node", "block", "embedding"), descent)
-    linked = as_lookup(_linked_nodes(nodes, graph, bridges, descent))
+    linked, recall = _refine(nodes, descent)
     grouped = vectors.select("vec_id", "digest").join(linked, "digest")
     ids = embeddings.select(F.col("vec_id").cast("long")).distinct()
     component = F.coalesce("root", "vec_id")
@@ -94,14 +94,14 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     )
 
 
-def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """The neighbour graph, bridges that span every link seen, and the graph's audited recall.
+def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+    """The `_linked_nodes` of the refined neighbour graph, as a lookup, and their audited recall.
 
     The graph has a row per `node` with its list `near`, the number of `links` in it, and the `bar` that a
     cosine must pass to enter it. An entry is `fresh` until it has taken part in a step.
     """
     graph, bridges = None, []
-    sketches = checkpoint_as_parquet(_sketched(nodes))
+    sketches = checkpoint_as_parquet(_sketched(nodes.select("node", "block", "embedding")))
     for start in range(descent.max_restarts + 1):
         members = _divided(_leaves(sketches, descent, start), descent, salt=start)
         for step in range(descent.max_steps + 1):
@@ -115,12 +115,13 @@ def _refine(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, f
                 break
             invited = _divided(_neighbourhoods(graph, descent), descent, salt=step)
             members = _with_state(invited, sketches, graph, descent)
-        recall = _audit(nodes, graph, descent, start)
+        linked = as_lookup(_linked_nodes(nodes, graph, reduce(DataFrame.union, bridges), descent))
+        recall = _audit(nodes, graph, linked, descent, start)
         if recall >= descent.target_recall:
             break
     else:
         _LOG.warning("The audited recall is %.3f, below the target of %.3f.", recall, descent.target_recall)
-    return graph, reduce(DataFrame.union, bridges), recall
+    return linked, recall
 
 
 def _sketched(nodes: DataFrame) -> DataFrame:
@@ -285,9 +286,15 @@ def _merge(graph: DataFrame | None, proposals: DataFrame, descent: Descent) -> D
     return graph.select("node", "near", "links", bar.otherwise(F.least("worst", F.lit(any_link))).alias("bar"))
 
 
-def _audit(nodes: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> float:
-    """Compare a sample of nodes with all nodes, and return the mean share of their links that the graph lists."""
-    sample = list(by_length(hash_sample(nodes, "node", descent.audit_size, seed).toArrow()))
+def _audit(nodes: DataFrame, graph: DataFrame, found: DataFrame, descent: Descent, seed: int) -> float:
+    """Compare sampled nodes with all nodes, and return the mean share of their true links that were `found`.
+
+    Saturated nodes and the others each have a sample and the worse one counts, so that neither hides the other's gaps.
+    """
+    saturated = as_lookup(graph.where(_saturated(descent)).select("node", F.lit(True).alias("saturated")))
+    strata = (nodes.select("node", "block", "embedding").join(saturated, "node", how) for how in ("semi", "anti"))
+    samples = (hash_sample(stratum, "node", descent.audit_size, seed).toArrow() for stratum in strata)
+    sample = list(by_length(pa.concat_tables(samples, promote_options="default")))
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = {}
@@ -296,17 +303,20 @@ def _audit(nodes: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> f
             probes |= {own: (node[block == own], vectors[block == own]) for own in np.unique(block)}
         for rows in (rows for batch in batches for rows in by_length(batch)):
             node, block, vectors = rows["node"].to_numpy(), rows["block"].to_numpy(), unit(as_matrix(rows["embedding"]))
+            copies = rows["copies"].to_numpy()
             for own in probes.keys() & set(np.unique(block)):
                 (probe, asked), members = probes[own], np.flatnonzero(block == own)
                 for part in slices(len(members), _AUDIT_CELLS // len(probe)):
                     linked = asked @ vectors[members[part]].T >= descent.threshold
-                    counts = (linked & (probe[:, None] != node[members[part]])).sum(axis=1)
+                    counts = (linked & (probe[:, None] != node[members[part]])) @ copies[members[part]]
                     yield pa.record_batch({"node": probe[counts > 0], "actual": counts[counts > 0]})
 
-    counted = nodes.mapInArrow(count_links, "node long, actual long")
-    actual = counted.groupBy("node").agg(F.sum("actual").alias("actual"))
-    listed = F.zeroifnull("links") / F.least("actual", F.lit(descent.max_neighbours))
-    recall = actual.join(growing(graph.where(F.col("links") > 0)), "node", "left").agg(F.avg(listed)).first()[0]
+    counted = nodes.drop("digest").mapInArrow(count_links, "node long, actual long")
+    # The samples bound this side.
+    actual = F.broadcast(counted.groupBy("node").agg(F.sum("actual").alias("actual")))
+    audited = nodes.join(actual, "node").join(found, "digest", "left").join(saturated, "node", "left")
+    share = (F.zeroifnull("links") - (F.col("copies") - 1)) / F.col("actual")
+    recall = audited.groupBy("saturated").agg(F.avg(share).alias("share")).agg(F.min("share")).first()[0]
     return 1.0 if recall is None else recall
 
 

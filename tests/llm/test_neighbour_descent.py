@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latelane.llm import inputs, queries
 from latelane.llm.crowds import count_crowd_links, crowd_bridges
-from latelane.llm.neighbour_descent import Descent, embedding_groups
+from latelane.llm.neighbour_descent import Descent, _audit, embedding_groups
 from latelane.llm.sketches import directions, judge_pairs, sketch_columns
 from latelane.llm.vectors import unit
 from tests.llm import corpus
@@ -58,6 +58,22 @@ def test_descent_and_audit_recover_what_poor_seeds_miss(spark):
     assert (refined.n_links <= expected).all() and refined.n_links.sum() >= 0.98 * expected.sum()
 
 
+def test_a_crowd_does_not_hide_missing_pairs_from_the_audit(spark):
+    rng = np.random.default_rng(6)
+    pairs = close_pairs(rng, 12, 0.935)
+    vectors = np.vstack([pairs, around(rng, rng.standard_normal(24), 1_900, 1e-4)])
+    found = found_groups(spark, vectors, [0] * len(vectors), Descent(projections=2, max_steps=0))
+    assert (found.n_links[:24].sum(), found.audited_recall[0]) == (24, 1.0)
+
+
+def test_saturated_vectors_are_audited_by_all_their_links(spark):
+    vectors = around(np.random.default_rng(7), np.ones(8), 101, 0.01)
+    rows = [(node, node, 0, 1, vector) for node, vector in enumerate(vectors.tolist())]
+    nodes = spark.createDataFrame(rows, "node long, digest long, block long, copies long, embedding array<double>")
+    graph, found = nodes.select("node", F.lit(48).alias("links")), nodes.select("digest", F.lit(60).alias("links"))
+    assert _audit(nodes, graph, found, Descent(), 0) == pytest.approx(0.6)
+
+
 @pytest.mark.parametrize("width", [2, 64, 768])
 def test_sketches_never_misjudge_a_pair_and_decide_most(width):
     rng = np.random.default_rng(width)
