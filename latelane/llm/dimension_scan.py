@@ -11,8 +11,9 @@ bounded size. How many lists to probe is measured, by a brute-force search for a
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from math import isqrt
 
 import numpy as np
@@ -69,17 +70,21 @@ class Index:
     list_sizes: np.ndarray
 
 
-def build_index(embeddings: DataFrame, block_width: int = 16, max_sample: int = 50_000, seed: int = 0) -> Index | None:
-    """Index every usable vector in about as many lists as each has rows; `None` if there is no such vector.
+def build_index(
+    embeddings: DataFrame, block_width: int = 16, max_sample: int = 50_000, seed: int = 0
+) -> dict[int, Index]:
+    """An index for each length that usable vectors have, in about as many lists as each list has rows.
 
-    The centres are fitted on at most `max_sample` vectors, twenty or more per list. See `one_per_id` for
-    null and repeated ids. Vectors of another length than the most common one take no part.
+    The centres of each are fitted on at most `max_sample` vectors, twenty or more per list. See `one_per_id`
+    for null and repeated ids.
     """
     vectors = checkpoint_as_parquet(one_per_id(embeddings))
-    usual = vectors.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if usual is None:
-        return None
-    width, total = usual
+    totals = sorted(vectors.groupBy(F.size("embedding")).count().collect())
+    return {width: _index_length(vectors, width, total, block_width, max_sample, seed) for width, total in totals}
+
+
+def _index_length(vectors: DataFrame, width: int, total: int, block_width: int, max_sample: int, seed: int) -> Index:
+    """The index of the `total` vectors that have `width` components."""
     vectors = vectors.where(F.size("embedding") == width)
     sample = hash_sample(vectors, "vec_id", max_sample, seed).select("embedding").toArrow()["embedding"]
     codebook = _fit_codebook(sample, max(1, min(isqrt(total), len(sample) // _SAMPLE_PER_LIST)), seed)
@@ -97,7 +102,7 @@ def build_index(embeddings: DataFrame, block_width: int = 16, max_sample: int =
 
 
 def search(
-    index: Index | None,
+    indexes: Mapping[int, Index],
     queries: DataFrame,
     k: int = 5,
     target_recall: float = 0.95,
@@ -108,24 +113,32 @@ def search(
     """The `k` nearest vectors found for each of the `queries` (`vec_id`, `embedding`), other than the one with its id.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the cosine of the original vectors in double
-    precision. Ties go to the smaller id, and a query gets fewer rows only if the index has no more.
-    `audited_recall` is the share of true neighbours found for at most `audit_queries` of the queries; the
-    search widens until it reaches `target_recall`. A larger `caution` abandons fewer candidates.
+    precision. Ties go to the smaller id, and a query gets fewer rows only if no more vectors have its length.
+    `audited_recall` is the share of true neighbours found for at most `audit_queries` of the queries of that
+    length; the search widens until it reaches `target_recall`. A larger `caution` abandons fewer candidates.
 
     Queries are read like the indexed vectors: unusable ones and those with a null id get no rows, and
     a repeated one counts once. Other columns are not read. No index or no queries give no rows.
     """
     if k < 1 or audit_queries < 1 or caution <= 0 or not 0 < target_recall <= 1:
         raise ValueError("k, audit_queries and caution must be positive, and target_recall in (0, 1].")
-    nothing = queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    if index is None:
-        return nothing
-    queries = one_per_id(queries).where(F.size("embedding") == len(index.codebook.rotation))
-    queries = checkpoint(queries.withColumnRenamed("vec_id", "query_id"))
+    queries = one_per_id(queries).withColumnRenamed("vec_id", "query_id")
+    queries, measured = checkpoint_measured(queries, widths=F.collect_set(F.size("embedding")))
+    found = []
+    for width in sorted(indexes.keys() & set(measured["widths"])):
+        own = queries.where(F.size("embedding") == width)
+        found.append(_search_length(indexes[width], own, k, target_recall, audit_queries, caution, piece_rows))
+    return reduce(DataFrame.union, found) if found else queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
+
+
+def _search_length(
+    index: Index, queries: DataFrame, k: int, target_recall: float, audit_queries: int, caution: float, piece_rows: int
+) -> DataFrame:
+    """Search one index for the queries of its length, ever more widely until the audit is satisfied."""
     audited = hash_sample(queries, "query_id", audit_queries).toArrow().sort_by("query_id")
     truth = _brute_force(index.rows, audited, k) if len(audited) else audited
     if not len(truth):
-        return nothing
+        return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
     all_lists = len(index.list_sizes)
     # Aiming halfway between the target and 1 leaves room for abandoned neighbours and for the sample's error.
     probes = max(_probes_needed(index, audited, truth, (1 + target_recall) / 2), _probes_to_fill(index, k))

@@ -35,6 +35,17 @@ def test_a_huge_list_is_cut_into_pieces_and_ties_go_to_smaller_ids(spark):
     assert list(found[found.query_id == 6].vec_id) == [0, 3, 9, 12, 15]
 
 
+def test_vectors_of_every_length_find_neighbours_of_their_own(spark):
+    rng = np.random.default_rng(2)
+    common, rare = rng.standard_normal((30, 8)), rng.standard_normal((10, 20))
+    rows = corpus.embeddings(spark, [*common, *rare])
+    found = search(build_index(rows), rows).orderBy("query_id", "rank").toPandas()
+    assert found.query_id.nunique() == 40 and set(found.audited_recall) == {1.0}
+    first, second = found[found.query_id < 30], found[found.query_id >= 30]
+    second = second.assign(query_id=second.query_id - 30, vec_id=second.vec_id - 30)
+    assert recall_of(first, common, np.arange(30)) == recall_of(second, rare, np.arange(10)) == 1
+
+
 def test_far_candidates_are_abandoned_before_their_last_blocks_are_read():
     rng = np.random.default_rng(1)
     asked = unit(rng.standard_normal((50, 64)))
