@@ -1,25 +1,31 @@
 """Probabilistic automata inferred from example strings by merging prefix-tree states.
 
 Two states merge if Hoeffding's bound cannot tell their futures apart (Carrasco and Oncina, 1994). Only
-states of equal depth are tried (Ron, Singer and Tishby, 1995). The automaton then has no loops, so it
-keeps the two things that most identify a credential: its fixed prefix and its length.
+states of equal depth are tried (Ron, Singer and Tishby, 1995). The automaton then keeps the two things that
+most identify a credential: its fixed prefix and its length. Its only loops are the states at the end of the
+head, which read the tail of a long string, so examples of any length give an automaton of bounded size.
 """
 
 from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from math import log, sqrt
+from typing import NamedTuple
 
 import numpy as np
 
+from latelane.llm.arrays import offsets_of, part_sums, ranges
+
 # The characters of credentials, in classes that formats tend to use whole.
 CHARACTER_CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], "+/_.-")
 ALPHABET = "".join(CHARACTER_CLASSES)
 # The symbol that ends a string.
 END = len(ALPHABET)
+# So many characters of a string are learnt place by place, and all further ones together.
+HEAD_LENGTH = 200
 
 _CLASS_OF = [number for number, members in enumerate([*CHARACTER_CLASSES, "$"]) for _ in members]
 # Counts are smoothed twice: a class that a state never saw is possible, and a class's members are much alike.
@@ -27,6 +33,17 @@ _CLASS_PRIOR = 0.02
 _MEMBER_PRIOR = 0.2
 
 
+class Example(NamedTuple):
+    """All that inference needs of a string: its head, and how often each symbol of `ALPHABET` occurs after that."""
+
+    head: str
+    tail: tuple[int, ...]
+
+    @classmethod
+    def of(cls, text: str) -> Example:
+        return cls(text[:HEAD_LENGTH], tuple(text.count(symbol, HEAD_LENGTH) for symbol in ALPHABET))
+
+
 class _State:
     """How often each symbol followed, and the state that it led to."""
 
@@ -43,31 +60,45 @@ class Automaton:
 
     successor: np.ndarray
     log_probability: np.ndarray
-    longest: int
-
-    def log_likelihoods(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The base-2 logarithm of each span's probability; all spans take their steps together."""
-        possible = ends - starts <= self.longest
-        total, state = np.where(possible, 0.0, -np.inf), np.zeros(len(starts), np.intp)
-        walking = np.flatnonzero(possible)
-        for step in range(self.longest):
-            walking = walking[starts[walking] + step < ends[walking]]
-            move = state[walking], symbols[starts[walking] + step]
+
+    def log_likelihoods(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, beyond: Callable[..., np.ndarray] | None = None
+    ) -> np.ndarray:
+        """The base-2 logarithm of each span's probability; all spans take their steps together.
+
+        The examples say nothing about what runs past them. `beyond(symbols, starts, ends, read)` scores the rest
+        of such spans after their first `read` symbols; without it, any rest is accepted at no further cost.
+        """
+        total, state, place = np.zeros(len(starts)), np.zeros(len(starts), np.intp), starts.copy()
+        walking, last = np.flatnonzero(starts < ends), len(self.successor) - 1
+        for _ in range(HEAD_LENGTH + 1):
+            if not len(walking):
+                break
+            move = state[walking], symbols[place[walking]]
             total[walking] += self.log_probability[move]
-            state[walking] = self.successor[move]
+            state[walking] = reached = self.successor[move]
+            place[walking] += 1
+            walking = walking[(place[walking] < ends[walking]) & (reached != last)]
+        # Whatever still walks is in a looping state.
+        rest = ends[walking] - place[walking]
+        moves = np.repeat(state[walking], rest), symbols[ranges(place[walking], rest)]
+        total[walking] += part_sums(self.log_probability[moves], offsets_of(rest), np.float64)
+        if beyond is not None:
+            past = np.flatnonzero(state == last)
+            total[past] += beyond(symbols, starts[past], ends[past], place[past] - starts[past])
         return total + self.log_probability[state, END]
 
 
-def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
+def infer_automaton(examples: Iterable[str | Example], significance: float = 0.01) -> Automaton:
     """The automaton of strings over `ALPHABET`, whatever their order. A lower `significance` merges more."""
     margin = sqrt(log(2 / significance) / 2)
-    levels = [[_prefix_tree(sorted(examples))]]
+    levels = [[_prefix_tree(sorted(Example.of(one) if isinstance(one, str) else one for one in examples))]]
     while parents := [state for state in levels[-1] if state.successors]:
         # Siblings merge first. Alone they have too few examples to be told apart from any other format.
         for parent in parents:
             _merge_successors([parent], margin)
         levels.append(_merge_successors(parents, margin))
-    return _tabulate([state for level in levels for state in level], len(levels) - 1)
+    return _tabulate([state for level in levels for state in level])
 
 
 def _merge_successors(parents: list[_State], margin: float) -> list[_State]:
@@ -86,13 +117,14 @@ def _merge_successors(parents: list[_State], margin: float) -> list[_State]:
     return kept
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
+def _prefix_tree(examples: Iterable[Example]) -> _State:
     root = _State()
-    for example in examples:
+    for head, tail in examples:
         state = root
-        for symbol in map(ALPHABET.index, example):
+        for symbol in map(ALPHABET.index, head):
             state.counts[symbol] += 1
             state = state.successors.get(symbol) or state.successors.setdefault(symbol, _State())
+        state.counts.update({symbol: count for symbol, count in enumerate(tail) if count})
         state.counts[END] += 1
     return root
 
@@ -127,17 +159,19 @@ def _count_vector(state: _State) -> np.ndarray:
     return counts
 
 
-def _tabulate(states: list[_State], longest: int) -> Automaton:
+def _tabulate(states: list[_State]) -> Automaton:
     """Smooth the counts. A symbol that a state never saw leads where its most common symbol does."""
     number = {state: place for place, state in enumerate(states)}
     successor = np.full((len(states) + 1, END), len(states), np.int32)
-    log_probability = np.full((len(states) + 1, END + 1), -np.inf, np.float32)
+    log_probability = np.zeros((len(states) + 1, END + 1), np.float32)
     for place, state in enumerate(states):
         if state.successors:
             successor[place] = number[state.successors[max(state.successors, key=state.counts.get)]]
             successor[place, list(state.successors)] = [number[other] for other in state.successors.values()]
+        elif state.counts.keys() - {END}:
+            successor[place] = place
         counts = _count_vector(state)
         classes, members = np.bincount(_CLASS_OF, counts) + _CLASS_PRIOR, counts + _MEMBER_PRIOR
         per_member = classes / classes.sum() / np.bincount(_CLASS_OF, members)
         log_probability[place] = np.log2(members * per_member[_CLASS_OF])
-    return Automaton(successor, log_probability, longest)
+    return Automaton(successor, log_probability)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelane.llm.arrays import offsets_of, part_sums, ranges, runs
-from latelane.llm.automata import ALPHABET, END, Automaton, infer_automaton
+from latelane.llm.automata import ALPHABET, END, HEAD_LENGTH, Automaton, Example, infer_automaton
 from latelane.llm.texts import Characters, Sections, per_text
 from latelane.scaling import collect_bounded
 
@@ -31,10 +31,10 @@ RULES = {
 }
 # The kind of a span that only an inferred format found.
 INFERRED = "grammar"
-MIN_LENGTH = 12
+# Runs are scored from the length of the shortest secret that a rule labels.
+MIN_LENGTH = min(shortest for _, shortest in RULES.values())
 MIN_BITS = 16.0
 
-_LONGEST_EXAMPLE = 200
 _MAX_KINDS = 200
 _SPANS = "array<struct<kind:string,start:long,end:long,bits:double>>"
 _SYMBOLS = np.array([ALPHABET.index(chr(code)) if chr(code) in ALPHABET else END for code in range(129)], np.uint8)
@@ -65,19 +65,23 @@ def infer_formats(credentials: DataFrame, max_examples: int = 500) -> dict[str,
     """An automaton for each `kind`, from at most `max_examples` of its distinct `secret` values, drawn by hash.
 
     Padding and full stops around a value are ignored. So are rows with a null, and values that are
-    empty, longer than 200 characters or not written in `ALPHABET`. No rows give no formats.
+    empty or not written in `ALPHABET`. A value may have any length. No rows give no formats.
     """
     secret = F.btrim("secret", F.lit(".="))
-    usable = F.col("kind").isNotNull() & secret.rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{_LONGEST_EXAMPLE}}}\z")
-    examples = credentials.where(usable).select("kind", secret.alias("secret")).distinct()
+    usable = F.col("kind").isNotNull() & secret.rlike(rf"\A[{re.escape(ALPHABET)}]++\z")
+    # A tail travels as counts of its symbols, so that a row stays small however long its value is.
+    tail = F.substr(secret, F.lit(HEAD_LENGTH + 1))
+    counts = F.transform(F.lit(list(ALPHABET)), lambda symbol: F.length(tail) - F.length(F.replace(tail, symbol)))
+    parts = F.substring(secret, 1, HEAD_LENGTH).alias("head"), F.when(tail != "", counts).alias("tail")
+    examples = credentials.where(usable).select("kind", F.xxhash64(secret).alias("lot"), *parts).distinct()
     # Each task first cuts its own rows down, so a common kind is never sorted in one place.
     examples = examples.withColumn("task", F.spark_partition_id())
     for group in (["kind", "task"], ["kind"]):
-        turn = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("secret"), "secret"))
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy("lot", "head", "tail"))
         examples = examples.withColumn("turn", turn).where(F.col("turn") <= max_examples)
-    by_kind: dict[str, list[str]] = {}
+    by_kind: dict[str, list[Example]] = {}
     for row in collect_bounded(examples, _MAX_KINDS * max_examples, "example credentials"):
-        by_kind.setdefault(row["kind"], []).append(row["secret"])
+        by_kind.setdefault(row["kind"], []).append(Example(row["head"], tuple(row["tail"] or ())))
     return {kind: infer_automaton(secrets) for kind, secrets in sorted(by_kind.items())}
 
 
@@ -180,12 +184,17 @@ def _format_bits(
     """The base-2 logarithm of how much likelier each span is under its best format than as plain text."""
     best = np.full(len(starts), -np.inf)
     for automaton in formats.values():
-        np.maximum(best, automaton.log_likelihoods(symbols, starts, ends), out=best)
+        np.maximum(best, automaton.log_likelihoods(symbols, starts, ends, beyond=_plain_bits), out=best)
+    return best - _plain_bits(symbols, starts, ends)
+
+
+def _plain_bits(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, read: np.ndarray | int = 0) -> np.ndarray:
+    """The base-2 logarithm of each span's probability as plain text, given its first `read` characters."""
     sort_of = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in ALPHABET])
     step_bits = np.log2(np.array(_PLAIN_TEXT) / np.bincount(sort_of))
     lengths = ends - starts
-    places, offsets = ranges(starts, lengths), offsets_of(lengths)
+    places, offsets = ranges(starts + read, lengths - read), offsets_of(lengths - read)
     before, after = (sort_of.take(symbols[place], mode="clip") for place in (places - 1, places))
     # Plain text pays for its length too: the chance of ending after n characters falls with n squared.
-    length_bits = np.log2(MIN_LENGTH / (lengths * (lengths + 1)))
-    return best - part_sums(step_bits[before, after], offsets, np.float64) - length_bits
+    length_bits = np.log2(np.maximum(read, MIN_LENGTH) / (lengths * (lengths + 1)))
+    return part_sums(step_bits[before, after], offsets, np.float64) + length_bits

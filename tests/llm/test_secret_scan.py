@@ -67,6 +67,38 @@ def test_unannounced_credentials_are_found_and_look_alikes_are_not(spark, format
     assert not any(found[len(secrets) :])
 
 
+def test_long_tokens_are_learnt_and_redacted_where_nothing_announces_them(spark):
+    rng = random.Random(3)
+    announced = [f"token=eyJ{drawn(rng, MIXED, 297)} password={drawn(rng, HEX, 18)}" for _ in range(100)]
+    learnt = infer_formats(rule_matches(corpus.documents(spark, announced)))
+    leaky = [f"Bearer eyJ{drawn(rng, MIXED, length - 3)} sent" for length in (300, 250, 5_000)]
+    harmless = ["/".join(corpus.word(rng) for _ in range(60)), "-".join(map(str, range(100))), "-" * 300]
+    redacted = redact_secrets(corpus.documents(spark, leaky + harmless), learnt).orderBy("doc_id").collect()
+    assert [row.text for row in redacted] == ["Bearer [SECRET] sent"] * 3 + harmless
+
+
+def test_the_whole_of_a_huge_example_is_learnt_in_a_bounded_automaton(spark):
+    secret = "x" * 200 + "7" * 100_000
+    automaton = infer_formats(spark.createDataFrame([("a", secret)], "kind string, secret string"))["a"]
+    assert len(automaton.successor) == 202 and bits(automaton, secret) > bits(automaton, secret[:200] + "8" * 100)
+    assert (automaton.log_probability == infer_automaton([secret]).log_probability).all()
+
+
+def test_a_run_that_outlasts_all_examples_is_judged_by_how_it_begins(spark, formats):
+    rng = random.Random(4)
+    texts = [prefix + drawn(rng, MIXED, 297) for prefix in ("zq_", "iVBORw0KGgo") for _ in range(100)]
+    found = spans_of(spark, texts, formats)
+    assert found[:100].count([("grammar", 0, 300)]) >= 80 and not any(found[100:])
+
+
+def test_short_credentials_are_found_and_short_words_are_not(spark):
+    rng = random.Random(5)
+    announced = [f"passwd=q7Z{drawn(rng, string.digits, length)}" for length in (3, 8) for _ in range(100)]
+    learnt = infer_formats(rule_matches(corpus.documents(spark, announced)))
+    found = spans_of(spark, ["try q7Z481", "try q7Z48120937", f"481209 {corpus.prose(rng, 30)}"], learnt)
+    assert found == [[("grammar", 4, 10)], [("grammar", 4, 15)], []]
+
+
 def test_rule_spans_are_leftmost_and_counted_in_code_points(spark, formats):
     texts = [
         f'🙂 é ToKeN" =  "{"ab12" * 10}" and AKIA{"X7" * 8}, AKIA{"X" * 15}',
@@ -87,7 +119,7 @@ def test_redaction_joins_overlaps_and_leaves_odd_rows_alone(spark, formats):
 
 
 def test_unusable_examples_give_no_formats_and_the_rules_still_apply(spark):
-    rows = [(None, "abcdef"), ("a", None), ("a", "..."), ("a", "é" * 20), ("a", "x" * 201)]
+    rows = [(None, "abcdef"), ("a", None), ("a", "..."), ("a", "é" * 20), ("a", "x" * 201 + "é")]
     assert infer_formats(spark.createDataFrame(rows, "kind string, secret string")) == {}
     assert infer_formats(rule_matches(corpus.documents(spark, []))) == {}
     assert spans_of(spark, ["secret=abcdef", None], {}) == [[("assign", 7, 13)], []]
