@@ -36,7 +36,7 @@ MIN_LENGTH = min(shortest for _, shortest in RULES.values())
 MIN_BITS = 16.0
 
 _MAX_KINDS = 200
-_SPANS = "array<struct<kind:string,start:long,end:long,bits:double>>"
+_SPANS = "array<struct<kind:string,start:long,end:long,bits:double,match_start:long>>"
 _SYMBOLS = np.array([ALPHABET.index(chr(code)) if chr(code) in ALPHABET else END for code in range(129)], np.uint8)
 # Plain text (words, numbers, identifiers, paths) as a chain over digits, lower case, upper case and marks:
 # how likely each is after a digit, a lower-case letter, an upper-case letter, and a mark or nothing.
@@ -93,11 +93,13 @@ def find_secrets(
     Every match of a rule is a span; they may overlap. A run of `min_length` or more characters that no
     rule covers is added if its format is at least `2 ** min_bits` times as likely as plain text, and has that
     exponent in `bits`. Spans are ordered by start, and ties as in `RULES` with inferred ones last.
+    `match_start` is where the whole match begins: at the name that a secret is assigned to, or else at `start`.
 
     A null or empty text has none. Only `text` is read and nothing is shuffled, so null ids and repeated
     rows pass through, and no rows give no rows.
     """
-    span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()})
+    place = pa.int64()
+    span = pa.struct({"kind": pa.string(), "start": place, "end": place, "bits": pa.float64(), "match_start": place})
 
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array(_scan(texts, formats, min_length, min_bits), pa.list_(span))
@@ -126,7 +128,7 @@ def redact_secrets(
 
 def _blanked(text: str, spans: list[tuple], placeholder: str) -> str:
     kept, done = [], 0
-    for _, start, end, _ in spans:
+    for _, start, end, *_ in spans:
         if start >= done:
             kept.append(text[done:start])
         done = max(done, end)
@@ -148,7 +150,7 @@ def _scan(texts: pa.Array, formats: Mapping[str, Automaton], min_length: int, mi
     shifts = places[:-1] - places[sections.firsts[sections.owners]]
     found = chain.from_iterable(sections.map(lambda parts: _scan_block(parts, formats, min_length, min_bits)))
     for row, shift, own in zip(sections.owners, shifts, found):
-        spans[row] += [(kind, start + shift, end + shift, bits) for kind, start, end, bits in own]
+        spans[row] += [(kind, start + shift, end + shift, bits, first + shift) for kind, start, end, bits, first in own]
     return spans
 
 
@@ -157,7 +159,7 @@ def _scan_block(texts: pa.Array, formats: Mapping[str, Automaton], min_length: i
     spans, covered = [[] for _ in range(len(texts))], np.zeros(len(characters.codes), bool)
     for row, kind, match in _apply_rules(texts):
         start, end = match.span("secret")
-        spans[row].append((kind, start, end, None))
+        spans[row].append((kind, start, end, None, match.start()))
         covered[characters.offsets[row] :][start:end] = True
     symbols = _SYMBOLS.take(characters.codes, mode="clip")
     starts, ends = _candidates(symbols, min_length)
@@ -165,7 +167,8 @@ def _scan_block(texts: pa.Array, formats: Mapping[str, Automaton], min_length: i
     likely = np.flatnonzero(bits >= min_bits)
     for row, start, end, score in zip(characters.owners(starts[likely]), starts[likely], ends[likely], bits[likely]):
         if not covered[start:end].all():
-            spans[row].append((INFERRED, start - characters.offsets[row], end - characters.offsets[row], score))
+            offset = characters.offsets[row]
+            spans[row].append((INFERRED, start - offset, end - offset, score, start - offset))
     return [sorted(own, key=lambda span: span[1]) for own in spans]
 
 

@@ -21,9 +21,9 @@ def drawn(rng, characters, length):
     return "".join(rng.choices(characters, k=length))
 
 
-def plain_spans(text):
+def plain_spans(text, group=2):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [("assign", *m.span(group)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -131,7 +131,16 @@ def test_unusable_examples_give_no_formats_and_the_rules_still_apply(spark):
 def test_the_query_keeps_every_rule_span(spark, medium_dir):
     texts = [row.text for row in inputs.read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()]
     for row, text in zip(queries.secret_spans(spark, medium_dir).orderBy("doc_id").collect(), texts, strict=True):
-        listed = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text)]
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text, group=0)]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in listed) for kind in ("assign", "access", "hex"))
+
+
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    leak = f'é token = "{"ab12" * 6}"'
+    corpus.documents(spark, [leak, "\n" * 300_000 + leak, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:35,hex:11:35", "assign:300002:300035,hex:300011:300035", ""]
+    assert [row.spans for row in found] == expected
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
