@@ -26,9 +26,9 @@ def late_odds(shipments: DataFrame, history: DataFrame, penalty: float = 0.0005)
     penalty keeps the ratio finite for a mode that is always late.
     """
     complete = shipments.where(has_day_counts()).dropna(subset=[*LANE, "order_item_quantity"])
-    order_size = F.when(F.col("order_item_quantity") > BULK_ABOVE, "bulk").otherwise("small").alias("order_size")
+    order_size = F.when(F.col("order_item_quantity") > BULK_ABOVE, "bulk").otherwise("small")
     training = TrainingCells.of(
-        weather_tallies(complete, history, *LANE, order_size),
+        weather_tallies(complete.withColumn("order_size", order_size), history, *LANE, "order_size"),
         as_given(FACTORS),
         target=F.col("late_shipments"),
         lines=F.col("total_shipments"),

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from latelane import scaling
 from latelane.models import classifier, delay, forecast, odds
 from latelane.queries import estimates
 from latelane.queries.plain_sql import plain_sql
@@ -115,6 +116,16 @@ def test_each_of_five_thousand_values_gets_its_own_effect(spark):
     assert len(ratios) == 5000 and all((row.odds_ratio > 1) == int(row.factor_value) % 2 for row in ratios)
 
 
+def test_the_odds_stay_the_same_when_the_history_is_too_large_to_broadcast(spark, monkeypatch):
+    common = {"order_region": "R", "shipping_mode": "Road", "order_city": "A", ORDERED_AT: datetime(2024, 1, 1)}
+    lines = frame(spark, "shipments", [line(n // 4, 1, order_item_quantity=n, **common) for n in range(12)])
+    history = frame(spark, "historical_weather", [{"order_city": "A", "date": date(2024, 1, 1)}] * 2)
+    expected = rows_of(odds.late_odds(lines, history))
+    assert [row["n"] for row in expected if row["factor"] == "order_size"] == [12, 12]
+    monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", -1)
+    assert_same_rows(odds.late_odds(lines, history), expected)
+
+
 def test_later_orders_never_shape_the_model(spark):
     eve = {ORDERED_AT: datetime(2024, 9, 30)}
     earlier = [line(real, 1, order_region=region, **eve) for real, region in zip((2, 2, 1, 1), "AABA")]
