@@ -17,7 +17,7 @@ from latelane.sources.csv_files import read_csv
 from latelane.sources.database import Database
 from latelane.sources.filesystem import FileSystem
 from latelane.sources.layout import in_lookup_order
-from latelane.sources.tables import CSV, Table
+from latelane.sources.tables import COMPACT_PARQUET, CSV, Table
 from latelane.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ def load_all(
         if records is None:
             log.warning("There is no input for %s, so it stays as it is.", target.name)
             return Load(target.name, SKIP)
-        typed = checkpoint_as_parquet(conform(records, target.schema, fractions=True))
+        typed = checkpoint_as_parquet(conform(records, target.schema, fractions=True), **COMPACT_PARQUET.write_options)
         return load_rows(store, target, typed, quarantine_dir)
 
     create_tables(store)

@@ -35,10 +35,10 @@ def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFra
     return saved, observation.get
 
 
-def checkpoint_as_parquet(rows: DataFrame) -> DataFrame:
+def checkpoint_as_parquet(rows: DataFrame, **write_options: str) -> DataFrame:
     """A checkpoint for loops of joins. It also resets Spark's size estimate, which would square in each turn."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

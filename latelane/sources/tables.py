@@ -53,6 +53,7 @@ _CSV_NOTATION = {
     "timeZone": "UTC",
 }
 PARQUET = FileFormat("parquet", {}, {})
+COMPACT_PARQUET = FileFormat("parquet", {"compression": "zstd"}, {})
 # Text may hold line breaks, so files are read whole and therefore written small. An empty field
 # always reads as null; naming another null value keeps a quoted empty text from doing so too.
 CSV = FileFormat(
@@ -60,6 +61,8 @@ CSV = FileFormat(
     write_options={**_CSV_NOTATION, "maxRecordsPerFile": "1000000"},
     read_options={**_CSV_NOTATION, "multiLine": "true", "nullValue": "\uffff"},
 )
+# Files that are read whole lose no parallelism by being compressed.
+GZIPPED_CSV = CSV._replace(write_options={**CSV.write_options, "compression": "gzip"})
 # CSV that a person may edit where it lies. An editor may change the line ends, so the reader finds them out.
 EDITABLE_CSV = FileFormat(
     "csv",

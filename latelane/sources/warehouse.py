@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from latelane.schemas import text_limits
 from latelane.sources.filesystem import FileSystem
-from latelane.sources.tables import Table
+from latelane.sources.tables import COMPACT_PARQUET, Table
 
 
 class Warehouse:
@@ -47,7 +47,7 @@ class Warehouse:
 
     def reload(self, name: str, rows: DataFrame) -> int:
         """Replace a table's rows and return their number. The caller checks the lengths of text."""
-        files = Table(self.spark, f"{self.root}/{name}", self._schema(name))
+        files = Table(self.spark, f"{self.root}/{name}", self._schema(name), COMPACT_PARQUET)
         written = files.replace(rows)["rows"]
         self.expose(name, files)
         return written
