@@ -16,7 +16,7 @@ from latelane.functions.json_values import constant
 from latelane.functions.lateness import MIN_VOLUME, TALLIES, late_pct, summed_tallies
 from latelane.functions.ratios import points_between, wide
 from latelane.operators.reports import tally
-from latelane.scaling import as_lookup, checkpoint, checkpoint_measured
+from latelane.scaling import as_lookup, checkpoint, checkpoint_measured, row_bytes, spread_by_size
 
 FACTORS = ("order_region", "shipping_mode", "market", "category_name", "customer_segment", "department_name")
 SEGMENT_FACTORS = ("order_region", "order_city", "shipping_mode", "category_name", "customer_segment")
@@ -87,19 +87,23 @@ def high_risk_segments(
 
     `finest` is the factor with the most values. Its segments are counted and filtered where one
     shuffle has gathered each value's cells; all others come from the few cells without it.
+    More cells make more tasks of that shuffle, not larger ones.
     """
     others = [name for name in factors if name != finest]
-    cells = checkpoint(tally(shipments, *factors))
+    cells = tally(shipments, *factors)
+    cells, measured = checkpoint_measured(cells, size=total(row_bytes(cells)))
     coarse, overall = checkpoint_measured(
         tally(cells, *others), lines=total("total_shipments"), late=total("late_shipments")
     )
     subsets = [subset for size in range(max_factors + 1) for subset in combinations(others, size)]
+    beside_finest = [subset for subset in subsets if len(subset) < max_factors]
     fine = (
         cells.where(F.col(finest).isNotNull())
+        .transform(spread_by_size, measured["size"] * len(beside_finest), finest)
         .withColumn("volume", F.sum("total_shipments").over(Window.partitionBy(finest)))
         .where(F.col("volume") > min_volume)
     )
-    segments = _segments(fine, others, [subset for subset in subsets if len(subset) < max_factors], finest)
+    segments = _segments(fine, others, beside_finest, finest)
     observed, expected = wide("late_shipments") * overall["lines"], wide("total_shipments") * overall["late"]
     limit = Fraction(str(min_lift))
     return (

@@ -17,6 +17,7 @@ from latelane.functions.json_values import constant
 from latelane.session import scratch_folder, shared_folder
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+TASK_LIMIT_BYTES = 256 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 # Rows that Spark puts at this many times the broadcast limit are not worth a scan to measure them.
 _CLEARLY_LARGE = 32
@@ -106,6 +107,15 @@ def spread(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> Data
     return rows.repartition(cores, *keys) if tasks < cores else rows
 
 
+def spread_by_size(rows: DataFrame, size_bytes: int, *keys: str) -> DataFrame:
+    """Share `rows` by `keys` among so many tasks that each holds at most about `TASK_LIMIT_BYTES` of `size_bytes`.
+
+    Spark sizes a task by its compressed input, which says little about the memory that it goes on to need.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, size_bytes // TASK_LIMIT_BYTES + 1), *keys)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of a result that is small by nature, such as a model's terms; an error if it is not."""
     found = rows.limit(limit + 1).collect()
