@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelane.functions.calendar import order_day
@@ -12,9 +12,14 @@ from latelane.functions.sphere import chord, grid_cell, unit_vector
 from latelane.functions.weather import weather_condition
 from latelane.operators.components import smallest_connected
 from latelane.operators.proximity import nearby_sites
-from latelane.scaling import as_lookup, checkpoint, growing
+from latelane.scaling import as_lookup, checkpoint, checkpoint_as_parquet, growing
 from latelane.schemas import CITY_DAY
 
+# So many of a place's nearest lenders are asked for a day before that day's own lenders are searched.
+STAND_INS = 6
+_PLACE_DAY = ["lat", "lon", "date"]
+_SOURCE_DAY = ["source_city", "date"]
+
 
 def nearest_hub(cities: DataFrame, hubs: DataFrame, max_km: float = 100.0) -> DataFrame:
     """Each located city's nearest `hub` and its `distance_km`; null if none is within `max_km`.
@@ -37,29 +42,80 @@ def borrow_weather(shipments: DataFrame, history: DataFrame, cities: DataFrame,
 
     Only the located `cities` borrow or lend, and borrowed weather is not lent on. Of a city day's several
     codes the highest counts, and among equally near lenders the smaller name wins.
+
+    Distances do not change from day to day, so each city's first choice is found once: itself if it ever
+    has weather, or else the nearest city that ever has. Only the days which that one lacks are searched further.
     """
-    keys, place = list(CITY_DAY), ["lat", "lon", "date"]
-    coded = history.dropna(subset=[*keys, "weather_code"])
-    weather = checkpoint(coded.groupBy(*keys).agg(F.max("weather_code").alias("weather_code")))
-    days = shipments.withColumn("date", order_day()).dropna(subset=keys).groupBy(*keys).count()
-    located = as_lookup(cities.select("order_city", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
-    days = checkpoint(days.join(growing(weather), keys, "left").join(located, "order_city", "left"))
-    lender = F.min(F.struct(F.col("order_city").alias("source_city"), "weather_code")).alias("lender")
-    sites = weather.join(located, "order_city").groupBy(*place).agg(lender)
-    sites = sites.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
-    wanting = days.where(F.col("weather_code").isNull()).select(*place).dropna().distinct()
-    nearest = (
-        nearby_sites(wanting, sites, max_km, side=2 * chord(max_km), layer="date")
-        .groupBy(*place)
-        .agg(F.min(F.struct("distance_km", "lender.source_city", "lender.weather_code")).alias("borrowed"))
+    keys, has_code = list(CITY_DAY), F.col("weather_code").isNotNull()
+    coded = history.dropna(subset=[*keys, "weather_code"]).withColumnRenamed("order_city", "source_city")
+    weather = checkpoint(coded.groupBy(*_SOURCE_DAY).agg(F.max("weather_code").alias("weather_code")))
+    located = checkpoint(cities.select("order_city", "latitude", "longitude"))
+    places = located.toDF("order_city", "lat", "lon")
+    known = checkpoint(weather.select(F.col("source_city").alias("order_city")).distinct())
+    lenders = checkpoint(places.join(growing(known), "order_city").withColumnRenamed("order_city", "city"))
+    first_choices = (
+        nearest_hub(located.join(growing(known), "order_city", "left_anti"), lenders, max_km)
+        .where(F.col("hub").isNotNull())
+        .withColumnRenamed("hub", "source_city")
+        .unionByName(known.withColumns({"source_city": F.col("order_city"), "distance_km": F.lit(0.0)}))
+        .join(growing(places), "order_city", "left")
     )
-    own = F.struct(F.lit(0.0).alias("distance_km"), F.col("order_city").alias("source_city"), "weather_code")
+    days = shipments.withColumn("date", order_day()).dropna(subset=keys).groupBy(*keys).count()
+    days = days.join(as_lookup(first_choices), "order_city", "left").join(growing(weather), _SOURCE_DAY, "left")
+    days = checkpoint_as_parquet(days)
+    lacking = days.where(~has_code)
+    borrowed = _nearest_weather(lacking.select(*_PLACE_DAY).dropna().distinct(), lenders, weather, max_km)
+    filled = lacking.join(as_lookup(borrowed), _PLACE_DAY, "left").select(*keys, "count", "borrowed.*")
     return (
-        days.join(as_lookup(nearest), place, "left")
-        .withColumn("source", F.when(F.col("weather_code").isNotNull(), own).otherwise(F.col("borrowed")))
-        .select(*keys, "count", "source.source_city", "source.distance_km", "source.weather_code")
+        days.where(has_code)
+        .select(*keys, "count", "source_city", "distance_km", "weather_code")
+        .unionByName(filled)
         .withColumnsRenamed({"date": "order_day", "count": "total_shipments"})
-        .withColumn("weather_condition", F.when(F.col("weather_code").isNotNull(), weather_condition()))
+        .withColumn("weather_condition", F.when(has_code, weather_condition()))
+    )
+
+
+def _nearest_weather(wanting: DataFrame, lenders: DataFrame, weather: DataFrame, max_km: float) -> DataFrame:
+    """For each place and day of `wanting` that can be served, the nearest lender's weather as `borrowed`."""
+    offer = F.when(F.col("weather_code").isNotNull(), F.struct("distance_km", "source_city", "weather_code"))
+    best, is_served = F.min(offer).alias("borrowed"), F.col("borrowed").isNotNull()
+    stand_ins = _nearest_lenders(wanting.select("lat", "lon").distinct(), lenders, max_km)
+    tried = checkpoint(
+        wanting.join(as_lookup(stand_ins), ["lat", "lon"])
+        .join(growing(weather), _SOURCE_DAY, "left")
+        .groupBy(*_PLACE_DAY)
+        .agg(best, F.count("*").alias("asked"))
+    )
+    served = tried.where(is_served).drop("asked")
+    # A place with fewer stand-ins has asked every lender within reach.
+    unserved = tried.where(~is_served & (F.col("asked") == STAND_INS)).select(*_PLACE_DAY)
+    if unserved.isEmpty():
+        return served
+    sites = (
+        weather.join(as_lookup(unserved.select("date").distinct()), "date", "left_semi")
+        .join(as_lookup(lenders.toDF("source_city", "site_lat", "site_lon")), "source_city")
+        .groupBy("site_lat", "site_lon", "date")
+        .agg(F.min(F.struct("source_city", "weather_code")).alias("lender"))
+    )
+    offers = nearby_sites(unserved, sites, max_km, side=2 * chord(max_km), layer="date")
+    return served.unionByName(offers.select(*_PLACE_DAY, "distance_km", "lender.*").groupBy(*_PLACE_DAY).agg(best))
+
+
+def _nearest_lenders(places: DataFrame, lenders: DataFrame, max_km: float) -> DataFrame:
+    """Each place's first `STAND_INS` lenders within `max_km`, by distance and then by name."""
+    site, place = ["site_lat", "site_lon"], Window.partitionBy("lat", "lon")
+
+    def leading(rows: DataFrame, turn: Column) -> DataFrame:
+        return rows.withColumn("turn", turn).where(F.col("turn") <= STAND_INS).drop("turn")
+
+    by_name = F.row_number().over(Window.partitionBy(*site).orderBy("source_city"))
+    names = leading(lenders.toDF("source_city", *site), by_name)
+    return (
+        nearby_sites(places, names.select(*site).distinct(), max_km, side=2 * chord(max_km), nearest=STAND_INS)
+        .transform(leading, F.rank().over(place.orderBy("distance_km")))
+        .join(as_lookup(names), site)
+        .drop(*site)
+        .transform(leading, F.row_number().over(place.orderBy("distance_km", "source_city")))
     )
 
 

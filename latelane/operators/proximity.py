@@ -18,17 +18,17 @@ _RESOLUTION = 1e-12
 
 
 def nearby_sites(
-    places: DataFrame, sites: DataFrame, radius_km: float, side: float, layer: str | None = None
+    places: DataFrame, sites: DataFrame, radius_km: float, side: float, layer: str | None = None, nearest: int = 1
 ) -> DataFrame:
     """Pairs of a place and a site at most `radius_km` apart, with their `distance_km`.
 
     `places` has `lat` and `lon`, `sites` has `site_lat` and `site_lon`, and each holds a pair of
     coordinates only once. Space is cut into cubes of the given `side`. Not all close pairs are
-    returned, but from every cube at least the sites nearest to the place. If both have a column `layer`,
-    such as a day, each of its values is a space of its own.
+    returned, but from every cube at least the `nearest` sites closest to the place. If both have a column
+    `layer`, such as a day, each of its values is a space of its own.
 
     A place is compared with all sites of a sparse cube. A crowded cube is divided, and the place
-    follows only the parts that could hold something nearer than the best site seen so far.
+    follows only the parts that could hold something nearer than the best sites seen so far.
     """
     reach = chord(radius_km) + _RESOLUTION
     sites = sites.withColumn("site_point", unit_vector("site_lat", "site_lon"))
@@ -36,6 +36,8 @@ def nearby_sites(
     sites = sites.withColumn("cell", grid_cell(F.col("site_point"), side).withField("layer", own_layer))
     sites = sites.drop(layer) if layer else sites
     visits = _first_visits(places.withColumn("point", unit_vector("lat", "lon")), reach, side, own_layer)
+    if layer:
+        sites = checkpoint(sites.join(as_lookup(visits.select("cell").distinct()), "cell", "left_semi"))
     found = []
     while True:
         crowded = sites.groupBy("cell").count().where((F.col("count") > CELL_CAPACITY) & F.lit(side > _RESOLUTION))
@@ -48,7 +50,7 @@ def nearby_sites(
         side /= _DIVISIONS
         part = grid_cell(F.col("site_point"), side).withField("layer", F.col("cell.layer"))
         sites = checkpoint(sites.join(crowded, "cell", "left_semi").withColumn("part", part))
-        visits = checkpoint(_promising_parts(visits, sites, reach))
+        visits = checkpoint(_promising_parts(visits, sites, reach, nearest))
         sites = sites.drop("cell").withColumnRenamed("part", "cell")
     return (
         reduce(DataFrame.unionByName, found)
@@ -69,8 +71,8 @@ def _first_visits(places: DataFrame, reach: float, side: float, layer: Column) -
     return places.withColumns({"cube": cube, "cell": cube}).drop(*AXES)
 
 
-def _promising_parts(visits: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
-    """Move each visit from its crowded cell to those parts that may hold the cube's nearest site."""
+def _promising_parts(visits: DataFrame, sites: DataFrame, reach: float, nearest: int) -> DataFrame:
+    """Move each visit from its crowded cell to those parts that may hold one of the cube's `nearest` sites."""
     point, site = F.col("point"), F.col("site_point")
     parts = sites.groupBy("cell", "part").agg(
         F.min(site).alias("sample"),
@@ -79,12 +81,15 @@ def _promising_parts(visits: DataFrame, sites: DataFrame, reach: float) -> DataF
     )
     to_sample = length(*(F.col("sample")[axis] - point[axis] for axis in AXES))
     to_box = length(*(F.greatest(F.col("low")[a] - point[a], point[a] - F.col("high")[a], F.lit(0.0)) for a in AXES))
-    best = F.min(to_sample).over(Window.partitionBy("lat", "lon", "cube"))
+    in_cube = Window.partitionBy("lat", "lon", "cube").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # With fewer parts than sites wanted, none can be ruled out.
+    best = F.coalesce(F.nth_value("to_sample", nearest).over(in_cube.orderBy("to_sample")), F.lit(reach))
     return (
         visits.join(as_lookup(parts), "cell")
-        .where(to_box <= reach)
+        .withColumns({"to_sample": to_sample, "to_box": to_box})
+        .where(F.col("to_box") <= reach)
         .withColumn("best", best)
-        .where(to_box <= F.col("best") + _RESOLUTION)
+        .where(F.col("to_box") <= F.col("best") + _RESOLUTION)
         .withColumn("cell", F.col("part"))
         .select(*visits.columns)
     )

@@ -2,13 +2,15 @@
 
 import json
 import random
+from datetime import date, datetime
 
 import pytest
 
 from latelane.functions.sphere import chord
 from latelane.operators.components import smallest_connected
 from latelane.operators.proximity import nearby_sites
-from latelane.queries import places
+from latelane.queries import places, weather
+from latelane.schemas import ORDERED_AT
 from tests import brute_force
 from tests.support import assert_same_rows, frame, write_inputs
 
@@ -49,6 +51,38 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark):
     assert 2000 <= pairs.count() < 2000 * 100
 
 
+def test_borrowed_weather_is_exact_and_only_long_gaps_are_searched_day_by_day(spark, tmp_path, monkeypatch):
+    searched_days = []
+
+    def count_daily_searches(wanting, *arguments, **options):
+        if options.get("layer"):
+            searched_days.append(wanting.count())
+        return nearby_sites(wanting, *arguments, **options)
+
+    monkeypatch.setattr("latelane.operators.hubs.nearby_sites", count_daily_searches)
+    lenders = scatter(1, 150, 40, 180, 0.2) + scatter(2, 20, 40, 180, 4)
+    lenders += lenders[:1] * 10
+    cities = lenders + scatter(3, 60, 40, 180, 0.3) + scatter(4, 40, 40, 180, 5) + lenders[:5] + [(None, None)]
+    bodies = [json.dumps({"results": [{"latitude": lat, "longitude": lon}]}) for lat, lon in cities]
+    answers = [
+        {"response_id": number, "order_city": f"City {number}", "fetched_at": 0, "status": 200, "body": body}
+        for number, body in enumerate(bodies)
+    ]
+    pick, coverage = random.Random(5), dict(enumerate([1, 0.95, 0.95, 0.9, 0.9, 0.8, 0.7, 0.5, 0.1], 1))
+    history = [
+        {"order_city": f"City {number}", "date": date(2024, 1, day), "weather_code": pick.randrange(100)}
+        for day, share in coverage.items()
+        for number in [*range(len(lenders)), len(cities) - 1]
+        if pick.random() < share
+    ]
+    lines = [
+        {"order_city": row["order_city"], ORDERED_AT: datetime(2024, 1, day)} for row in answers for day in coverage
+    ]
+    data_dir = write_inputs(tmp_path, shipments=lines, historical_weather=history, geocode_responses=answers)
+    assert_same_rows(weather.borrow_nearby_weather(spark, data_dir), brute_force.borrow_nearby_weather(data_dir))
+    assert 0 < sum(searched_days) < len(lines) / 10
+
+
 def test_crowds_join_one_zone_only_if_some_pair_is_close_enough(spark, tmp_path):
     # Each crowd is 1.1 km wide; the first gap is 4.9 km and the second 5.1 km.
     crowds = [point for number, lon in enumerate((0, 0.054, 0.11)) for point in scatter(number, 150, 0, lon, 0.005)]
