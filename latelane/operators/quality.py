@@ -23,7 +23,8 @@ NAME_COLUMNS = ("order_region", "order_city", "shipping_mode")
 def shipment_quality_report(shipments: DataFrame) -> DataFrame:
     """One row per check, with the number of stored lines that fail it.
 
-    Equal lines are first folded into one with a count, so a single pass serves every check.
+    Only a line that shares its hash with another can be a repeat. Just those lines are then compared
+    in all columns, so the count is exact although most lines are never held in memory.
     """
     failures = {f"null_{name}": F.col(name).isNull() for name in SHIPMENTS.names} | {
         "shipped_before_ordered": F.col(SHIPPED_AT) < F.col(ORDERED_AT),
@@ -31,17 +32,26 @@ def shipment_quality_report(shipments: DataFrame) -> DataFrame:
         "quantity_below_one": F.col("order_item_quantity") < 1,
         "risk_flag_disagrees": F.col("late_delivery_risk") != is_late().cast("int"),
     }
-    counts = {name: total("copies", fails) for name, fails in failures.items()}
-    counts["repeated_row"] = total(F.col("copies") - 1)
+    checked = shipments.agg(
+        F.count("*").alias("total_rows"), *(F.count_if(fails).alias(name) for name, fails in failures.items())
+    )
+    checks = [*failures, "repeated_row"]
     return (
-        shipments.groupBy(*SHIPMENTS.names)
-        .agg(F.count("*").alias("copies"))
-        .agg(total("copies").alias("total_rows"), *(count.alias(name) for name, count in counts.items()))
-        .unpivot("total_rows", list(counts), "check_name", "failed_rows")
+        checked.unionByName(_repeats(shipments.select(*SHIPMENTS.names)), allowMissingColumns=True)
+        .agg(*(total(name).alias(name) for name in ("total_rows", *checks)))
+        .unpivot("total_rows", checks, "check_name", "failed_rows")
         .select("check_name", "failed_rows", "total_rows")
     )
 
 
+def _repeats(rows: DataFrame) -> DataFrame:
+    """One row: `repeated_row` counts the rows beyond the first of each set of equal ones."""
+    hashed = rows.withColumn("digest", F.xxhash64(*rows.columns))
+    shared = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    sets = hashed.join(as_lookup(shared), "digest", "left_semi").groupBy(*rows.columns).count()
+    return sets.agg(total(F.col("count") - 1).alias("repeated_row"))
+
+
 def unreadable_fields(records: DataFrame, schema: StructType = SHIPMENTS) -> DataFrame:
     """One row per text field that typing as `schema` would turn to null, or that a load would refuse."""
     limits = text_limits(schema)

@@ -99,3 +99,18 @@ def assert_same_rows(actual, expected, ordered=False, tolerance=1e-9):
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_out_of(result, operator, metric="numOutputRows"):
+    """How many rows each step of this name gave when `result` was collected."""
+    steps, counts = [result._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        name, children = step.nodeName(), step.children()
+        steps += map(children.apply, range(children.size()))
+        if name == operator:
+            counts.append(step.metrics().apply(metric).value())
+        elif name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+    return counts
