@@ -8,11 +8,12 @@ stops at 4,096 features, and its gradient solver needs hundreds of passes when s
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,14 +93,11 @@ class AdditiveFit:
         """The gradient of the loss, and the rows, columns and values of the non-zero entries of its Hessian."""
         effects, expected = constant(self._effects.tolist(), "array<double>"), F.col("expected")
         total = sum((effects[F.col(name)] for name in self._factors), effects[0])
-        pairs = [F.shiftleft(F.col(a).cast("long"), 32) + F.col(b) for a, b in combinations_with_replacement(free, 2)]
-        sums = (
+        sums = _sum_per_pair(
             self._cells.withColumn("expected", _expected(total, self._logistic))
             .withColumn("slope", weight * (expected - F.col("target") / F.col("lines")))
-            .withColumn("bend", weight * (expected * (1 - expected) if self._logistic else 1.0))
-            .select(F.explode(F.array(*pairs)).alias("pair"), "slope", "bend")
-            .groupBy("pair")
-            .sum("slope", "bend")
+            .withColumn("bend", weight * (expected * (1 - expected) if self._logistic else 1.0)),
+            free,
         )
         found = collect_columns(sums, MAX_VALUE_PAIRS, "pairs of factor values that occur together")
         pair, slope, bend = (values.to_numpy() for values in found.columns)
@@ -115,6 +113,25 @@ class AdditiveFit:
         )
 
 
+def _sum_per_pair(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The cells' summed `slope` and `bend` per `pair` of slots, which holds the first in its upper 32 bits.
+
+    A cell belongs to dozens of pairs, so each batch of cells is summed as arrays before any pair becomes a row.
+    """
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slope, bend, *slots = (values.to_numpy() for values in batch.columns)
+            sums = []
+            for first, second in combinations_with_replacement(slots, 2):
+                group, pairs = pd.factorize((first.astype(np.int64) << 32) + second)
+                sums.append((pairs, np.bincount(group, slope), np.bincount(group, bend)))
+            yield pa.record_batch(list(map(np.concatenate, zip(*sums))), ["pair", "slope", "bend"])
+
+    partial = cells.select("slope", "bend", *factors).mapInArrow(sum_batches, "pair long, slope double, bend double")
+    return partial.groupBy("pair").sum("slope", "bend")
+
+
 def _solve(row: np.ndarray, column: np.ndarray, value: np.ndarray, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve a sparse positive definite system with `ridge` on its diagonal, by preconditioned conjugate gradients."""
     diagonal = np.bincount(row, value * (row == column), len(target)) + ridge
